@@ -20,7 +20,7 @@ from curbflow.sources.warehouse import TableSpec
 BASE = "dispatching_base_num"
 
 # The space and the no-break space, with which base codes are sometimes padded.
-PADDING = "  "
+PADDING = " \u00a0"
 
 # 2 ** 14 registers give a standard error of 0.8%; small sets are stored as short lists instead.
 SKETCH_BITS = 14

@@ -1,6 +1,6 @@
 """When and where metered fares run above their usual level."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import ratio_of_means, rounded
@@ -113,11 +113,11 @@ def route_adjusted(trips: DataFrame, iterations: int = 10) -> DataFrame:
     )
 
 
-def _fare_sums(trips: DataFrame, *groups) -> DataFrame:
+def _fare_sums(trips: DataFrame, *groups: str | Column) -> DataFrame:
     return metered(trips).groupBy(*groups).agg(F.expr("count(*) AS trip_count"), F.expr("sum(fare_amount) AS fare_sum"))
 
 
-def _surge_within(*group: str):
+def _surge_within(*group: str) -> Column:
     return ratio_of_means("fare_sum", "trip_count", group_total("fare_sum", *group), group_total("trip_count", *group))
 
 

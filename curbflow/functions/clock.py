@@ -48,6 +48,11 @@ def day_of_week(time: str = "pickup_at") -> Column:
     return F.expr(f"dayofweek({time}) - 1").alias("day_of_week")
 
 
+def is_weekend() -> Column:
+    """Whether a row's ``day_of_week`` is Saturday or Sunday."""
+    return F.expr("day_of_week IN (0, 6)")
+
+
 def hour_of_day(time: str = "pickup_at") -> Column:
     """The hour of a time, 0 to 23."""
     return F.hour(time).alias("hour_of_day")

@@ -47,9 +47,11 @@ def as_whole_number(name: str, kind: str) -> str:
 
 
 def as_amount(name: str, kind: str) -> str:
-    """Read a number as the nearest 32-bit float; NaN, infinities and overflows become null."""
-    value = f"try_cast({quoted(name)} AS FLOAT)"
-    return _if_number(name, kind, f"IF(abs({value}) < float('inf'), {value}, NULL)")
+    """Read a number as the nearest 32-bit float; NaN, infinities and overflows become null.
+
+    The remainder by infinity is a finite value itself and NaN for any other, so the text is parsed only once.
+    """
+    return _if_number(name, kind, f"nanvl(try_cast({quoted(name)} AS FLOAT) % float('inf'), float(NULL))")
 
 
 def _if_number(name: str, kind: str, value: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.analytics.demand import HISTORY_WEEKS, HOURS_PER_WEEK, Period
-from curbflow.functions.clock import day_of_week
+from curbflow.functions.clock import day_of_week, is_weekend
 from curbflow.layouts import SLOT, ZONE_HOUR
 from curbflow.models.scoring import shrunk_mean
 from curbflow.operators.frames import small_frame
@@ -51,32 +51,19 @@ def fit_weekly_demand(demand: DataFrame, training: Period) -> DataFrame:
     decay = 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
     mean_recency = sum(decay**age for age in range(training.days)) / training.days
     recency = f"pow({decay}D, datediff(DATE'{training.last}', trip_date))"
-    observed = (
-        demand.where(training.contains())
-        .groupBy("pickup_zone_id", (day_of_week("trip_date") * 24 + F.col("hour_of_day")).alias("slot"))
-        .agg(F.expr(f"struct(sum(trip_count) AS trips, sum(CAST(trip_count * {recency} AS DECIMAL(24, 8))) AS recent) AS seen"))
-        .groupBy("pickup_zone_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, seen))) AS week"))
-    )
-    weeks = observed.selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot").selectExpr(
-        "pickup_zone_id",
-        "CAST(slot DIV 24 AS INT) AS day_of_week",
-        "slot % 24 AS hour_of_day",
-        "slot DIV 24 IN (0, 6) AS weekend",
-        "coalesce(week[slot].trips, 0) AS trips",
-        "coalesce(week[slot].recent, 0) AS recent",
+    with_city = _whole_weeks(demand.where(training.contains()), recency).selectExpr(
+        "*",
+        "sum(trips) OVER (PARTITION BY weekend, hour_of_day) AS city_hour_trips",
+        "sum(trips) OVER (PARTITION BY weekend, hour_of_day, day_of_week) AS city_slot_trips",
+        "sum(recent) OVER (PARTITION BY weekend, hour_of_day, day_of_week) AS city_slot_recent",
     )
-    totals = weeks.selectExpr(
+    totals = with_city.selectExpr(
         "*",
         "sum(trips) OVER (PARTITION BY pickup_zone_id) AS zone_trips",
         "sum(recent) OVER (PARTITION BY pickup_zone_id) AS zone_recent",
+        "sum(city_slot_trips) OVER (PARTITION BY pickup_zone_id) AS city_trips",
+        "sum(city_slot_recent) OVER (PARTITION BY pickup_zone_id) AS city_recent",
         "sum(trips) OVER (PARTITION BY pickup_zone_id, weekend, hour_of_day) AS zone_hour_trips",
-        "sum(trips) OVER (PARTITION BY weekend, hour_of_day) AS city_hour_trips",
-        "sum(trips) OVER (PARTITION BY weekend, hour_of_day, day_of_week) AS city_slot_trips",
-    ).selectExpr(
-        "*",
-        "sum(trips) OVER () AS city_trips",
-        "sum(recent) OVER () AS city_recent",
     )
     hour_share = shrunk_mean("zone_hour_trips", "zone_trips", "city_hour_trips / city_trips", DAILY_SHAPE_PRIOR)
     weekday_share = "coalesce(try_divide(city_slot_trips, city_hour_trips), 0)"
@@ -104,3 +91,26 @@ def forecast(demand: DataFrame, training: Period, days: int = 14) -> DataFrame:
         .join(demand.where(Period(dates[0], dates[-1]).contains()), list(ZONE_HOUR), "left")
         .selectExpr(*ZONE_HOUR, "coalesce(trip_count, 0) AS actual_trips", "predicted_trips", "baseline")
     )
+
+
+def _whole_weeks(demand: DataFrame, recency: str) -> DataFrame:
+    """Sum each zone's trips, plain and weighted by ``recency``, for all 168 hours of the week.
+
+    The weighted sum is decimal, so that it doesn't depend on the order of the rows.
+    """
+    seen = f"struct(sum(trip_count) AS trips, sum(CAST(trip_count * {recency} AS DECIMAL(24, 8))) AS recent)"
+    return (
+        demand.groupBy("pickup_zone_id", (day_of_week("trip_date") * 24 + F.col("hour_of_day")).alias("slot"))
+        .agg(F.expr(f"{seen} AS seen"))
+        .groupBy("pickup_zone_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, seen))) AS week"))
+        .selectExpr("*", f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot")
+        .selectExpr(
+            "pickup_zone_id",
+            "CAST(slot DIV 24 AS INT) AS day_of_week",
+            "slot % 24 AS hour_of_day",
+            "coalesce(week[slot].trips, 0) AS trips",
+            "coalesce(week[slot].recent, 0) AS recent",
+        )
+        .withColumn("weekend", is_weekend())
+    )

@@ -1,14 +1,14 @@
-"""Predicting a trip's duration from what is known at pickup: its zones, cab type, weekday and hour."""
+"""Predicting a trip's duration from what is known at pickup: its zones, weekday and hour."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import day_of_week, hour_of_day
+from curbflow.functions.clock import day_of_week, hour_of_day, is_weekend
 from curbflow.layouts import ROUTE, SLOT
 from curbflow.models.scoring import shrunk_mean
-from curbflow.operators.quantiles import MEDIAN, exact_quantiles, histogram
+from curbflow.operators.quantiles import histogram
 from curbflow.plans.cleaning import MAX_MINUTES, MIN_MINUTES
 from curbflow.scratch import checkpoint
 
@@ -49,16 +49,18 @@ class DurationModel:
 def fit(trips: DataFrame) -> DurationModel:
     """Fit the effects one after another, each to what the earlier ones leave unexplained.
 
-    The trips are first summed per route, weekday and hour; all effects are learned from those sums.
+    The trips are read twice: for the median, and to be summed per route, weekday and hour. All effects are
+    learned from those sums.
     """
-    trips = checkpoint(trips.select(*ROUTE, day_of_week(), hour_of_day(), "trip_duration_min"))
-    log_minutes = f"CAST(ln(trip_duration_min) * {MILLIONTHS} AS BIGINT)"
     durations = histogram(trips, [], "trip_duration_min")
-    median = exact_quantiles(durations, [], "trip_duration_min", {"median": MEDIAN}).first().median
+    median = durations.selectExpr("percentile(trip_duration_min, 0.5, frequency)").first()[0]
+    log_minutes = f"CAST(ln(trip_duration_min) * {MILLIONTHS} AS BIGINT)"
     cells = checkpoint(
-        trips.groupBy(*ROUTE, *SLOT).agg(F.expr("count(*) AS trips"), F.expr(f"sum({log_minutes}) AS log_sum"))
+        trips.groupBy(*ROUTE, day_of_week(), hour_of_day()).agg(
+            F.expr("count(*) AS trips"), F.expr(f"sum({log_minutes}) AS log_sum")
+        )
     )
-    mean_log = cells.selectExpr("coalesce(sum(log_sum) DIV sum(trips), 0)").first()[0]
+    mean_log = cells.selectExpr("coalesce(sum(CAST(log_sum AS DECIMAL(28))) DIV sum(trips), 0)").first()[0]
 
     explained = _with_features(cells).withColumn("log", F.lit(mean_log))
     effects = []
@@ -70,12 +72,14 @@ def fit(trips: DataFrame) -> DurationModel:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*",
-        "pickup_zone_id = dropoff_zone_id AS same_zone",
-        "least(pickup_zone_id, dropoff_zone_id) AS low_zone_id",
-        "greatest(pickup_zone_id, dropoff_zone_id) AS high_zone_id",
-        "day_of_week IN (0, 6) AS weekend",
+    """The two directions of a route take about equally long, so they share one effect."""
+    return rows.withColumns(
+        {
+            "same_zone": F.expr("pickup_zone_id = dropoff_zone_id"),
+            "low_zone_id": F.least(*ROUTE),
+            "high_zone_id": F.greatest(*ROUTE),
+            "weekend": is_weekend(),
+        }
     )
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import day_of_week, hour_of_day, trip_date
+from curbflow.functions.clock import day_of_week, hour_of_day, is_weekend, trip_date
 from curbflow.models.scoring import shrunk_mean
 from curbflow.plans.gold import metered
 
@@ -25,18 +25,16 @@ def forecast(trips: DataFrame, first_day: date) -> DataFrame:
     error favours, where a plain mean would follow the odd extreme fare. Trips are first summed per cab type
     and hour, so a window holds at most one row per hour of history.
     """
+    per_cab = "OVER (PARTITION BY cab_type)"
     hours = (
         metered(trips)
         .groupBy("cab_type", trip_date(), hour_of_day(), day_of_week())
         .agg(F.expr("count(*) AS trip_count"), F.expr("sum(fare_amount) AS fare_sum"))
-        .selectExpr("*", "day_of_week IN (0, 6) AS weekend", f"IF(trip_date < DATE'{first_day}', 1, 0) AS trains")
-    )
-    usual_fare = "try_divide(sum(trains * fare_sum) OVER cabs, sum(trains * trip_count) OVER cabs)"
-    hours = (
-        hours.selectExpr("*", f"{usual_fare.replace('cabs', '(PARTITION BY cab_type)')} AS usual_fare")
+        .withColumns({"weekend": is_weekend(), "weight": F.expr(f"IF(trip_date < DATE'{first_day}', trip_count, 0)")})
+        .selectExpr("*", f"try_divide(sum(sign(weight) * fare_sum) {per_cab}, sum(weight) {per_cab}) AS usual_fare")
         .where("usual_fare IS NOT NULL")
         .selectExpr("*", "fare_sum / trip_count / usual_fare AS actual_surge")
-        .selectExpr("*", "trains * trip_count AS weight", "CAST(ln(actual_surge) AS DECIMAL(12, 8)) AS log_surge")
+        .selectExpr("*", "CAST(ln(actual_surge) AS DECIMAL(12, 8)) AS log_surge")
     )
     estimate = "0"
     for group, prior_weight in LEVELS:
@@ -44,6 +42,6 @@ def forecast(trips: DataFrame, first_day: date) -> DataFrame:
         estimate = shrunk_mean(f"sum(weight * log_surge) {within}", f"sum(weight) {within}", estimate, prior_weight)
     return (
         hours.selectExpr("*", f"exp({estimate}) AS predicted_surge", "1D AS baseline")
-        .where("trains = 0")
+        .where(F.col("trip_date") >= first_day)
         .select("cab_type", "trip_date", "hour_of_day", "trip_count", "actual_surge", "predicted_surge", "baseline")
     )

@@ -1,25 +1,35 @@
 """Combining the stored rows of a keyed table with incoming ones. Keys are unique on both sides."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROKEN_KEY = "Incoming rows have a repeated or null key"
+
 
 class KeyViolation(ValueError):
     """Rows meant for a keyed table have a repeated or null key."""
 
 
-def key_summary(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Count rows, distinct keys, repeated keys and rows with a null key, overall or per ``by``."""
-    has_null = " OR ".join(f"{column} IS NULL" for column in key)
-    per_key = rows.groupBy(*dict.fromkeys([*by, *key])).agg(F.expr("count(*) AS _copies"))
-    return per_key.groupBy(*by).agg(
-        F.expr("coalesce(sum(_copies), 0) AS row_count"),
-        F.expr("count(*) AS distinct_keys"),
-        F.expr("count_if(_copies > 1) AS repeated_keys"),
-        F.expr(f"coalesce(sum(_copies) FILTER (WHERE {has_null}), 0) AS null_key_rows"),
-    )
+@contextmanager
+def enforced_key(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Yield ``rows`` such that computing them raises :class:`KeyViolation` if their key is broken.
+
+    The check is part of the job that uses the rows, and adds no shuffle if they were just grouped by the key.
+    """
+    values = [F.expr(f"any_value({column}) AS {column}") for column in rows.columns if column not in key]
+    is_sound = " AND ".join(["_copies = 1", *(f"{column} IS NOT NULL" for column in key)])
+    per_key = rows.groupBy(*key).agg(F.expr("count(*) AS _copies"), *values)
+    try:
+        yield per_key.where(f"assert_true({is_sound}, '{BROKEN_KEY}') IS NULL").drop("_copies")
+    except (PySparkException, Py4JJavaError) as error:
+        if f"[USER_RAISED_EXCEPTION] {BROKEN_KEY}" in str(error):
+            raise KeyViolation(f"{BROKEN_KEY} {tuple(key)}.") from error
+        raise
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,15 +16,23 @@ from curbflow.sources.warehouse import Table, Warehouse
 def add_load(warehouse: Warehouse, rollup: Rollup, trips: DataFrame, load: int) -> Table:
     """Add the clean trips of new files to a gold table, and return the table of its sums.
 
-    Loads are numbered in the order in which they are first applied. Applying one again changes nothing,
-    and finishes it if it was interrupted.
+    Loads must first be applied in rising order of their numbers. Applying one again changes nothing, or
+    finishes it if it was interrupted.
     """
     gold = rollup.table
     new_sums = rollup.sums(trips)
     columns = dict(new_sums.dtypes) | {"last_load": "int"}
     sums_table = warehouse[replace(gold, layer="work", name=f"{gold.name}_sums", columns=columns)]
 
-    sums = sums_table.read(sums_table.accumulate(new_sums, load))
+    applied = sums_table.path / "_loads"
+    earlier = [int(name) for name in applied.names()]
+    if load not in earlier:
+        if load < max(earlier, default=load):
+            raise ValueError(f"Loads must come in rising order, but {load} follows {max(earlier)}.")
+        sums_table.accumulate(new_sums, load)
+        (applied / str(load)).touch()
+
+    sums = sums_table.read()
     affected = sums.where(f"last_load >= {load:d}")
     if rollup.linked_by != gold.key:
         affected = sums.join(affected.select(*rollup.linked_by).distinct(), list(rollup.linked_by), "left_semi")

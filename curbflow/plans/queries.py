@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curbflow.layouts import METERED, TRIP_COLUMNS, ZONE_HOUR
 from curbflow.months import WHOLE_YEAR, among, file_months, rows_per_month, since, up_to
-from curbflow.operators.frames import small_frame, union_all
+from curbflow.operators.frames import small_frame
 from curbflow.plans import silver
 from curbflow.plans.bronze import bronze_rows, load_bronze
 from curbflow.plans.cleaning import read_clean_trips, read_typed_trips, type_trips
@@ -19,16 +19,16 @@ from curbflow.plans.gold import Rollup, base_rank, fare_profile, rebuild_table,
 from curbflow.plans.incremental import add_load
 from curbflow.plans.refresh import refresh
 from curbflow.sources.trip_tables import read_reissues, read_sources
-from curbflow.sources.warehouse import Warehouse
+from curbflow.sources.warehouse import Stored, Warehouse
 from curbflow.tables import BASE_RANK, CLEAN_TRIPS, FARE_PROFILE, RAW_TRIPS, ZONE_DEMAND
 
 # The names under which reports list the tables.
-REPORTED_TABLES = {
-    "bronze_raw_trips": RAW_TRIPS,
-    "silver_clean_trips": CLEAN_TRIPS,
-    "gold_zone_demand": ZONE_DEMAND,
-    "gold_fare_profile": FARE_PROFILE,
-    "gold_base_rank": BASE_RANK,
+REPORTED_NAMES = {
+    RAW_TRIPS.full_name: "bronze_raw_trips",
+    CLEAN_TRIPS.full_name: "silver_clean_trips",
+    ZONE_DEMAND.full_name: "gold_zone_demand",
+    FARE_PROFILE.full_name: "gold_fare_profile",
+    BASE_RANK.full_name: "gold_base_rank",
 }
 
 
@@ -42,18 +42,10 @@ def read_gold(spark: SparkSession, data_dir: str, rollup: Rollup) -> DataFrame:
     return rollup.from_typed(read_typed_trips(spark, data_dir, rollup.cab_types))
 
 
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """Count the stored rows of the five layer tables, and the trips that they stand for."""
-    return union_all(
-        warehouse[spec]
-        .read()
-        .selectExpr(
-            f"'{name}' AS table_name",
-            "count(*) AS row_count",
-            f"coalesce(sum({'trip_count' if 'trip_count' in spec.columns else 1}), 0) AS trip_count",
-        )
-        for name, spec in REPORTED_TABLES.items()
-    )
+def table_sizes(spark: SparkSession, tables: Sequence[Stored]) -> DataFrame:
+    """Present what a refresh stored: each table's rows, and the trips that they stand for."""
+    rows = [(REPORTED_NAMES[stored.table], stored.row_count, stored.trip_count) for stored in tables]
+    return small_frame(spark, rows, "table_name string, row_count bigint, trip_count bigint")
 
 
 def bronze_raw_trips(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -112,9 +104,7 @@ def full_refresh(
     months: Sequence[int] = WHOLE_YEAR,
 ) -> DataFrame:
     """Load the chosen file months into bronze, rebuild silver, upsert gold and count what is stored."""
-    warehouse = Warehouse(spark, destination)
-    refresh(warehouse, read_raw_trips(spark, data_dir), years, months)
-    return table_sizes(warehouse)
+    return table_sizes(spark, refresh(Warehouse(spark, destination), read_raw_trips(spark, data_dir), years, months))
 
 
 def silver_month_batches(

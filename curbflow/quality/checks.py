@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from curbflow.functions.clock import MICROS_PER_SECOND, micros_between, whole_seconds_in
 from curbflow.layouts import FIRST_ZONE, LAST_ZONE, TRIP_KEY
 from curbflow.operators.frames import union_all
-from curbflow.operators.merge import key_summary
 from curbflow.plans.cleaning import MAX_MINUTES
 
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
@@ -104,8 +103,19 @@ def first_examples(violations: Mapping[str, DataFrame], per_check: int = 50) ->
 
 def primary_key_check(name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that says whether ``key`` is unique and never null; Parquet itself enforces neither."""
-    passed = F.expr("repeated_keys = 0 AND null_key_rows = 0")
-    return key_summary(rows, key).select(F.lit(name).alias("table_name"), "*", passed.alias("passed"))
+    has_null = " OR ".join(f"{column} IS NULL" for column in key)
+    return (
+        rows.groupBy(*key)
+        .agg(F.count("*").alias("copies"))
+        .select(
+            F.lit(name).alias("table_name"),
+            F.expr("coalesce(sum(copies), 0) AS row_count"),
+            F.expr("count(*) AS distinct_keys"),
+            F.expr("count_if(copies > 1) AS repeated_keys"),
+            F.expr(f"coalesce(sum(copies) FILTER (WHERE {has_null}), 0) AS null_key_rows"),
+        )
+        .selectExpr("*", "repeated_keys = 0 AND null_key_rows = 0 AS passed")
+    )
 
 
 def _duration_is_off() -> Column:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.layouts import METERED
 from curbflow.operators.filters import where_computed
 from curbflow.operators.frames import union_all
 from curbflow.plans.cleaning import FIRST_YEAR, LAST_YEAR, read_clean_trips, read_typed_trips
 from curbflow.plans.gold import base_rank, fare_profile, zone_demand
 from curbflow.plans.queries import read_raw_trips
 from curbflow.plans.silver import stamped
-from curbflow.quality import checks, losses, near_duplicates, source_files
+from curbflow.quality import charges, checks, losses, near_duplicates, source_files
 from curbflow.scratch import checkpoint
 from curbflow.sources.trip_tables import read_file_listing, read_reissues, read_source, read_sources
 from curbflow.sources.warehouse import Warehouse
@@ -67,6 +68,11 @@ def bronze_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(losses.parse_profile, read_sources(spark, data_dir)))
 
 
+def charge_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which files and meter vendors report totals that aren't the sum of their charges."""
+    return union_all(map(charges.total_mismatches, read_sources(spark, data_dir, METERED)))
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per monthly file, the rows that survive each stage of cleaning."""
     return losses.funnel(read_typed_trips(spark, data_dir))

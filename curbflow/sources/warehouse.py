@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.parsing import quoted
 from curbflow.layouts import ddl
-from curbflow.operators.merge import KeyViolation, accumulated, key_summary, upserted
+from curbflow.operators.merge import accumulated, enforced_key, upserted
 from curbflow.scratch import checkpoint, scratch_folder
 from curbflow.sources.files import StoragePath
 
@@ -29,7 +29,8 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     ``derived`` maps int partition columns that readers don't see to the SQL that computes them from the
-    key. An ``extensible`` table also keeps columns that it doesn't declare.
+    key. An ``extensible`` table also keeps columns that it doesn't declare. Rows are shuffled into few,
+    evenly sized files before they are written, unless ``rebalance`` is off because they come in order.
     """
 
     layer: str
@@ -39,6 +40,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     derived: dict[str, str] = field(default_factory=dict)
     extensible: bool = False
+    rebalance: bool = True
 
     @property
     def full_name(self) -> str:
@@ -46,11 +48,12 @@ class TableSpec:
 
 
 class Stored(NamedTuple):
-    """What a table holds after a load, and where."""
+    """What a table holds after a load, and where. A row stands for one trip unless it has a ``trip_count``."""
 
     table: str
     destination: str
     row_count: int
+    trip_count: int
 
 
 class Table:
@@ -84,9 +87,10 @@ class Table:
         return rows.selectExpr(*map(quoted, dict.fromkeys([*declared, *rows.columns])))
 
     def report(self) -> Stored:
-        """Count and log what is stored. Only Parquet footers are read."""
-        stored = Stored(self.spec.full_name, str(self.path), self.read().count())
-        log.info("%s at %s holds %d rows", *stored)
+        """Count and log what is stored. Counting rows reads only the Parquet footers."""
+        trips = "coalesce(sum(trip_count), 0)" if "trip_count" in self.spec.columns else "count(*)"
+        stored = Stored(self.spec.full_name, str(self.path), *self.read().selectExpr("count(*)", trips).first())
+        log.info("%s at %s holds %d rows for %d trips", *stored)
         return stored
 
     def conformed(self, rows: DataFrame) -> DataFrame:
@@ -104,9 +108,9 @@ class Table:
         values = [self.spec.derived.get(name, name) for name in self.spec.partition_by]
         return [tuple(row) for row in rows.selectExpr(*values).distinct().collect()]
 
-    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
-        """Replace the whole table. Rows that already come grouped by partition need no ``rebalance``."""
-        self._writer(self.conformed(rows), "static", rebalance).mode("overwrite").save()
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._writer(self.conformed(rows), "static").mode("overwrite").save()
 
     def replace_partitions(self, rows: DataFrame, also_clear: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty those of ``also_clear`` that get none."""
@@ -117,16 +121,17 @@ class Table:
             if files and files == folder.names():
                 rows.drop(*self.spec.partition_by).limit(0).write.mode("overwrite").parquet(str(folder))
 
-    def upsert(self, rows: DataFrame) -> list[Partition]:
+    def upsert(self, rows: DataFrame) -> None:
         """Update the keys that are stored, insert the others and delete nothing.
 
-        Only the partitions that the rows fall into are read and rewritten; they are returned.
+        Only the partitions that the rows fall into are read and rewritten. Rows with a repeated or null key
+        are refused whole.
         """
-        return self._merge(rows, upserted)
+        self._merge(rows, upserted)
 
-    def accumulate(self, sums: DataFrame, load: int) -> list[Partition]:
+    def accumulate(self, sums: DataFrame, load: int) -> None:
         """Add one load's sums to the stored sums. Loads come in rising order; a repeat changes nothing."""
-        return self._merge(sums.withColumn("last_load", F.lit(load)), accumulated)
+        self._merge(sums.withColumn("last_load", F.lit(load)), accumulated)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Keep the rows whose keys aren't stored yet, looking only into the partitions they belong to."""
@@ -139,27 +144,18 @@ class Table:
         """Add rows as new files, rewriting nothing."""
         self._writer(self.conformed(rows)).mode("append").save()
 
-    def _merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
-    ) -> list[Partition]:
-        merged, partitions = self._admit(rows)
-        if self._has_partitions():
-            merged = combine(self.scan(partitions), merged, (*self.spec.key, *self.spec.derived))
-        self._writer(merged).mode("overwrite").save()
-        return partitions
-
-    def _admit(self, rows: DataFrame) -> tuple[DataFrame, list[Partition]]:
-        """Compute incoming rows once, refuse them if their key is broken, and find their partitions."""
+    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]) -> None:
         self.create_if_absent()
-        incoming = checkpoint(self.conformed(rows))
-        summaries = key_summary(incoming, self.spec.key, by=self.spec.partition_by).collect()
-        if any(summary.repeated_keys or summary.null_key_rows for summary in summaries):
-            raise KeyViolation(f"Rows for {self.spec.full_name} have a repeated or null key {self.spec.key}.")
-        return incoming, [summary[: len(self.spec.partition_by)] for summary in summaries]
-
-    def _writer(self, rows: DataFrame, overwrites: str = "dynamic", rebalance: bool = True) -> DataFrameWriter:
-        """Rebalancing gives few, evenly sized files: small partitions share a task and large ones split."""
-        if rebalance:
+        with enforced_key(self.conformed(rows), self.spec.key) as merged:
+            if self._has_partitions():
+                incoming = checkpoint(merged)
+                stored = self.scan(self.partitions_of(incoming))
+                merged = combine(stored, incoming, (*self.spec.key, *self.spec.derived))
+            self._writer(merged).mode("overwrite").save()
+
+    def _writer(self, rows: DataFrame, overwrites: str = "dynamic") -> DataFrameWriter:
+        """Unlike ``repartition``, rebalancing splits a large partition over as many tasks as it needs."""
+        if self.spec.rebalance:
             rows = rows.hint("rebalance", *self.spec.partition_by)
         writer = rows.write.format("parquet").partitionBy(*self.spec.partition_by)
         return writer.options(path=str(self.path), partitionOverwriteMode=overwrites)

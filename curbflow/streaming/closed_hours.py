@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbflow.functions.clock import SECONDS_PER_HOUR, file_month_number, month_number, period_number
-from curbflow.layouts import TRIP_COLUMNS, ZONE_HOUR
+from curbflow.layouts import TRIP_COLUMNS, ZONE_HOUR, ddl
 from curbflow.operators.frames import small_frame, union_all
 from curbflow.plans.cleaning import valid_trips, without_repeats
 from curbflow.plans.gold import metered, zone_hour_counts
@@ -41,8 +41,8 @@ def closed_hours_job(
 
     The default ``lateness`` lets one cab type's file arrive a month behind the other's.
     """
-    closed, late, timely, clock = tables = [warehouse[spec] for spec in (CLOSED_HOURS, LATE_TRIPS, TIMELY_COUNTS, CLOCK)]
-    for table in tables:
+    closed, late, timely, clock = (warehouse[spec] for spec in (CLOSED_HOURS, LATE_TRIPS, TIMELY_COUNTS, CLOCK))
+    for table in (closed, late, timely, clock):
         table.create_if_absent()
 
     def close_hours(valid: DataFrame, number: int) -> None:
@@ -58,7 +58,7 @@ def closed_hours_job(
         closed.replace_partitions(
             closing.groupBy(*ZONE_HOUR).agg(F.sum("trip_count").alias("trip_count"), batch.alias("batch"))
         )
-        clock.replace_partitions(small_frame(warehouse.spark, [(now_open, number)], "first_open_hour bigint, batch int"))
+        clock.replace_partitions(small_frame(warehouse.spark, [(now_open, number)], ddl(CLOCK.columns)))
 
     return batch_writer(metered(valid_trips(typed_stream(feeds))), warehouse, CLOSED_HOURS.name, close_hours)
 
@@ -75,7 +75,11 @@ def hour_ledger(warehouse: Warehouse) -> DataFrame:
         warehouse[TIMELY_COUNTS].read().where(f"{HOUR_NUMBER} >= {first_open}"),
         zone_hour_counts(warehouse[LATE_TRIPS].read()).withColumnRenamed("trip_count", "late_trips"),
     ]
-    status = "CASE WHEN count(published_in_batch) > 0 THEN 'published' WHEN count(trip_count) > 0 THEN 'open' ELSE 'missed' END"
+    status = """
+        CASE WHEN count(published_in_batch) > 0 THEN 'published'
+             WHEN count(trip_count) > 0 THEN 'open'
+             ELSE 'missed'
+        END"""
     return (
         union_all(entries)
         .groupBy(*ZONE_HOUR)

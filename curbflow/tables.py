@@ -23,7 +23,7 @@ ZONE_HOUR_COLUMNS = {"pickup_zone_id": "int", "trip_date": "date", "hour_of_day"
 CAB_SLOT_COLUMNS = {"cab_type": "string", "day_of_week": "int", "hour_of_day": "int"}
 BASE_DAY_COLUMNS = {"dispatching_base_num": "string", "trip_date": "date"}
 
-RAW_TRIPS = TableSpec("bronze", "raw_trips", BRONZE_COLUMNS, BY_SOURCE_FILE, extensible=True)
+RAW_TRIPS = TableSpec("bronze", "raw_trips", BRONZE_COLUMNS, BY_SOURCE_FILE, extensible=True, rebalance=False)
 
 CLEAN_TRIPS = TableSpec(
     "silver",
