@@ -1,30 +1,40 @@
 """The city as a network of zones joined by clean trips.
 
-The work that grows with the data, counting trips and finding exact medians per route, runs on Spark. What
-remains is a matrix of 263 by 263 numbers for any number of trips. Its size is checked when it is fetched,
-and it is solved in milliseconds, where every step of a distributed iteration would cost a shuffle.
+Trips are first reduced to one row per route, so the iterations cost the same however many trips there are.
 """
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from curbflow.functions.clock import whole_seconds_in
 from curbflow.layouts import LAST_ZONE, ROUTE
-from curbflow.operators.frames import fetch_bounded
+from curbflow.operators.components import connected_components
+from curbflow.operators.iteration import fetch_vector, fixed_point, vector_sql
+from curbflow.operators.paths import shortest_paths
 from curbflow.operators.quantiles import MEDIAN, exact_quantiles, histogram
+from curbflow.operators.ranking import group_total
+from curbflow.scratch import checkpoint
 
 
 def flow_importance(trips: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank: the long-run share of time that a vehicle following the trips spends in each zone."""
-    zones, flows = _zone_matrix(trips.groupBy(*ROUTE).count(), "count")
-    departures = flows.sum(axis=1, keepdims=True)
-    anywhere = np.ones(len(zones)) / len(zones)
-    moves = np.where(departures > 0, flows / np.maximum(departures, 1), anywhere)
-    importance = np.linalg.solve(np.eye(len(zones)) - damping * moves.T, (1 - damping) * anywhere)
-    return _frame(
-        trips, zone_id=zones, departures=flows.sum(axis=1), arrivals=flows.sum(axis=0), importance=importance
-    )
+    """Weighted PageRank: the long-run share of its stops that a vehicle following the trips makes in each zone.
+
+    Every jump lands anywhere with equal chance, so it is enough to count the visits of one vehicle set down in
+    each zone until its next jump. A step scans the zones, each with its at most 263 incoming routes.
+    """
+    flows = _flows(trips).withColumn("chance", damping * F.col("weight") / group_total("weight", "source"))
+    inflows = F.expr("collect_list(struct(source, chance)) FILTER (WHERE NOT leaves) AS inflows")
+    zones = checkpoint(_per_zone(flows, inflows))
+
+    def next_visits(visits: np.ndarray) -> Column:
+        return F.expr(f"aggregate(inflows, 1D, (sum, flow) -> sum + flow.chance * {vector_sql(visits)}[flow.source])")
+
+    def step(visits: np.ndarray) -> np.ndarray:
+        return fetch_vector(zones.select("zone_id", next_visits(visits).alias("visits")), len(visits))
+
+    settled = fixed_point(step, np.full(LAST_ZONE + 1, 1 / (1 - damping)))
+    return zones.withColumn("importance", next_visits(settled) / float(settled.sum())).drop("inflows")
 
 
 def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -32,57 +42,45 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     seconds = trips.where("pickup_zone_id <> dropoff_zone_id").select(
         *ROUTE, whole_seconds_in("trip_duration_min").alias("seconds")
     )
-    medians = exact_quantiles(histogram(seconds, ROUTE, "seconds"), ROUTE, "seconds", {"seconds": MEDIAN})
-    zones, direct = _zone_matrix(medians.where(f"frequency >= {min_trips:d}"), "seconds")
-
-    # Floyd-Warshall. A path has fewer legs than there are zones, so the legs only break ties in the cost.
-    cost = np.where(direct > 0, direct * LAST_ZONE + 1, np.inf)
-    for stop in range(len(zones)):
-        cost = np.minimum(cost, cost[:, [stop]] + cost[[stop], :])
-    np.fill_diagonal(cost, np.inf)
-    start, end = np.nonzero(np.isfinite(cost))
-    travel_seconds, leg_count = np.divmod(cost[start, end].astype(np.int64), LAST_ZONE)
-    return _frame(
-        trips,
-        from_zone_id=zones[start],
-        to_zone_id=zones[end],
-        travel_seconds=travel_seconds,
-        leg_count=leg_count.astype(np.int32),
-        direct_seconds=pa.array(direct[start, end], mask=direct[start, end] == 0),
+    medians = exact_quantiles(histogram(seconds, ROUTE, "seconds"), ROUTE, "seconds", {"direct_seconds": MEDIAN})
+    legs = checkpoint(
+        medians.where(F.col("frequency") >= min_trips).selectExpr(
+            "pickup_zone_id AS source", "dropoff_zone_id AS target", "direct_seconds"
+        )
+    )
+    # A path has fewer legs than there are zones, so in this cost the legs only break ties.
+    paths = shortest_paths(legs.selectExpr("source", "target", f"direct_seconds * {LAST_ZONE} + 1 AS cost"))
+    return paths.join(legs, ["source", "target"], "left").selectExpr(
+        "source AS from_zone_id",
+        "target AS to_zone_id",
+        f"cost DIV {LAST_ZONE} AS travel_seconds",
+        f"CAST(cost % {LAST_ZONE} AS INT) AS leg_count",
+        "direct_seconds",
     )
 
 
 def catchments(trips: DataFrame) -> DataFrame:
     """Join every zone to the other zone that most of its trips go to, and name the areas that result."""
-    zones, flows = _zone_matrix(trips.groupBy(*ROUTE).count(), "count")
-    outbound = flows - np.diag(flows.diagonal())
-    stays = ~outbound.any(axis=1)
-    main = np.array([zone if stays[zone] else row.argmax() for zone, row in enumerate(outbound)], dtype=int)
-
-    area = np.arange(len(zones))
-    for zone, destination in enumerate(main):
-        lower, higher = sorted((area[zone], area[destination]))
-        area[area == higher] = lower
-    together = area[:, None] == area
-    return _frame(
-        trips,
-        zone_id=zones,
-        main_destination_id=pa.array(zones[main], mask=stays),
-        catchment_id=zones[area],
-        catchment_zones=together.sum(axis=1, dtype=np.int32),
-        catchment_trips=together @ flows.sum(axis=1),
+    main = "max_by(target, struct(weight, -target)) FILTER (WHERE target <> zone_id) AS main_destination_id"
+    zones = checkpoint(_per_zone(_flows(trips), F.expr(main)))
+    links = zones.selectExpr("bigint(zone_id) AS node", "bigint(coalesce(main_destination_id, zone_id)) AS other")
+    area = Window.partitionBy("component")
+    return zones.join(connected_components(links), F.expr("zone_id = node")).select(
+        "zone_id",
+        "main_destination_id",
+        F.min("zone_id").over(area).alias("catchment_id"),
+        F.count("*").over(area).cast("int").alias("catchment_zones"),
+        F.sum("departures").over(area).alias("catchment_trips"),
     )
 
 
-def _zone_matrix(per_route: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
-    """The zones that occur, in order, and ``value`` from each to each; 0 where there is no route."""
-    routes = fetch_bounded(per_route.select(*ROUTE, value), LAST_ZONE**2)
-    starts, ends = (routes[end].to_numpy() for end in ROUTE)
-    zones = np.union1d(starts, ends)
-    matrix = np.zeros((len(zones), len(zones)), dtype=np.int64)
-    matrix[zones.searchsorted(starts), zones.searchsorted(ends)] = routes[value].to_numpy()
-    return zones, matrix
+def _flows(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(*ROUTE).count().toDF("source", "target", "weight")
 
 
-def _frame(trips: DataFrame, **columns: np.ndarray | pa.Array) -> DataFrame:
-    return trips.sparkSession.createDataFrame(pa.table(columns))
+def _per_zone(flows: DataFrame, summary: Column) -> DataFrame:
+    """Each zone's departures and arrivals, and a further ``summary`` of the flows that start or end there."""
+    ends = flows.selectExpr("*", "stack(2, source, true, target, false) AS (zone_id, leaves)")
+    return ends.groupBy("zone_id").agg(
+        F.expr("sum(IF(leaves, weight, 0)) AS departures"), F.expr("sum(IF(leaves, 0, weight)) AS arrivals"), summary
+    )

@@ -1,8 +1,4 @@
-"""The reports, ready to run on a folder of source tables.
-
-Each cleans only the cab types and columns that it uses. To report on a stored warehouse instead, pass its
-silver or gold table to the function that does the work.
-"""
+"""The reports, ready to run on a folder of source tables or on a warehouse; see ``plans.inputs``."""
 
 from datetime import date
 
@@ -12,9 +8,8 @@ from pyspark.sql import functions as F
 from curbflow.analytics import bases, boroughs, demand, fleet, network, revenue, routes, sampling, surge
 from curbflow.analytics.demand import Period
 from curbflow.layouts import FOR_HIRE, METERED
-from curbflow.plans.cleaning import read_clean_trips, read_typed_trips
-from curbflow.plans.gold import base_rank, fare_profile, zone_hour_counts
-from curbflow.plans.queries import read_gold
+from curbflow.plans.gold import base_rank, fare_profile
+from curbflow.plans.inputs import read_clean_trips, read_gold, read_hourly_demand, read_typed_trips
 from curbflow.scratch import checkpoint
 from curbflow.sources.warehouse import Warehouse
 from curbflow.sources.zones import read_zone_lookup
@@ -23,11 +18,6 @@ from curbflow.sources.zones import read_zone_lookup
 COVERED_DAYS = Period(date(2022, 12, 1), date(2024, 1, 31))
 
 
-def read_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the clean metered trips per pickup zone, date and hour."""
-    return zone_hour_counts(read_clean_trips(spark, data_dir, METERED, needs=()))
-
-
 def monday_rush_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten busiest pickup zones on Mondays from 7:00 to 9:59."""
     return demand.busiest_zones(read_hourly_demand(spark, data_dir))
@@ -102,7 +92,7 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friday_yellow_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show mean fare and surge index by hour for yellow cabs on Fridays."""
-    return surge.by_hour(fare_profile.from_typed(read_typed_trips(spark, data_dir, ["yellow"])))
+    return surge.by_hour(read_gold(spark, data_dir, fare_profile))
 
 
 def surge_peak_slots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +133,8 @@ def reversed_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_bases_on_date(spark: SparkSession, data_dir: str, day: date = date(2023, 7, 4)) -> DataFrame:
     """Find the five bases with the most trips on a date. Only that date's trips are cleaned."""
-    typed = read_typed_trips(spark, data_dir, FOR_HIRE).where(F.to_date("pickup_at") == day)
-    return bases.top_on_date(base_rank.from_typed(typed), day)
+    trips = read_clean_trips(spark, data_dir, FOR_HIRE, base_rank.needs).where(F.to_date("pickup_at") == day)
+    return bases.top_on_date(read_gold(spark, data_dir, base_rank, trips), day)
 
 
 def base_underperformers(spark: SparkSession, data_dir: str, period: Period = COVERED_DAYS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.amounts import ratio_of_means, rounded
 from curbflow.functions.clock import day_of_week, hour_of_day, trip_date
 from curbflow.layouts import CAB_SLOT, METERED, ROUTE, SLOT
+from curbflow.operators.iteration import fetch_vector, vector_sql
 from curbflow.operators.ranking import group_total, rank_from_top
 from curbflow.plans.gold import metered
 from curbflow.scratch import checkpoint
@@ -88,7 +89,7 @@ def route_adjusted(trips: DataFrame, iterations: int = 10) -> DataFrame:
             F.expr(f"collect_list(struct({slot} AS slot, trip_count, fare_sum)) AS cells"),
         )
     )
-    factors = _array_literal({})
+    factors = vector_sql([1] * CAB_SLOTS)
     for _ in range(iterations):
         weight = f"aggregate(cells, 0D, (total, cell) -> total + cell.trip_count * {factors}[cell.slot])"
         fitted = (
@@ -97,7 +98,7 @@ def route_adjusted(trips: DataFrame, iterations: int = 10) -> DataFrame:
             .groupBy("slot")
             .agg(F.expr("sum(fare_sum) / sum(trip_count * price)"))
         )
-        factors = _array_literal(dict(fitted.collect()))
+        factors = vector_sql(fetch_vector(fitted, CAB_SLOTS))
     return (
         routes.selectExpr("cab_type", "inline(cells)")
         .groupBy("cab_type", "slot")
@@ -119,7 +120,3 @@ def _fare_sums(trips: DataFrame, *groups: str | Column) -> DataFrame:
 
 def _surge_within(*group: str) -> Column:
     return ratio_of_means("fare_sum", "trip_count", group_total("fare_sum", *group), group_total("trip_count", *group))
-
-
-def _array_literal(factors: dict[int, float]) -> str:
-    return f"array({', '.join(f'{factors.get(slot, 1.0)!r}D' for slot in range(CAB_SLOTS))})"

@@ -17,9 +17,10 @@ from curbflow.operators.frames import union_all
 from curbflow.plans import queries as plans
 from curbflow.plans.bronze import bronze_rows
 from curbflow.plans.gold import ROLLUPS
+from curbflow.plans.inputs import read_raw_trips
 from curbflow.plans.refresh import refresh
 from curbflow.plans.relational import refresh_database
-from curbflow.quality import checks, losses
+from curbflow.quality import checks
 from curbflow.quality import queries as quality
 from curbflow.scratch import checkpoint
 from curbflow.sources.catalog import register_tables
@@ -52,7 +53,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and not name.startswith(("_", "read_"))
+        and not name.startswith("_")
     }
 
 
@@ -96,7 +97,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     gold = [rollup.table for rollup in ROLLUPS]
     rules = checkpoint(checks.audit(warehouse[CLEAN_TRIPS].read()))
     keys = checkpoint(union_all(checks.primary_key_check(spec.name, warehouse[spec].read(), spec.key) for spec in gold))
-    for report in (rules, keys, losses.reconciliation(*(warehouse[spec].read() for spec in LAYER_TABLES))):
+    for report in (rules, keys, quality.layer_reconciliation(spark, options.warehouse)):
         report.show(truncate=False)
     # Trips repeated across files are expected, and so are gold rows of months that silver no longer holds.
     failures = union_all([rules.where("check_name <> 'duplicate_keys'"), keys]).where("NOT passed")
@@ -116,7 +117,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _raw_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.tables:
-        return plans.read_raw_trips(spark, options.tables)
+        return read_raw_trips(spark, options.tables)
     files = find_files(spark, options.landing, file_months(options.years, options.months))
     return bronze_rows(read_files(spark, files))
 

@@ -28,6 +28,11 @@ def micros(time: str) -> Column:
     return micros_between(_EPOCH, time)
 
 
+def time_at_micros(count: str) -> Column:
+    """The time that :func:`micros` gives this number for."""
+    return F.expr(f"timestampadd(MICROSECOND, {count}, {_EPOCH})")
+
+
 def micros_between(start: str, end: str) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.expr(f"CAST(CAST({end} - {start} AS DECIMAL(20, 6)) * {MICROS_PER_SECOND} AS BIGINT)")

@@ -11,7 +11,7 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _OFFSET = r" ?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-USUAL_TIME = r"\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+USUAL_TIME = "yyyy-MM-dd HH:mm:ss"
 ISO_TIME = rf"\A{_DATE}(?:{_TIME}(?:{_OFFSET})?)? *\z"
 WALL_CLOCK_PART = rf"\A{_DATE}(?:{_TIME})?"
 DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
@@ -36,7 +36,7 @@ def as_time(name: str, kind: str) -> str:
         return quoted(name)
     text = as_text(name, kind)
     return f"""try_cast(
-        CASE WHEN {text} RLIKE r'{USUAL_TIME}' THEN {text}
+        CASE WHEN {_has_usual_layout(text)} THEN {text}
              WHEN {text} RLIKE r'{ISO_TIME}' THEN regexp_extract({text}, r'{WALL_CLOCK_PART}', 0)
         END AS TIMESTAMP_NTZ)"""
 
@@ -54,6 +54,21 @@ def as_amount(name: str, kind: str) -> str:
     return _if_number(name, kind, f"nanvl(try_cast({quoted(name)} AS FLOAT) % float('inf'), float(NULL))")
 
 
+def _has_usual_layout(text: str) -> str:
+    """Nearly all times do, and comparing a few bytes costs a fraction of a pattern match.
+
+    With the separators in place and no room for a zone or a space at the end, the cast accepts only digits.
+    """
+    data, length = f"binary({text})", len(USUAL_TIME)
+    separators = [
+        f"substr({data}, {position}, 1) = binary('{mark}')"
+        for position, mark in enumerate(USUAL_TIME, start=1)
+        if not mark.isalpha()
+    ]
+    ends_in_digit = f"substr({data}, {length}) >= binary('0') AND substr({data}, {length}) <= binary('9')"
+    return " AND ".join([f"octet_length({text}) = {length}", *separators, ends_in_digit])
+
+
 def _if_number(name: str, kind: str, value: str) -> str:
     if kind in NUMERIC_TYPES:
         return value

@@ -1,5 +1,6 @@
 """Predicting a trip's duration from what is known at pickup: its zones, weekday and hour."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,17 +14,17 @@ from curbflow.plans.cleaning import MAX_MINUTES, MIN_MINUTES
 from curbflow.scratch import checkpoint
 
 # Logarithms are summed as whole millionths, so the model doesn't depend on the order of the rows.
-MILLIONTHS = 1_000_000
+LOG_SCALE = 1_000_000
+LOG_MINUTES = f"CAST(rint(ln(trip_duration_min) * {LOG_SCALE}) AS BIGINT)"
 
 # The effects in the order they are fitted, each with the number of trips at which it is half trusted.
-EFFECTS = (
-    (("pickup_zone_id",), 30),
-    (("dropoff_zone_id",), 30),
-    (("same_zone",), 10),
-    (("weekend", "hour_of_day"), 50),
-    (("low_zone_id", "high_zone_id"), 0.5),
-    (SLOT, 200),
-)
+PLACE_EFFECTS = {
+    ("pickup_zone_id",): 30,
+    ("dropoff_zone_id",): 30,
+    ("same_zone",): 10,
+    ("low_zone_id", "high_zone_id"): 0.5,
+}
+TIME_EFFECTS = {("weekend", "hour_of_day"): 50, SLOT: 200}
 
 
 @dataclass(frozen=True)
@@ -34,55 +35,63 @@ class DurationModel:
     """
 
     median_minutes: float
-    mean_log: float
+    mean_log: int
     effects: tuple[DataFrame, ...]
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_min`` to clean trips, and as ``baseline`` the median training duration."""
-        rows = _with_features(trips.select("*", day_of_week(), hour_of_day())).withColumn("log", F.lit(self.mean_log))
-        for effect in self.effects:
-            rows = _add_effect(rows, effect)
-        predicted = f"least(greatest(exp(log / {MILLIONTHS}), {MIN_MINUTES}), {MAX_MINUTES})"
-        return rows.selectExpr(*trips.columns, f"{predicted} AS predicted_min", f"{self.median_minutes}D AS baseline")
+        predicted = f"least(greatest(exp(explained / {LOG_SCALE}), {MIN_MINUTES}), {MAX_MINUTES})"
+        return _explained(trips, self.mean_log, self.effects).selectExpr(
+            *trips.columns, f"{predicted} AS predicted_min", f"{self.median_minutes}D AS baseline"
+        )
 
 
 def fit(trips: DataFrame) -> DurationModel:
     """Fit the effects one after another, each to what the earlier ones leave unexplained.
 
-    The trips are read twice: for the median, and to be summed per route, weekday and hour. All effects are
-    learned from those sums.
+    The trips are scanned three times and never shuffled: they are summed per duration, per route and per hour
+    of the week.
     """
-    durations = histogram(trips, [], "trip_duration_min")
-    median = durations.selectExpr("percentile(trip_duration_min, 0.5, frequency)").first()[0]
-    log_minutes = f"CAST(ln(trip_duration_min) * {MILLIONTHS} AS BIGINT)"
-    cells = checkpoint(
-        trips.groupBy(*ROUTE, day_of_week(), hour_of_day()).agg(
-            F.expr("count(*) AS trips"), F.expr(f"sum({log_minutes}) AS log_sum")
+    median, mean_log = (
+        histogram(trips, [], "trip_duration_min")
+        .selectExpr(
+            f"coalesce(percentile(trip_duration_min, 0.5, frequency), {MIN_MINUTES})",
+            f"coalesce(sum(CAST(frequency AS DECIMAL(18)) * {LOG_MINUTES}) DIV sum(frequency), 0)",
         )
+        .first()
     )
-    mean_log = cells.selectExpr("coalesce(sum(CAST(log_sum AS DECIMAL(28))) DIV sum(trips), 0)").first()[0]
-
-    explained = _with_features(cells).withColumn("log", F.lit(mean_log))
-    effects = []
-    for group, prior_weight in EFFECTS:
-        residual = shrunk_mean("sum(log_sum - trips * log)", "sum(trips)", "0", prior_weight)
-        effects.append(checkpoint(explained.groupBy(*group).agg(F.expr(f"CAST({residual} AS BIGINT) AS effect"))))
-        explained = _add_effect(explained, effects[-1])
-    return DurationModel(median or MIN_MINUTES, mean_log, tuple(effects))
+    effects: list[DataFrame] = []
+    for priors in (PLACE_EFFECTS, TIME_EFFECTS):
+        effects += _fit_effects(_explained(trips, mean_log, effects), priors)
+    return DurationModel(median, mean_log, tuple(effects))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """The two directions of a route take about equally long, so they share one effect."""
-    return rows.withColumns(
+def _fit_effects(trips: DataFrame, priors: Mapping[tuple[str, ...], float]) -> list[DataFrame]:
+    """Sum the trips once, to the finest of the groups, and fit all the effects to those sums."""
+    cells = trips.groupBy(*dict.fromkeys(column for group in priors for column in group)).agg(
+        F.expr("count(*) AS trips"), F.expr(f"sum({LOG_MINUTES} - explained) AS residual")
+    )
+    for number, (group, prior_weight) in enumerate(priors.items()):
+        within = f"OVER (PARTITION BY {', '.join(group)})"
+        effect = shrunk_mean(f"sum(residual) {within}", f"sum(trips) {within}", "0", prior_weight)
+        cells = cells.withColumn(f"effect_{number}", F.expr(f"CAST({effect} AS BIGINT)"))
+        cells = cells.withColumn("residual", F.expr(f"residual - trips * effect_{number}"))
+    cells = checkpoint(cells)
+    return [cells.selectExpr(*group, f"effect_{number} AS effect").distinct() for number, group in enumerate(priors)]
+
+
+def _explained(trips: DataFrame, mean_log: int, effects: Sequence[DataFrame]) -> DataFrame:
+    """Add the features and the ``explained`` log duration. A route's two directions share one effect."""
+    rows = trips.select("*", day_of_week(), hour_of_day()).withColumns(
         {
             "same_zone": F.expr("pickup_zone_id = dropoff_zone_id"),
             "low_zone_id": F.least(*ROUTE),
             "high_zone_id": F.greatest(*ROUTE),
             "weekend": is_weekend(),
+            "explained": F.lit(mean_log),
         }
     )
-
-
-def _add_effect(rows: DataFrame, effect: DataFrame) -> DataFrame:
-    joined = rows.join(F.broadcast(effect), effect.columns[:-1], "left")
-    return joined.withColumn("log", F.expr("log + coalesce(effect, 0)")).drop("effect")
+    for effect in effects:
+        joined = rows.join(F.broadcast(effect), effect.columns[:-1], "left")
+        rows = joined.withColumn("explained", F.expr("explained + coalesce(effect, 0)")).drop("effect")
+    return rows

@@ -1,16 +1,16 @@
-"""The models, ready to train and test on a folder of source tables. Held-out errors go to the log."""
+"""The models, ready to train and test on a folder of source tables or on a warehouse. Errors go to the log."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.analytics.demand import Period
-from curbflow.analytics.queries import COVERED_DAYS, read_hourly_demand
+from curbflow.analytics.queries import COVERED_DAYS
 from curbflow.layouts import METERED, SILVER_KEY
 from curbflow.models import demand, duration, fare_rates, surge, zone_rhythms
 from curbflow.models.scoring import report_errors
-from curbflow.plans.cleaning import read_clean_trips
-from curbflow.scratch import checkpoint
+from curbflow.plans.inputs import read_clean_trips, read_hourly_demand
+from curbflow.scratch import checkpoint, spooled
 
 DEMAND_TRAINING = Period(COVERED_DAYS.first, date(2024, 1, 17))
 FIRST_HELD_OUT_DAY = date(2023, 12, 1)
@@ -38,9 +38,9 @@ def surge_window_forecast(spark: SparkSession, data_dir: str, first_day: date =
 
 def trip_duration_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY) -> DataFrame:
     """Learn trip durations from the trips before a day, and predict those of all later trips."""
-    trips = checkpoint(read_clean_trips(spark, data_dir, needs=["dropoff_zone_id"]))
+    trips = spooled(read_clean_trips(spark, data_dir, needs=["dropoff_zone_id"]))
     held_out = f"pickup_at >= TIMESTAMP_NTZ'{first_day}'"
-    predictions = checkpoint(duration.fit(trips.where(f"NOT {held_out}")).predict(trips.where(held_out)))
+    predictions = spooled(duration.fit(trips.where(f"NOT {held_out}")).predict(trips.where(held_out)))
     report_errors("Duration model", predictions, "trip_duration_min", "predicted_min")
     return predictions.select(*SILVER_KEY, "dropoff_zone_id", "trip_duration_min", "predicted_min")
 

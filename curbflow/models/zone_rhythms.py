@@ -1,73 +1,72 @@
-"""Grouping zones by how their trips spread over the day.
+"""Grouping zones by how their trips spread over the day, with MLlib's k-means."""
 
-Spark reduces the trips to 24 counts per zone. K-means then has at most 263 points, whatever the number of
-trips, and can afford many fresh starts, each run until it settles.
-"""
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from curbflow.concurrency import run_together
 from curbflow.functions.clock import hour_of_day
-from curbflow.layouts import LAST_ZONE
-from curbflow.operators.frames import fetch_bounded
+from curbflow.scratch import checkpoint
+
+HOURS = range(24)
+
+# K-means finds a local optimum, so it is started several times. Each start runs until no centre moves.
+STARTS = 4
+MAX_ITERATIONS = 300
 
-STARTS = 20
+
+def daily_profiles(trips: DataFrame) -> DataFrame:
+    """Each pickup zone's trips, its earliest busiest hour, and as ``profile`` the 24 hourly shares of its trips."""
+    by_hour = ", ".join(f"sum(IF(hour_of_day = {hour}, count, 0))" for hour in HOURS)
+    return (
+        trips.groupBy("pickup_zone_id", hour_of_day())
+        .count()
+        .groupBy("pickup_zone_id")
+        .agg(F.sum("count").alias("trip_count"), F.expr(f"array({by_hour}) AS by_hour"))
+        .selectExpr(
+            "pickup_zone_id",
+            "trip_count",
+            "CAST(array_position(by_hour, array_max(by_hour)) - 1 AS INT) AS peak_hour",
+            "transform(by_hour, trips -> trips / trip_count) AS profile",
+        )
+    )
 
 
 def cluster_zones(trips: DataFrame, clusters: int = 4, seed: int = 42) -> DataFrame:
-    """Each pickup zone's peak hour, cluster and distance from that cluster's mean profile of hourly shares.
+    """Each pickup zone's peak hour, cluster and distance from that cluster's mean profile.
 
     Clusters are numbered in order of their lowest zone. There are fewer if there are fewer distinct profiles.
     """
-    hourly = fetch_bounded(trips.groupBy("pickup_zone_id", hour_of_day()).count(), LAST_ZONE * 24)
-    zones, rows = np.unique(hourly["pickup_zone_id"].to_numpy(), return_inverse=True)
-    counts = np.zeros((len(zones), 24), dtype=np.int64)
-    counts[rows, hourly["hour_of_day"].to_numpy()] = hourly["count"].to_numpy()
-    profiles = counts / counts.sum(axis=1, keepdims=True)
-
-    labels, distances = np.zeros(0, dtype=int), np.zeros(0)
-    if len(zones):
-        random = np.random.default_rng(seed)
-        fits = (_settle(profiles, _spread_centres(profiles, clusters, random)) for _ in range(STARTS))
-        labels, distances = min(fits, key=lambda fit: np.square(fit[1]).sum())
-    numbers = {label: number for number, label in enumerate(dict.fromkeys(labels))}
-    columns = {
-        "pickup_zone_id": zones,
-        "trip_count": counts.sum(axis=1),
-        "peak_hour": counts.argmax(axis=1).astype(np.int32),
-        "cluster_id": pa.array([numbers[label] for label in labels], pa.int32()),
-        "centre_distance": distances,
-    }
-    return trips.sparkSession.createDataFrame(pa.table(columns))
+    zones = checkpoint(daily_profiles(trips))
+    if zones.select("profile").distinct().count() <= clusters:
+        labelled = zones.withColumn("label", F.col("profile"))
+    else:
+        points = zones.withColumn("features", array_to_vector("profile"))
+        labelled = _best_fit(points, clusters, seed).transform(points)
 
+    cluster = Window.partitionBy("label")
+    squares = " + ".join(f"pow(profile[{h}] - avg(profile[{h}]) OVER (PARTITION BY label), 2)" for h in HOURS)
+    measured = checkpoint(
+        labelled.select(
+            "pickup_zone_id",
+            "trip_count",
+            "peak_hour",
+            F.min("pickup_zone_id").over(cluster).alias("cluster_id"),
+            F.expr(f"sqrt({squares}) AS centre_distance"),
+        )
+    )
+    lowest_zones = sorted(zone for (zone,) in measured.where("pickup_zone_id = cluster_id").select("cluster_id").collect())
+    return measured.replace({zone: number for number, zone in enumerate(lowest_zones)}, subset="cluster_id")
 
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(points[:, None] - centres, axis=2)
 
+def _best_fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """The fit that leaves the fewest clusters empty and, among those, has the least squared distance."""
 
-def _spread_centres(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Choose up to ``count`` distinct points by k-means++, which favours those far from the ones chosen."""
-    centres = points[[random.integers(len(points))]]
-    while len(centres) < count:
-        weights = np.square(_distances(points, centres).min(axis=1))
-        if not weights.any():
-            break
-        centres = np.vstack([centres, random.choice(points, p=weights / weights.sum())])
-    return centres
+    def fit(start: int) -> KMeansModel:
+        return KMeans(predictionCol="label", k=clusters, seed=seed + start, tol=0.0, maxIter=MAX_ITERATIONS).fit(points)
 
+    def merit(model: KMeansModel) -> tuple[int, float]:
+        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
-def _settle(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Run Lloyd's algorithm until nothing improves; returns each point's cluster and distance."""
-    cost = np.inf
-    while True:
-        distances = _distances(points, centres)
-        labels = distances.argmin(axis=1)
-        for empty in np.setdiff1d(np.arange(len(centres)), labels):
-            has_company = np.bincount(labels)[labels] > 1
-            labels[np.where(has_company, distances.min(axis=1), -1).argmax()] = empty
-        centres = np.array([points[labels == cluster].mean(axis=0) for cluster in range(len(centres))])
-        own = np.linalg.norm(points - centres[labels], axis=1)
-        cost, earlier_cost = np.square(own).sum(), cost
-        if cost >= earlier_cost:
-            return labels, own
+    return max(run_together(points.sparkSession, fit, range(STARTS)), key=merit)

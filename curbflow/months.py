@@ -1,6 +1,6 @@
 """File months: the year and month in a source file's name, which need not be those of its trips."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -50,3 +50,13 @@ def rows_per_month(rows: DataFrame) -> dict[FileMonth, int]:
     """Count the rows of each file month that has any, in calendar order."""
     counts = rows.groupBy(*FILE_MONTH).count().collect()
     return {FileMonth(year, month): count for year, month, count in sorted(counts)}
+
+
+def month_batches(sizes: Mapping[FileMonth, int], rows_per_batch: int) -> list[list[FileMonth]]:
+    """Group months, in calendar order, into batches of at most so many rows; a larger month goes alone."""
+    batches: list[list[FileMonth]] = []
+    for month in sorted(sizes):
+        if not batches or sum(sizes[other] for other in (*batches[-1], month)) > rows_per_batch:
+            batches.append([])
+        batches[-1].append(month)
+    return batches

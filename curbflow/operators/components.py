@@ -1,36 +1,61 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.scratch import checkpoint
+from curbflow.scratch import checkpoint, spooled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of the undirected ``links`` (bigint ``node``, ``other``) with its ``component``.
 
-    In each pass a node takes the lowest hash among itself and its neighbours as its new name, and nodes of
-    one name merge. ``xxhash64`` of a single bigint is one-to-one, so unrelated nodes never share a name.
-    The graph shrinks by a constant factor per pass whatever its shape: a chain of n nodes takes O(log n)
-    passes, and all passes together cost a small multiple of the first. Labels are arbitrary bigints.
+    In each pass a node takes the lowest hash among the nodes near it as its new name, and nodes of one name
+    merge. ``xxhash64`` of a single bigint is one-to-one, so unrelated nodes never share a name. The graph
+    shrinks by a constant factor per pass whatever its shape, so a chain of n nodes takes O(log n) passes, and
+    far fewer if links that touch lie close together in the input. Labels are arbitrary bigints.
     """
-    both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
-    edges = checkpoint(links.selectExpr(both_ways))
+    edges = checkpoint(links.select("node", "other"))
     renamings = []
     while True:
-        names = edges.groupBy("node").agg(F.expr("least(xxhash64(node), min(xxhash64(other))) AS name"))
+        # A checkpoint would inherit its plan's size estimate, which the joins would cube in every pass.
+        names = spooled(_names_within_batches(edges).groupBy("node").agg(F.min("name").alias("name")))
         renamings.append(names)
         edges = checkpoint(_contracted(edges, names))
         if edges.isEmpty():
             return _final_names(renamings)
 
 
+def _names_within_batches(edges: DataFrame) -> DataFrame:
+    """Offer each node the lowest hash that it reaches through the edges of one Arrow batch.
+
+    A batch has a fixed size, so a node with a third of all edges burdens no task more than any other node.
+    """
+
+    def spread_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = np.array([column.to_numpy() for column in batch.columns])
+            hashes, first_seen, ends = np.unique(columns[2:].ravel(), return_index=True, return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(hashes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch([columns[:2].ravel()[first_seen], hashes[root]], names=["node", "name"])
+
+    hashed = edges.selectExpr("node", "other", "xxhash64(node) AS node_hash", "xxhash64(other) AS other_hash")
+    return hashed.mapInArrow(spread_lowest, "node bigint, name bigint")
+
+
 def _contracted(edges: DataFrame, names: DataFrame) -> DataFrame:
     return (
         edges.join(names, "node")
         .join(names.toDF("other", "other_name"), "other")
         .where("name <> other_name")
-        .selectExpr("name AS node", "other_name AS other")
+        .selectExpr("least(name, other_name) AS node", "greatest(name, other_name) AS other")
         .distinct()
     )
 

@@ -1,4 +1,4 @@
-"""Putting DataFrames together, and moving small ones in and out of Spark."""
+"""Stacking DataFrames, and making and joining small ones."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
@@ -21,9 +23,6 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def fetch_bounded(rows: DataFrame, max_rows: int) -> pa.Table:
-    """Fetch an aggregate whose size has a known bound, and fail rather than fetch more."""
-    fetched = rows.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
-        raise ValueError(f"Expected at most {max_rows} rows of {rows.columns}; is the input cleaned?")
-    return fetched
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark counted rows of fixed width for a broadcast join if there are few; more are joined by a shuffle."""
+    return rows.hint("broadcast") if row_count <= MAX_BROADCAST_ROWS else rows

@@ -1,4 +1,4 @@
-"""The layer jobs, ready to run on a folder of source tables.
+"""The layer jobs, ready to run on a folder of source tables or of earlier layers.
 
 Those that store tables write them under ``destination``, or under a scratch folder without one, and return
 what they stored.
@@ -13,12 +13,13 @@ from curbflow.layouts import METERED, TRIP_COLUMNS, ZONE_HOUR
 from curbflow.months import WHOLE_YEAR, among, file_months, rows_per_month, since, up_to
 from curbflow.operators.frames import small_frame
 from curbflow.plans import silver
-from curbflow.plans.bronze import bronze_rows, load_bronze
-from curbflow.plans.cleaning import read_clean_trips, read_typed_trips, type_trips
+from curbflow.plans.bronze import load_bronze
+from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import Rollup, base_rank, fare_profile, rebuild_table, zone_demand
 from curbflow.plans.incremental import add_load
+from curbflow.plans.inputs import read_clean_trips, read_raw_trips, read_typed_trips
 from curbflow.plans.refresh import refresh
-from curbflow.sources.trip_tables import read_reissues, read_sources
+from curbflow.sources.trip_tables import read_reissues
 from curbflow.sources.warehouse import Stored, Warehouse
 from curbflow.tables import BASE_RANK, CLEAN_TRIPS, FARE_PROFILE, RAW_TRIPS, ZONE_DEMAND
 
@@ -32,16 +33,6 @@ REPORTED_NAMES = {
 }
 
 
-def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the three trip tables in the bronze layout."""
-    return bronze_rows(read_sources(spark, data_dir))
-
-
-def read_gold(spark: SparkSession, data_dir: str, rollup: Rollup) -> DataFrame:
-    """Compute a gold table's rows straight from the source tables, storing nothing."""
-    return rollup.from_typed(read_typed_trips(spark, data_dir, rollup.cab_types))
-
-
 def table_sizes(spark: SparkSession, tables: Sequence[Stored]) -> DataFrame:
     """Present what a refresh stored: each table's rows, and the trips that they stand for."""
     rows = [(REPORTED_NAMES[stored.table], stored.row_count, stored.trip_count) for stored in tables]
@@ -129,7 +120,7 @@ def silver_month_batches(
 def silver_month_reload(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Build silver, then swap in the reissued yellow files and leave all other files untouched."""
     warehouse = Warehouse(spark, destination)
-    warehouse[CLEAN_TRIPS].overwrite(silver.stamped(read_clean_trips(spark, data_dir)))
+    silver.store_silver(warehouse, read_typed_trips(spark, data_dir))
     silver.reload_files(warehouse, read_reissues(spark, data_dir))
     return warehouse[CLEAN_TRIPS].read().select(*TRIP_COLUMNS)
 
@@ -206,7 +197,7 @@ def _upsert_runs(
 ) -> DataFrame:
     """Upsert a gold table once per run, each computed only from the files that its condition selects."""
     table = Warehouse(spark, destination)[rollup.table]
-    typed = read_typed_trips(spark, data_dir, rollup.cab_types)
+    trips = read_clean_trips(spark, data_dir, rollup.cab_types, rollup.needs)
     for files in runs:
-        table.upsert(rollup.from_typed(typed.where(files)))
+        table.upsert(rollup(trips.where(files)))
     return table.read()

@@ -77,13 +77,13 @@ def collisions(typed: DataFrame) -> DataFrame:
 
 
 def reconciliation(
-    raw: DataFrame, trips: DataFrame, zone_demand: DataFrame, fare_profile: DataFrame, base_rank: DataFrame
+    typed: DataFrame, trips: DataFrame, zone_demand: DataFrame, fare_profile: DataFrame, base_rank: DataFrame
 ) -> DataFrame:
     """Account for every bronze row of the metered and the for-hire trips, counting each layer on its own."""
     group = "IF(cab_type = 'fhv', 'fhv', 'metered') AS trip_group"
     entries = [
-        small_frame(raw.sparkSession, [("metered", 0), ("fhv", None)], "trip_group string, profile_trips bigint"),
-        funnel(type_trips(raw)).selectExpr(
+        small_frame(typed.sparkSession, [("metered", 0), ("fhv", None)], "trip_group string, profile_trips bigint"),
+        funnel(typed).selectExpr(
             group,
             "raw_rows AS bronze_rows",
             "raw_rows - zoned_rows AS rejected_rows",

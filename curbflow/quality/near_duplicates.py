@@ -1,94 +1,137 @@
 """Grouping the records of one ride that were sent again with slightly different times.
 
 Two trips of one cab type and route are linked if their pickups, and their dropoffs, lie within a tolerance.
-No pairs of trips are formed. The plane of pickup and dropoff times is cut into square cells as wide as the
-tolerance, so all trips in a cell belong together, and a trip needs at most one link to each cell nearby.
+No pairs of trips are formed. The plane of pickup times (``x``) and dropoff times (``y``) is cut into square
+cells as wide as the tolerance. All trips in a cell belong together, and they can be linked only to the eight
+cells around it. So trips are summed per cell, and it is the cells that are linked and grouped: a crowd of
+copies makes the graph no larger than a single trip does.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import MICROS_PER_SECOND, micros
+from curbflow.functions.clock import MICROS_PER_SECOND, micros, time_at_micros
 from curbflow.layouts import ROUTE
 from curbflow.operators.components import connected_components
-from curbflow.scratch import checkpoint
+from curbflow.operators.frames import broadcast_if_few
+from curbflow.scratch import checkpoint, spooled
 
 CAB_ROUTE = ("cab_type", *ROUTE)
+CELL = ("cell_x", "cell_y", *CAB_ROUTE)
 
-# Steps in (pickup, dropoff) to a trip's own cell and to half of its neighbours; the others come to it.
-CELL_STEPS = ((0, 0), (0, -1), (-1, -1), (-1, 0), (-1, 1))
+# Steps in (x, y) to half of a cell's neighbours; the other half come to it.
+NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
-CELLS_PER_BLOCK = 120
+CELLS_PER_BLOCK = 240
+SLICE_WIDTH = 8192
 
 
 def resent_groups(trips: DataFrame, tolerance_seconds: int = 15) -> DataFrame:
     """One row per group of two or more trips that are connected by links, however long the chain."""
-    tolerance = tolerance_seconds * MICROS_PER_SECOND
-    points = trips.select(
-        *CAB_ROUTE, "pickup_at", "dropoff_at", micros("pickup_at").alias("start"), micros("dropoff_at").alias("end")
-    )
-    candidates = checkpoint(_not_alone(points, tolerance).withColumn("node", F.monotonically_increasing_id()))
+    width = tolerance_seconds * MICROS_PER_SECOND
+    times = spooled(trips.select(*CAB_ROUTE, micros("pickup_at").alias("x"), micros("dropoff_at").alias("y")))
+    points = times.selectExpr("*", f"x DIV {width} AS cell_x", f"y DIV {width} AS cell_y")
+    cells = spooled(_not_alone(_cells(points, width)).withColumn("node", F.monotonically_increasing_id()))
     return (
-        candidates.join(connected_components(_links(candidates, tolerance)), "node")
-        .groupBy("component", *CAB_ROUTE)
+        cells.join(connected_components(_links(cells, points, width)), "node", "left")
+        .groupBy("component", F.expr("IF(component IS NULL, node, NULL)"), *CAB_ROUTE)
         .agg(
-            F.min(F.struct("pickup_at", "dropoff_at")).alias("earliest"),
-            F.max("pickup_at").alias("last_pickup_at"),
-            F.count("*").alias("trip_count"),
+            F.min(F.struct("min_x", "first_y")).alias("earliest"),
+            F.max("max_x").alias("max_x"),
+            F.sum("trip_count").alias("trip_count"),
         )
-        .selectExpr(
+        .where("trip_count > 1")
+        .select(
             *CAB_ROUTE,
-            "earliest.pickup_at AS first_pickup_at",
-            "earliest.dropoff_at AS first_dropoff_at",
-            "last_pickup_at",
+            time_at_micros("earliest.min_x").alias("first_pickup_at"),
+            time_at_micros("earliest.first_y").alias("first_dropoff_at"),
+            time_at_micros("max_x").alias("last_pickup_at"),
             "trip_count",
         )
     )
 
 
-def _not_alone(points: DataFrame, tolerance: int) -> DataFrame:
-    """Drop the trips that certainly have no link, which is most of them.
+def _cells(points: DataFrame, width: int) -> DataFrame:
+    """Each cell's number of trips, the box around them, and the ``y`` of the first by ``x`` and then ``y``."""
+    return points.groupBy(*CELL).agg(
+        F.expr("count(*) AS trip_count"),
+        *(F.expr(f"{extreme}({axis}) AS {extreme}_{axis}") for axis in "xy" for extreme in ("min", "max")),
+        F.expr(f"cell_y * {width} + min(x % {width} * {width} + y % {width}) % {width} AS first_y"),
+    )
+
+
+def _not_alone(cells: DataFrame) -> DataFrame:
+    """Drop the single trips that certainly have no link, which on a quiet route is nearly all of them.
 
-    Routes are split into blocks of time so that a busy one spreads over many tasks. A trip near the edge of
-    its block is kept, as its partner may lie in the next.
+    Cells are compared within square blocks. One on the edge of its block is kept, as its partner may lie in
+    the next.
     """
-    block = CELLS_PER_BLOCK * tolerance
-    blocks = [F.expr(f"{time} DIV {block}") for time in ("start", "end")]
-    by_pickup = Window.partitionBy(*blocks, *CAB_ROUTE).orderBy("start")
-    near_edge = " OR ".join(f"({time} + {tolerance}) % {block} < {2 * tolerance}" for time in ("start", "end"))
+    blocks = [F.expr(f"cell_{axis} DIV {CELLS_PER_BLOCK}") for axis in "xy"]
+    in_order = Window.partitionBy(*blocks, *CAB_ROUTE).orderBy("cell_x")
+    on_edge = " OR ".join(f"(cell_{axis} + 1) % {CELLS_PER_BLOCK} < 2" for axis in "xy")
     return (
-        points.withColumns({"before": F.lag("start").over(by_pickup), "after": F.lead("start").over(by_pickup)})
-        .where(f"start - before <= {tolerance} OR after - start <= {tolerance} OR {near_edge}")
+        cells.withColumns({"before": F.lag("cell_x").over(in_order), "after": F.lead("cell_x").over(in_order)})
+        .where(f"trip_count > 1 OR cell_x - before <= 1 OR after - cell_x <= 1 OR {on_edge}")
         .drop("before", "after")
     )
 
 
-def _links(points: DataFrame, tolerance: int) -> DataFrame:
-    """Link each trip to one resident of every cell in which it has a partner.
+def _links(cells: DataFrame, points: DataFrame, width: int) -> DataFrame:
+    """Find the neighbouring cells that have a link between their trips.
 
-    A cell is swept from its latest pickup backwards, and a visitor is placed at the earliest pickup within
-    its reach. The residents passed by then are those close enough in pickup, so their lowest and highest
-    dropoff tell whether any of them is a partner.
+    For cells that share a side, it is enough that their boxes are close. For those that share only a corner,
+    the trips closest in ``x`` need not be the ones closest in ``y``, so their trips are looked at.
     """
-    steps = ", ".join(f"struct({across} AS across, {up} AS up)" for across, up in CELL_STEPS)
-    visits = points.selectExpr("*", f"inline(array({steps}))").selectExpr(
+    steps = ", ".join(f"struct({across} AS across, {up} AS up)" for across, up in NEIGHBOUR_STEPS)
+    visitors = cells.selectExpr("*", f"inline(array({steps}))").withColumns(
+        {"cell_x": F.expr("cell_x + across"), "cell_y": F.expr("cell_y + up")}
+    )
+    gap = "greatest(there.min_x - here.max_x, there.min_y - here.max_y, here.min_y - there.max_y)"
+    close = checkpoint(
+        visitors.alias("here")
+        .join(cells.alias("there"), list(CELL))
+        .where(f"{gap} <= {width}")
+        .selectExpr(
+            *CELL,
+            "up",
+            "here.node",
+            "there.node AS other",
+            "across * up = 0 OR greatest(here.trip_count, there.trip_count) = 1 AS certain",
+        )
+    )
+    return close.where("certain").select("node", "other").union(_corner_links(close.where("NOT certain"), points, width))
+
+
+def _corner_links(pairs: DataFrame, points: DataFrame, width: int) -> DataFrame:
+    """Keep the pairs of cells that share a corner and do have a link; a pair bears the place of its later cell.
+
+    Lay the two cells over each other, upside down if the later one is the lower. A link is then a trip of the
+    later cell that is neither to the right of a trip of the earlier one nor above it. A sweep from left to right
+    finds it by keeping the lowest trip of the later cell so far. It runs within thin slices first and then over
+    the slices, so no task gets a whole cell.
+    """
+    sides = pairs.selectExpr(
+        "node",
+        "other",
+        "up",
         *CAB_ROUTE,
+        "stack(2, cell_x, cell_y, true, cell_x - 1, cell_y - up, false) AS (cell_x, cell_y, is_later)",
+    )
+    height = f"up * (y % {width})"
+    swept = points.join(broadcast_if_few(sides, 2 * pairs.count()), list(CELL)).selectExpr(
         "node",
-        "end",
-        f"start DIV {tolerance} + across AS start_cell",
-        f"end DIV {tolerance} + up AS end_cell",
-        "across = 0 AND up = 0 AS resident",
-        f"IF(across = 0 AND up = 0, start, start - {tolerance}) AS reach",
+        "other",
+        f"2 * (x % {width}) + IF(is_later, 0, 1) AS position",
+        f"IF(is_later, {height}, NULL) AS lowest",
+        f"IF(is_later, NULL, {height}) AS highest",
+        "false AS linked",
     )
-    passed = Window.partitionBy("start_cell", "end_cell", *CAB_ROUTE).orderBy(F.desc("reach"))
-    return (
-        visits.withColumns(
-            {
-                "other": F.first(F.expr("IF(resident, node, NULL)"), ignorenulls=True).over(passed),
-                "lowest_end": F.expr("min(IF(resident, end, NULL))").over(passed),
-                "highest_end": F.expr("max(IF(resident, end, NULL))").over(passed),
-            }
+    for slice_width in (SLICE_WIDTH, 2 * width):
+        lowest_so_far = F.min("lowest").over(Window.partitionBy("node", "other", "slice").orderBy("position"))
+        swept = (
+            swept.groupBy("node", "other", "position")
+            .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), F.max("linked").alias("linked"))
+            .withColumn("slice", F.expr(f"position DIV {slice_width}"))
+            .withColumns({"linked": F.col("linked") | (lowest_so_far <= F.col("highest")), "position": F.col("slice")})
         )
-        .where(f"node <> other AND end BETWEEN lowest_end - {tolerance} AND highest_end + {tolerance}")
-        .select("node", "other")
-    )
+    return swept.where("linked").select("node", "other").distinct()

@@ -1,17 +1,17 @@
-"""The quality checks, ready to run on a folder of source tables."""
+"""The quality checks, ready to run on a folder of source tables or on a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.layouts import METERED
 from curbflow.operators.filters import where_computed
 from curbflow.operators.frames import union_all
-from curbflow.plans.cleaning import FIRST_YEAR, LAST_YEAR, read_clean_trips, read_typed_trips
-from curbflow.plans.gold import base_rank, fare_profile, zone_demand
-from curbflow.plans.queries import read_raw_trips
-from curbflow.plans.silver import stamped
+from curbflow.plans.cleaning import FIRST_YEAR, LAST_YEAR
+from curbflow.plans.gold import ROLLUPS
+from curbflow.plans.inputs import read_clean_trips, read_gold, read_published, read_typed_trips, stored_table
+from curbflow.plans.silver import store_silver
 from curbflow.quality import charges, checks, losses, near_duplicates, source_files
-from curbflow.scratch import checkpoint
-from curbflow.sources.trip_tables import read_file_listing, read_reissues, read_source, read_sources
+from curbflow.scratch import spooled
+from curbflow.sources.trip_tables import read_file_listing, read_reissues, read_source
 from curbflow.sources.warehouse import Warehouse
 from curbflow.tables import CLEAN_TRIPS
 
@@ -58,19 +58,17 @@ def violation_samples(spark: SparkSession, data_dir: str, per_check: int = 50) -
 
 def silver_audit(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the silver table, run every check on the stored rows and report which pass."""
-    table = Warehouse(spark, destination)[CLEAN_TRIPS]
-    table.overwrite(stamped(read_clean_trips(spark, data_dir)))
-    return checks.audit(table.read())
+    return checks.audit(store_silver(Warehouse(spark, destination), read_typed_trips(spark, data_dir)).read())
 
 
 def bronze_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, per monthly file and column, how many values are absent and how many are lost in typing."""
-    return union_all(map(losses.parse_profile, read_sources(spark, data_dir)))
+    return union_all(map(losses.parse_profile, read_published(spark, data_dir)))
 
 
 def charge_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which files and meter vendors report totals that aren't the sum of their charges."""
-    return union_all(map(charges.total_mismatches, read_sources(spark, data_dir, METERED)))
+    return union_all(map(charges.total_mismatches, read_published(spark, data_dir, METERED)))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +83,11 @@ def dedup_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every bronze row is rejected, dropped as a repeat, left out of gold or counted there."""
-    trips = checkpoint(read_clean_trips(spark, data_dir, needs=base_rank.needs + zone_demand.needs))
-    gold = zone_demand(trips), fare_profile(trips), base_rank(trips)
-    return losses.reconciliation(read_raw_trips(spark, data_dir), trips, *gold)
+    trips = stored_table(spark, data_dir, CLEAN_TRIPS)
+    if trips is None:
+        trips = spooled(read_clean_trips(spark, data_dir))
+    gold = [read_gold(spark, data_dir, rollup, trips) for rollup in ROLLUPS]
+    return losses.reconciliation(read_typed_trips(spark, data_dir), trips, *gold)
 
 
 def source_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

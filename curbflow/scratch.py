@@ -30,6 +30,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spooled(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for rows that grow with the trips and are read several times.
+
+    They are kept as Parquet, so each reader scans only its own columns and the planner knows their size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder inside the shared one; it is removed when the application ends."""
     folder = StoragePath(spark, shared_folder(spark)) / f"curbflow-{uuid.uuid4().hex}"

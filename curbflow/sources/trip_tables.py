@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.layouts import CAB_TYPES, FILE_MONTH_COLUMNS, SOURCE_COLUMNS, ddl
+from curbflow.sources.files import StoragePath
 
 
 def table_schema(cab_type: str) -> str:
@@ -13,6 +14,11 @@ def table_schema(cab_type: str) -> str:
     return ddl(SOURCE_COLUMNS[cab_type] | FILE_MONTH_COLUMNS)
 
 
+def has_source_tables(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the folder holds the trip table of any cab type."""
+    return any(StoragePath(spark, f"{data_dir}/{cab_type}_trips.parquet").exists() for cab_type in CAB_TYPES)
+
+
 def read_source(spark: SparkSession, data_dir: str, cab_type: str, table: str = "trips") -> DataFrame:
     """Read ``<cab_type>_<table>.parquet`` as published, tagged with its cab type."""
     rows = spark.read.schema(table_schema(cab_type)).parquet(f"{data_dir}/{cab_type}_{table}.parquet")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.parsing import quoted
 from curbflow.layouts import ddl
+from curbflow.operators.frames import broadcast_if_few
 from curbflow.operators.merge import accumulated, enforced_key, upserted
 from curbflow.scratch import checkpoint, scratch_folder
 from curbflow.sources.files import StoragePath
@@ -103,10 +104,10 @@ class Table:
         extra = [quoted(name) for name in present if spec.extensible and name not in spec.columns]
         return rows.selectExpr(*declared, *extra, *(f"{sql} AS {name}" for name, sql in spec.derived.items()))
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """List the partitions that rows with these keys belong to."""
-        values = [self.spec.derived.get(name, name) for name in self.spec.partition_by]
-        return [tuple(row) for row in rows.selectExpr(*values).distinct().collect()]
+    def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """The partitions that rows with these keys belong to, and how many belong to each."""
+        values = [F.expr(self.spec.derived.get(name, name)) for name in self.spec.partition_by]
+        return {tuple(partition): count for *partition, count in rows.groupBy(*values).count().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -134,11 +135,18 @@ class Table:
         self._merge(sums.withColumn("last_load", F.lit(load)), accumulated)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose keys aren't stored yet, looking only into the partitions they belong to."""
+        """Keep the rows whose keys aren't stored yet, looking only into the partitions they belong to.
+
+        Stored keys are first narrowed to those that match. For a small batch that takes a scan of the key
+        columns, where a plain anti-join would shuffle them all.
+        """
         if not self._has_partitions():
             return rows
-        rows = checkpoint(rows)
-        return rows.join(self.read(self.partitions_of(rows)), list(self.spec.key), "left_anti")
+        key, rows = list(self.spec.key), checkpoint(rows)
+        sizes = self.partitions_of(rows)
+        row_count = sum(sizes.values())
+        seen = self.read(sizes).select(*key).join(broadcast_if_few(rows.select(*key), row_count), key, "left_semi")
+        return rows.join(broadcast_if_few(seen, row_count), key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, rewriting nothing."""

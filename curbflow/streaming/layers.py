@@ -9,7 +9,7 @@ from curbflow.plans.bronze import bronze_rows
 from curbflow.plans.cleaning import valid_trips, without_repeats
 from curbflow.plans.gold import Rollup
 from curbflow.plans.incremental import add_load
-from curbflow.plans.silver import stamped
+from curbflow.plans.silver import gathered_by_file, stamped
 from curbflow.sources.warehouse import Warehouse
 from curbflow.streaming.feeds import batch_writer, stream_writer, typed_stream
 from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS
@@ -33,7 +33,7 @@ def silver_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataStreamWr
     table.create_if_absent()
 
     def append_new(valid: DataFrame, _: int) -> None:
-        table.append(stamped(table.unseen(without_repeats(valid))))
+        table.append(stamped(gathered_by_file(table.unseen(without_repeats(valid)))))
 
     return batch_writer(valid_trips(typed_stream(feeds)), warehouse, CLEAN_TRIPS.name, append_new)
 

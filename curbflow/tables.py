@@ -31,6 +31,7 @@ CLEAN_TRIPS = TableSpec(
     TRIP_COLUMNS | {"trip_id": "string", "loaded_at": "timestamp"},
     BY_SOURCE_FILE,
     key=SILVER_KEY,
+    rebalance=False,
 )
 
 ZONE_DEMAND = TableSpec(

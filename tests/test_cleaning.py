@@ -2,15 +2,16 @@
 
 import random
 from datetime import datetime
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from curbflow.functions.parsing import as_amount, as_text, as_time, as_whole_number
+from curbflow.functions.parsing import ISO_TIME, WALL_CLOCK_PART, as_amount, as_text, as_time, as_whole_number
 from curbflow.layouts import SILVER_KEY
 from curbflow.operators.frames import small_frame
-from curbflow.plans.cleaning import TIE_BREAK, clean_trips, read_typed_trips, type_trips, valid_trips
-from curbflow.plans.queries import read_raw_trips
+from curbflow.plans.cleaning import TIE_BREAK, clean_trips, type_trips, valid_trips
+from curbflow.plans.inputs import read_raw_trips, read_typed_trips
 from tests.comparison import assert_same_rows
 from tests.rows import CLOCKS_FORWARD, INFINITY, NAN, at, ride, source, trip, typed, values, yellow
 
@@ -40,6 +41,18 @@ def test_text_is_read_or_becomes_null(spark, parse, cases):
     assert dict(texts.selectExpr("text", parse("text", "string")).collect()) == cases
 
 
+def test_the_shortcut_for_usual_times_agrees_with_the_full_pattern(spark):
+    usual = "2023-11-15 10:15:30"
+    garbled = {
+        usual[:first] + one + usual[first + 1 : second] + other + usual[second + 1 :]
+        for first, second in combinations(range(len(usual)), 2)
+        for one, other in product("19 -+:.TZ\n", repeat=2)
+    }
+    by_pattern = f"try_cast(regexp_extract(IF(t RLIKE r'{ISO_TIME}', t, NULL), r'{WALL_CLOCK_PART}', 0) AS TIMESTAMP_NTZ)"
+    texts = small_frame(spark, [(text,) for text in garbled], "t string")
+    assert values(texts.where(f"{as_time('t', 'string')} IS DISTINCT FROM {by_pattern}"), "t") == []
+
+
 def test_numbers_that_are_not_finite_or_overflow_become_null(spark):
     numbers = small_frame(spark, [(NAN,), (INFINITY,), (-INFINITY,), (1e300,)], "n double")
     assert set(values(numbers, as_amount("n", "double"), as_whole_number("n", "double"))) == {(None, None)}

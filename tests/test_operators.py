@@ -6,27 +6,57 @@ from collections import defaultdict
 from datetime import date
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from curbflow.operators.components import connected_components
-from curbflow.operators.frames import fetch_bounded, small_frame
+from curbflow.operators.frames import small_frame
+from curbflow.operators.iteration import fixed_point
 from curbflow.operators.merge import accumulated
+from curbflow.operators.paths import shortest_paths
 from curbflow.operators.quantiles import exact_quantiles, histogram
 from curbflow.operators.seasonal import against_recent_weeks
 from tests.rows import values
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, tasks):
     nodes = random.Random(3).sample(range(-(10**12), 10**12), 1000)
     chain, star, pairs = nodes[:600], nodes[600:900], list(zip(nodes[900::2], nodes[901::2]))
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *pairs, *pairs]
 
     found = defaultdict(set)
-    for node, component in connected_components(small_frame(spark, links, "node bigint, other bigint")).collect():
+    scattered = small_frame(spark, links, "node bigint, other bigint").repartition(tasks)
+    for node, component in connected_components(scattered).collect():
         found[component].add(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, star, *pairs]))
 
 
+def test_shortest_paths_follow_a_long_ring_rather_than_a_dear_shortcut(spark):
+    size = 21
+    ring = [(node, (node + 1) % size, 2) for node in range(size)]
+    edges = small_frame(spark, [*ring, (0, 1, 5), (0, 15, 31), (3, 3, 1)], "source int, target int, cost bigint")
+    assert values(shortest_paths(edges), "*") == [
+        (source, target, 2 * ((target - source) % size))
+        for source in range(size)
+        for target in range(size)
+        if source != target
+    ]
+
+
+@pytest.mark.parametrize("size, most_steps", [(5, 10), (200, 250)])
+def test_a_fixed_point_is_found_with_and_without_the_help_of_acceleration(size, most_steps):
+    moves, arrivals, guesses = 0.85 * np.roll(np.eye(size), 1, axis=0), np.eye(size)[0], []
+
+    def step(guess):
+        guesses.append(guess)
+        return moves @ guess + arrivals
+
+    expected = np.linalg.solve(np.eye(size) - moves, arrivals)
+    np.testing.assert_allclose(fixed_point(step, np.ones(size)), expected, atol=1e-10)
+    assert len(guesses) <= most_steps
+
+
 def test_quantiles_are_values_at_positions_rounded_up(spark):
     draw = random.Random(5)
     groups = {size: sorted(draw.randint(-5, 20) for _ in range(size)) for size in range(1, 42)}
@@ -55,9 +85,3 @@ def test_a_partly_stored_load_is_added_only_where_it_is_missing(spark):
         (5, 1, 1),
         (6, 10, 2),
     ]
-
-
-def test_fetching_more_than_the_bound_fails(spark):
-    assert fetch_bounded(spark.range(3), 3).num_rows == 3
-    with pytest.raises(ValueError, match="at most 2 rows"):
-        fetch_bounded(spark.range(3), 2)

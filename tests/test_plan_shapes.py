@@ -6,12 +6,13 @@ import pytest
 
 from curbflow.cli import named_queries
 from curbflow.months import among
+from curbflow.operators import frames
 from curbflow.plans.bronze import bronze_rows, load_bronze
-from curbflow.plans.cleaning import read_clean_trips, read_typed_trips
 from curbflow.plans.gold import fare_profile
-from curbflow.plans.silver import silver_rows
+from curbflow.plans.inputs import read_clean_trips, read_typed_trips
+from curbflow.plans.silver import silver_rows, store_silver
 from curbflow.tables import RAW_TRIPS
-from tests.rows import source, yellow
+from tests.rows import source, trip, typed, yellow
 
 
 @pytest.fixture
@@ -62,6 +63,14 @@ def test_choosing_months_prunes_bronze_partitions(spark, warehouse, plan):
     assert re.search(r"PartitionFilters: \[[^]]*2023/5/yellow", plan(warehouse[RAW_TRIPS].read([(2023, 5, "yellow")])))
 
 
+def test_a_batch_is_broadcast_to_the_stored_trips_only_if_it_is_small(spark, warehouse, plan, monkeypatch):
+    table, batch = store_silver(warehouse, typed(spark, trip())), typed(spark, trip(), trip(pickup_zone_id=2))
+    assert shuffles(plan(table.unseen(batch))) == 0
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
+    assert "Broadcast" not in plan(table.unseen(batch))
+    assert table.unseen(batch).count() == 1
+
+
 @pytest.mark.parametrize("name", ["trips_with_boroughs", "route_fare_outliers", "base_estimated_revenue_rank"])
 def test_trips_are_never_shuffled_by_zone_or_route_for_a_join(spark, data_dir, plan, name):
     assert set(re.findall(r"\w+Join", plan(named_queries()[name](spark, data_dir)))) == {"BroadcastHashJoin"}

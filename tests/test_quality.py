@@ -8,8 +8,9 @@ import pytest
 
 from curbflow.operators.frames import small_frame
 from curbflow.plans.bronze import bronze_rows
+from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import ROLLUPS
-from curbflow.plans.queries import read_raw_trips
+from curbflow.plans.inputs import read_raw_trips
 from curbflow.plans.silver import silver_rows
 from curbflow.quality import charges, checks, losses, queries, source_files
 from curbflow.quality.near_duplicates import resent_groups
@@ -54,7 +55,7 @@ def test_summaries_are_ordered_and_round_halves_to_even(spark):
 def test_reconciliation_notices_a_lost_trip(spark):
     raw = bronze_rows([source(spark, "yellow", yellow(), yellow(), yellow(seconds=5), yellow(at(hours=1)))])
     trips = silver_rows(raw).where("hour(pickup_at) = 12")
-    assert values(losses.reconciliation(raw, trips, *(rollup(trips) for rollup in ROLLUPS)), "*") == [
+    assert values(losses.reconciliation(type_trips(raw), trips, *(rollup(trips) for rollup in ROLLUPS)), "*") == [
         ("fhv", 0, 0, 0, 0, 0, None, 0, True),
         ("metered", 4, 1, 1, 1, 1, 1, 0, False),
     ]
@@ -112,3 +113,16 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, step):
     rows = cloud + chain + just_apart + resent
     found = resent_groups(typed(spark, *rows)).drop("cab_type", "pickup_zone_id")
     assert values(found, "*") == groups_by_brute_force(rows)
+
+
+@pytest.mark.parametrize("up", [1, -1])
+def test_cells_that_share_a_corner_are_linked_only_through_their_trips(spark, up):
+    def near(start, end, route):
+        pickup, dropoff = at(seconds=start), at(seconds=607.5 + up * (end - 7.5))
+        return trip(pickup, (dropoff - pickup).total_seconds(), dropoff_zone_id=route)
+
+    visitors = [(20, 20), (25, 17), (25.000001, 17), (25, 17.000001), (24.999999, 16.999999), (16, 25)]
+    rows = [near(*point, route) for route, visitor in enumerate(visitors, 1) for point in [(2, 10), (10, 2), visitor]]
+    found = resent_groups(typed(spark, *rows)).drop("cab_type", "pickup_zone_id")
+    assert values(found, "*") == groups_by_brute_force(rows)
+    assert [count for _, count in values(found, "dropoff_zone_id", "trip_count")] == [2, 3, 2, 2, 3, 3]

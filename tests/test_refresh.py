@@ -4,7 +4,7 @@ import pytest
 
 from curbflow.cli import main
 from curbflow.layouts import TRIP_COLUMNS
-from curbflow.months import FileMonth, file_months
+from curbflow.months import FileMonth, file_months, month_batches
 from curbflow.plans.bronze import NoInput, bronze_rows
 from curbflow.plans.gold import ROLLUPS
 from curbflow.plans.refresh import Refresh, refresh
@@ -28,6 +28,11 @@ def test_months_are_put_in_order_and_checked():
         file_months([2023], [13])
 
 
+def test_small_months_share_a_batch_and_a_large_one_goes_alone():
+    sizes = dict(zip(file_months([2023]), [4, 6, 1, 25, 3, 3]))
+    assert [[month for _, month in batch] for batch in month_batches(sizes, 10)] == [[1, 2], [3], [4], [5, 6]]
+
+
 def test_a_later_run_replaces_bronze_and_silver_but_only_adds_to_gold(warehouse, raw):
     assert [table.row_count for table in refresh(warehouse, raw, [2023], [1, 2])] == [5, 4, 2, 2, 2]
     assert [table.row_count for table in refresh(warehouse, raw, [2023], [3])] == [2, 2, 3, 3, 3]
@@ -49,7 +54,7 @@ def test_a_restart_replaces_the_half_written_month_and_redoes_nothing(warehouse,
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Table, "replace_partitions", fail_halfway)
-        refresh(warehouse, raw, [2023], [1, 2, 3], months_per_batch=1)
+        refresh(warehouse, raw, [2023], [1, 2, 3], rows_per_batch=1)
     assert values(warehouse[CLEAN_TRIPS].read(), "file_month") == [1, 1, 2]
     with pytest.raises(RuntimeError, match="2023-02, 2023-03"):
         Refresh(warehouse, [2023], [1, 2, 3]).load_gold()
@@ -60,7 +65,7 @@ def test_a_restart_replaces_the_half_written_month_and_redoes_nothing(warehouse,
         return {*january, *warehouse[RAW_TRIPS].read().inputFiles()}
 
     before = finished_files()
-    refresh(warehouse, raw, [2023], [1, 2, 3], months_per_batch=1)
+    refresh(warehouse, raw, [2023], [1, 2, 3], rows_per_batch=1)
     assert finished_files() == before
     expected = silver_rows(raw).select(*TRIP_COLUMNS, "trip_id")
     assert_same_rows(warehouse[CLEAN_TRIPS].read().drop("loaded_at"), expected)
