@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.clock import SECONDS_PER_HOUR, day_of_week, hour_of_day, period_number, trip_date
 
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+
+# Makes two rows of a trip: where and when it leaves, and where and when it arrives.
+TRIP_ENDS = "stack(2, pickup_zone_id, pickup_at, true, dropoff_zone_id, dropoff_at, false) AS (zone_id, time, leaves)"
+
 
 def net_flow(trips: DataFrame) -> DataFrame:
     """Departures and arrivals per zone, weekday and hour, and their balance since midnight."""
-    ends = trips.selectExpr(
-        "stack(2, pickup_zone_id, pickup_at, true, dropoff_zone_id, dropoff_at, false) AS (zone_id, time, leaves)"
-    )
+    ends = trips.selectExpr(TRIP_ENDS)
     since_midnight = Window.partitionBy("zone_id", "day_of_week").orderBy("hour_of_day")
     return (
         ends.groupBy("zone_id", day_of_week("time"), hour_of_day("time"))
@@ -48,3 +51,30 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
         .agg(F.sum("pickups").alias("trip_count"), F.expr("min(struct(-under_way AS negated, time)) AS peak"))
         .selectExpr("cab_type", "trip_date", "trip_count", "-peak.negated AS peak_trips", "peak.time AS peak_at")
     )
+
+
+def pickup_waits(trips: DataFrame, horizon_minutes: int = 60) -> DataFrame:
+    """Per cab type, zone and hour of the day, how soon after a dropoff that cab type has its next pickup there.
+
+    That is the least time for which a vehicle that stays stands idle. ``followed_dropoffs`` have a pickup within
+    the horizon, and ``avg_wait_min`` is their mean. This as-of join runs on whole seconds rather than on trips, and
+    one day at a time: a pickup is also given to the day before if that can still be waiting for it.
+    """
+    horizon = 60 * horizon_minutes
+    ends = trips.selectExpr("cab_type", TRIP_ENDS).withColumn("second", period_number("time", 1))
+    days = f"sequence((second - IF(leaves, {horizon:d}, 0)) DIV {SECONDS_PER_DAY}, second DIV {SECONDS_PER_DAY})"
+    backwards = Window.partitionBy("day", "zone_id", "cab_type").orderBy(F.desc("second"))
+    return (
+        ends.selectExpr("*", f"explode({days}) AS day")
+        .groupBy("day", "zone_id", "cab_type", "second")
+        .agg(F.expr("count_if(NOT leaves) AS dropoffs"), F.expr("max(IF(leaves, second, NULL)) AS pickup"))
+        .withColumn("wait", F.min("pickup").over(backwards) - F.col("second"))
+        .where("dropoffs > 0")
+        .selectExpr("*", f"IF(wait <= {horizon:d}, dropoffs, 0) AS followed")
+        .groupBy("cab_type", "zone_id", F.expr(f"CAST(second DIV {SECONDS_PER_HOUR} % 24 AS INT) AS hour_of_day"))
+        .agg(
+            F.expr("sum(dropoffs) AS dropoffs"),
+            F.expr("sum(followed) AS followed_dropoffs"),
+            F.expr("try_divide(sum(followed * wait), 60 * sum(followed)) AS avg_wait_min"),
+        )
+    )

@@ -9,7 +9,7 @@ from curbflow.analytics import bases, boroughs, demand, fleet, network, revenue,
 from curbflow.analytics.demand import Period
 from curbflow.layouts import FOR_HIRE, METERED
 from curbflow.plans.gold import base_rank, fare_profile
-from curbflow.plans.inputs import read_clean_trips, read_gold, read_hourly_demand, read_typed_trips
+from curbflow.plans.inputs import read_clean_trips, read_coded_trips, read_gold, read_hourly_demand, read_typed_trips
 from curbflow.scratch import checkpoint
 from curbflow.sources.warehouse import Warehouse
 from curbflow.sources.zones import read_zone_lookup
@@ -90,6 +90,11 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.peak_concurrency(read_clean_trips(spark, data_dir, needs=()))
 
 
+def zone_pickup_waits(spark: SparkSession, data_dir: str, horizon_minutes: int = 60) -> DataFrame:
+    """Show where and when a vehicle that has dropped off its riders soon finds the next ones."""
+    return fleet.pickup_waits(_read_routed_trips(spark, data_dir), horizon_minutes)
+
+
 def friday_yellow_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show mean fare and surge index by hour for yellow cabs on Fridays."""
     return surge.by_hour(read_gold(spark, data_dir, fare_profile))
@@ -115,6 +120,16 @@ def route_adjusted_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     return surge.route_adjusted(_read_fares(spark, data_dir))
 
 
+def metered_rate_surge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate the surge of metered fares from the effect of flat and agreed fares, which never surge."""
+    return surge.by_meter_only(read_coded_trips(spark, data_dir, "ratecodeid"))
+
+
+def card_tip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far cash trips, whose tips no meter records, pull down each zone's tip share."""
+    return revenue.tip_rates(read_coded_trips(spark, data_dir, "payment_type"))
+
+
 def peak_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the zones and hours of the day that bring in four fifths of the revenue."""
     return revenue.peak_windows(read_clean_trips(spark, data_dir, METERED, needs=["total_amount"]))

@@ -8,6 +8,9 @@ from curbflow.functions.clock import file_month_number, hour_of_day
 from curbflow.layouts import SILVER_KEY, TRIP_KEY
 from curbflow.plans.gold import metered
 
+# Codes of ``payment_type``.
+CARD, CASH = 1, 2
+
 
 def peak_windows(trips: DataFrame, peak_percent: int = 80) -> DataFrame:
     """Order zones and hours of the day by revenue, and mark those that make up its first ``peak_percent``.
@@ -68,3 +71,25 @@ def reversed_charges(trips: DataFrame, typed: DataFrame) -> DataFrame:
         .join(reversals, same_charge)
         .select(*SILVER_KEY, "total_amount", "reversal_count", delay.alias("months_to_reversal"))
     )
+
+
+def tip_rates(trips: DataFrame) -> DataFrame:
+    """Per cab type and pickup zone, tips as a share of fares: as recorded, and among the trips paid by card.
+
+    Meters don't see cash tips, so the recorded rate mostly shows where riders pay cash. ``unrecorded_tips`` applies
+    the card rate to the cash fares without a tip. Trips need a ``payment_type``; those with a null tip are left out.
+    """
+    by_card = f"FILTER (WHERE payment_type = {CARD})"
+    card_rate = f"sum(tip_amount) {by_card} / sum(fare_amount) {by_card}"
+    return (
+        metered(trips)
+        .where("tip_amount IS NOT NULL")
+        .groupBy("cab_type", "pickup_zone_id")
+        .agg(
+            F.expr("count(*) AS trip_count"),
+            F.expr(f"count_if(payment_type = {CASH}) / count(*) AS cash_share"),
+            F.expr("sum(tip_amount) / sum(fare_amount) AS recorded_tip_rate"),
+            F.expr(f"{card_rate} AS card_tip_rate"),
+            F.expr(f"{card_rate} * sum(IF(payment_type = {CASH} AND tip_amount = 0, fare_amount, 0)) unrecorded_tips"),
+        )
+    )

@@ -15,6 +15,9 @@ from curbflow.sources.zones import with_zone_names
 FRIDAY = 5
 CAB_SLOTS = len(METERED) * 7 * 24
 
+# The ``ratecodeid`` of a fare that the meter set, as against a flat or an agreed one.
+BY_METER = 1
+
 
 def by_hour(profile: DataFrame, cab_type: str = "yellow", weekday: int = FRIDAY) -> DataFrame:
     """From the fare profile: one cab type's hours of one weekday, highest surge first."""
@@ -73,6 +76,31 @@ def predictability(trips: DataFrame, min_days: int = 5, surging_above: float = 1
     )
 
 
+def by_meter_only(trips: DataFrame) -> DataFrame:
+    """Surge per cab type, weekday and hour, over all trips and over those whose ``ratecodeid`` is the meter's.
+
+    Flat airport fares never surge, but are high enough to pass for surge in the hours when many are ridden.
+    """
+    slots = (
+        metered(trips)
+        .groupBy("cab_type", day_of_week(), hour_of_day())
+        .agg(
+            F.expr("count(*) AS trip_count"),
+            F.expr("sum(fare_amount) AS fare_sum"),
+            F.expr(f"count_if(ratecodeid = {BY_METER}) AS metered_trips"),
+            F.expr(f"sum(fare_amount) FILTER (WHERE ratecodeid = {BY_METER}) AS metered_sum"),
+        )
+    )
+    baseline = group_total("metered_sum", "cab_type"), group_total("metered_trips", "cab_type")
+    return slots.select(
+        *CAB_SLOT,
+        "trip_count",
+        "metered_trips",
+        _surge_within("cab_type").alias("raw_surge"),
+        ratio_of_means("metered_sum", "metered_trips", *baseline).alias("metered_surge"),
+    )
+
+
 def route_adjusted(trips: DataFrame, iterations: int = 10) -> DataFrame:
     """Surge per cab type, weekday and hour, freed of the mix of routes ridden then.
 

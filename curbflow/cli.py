@@ -2,37 +2,45 @@
 
 import argparse
 import inspect
+import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from curbflow.analytics import queries as analytics
+from curbflow.analytics.demand import Period
 from curbflow.layouts import CAB_TYPES, FOR_HIRE, METERED
-from curbflow.models import queries as models
 from curbflow.months import WHOLE_YEAR, file_months
 from curbflow.operators.frames import union_all
-from curbflow.plans import queries as plans
-from curbflow.plans.bronze import bronze_rows
+from curbflow.plans.bronze import bronze_rows, chosen_months
 from curbflow.plans.gold import ROLLUPS
-from curbflow.plans.inputs import read_raw_trips
-from curbflow.plans.refresh import refresh
+from curbflow.plans.inputs import read_published
+from curbflow.plans.refresh import apply_reissues, refresh
 from curbflow.plans.relational import refresh_database
 from curbflow.quality import checks
-from curbflow.quality import queries as quality
+from curbflow.quality.queries import layer_reconciliation
+from curbflow.registry import named_queries
 from curbflow.scratch import checkpoint
 from curbflow.sources.catalog import register_tables
 from curbflow.sources.database import Database
 from curbflow.sources.landing import find_files, read_files
 from curbflow.sources.warehouse import Warehouse
+from curbflow.sources.zones import read_zone_lookup
 from curbflow.streaming import closed_hours, layers, monitors
-from curbflow.streaming import queries as streaming
 from curbflow.streaming.feeds import drain, monthly_file_feeds
 from curbflow.tables import CLEAN_TRIPS, LAYER_TABLES
 
 PASSWORD_VARIABLE = "CURBFLOW_DB_PASSWORD"
+PRINTED_ROWS = 50
+
+
+def _borough_demand_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataStreamWriter:
+    return monitors.borough_demand_job(feeds, warehouse, read_zone_lookup(warehouse.spark, str(warehouse.root)))
+
 
 # By the table it maintains: the cab types that a streaming job reads, and the job.
 STREAM_JOBS = {
@@ -40,29 +48,19 @@ STREAM_JOBS = {
     "clean_trips": (CAB_TYPES, layers.silver_job),
     **{rollup.table.name: (rollup.cab_types, partial(layers.gold_job, rollup=rollup)) for rollup in ROLLUPS},
     "closed_hours": (METERED, closed_hours.closed_hours_job),
+    "borough_demand": (CAB_TYPES, _borough_demand_job),
     "base_spells": (FOR_HIRE, monitors.base_activity_job),
     "sender_rejects": (CAB_TYPES, monitors.reject_monitor_job),
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query that runs on a folder of source tables, by name."""
-    return {
-        name: function
-        for module in (plans, quality, analytics, models, streaming)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and not name.startswith("_")
-    }
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command on the active or a new Spark session, and return the exit status."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in named_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+            settings = ", ".join(_settings(query))
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}" + (f" [{settings}]" if settings else ""))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curbflow").setLevel(logging.INFO)
@@ -74,6 +72,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh(Warehouse(spark, options.warehouse), _raw_trips(spark, options), options.years, options.months)
 
 
+def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put new or reissued files into bronze and silver, keep all others, and rebuild gold from silver."""
+    raw = chosen_months(_raw_trips(spark, options), file_months(options.years, options.months))
+    apply_reissues(Warehouse(spark, options.warehouse), raw)
+
+
 def _refresh_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the three layers in a relational database."""
     given = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE), "driver": options.jdbc_class}
@@ -97,7 +101,7 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
     gold = [rollup.table for rollup in ROLLUPS]
     rules = checkpoint(checks.audit(warehouse[CLEAN_TRIPS].read()))
     keys = checkpoint(union_all(checks.primary_key_check(spec.name, warehouse[spec].read(), spec.key) for spec in gold))
-    for report in (rules, keys, quality.layer_reconciliation(spark, options.warehouse)):
+    for report in (rules, keys, layer_reconciliation(spark, options.warehouse)):
         report.show(truncate=False)
     # Trips repeated across files are expected, and so are gold rows of months that silver no longer holds.
     failures = union_all([rules.where("check_name <> 'duplicate_keys'"), keys]).where("NOT passed")
@@ -111,14 +115,32 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named query on a folder of source tables."""
-    _deliver(named_queries()[options.name](spark, options.tables), options)
+    """Run a named query on a warehouse or on a folder of source tables."""
+    query = named_queries()[options.name]
+    defaults = _settings(query)
+    if unknown := [name for name, _ in options.set if name not in defaults]:
+        raise SystemExit(f"{options.name} has no setting {unknown[0]}; see the list command.")
+    settings = {name: _parse_like(defaults[name], text) for name, text in options.set}
+    _deliver(query(spark, options.folder, **settings), options)
+
+
+def _settings(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """A query's parameters after the session and the folder, with their defaults."""
+    return {parameter.name: parameter.default for parameter in list(inspect.signature(query).parameters.values())[2:]}
+
+
+def _parse_like(default: object, text: str) -> object:
+    if isinstance(default, Period):
+        return Period(*map(date.fromisoformat, text.split("/")))
+    if isinstance(default, date):
+        return date.fromisoformat(text)
+    return text if default is None else json.loads(text)
 
 
 def _raw_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.tables:
-        return read_raw_trips(spark, options.tables)
-    files = find_files(spark, options.landing, file_months(options.years, options.months))
+        return bronze_rows(read_published(spark, options.tables, options.cab_types))
+    files = find_files(spark, options.landing, file_months(options.years, options.months), options.cab_types)
     return bronze_rows(read_files(spark, files))
 
 
@@ -126,7 +148,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(50, truncate=False)
+        result.show(PRINTED_ROWS, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -139,6 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--landing", help="folder of monthly files")
     loading.add_argument("--years", type=int, nargs="+", required=True)
     loading.add_argument("--months", type=int, nargs="+", default=WHOLE_YEAR, help="default: all twelve")
+    loading.add_argument("--cab-types", nargs="+", choices=CAB_TYPES, default=CAB_TYPES, help="default: all three")
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the whole result as Parquet; default: print the first rows")
@@ -152,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("refresh", _refresh, loading, stored)
+    command("reload", _reload, loading, stored)
     database = command("refresh-database", _refresh_database, loading)
     database.add_argument("--url", required=True, help="JDBC address")
     database.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
@@ -164,6 +188,14 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, stored, result).add_argument("statement")
     query = command("query", _query, result)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("--tables", required=True, help="folder of source tables")
-    commands.add_parser("list", help="List the named queries.")
+    query.add_argument("folder", help="a warehouse or a folder of source tables")
+    query.add_argument(
+        "--set",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SETTING", "VALUE"),
+        help="such as: day 2023-08-01, period 2023-01-01/2023-12-31, years '[2023, 2024]'",
+    )
+    commands.add_parser("list", help="List the named queries and their settings.")
     return parser

@@ -131,9 +131,11 @@ def valid_trips(typed: DataFrame, needs: Sequence[str] = TIE_BREAK) -> DataFrame
 def without_repeats(valid: DataFrame) -> DataFrame:
     """Keep one of the valid trips per key and file month, the same one on every run.
 
-    The duration follows from the key, so it is computed again rather than carried through the shuffle.
+    Columns that were carried along break the last ties. The duration follows from the key, so it is computed
+    again rather than sent through the shuffle.
     """
-    order = [column for column in TIE_BREAK if column in valid.columns]
+    carried = [column for column in valid.columns if column not in TRIP_COLUMNS]
+    order = [column for column in TIE_BREAK if column in valid.columns] + carried
     kept = first_per_key(valid, pickup_first(SILVER_KEY), order) if order else valid.dropDuplicates(list(SILVER_KEY))
     return kept.withColumn("trip_duration_min", minutes_between("pickup_at", "dropoff_at"))
 

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.functions.parsing import as_whole_number
 from curbflow.layouts import CAB_TYPES, METERED, TRIP_COLUMNS, ZONE_HOUR
 from curbflow.operators.frames import union_all
 from curbflow.plans.bronze import bronze_rows
@@ -54,6 +55,15 @@ def read_clean_trips(
     return _of_cab_types(trips, cab_types).select(*TRIP_COLUMNS)
 
 
+def read_coded_trips(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
+    """The clean metered trips with a source column that silver leaves out, read as a whole number."""
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return type_trips(rows.withColumn(code, F.expr(as_whole_number(code, dict(rows.dtypes)[code]))), carry=[code])
+
+    return clean_trips(union_all(map(typed, read_published(spark, data_dir, METERED))))
+
+
 def read_gold(spark: SparkSession, data_dir: str, rollup: Rollup, trips: DataFrame | None = None) -> DataFrame:
     """A gold table's rows. If it isn't stored they are computed, from ``trips`` if the caller needs no others."""
     rows = stored_table(spark, data_dir, rollup.table)

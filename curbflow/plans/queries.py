@@ -13,12 +13,12 @@ from curbflow.layouts import METERED, TRIP_COLUMNS, ZONE_HOUR
 from curbflow.months import WHOLE_YEAR, among, file_months, rows_per_month, since, up_to
 from curbflow.operators.frames import small_frame
 from curbflow.plans import silver
-from curbflow.plans.bronze import load_bronze
+from curbflow.plans.bronze import bronze_rows, load_bronze
 from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import Rollup, base_rank, fare_profile, rebuild_table, zone_demand
 from curbflow.plans.incremental import add_load
 from curbflow.plans.inputs import read_clean_trips, read_raw_trips, read_typed_trips
-from curbflow.plans.refresh import refresh
+from curbflow.plans.refresh import apply_reissues, refresh
 from curbflow.sources.trip_tables import read_reissues
 from curbflow.sources.warehouse import Stored, Warehouse
 from curbflow.tables import BASE_RANK, CLEAN_TRIPS, FARE_PROFILE, RAW_TRIPS, ZONE_DEMAND
@@ -125,6 +125,13 @@ def silver_month_reload(spark: SparkSession, data_dir: str, destination: str | N
     return warehouse[CLEAN_TRIPS].read().select(*TRIP_COLUMNS)
 
 
+def reissue_refresh(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Build all layers, carry the reissued yellow files through every one of them, and count what is stored."""
+    warehouse, raw = Warehouse(spark, destination), read_raw_trips(spark, data_dir)
+    refresh(warehouse, raw, {month.year for month in rows_per_month(raw)})
+    return table_sizes(spark, apply_reissues(warehouse, bronze_rows([read_reissues(spark, data_dir)])))
+
+
 def zone_demand_merge(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,5 @@
 -- Clean trips of the first editions and of the reissues.
-SELECT * EXCLUDE (reject_reason)
+SELECT * EXCLUDE (payment_type, ratecodeid, reject_reason)
 FROM typed_editions
 WHERE reject_reason IS NULL
 QUALIFY row_number() OVER (

@@ -1,2 +1,2 @@
 -- Typed trips with the first rule each fails, which is null for a valid one.
-SELECT * EXCLUDE (reissued) FROM typed_editions WHERE NOT reissued
+SELECT * EXCLUDE (payment_type, ratecodeid, reissued) FROM typed_editions WHERE NOT reissued

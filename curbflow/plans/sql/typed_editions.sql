@@ -33,7 +33,7 @@ named AS (
            amounts[1] AS trip_distance, amounts[2] AS fare_amount, amounts[3] AS tip_amount,
            amounts[4] AS total_amount, wholes[3] AS passenger_count,
            (floor(epoch(times[2])) - floor(epoch(times[1]))) / 60 AS trip_duration_min,
-           dispatching_base_num, file_year, file_month, vendorid AS vendor_id, reissued
+           dispatching_base_num, file_year, file_month, vendorid AS vendor_id, payment_type, ratecodeid, reissued
     FROM converted
 )
 SELECT *,

@@ -9,7 +9,7 @@ from curbflow.plans.cleaning import FIRST_YEAR, LAST_YEAR
 from curbflow.plans.gold import ROLLUPS
 from curbflow.plans.inputs import read_clean_trips, read_gold, read_published, read_typed_trips, stored_table
 from curbflow.plans.silver import store_silver
-from curbflow.quality import charges, checks, losses, near_duplicates, source_files
+from curbflow.quality import charges, checks, drift, losses, near_duplicates, source_files
 from curbflow.scratch import spooled
 from curbflow.sources.trip_tables import read_file_listing, read_reissues, read_source
 from curbflow.sources.warehouse import Warehouse
@@ -101,6 +101,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_files.schema_drift(read_file_listing(spark, data_dir))
 
 
+def file_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the files whose hours, zones, durations, distances or fares are spread unlike the last file's."""
+    trips = read_clean_trips(spark, data_dir, needs=["trip_distance", "fare_amount"])
+    return drift.distribution_shifts(trips)
+
+
 def reissue_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far each reissued yellow file is from its first edition, before it is reloaded."""
     return source_files.edition_diff(read_source(spark, data_dir, "yellow"), read_reissues(spark, data_dir))

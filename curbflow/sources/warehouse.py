@@ -189,3 +189,8 @@ class Warehouse:
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.root / spec.layer / spec.name, spec)
+
+    def create_layers(self, layers: Iterable[str]) -> None:
+        """Create the namespaces of these layers if absent. ``sources.catalog`` makes them known to Spark SQL."""
+        for layer in set(layers):
+            (self.root / layer).make_folder()

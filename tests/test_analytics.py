@@ -148,6 +148,19 @@ def test_concurrency_carries_over_midnight_and_ends_before_it_starts(spark):
     ]
 
 
+def test_a_wait_runs_over_midnight_and_up_to_the_horizon(spark):
+    late_evening = at(hours=11, minutes=20)
+    arrivals = [trip(late_evening, dropoff_zone_id=zone) for zone in (5, 5, 6, 7)]
+    waits = {5: 3600, 6: 3601, 7: 0}
+    departures = [trip(at(hours=11.5, seconds=wait), pickup_zone_id=zone) for zone, wait in waits.items()]
+    found = fleet.pickup_waits(typed(spark, *arrivals, *departures, ride("K1", at(hours=11.6), pickup_zone_id=6)))
+    assert values(found.where("zone_id > 2").drop("cab_type"), "*") == [
+        (5, 23, 2, 2, 60),
+        (6, 23, 1, 0, None),
+        (7, 23, 1, 1, 0),
+    ]
+
+
 def test_rides_are_priced_by_route_then_zone_then_city_then_not_at_all(spark):
     totals = [(1, 2, 10.0), (1, 2, 20.0), (1, 3, 30.0), (4, 4, 40.0), (4, 4, 50.0)]
     cabs = [trip(pickup_zone_id=start, dropoff_zone_id=end, total_amount=total) for start, end, total in totals]

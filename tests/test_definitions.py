@@ -2,7 +2,7 @@
 
 import pytest
 
-from curbflow.cli import named_queries
+from curbflow.registry import named_queries
 from curbflow.definitions import sql_definitions
 from tests.comparison import assert_same_rows, run_sql
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from curbflow.cli import named_queries
+from curbflow.registry import named_queries
 from curbflow.months import among
 from curbflow.operators import frames
 from curbflow.plans.bronze import bronze_rows, load_bronze

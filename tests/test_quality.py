@@ -12,7 +12,7 @@ from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import ROLLUPS
 from curbflow.plans.inputs import read_raw_trips
 from curbflow.plans.silver import silver_rows
-from curbflow.quality import charges, checks, losses, queries, source_files
+from curbflow.quality import charges, checks, drift, losses, queries, source_files
 from curbflow.quality.near_duplicates import resent_groups
 from tests.comparison import assert_same_rows
 from tests.rows import at, ride, source, trip, typed, values, yellow
@@ -86,6 +86,17 @@ def test_schema_drift_skips_unreadable_files_and_odd_entries(spark):
     ]
 
 
+def test_a_file_in_other_units_is_flagged_but_a_tiny_one_is_not(spark):
+    in_miles = [trip(trip_distance=1.0 + n % 4, file_month=3) for n in range(400)]
+    in_metres = [trip(trip_distance=1609.0 * (1 + n % 4)) for n in range(400)]
+    tiny = [ride("K1", file_month=4), ride("K1", at(hours=5))]
+    shifts = drift.distribution_shifts(typed(spark, *in_miles, *in_metres, *tiny))
+    assert values(shifts.where("shift > 0"), "cab_type", "file_month", "feature", "shift", "alert") == [
+        ("fhv", 5, "pickup_hour", 1, False),
+        ("yellow", 5, "trip_distance", 1, True),
+    ]
+
+
 def groups_by_brute_force(rows):
     def linked(one, other):
         close = all(abs(one[time] - other[time]) <= timedelta(seconds=15) for time in ("pickup_at", "dropoff_at"))
