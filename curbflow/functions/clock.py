@@ -35,7 +35,7 @@ def time_at_micros(count: str) -> Column:
 
 def micros_between(start: str, end: str) -> Column:
     """Microseconds from ``start`` to ``end``."""
-    return F.expr(f"CAST(CAST({end} - {start} AS DECIMAL(20, 6)) * {MICROS_PER_SECOND} AS BIGINT)")
+    return F.expr(f"({end} - {start}) DIV INTERVAL 1 MICROSECOND")
 
 
 def period_number(time: str, seconds: int) -> Column:

@@ -11,7 +11,6 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?"
 _OFFSET = r" ?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-USUAL_TIME = "yyyy-MM-dd HH:mm:ss"
 ISO_TIME = rf"\A{_DATE}(?:{_TIME}(?:{_OFFSET})?)? *\z"
 WALL_CLOCK_PART = rf"\A{_DATE}(?:{_TIME})?"
 DECIMAL_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
@@ -55,18 +54,13 @@ def as_amount(name: str, kind: str) -> str:
 
 
 def _has_usual_layout(text: str) -> str:
-    """Nearly all times do, and comparing a few bytes costs a fraction of a pattern match.
+    """Nearly all times read ``yyyy-MM-dd HH:mm:ss``, and finding the separators is cheaper than a pattern match.
 
-    With the separators in place and no room for a zone or a space at the end, the cast accepts only digits.
+    With those in place and no room for a zone or a space at the end, the cast accepts only digits between them.
     """
-    data, length = f"binary({text})", len(USUAL_TIME)
-    separators = [
-        f"substr({data}, {position}, 1) = binary('{mark}')"
-        for position, mark in enumerate(USUAL_TIME, start=1)
-        if not mark.isalpha()
-    ]
-    ends_in_digit = f"substr({data}, {length}) >= binary('0') AND substr({data}, {length}) <= binary('9')"
-    return " AND ".join([f"octet_length({text}) = {length}", *separators, ends_in_digit])
+    return f"""octet_length({text}) = 19
+        AND instr({text}, '-') = 5 AND instr({text}, ':') = 14 AND locate(':', {text}, 15) = 17
+        AND contains('0123456789', substr({text}, 19, 1))"""
 
 
 def _if_number(name: str, kind: str, value: str) -> str:

@@ -1,6 +1,6 @@
 """From source rows to clean trips: typing, validation and removal of repeats, with one shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,16 +21,13 @@ class Field(NamedTuple):
     parse: Callable[[str, str], str]
     sources: dict[str, str]
 
-    def sql(self, kinds: dict[str, str]) -> str:
-        """SQL for the value in rows whose columns have these types; null where there is no source."""
+    def unparsed(self, columns: Collection[str]) -> str:
+        """SQL for the source value in rows that have these columns; null where there is none."""
         cab_types: dict[str, list[str]] = {}
         for cab_type, column in self.sources.items():
-            cab_types.setdefault(column, []).append(f"'{cab_type}'")
-        cases = [
-            f"WHEN cab_type IN ({', '.join(users)}) THEN {self.parse(column, kinds[column])}"
-            for column, users in cab_types.items()
-            if column in kinds
-        ]
+            if column in columns:
+                cab_types.setdefault(column, []).append(f"'{cab_type}'")
+        cases = [f"WHEN cab_type IN ({', '.join(users)}) THEN {column}" for column, users in cab_types.items()]
         return f"CASE {' '.join(cases)} END" if cases else "NULL"
 
 
@@ -102,16 +99,34 @@ def passes(rules: Sequence[Rule] = RULES) -> str:
     return "(" + " AND ".join(f"({rule.condition})" for rule in rules) + ") IS TRUE"
 
 
+def with_common_names(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Put each row's source values, still unparsed, under the names of ``FIELDS``."""
+    columns = rows.columns
+    values = [f"{field.unparsed(columns)} AS {name}" for name, field in FIELDS.items()]
+    return rows.selectExpr(*SOURCE_FILE, *values, *carry)
+
+
+def parsed_values(named: DataFrame) -> dict[str, str]:
+    """SQL for the typed value of each field in the rows of :func:`with_common_names`."""
+    return {
+        name: f"CAST({'NULL' if kind == 'void' else FIELDS[name].parse(name, kind)} AS {TRIP_COLUMNS[name]})"
+        for name, kind in named.dtypes
+        if name in FIELDS
+    }
+
+
 def type_trips(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Give rows common names and types and a duration, dropping none; unreadable values become null.
 
     Takes the bronze layout or a tagged source table, in batch or as a stream. The columns named in
     ``carry`` are passed along.
+
+    Values are renamed before they are parsed, so that all cab types share one parser per field. With one per
+    source column, the code that Spark generates exceeds the 8,000 bytes up to which the JVM compiles a method.
     """
-    kinds = dict(rows.dtypes)
-    values = [f"CAST({field.sql(kinds)} AS {TRIP_COLUMNS[name]}) AS {name}" for name, field in FIELDS.items()]
+    named = with_common_names(rows, carry)
     return (
-        rows.selectExpr(*SOURCE_FILE, *values, *carry)
+        named.selectExpr(*SOURCE_FILE, *(f"{sql} AS {name}" for name, sql in parsed_values(named).items()), *carry)
         .withColumn("trip_duration_min", minutes_between("pickup_at", "dropoff_at"))
         .selectExpr(*TRIP_COLUMNS, *carry)
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.layouts import LAST_ZONE, SILVER_KEY, SOURCE_FILE
+from curbflow.layouts import LAST_ZONE, SILVER_KEY, SOURCE_FILE, TRIP_COLUMNS
 from curbflow.operators.frames import small_frame, union_all
-from curbflow.plans.cleaning import FIELDS, RULES, TIE_BREAK, Field, passes, type_trips, valid_trips
+from curbflow.plans.cleaning import FIELDS, RULES, TIE_BREAK, parsed_values, passes, valid_trips, with_common_names
 
 
 def parse_profile(rows: DataFrame) -> DataFrame:
@@ -13,23 +13,18 @@ def parse_profile(rows: DataFrame) -> DataFrame:
 
     Takes the bronze layout or one tagged source table.
     """
-    parsed = {name: FIELDS[name] for name in FIELDS if name not in ("dispatching_base_num", "vendor_id")}
-    kinds = dict(rows.dtypes)
-    given = {
-        f"{name}_given": Field(lambda column, _: f"{column} IS NOT NULL", field.sources).sql(kinds)
-        for name, field in parsed.items()
-    }
-    typed = type_trips(rows.selectExpr("*", *(f"{sql} IS TRUE AS {flag}" for flag, sql in given.items())), [*given])
+    named = with_common_names(rows)
     counts = ", ".join(
         f"""named_struct(
             'column_name', '{name}',
-            'null_rows', count_if(NOT {name}_given),
-            'unreadable_rows', count_if({name}_given) - count({name}),
-            'parsed_rows', count({name}),
-            'published', cab_type IN {tuple(field.sources)})"""
-        for name, field in parsed.items()
+            'null_rows', count(*) - count({name}),
+            'unreadable_rows', count({name}) - count({parsed}),
+            'parsed_rows', count({parsed}),
+            'published', cab_type IN {tuple(FIELDS[name].sources)})"""
+        for name, parsed in parsed_values(named).items()
+        if TRIP_COLUMNS[name] != "string"
     )
-    per_file = typed.groupBy(*SOURCE_FILE).agg(F.expr(f"array({counts}) AS counts"))
+    per_file = named.groupBy(*SOURCE_FILE).agg(F.expr(f"array({counts}) AS counts"))
     return per_file.select(*SOURCE_FILE, F.inline("counts")).where("published").drop("published")
 
 
