@@ -48,13 +48,12 @@ def travel_times(trips: DataFrame, min_trips: int = 3) -> DataFrame:
             "pickup_zone_id AS source", "dropoff_zone_id AS target", "direct_seconds"
         )
     )
-    # A path has fewer legs than there are zones, so in this cost the legs only break ties.
-    paths = shortest_paths(legs.selectExpr("source", "target", f"direct_seconds * {LAST_ZONE} + 1 AS cost"))
+    paths = shortest_paths(legs.withColumnRenamed("direct_seconds", "cost"))
     return paths.join(legs, ["source", "target"], "left").selectExpr(
         "source AS from_zone_id",
         "target AS to_zone_id",
-        f"cost DIV {LAST_ZONE} AS travel_seconds",
-        f"CAST(cost % {LAST_ZONE} AS INT) AS leg_count",
+        "cost AS travel_seconds",
+        "hops AS leg_count",
         "direct_seconds",
     )
 

@@ -1,4 +1,4 @@
-"""Shortest paths between all nodes of a directed graph, by repeated min-plus self-joins."""
+"""Shortest paths between all nodes of a directed graph, by joining paths of doubling length."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,35 +6,36 @@ from pyspark.sql import functions as F
 from curbflow.operators.frames import broadcast_if_few
 from curbflow.scratch import checkpoint
 
+# A path's ``weight`` is its cost in these units plus its number of edges, which then only breaks ties.
+COST_UNIT = 1 << 20
+
 # Spark sizes tasks by their input, which is tiny compared with what the join makes of it.
-PATHS_PER_TASK = 9000
+PATHS_PER_TASK = 5000
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """The least total ``cost``, a positive integer, from each ``source`` to every other ``target`` it reaches.
+    """Find the least total ``cost``, a positive integer, from each ``source`` to every other ``target`` it reaches.
 
-    Each pass joins the best paths known so far end to end, which doubles the number of edges they may have, so
-    paths of n edges take about log2(n) passes. The result has a row per connected pair and a pass costs the cube
-    of the number of nodes: this is for networks of places, not of trips.
+    ``hops`` is the fewest edges among the paths of that cost. Once all best paths of up to n edges are known, any
+    best path of up to 2n edges is one of exactly n followed by a known one. So a pass extends only those, which
+    soon are few, and paths of n edges take log2(n) passes. The result has a row per connected pair: this is for
+    networks of places, not of trips.
     """
-    paths = checkpoint(_cheapest(edges))
-    size, cost = _totals(paths)
+    paths = _lightest(edges.selectExpr("source", "target", f"cost * {COST_UNIT}L + 1 AS weight"))
+    hops = 1
     while True:
-        first = paths.toDF("source", "stop", "first_cost").repartition(1 + size // PATHS_PER_TASK, "source")
-        second = broadcast_if_few(paths.toDF("stop", "target", "second_cost"), size)
-        longer = first.join(second, "stop").selectExpr("source", "target", "first_cost + second_cost AS cost")
-        paths = checkpoint(_cheapest(paths.union(longer)))
-
-        # Paths only ever appear or get cheaper, so equal totals mean that none has changed.
-        totals = _totals(paths)
-        if totals == (size, cost):
-            return paths
-        size, cost = totals
-
-
-def _cheapest(paths: DataFrame) -> DataFrame:
-    return paths.where("source <> target").groupBy("source", "target").agg(F.min("cost").alias("cost"))
-
-
-def _totals(paths: DataFrame) -> tuple[int, int | None]:
-    return tuple(paths.selectExpr("count(*)", "sum(cost)").first())
+        is_open = f"weight % {COST_UNIT} = {hops}"
+        path_count, open_count = paths.selectExpr("count(*)", f"count_if({is_open})").first()
+        if not open_count:
+            return paths.selectExpr(
+                "source", "target", f"weight DIV {COST_UNIT} AS cost", f"CAST(weight % {COST_UNIT} AS INT) AS hops"
+            )
+        heads = paths.where(is_open).toDF("source", "stop", "head_weight")
+        tails = broadcast_if_few(paths.toDF("stop", "target", "tail_weight"), path_count)
+        longer = heads.repartition(1 + open_count // PATHS_PER_TASK, "source").join(tails, "stop")
+        paths = _lightest(paths.union(longer.selectExpr("source", "target", "head_weight + tail_weight")))
+        hops *= 2
+
+
+def _lightest(paths: DataFrame) -> DataFrame:
+    return checkpoint(paths.where("source <> target").groupBy("source", "target").agg(F.min("weight").alias("weight")))

@@ -37,7 +37,7 @@ def test_shortest_paths_follow_a_long_ring_rather_than_a_dear_shortcut(spark):
     ring = [(node, (node + 1) % size, 2) for node in range(size)]
     edges = small_frame(spark, [*ring, (0, 1, 5), (0, 15, 31), (3, 3, 1)], "source int, target int, cost bigint")
     assert values(shortest_paths(edges), "*") == [
-        (source, target, 2 * ((target - source) % size))
+        (source, target, 2 * ((target - source) % size), (target - source) % size)
         for source in range(size)
         for target in range(size)
         if source != target
