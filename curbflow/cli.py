@@ -13,21 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbflow.analytics.demand import Period
-from curbflow.layouts import CAB_TYPES, FOR_HIRE, METERED
+from curbflow.layouts import CAB_TYPES, FOR_HIRE, METERED, SOURCE_FILE
 from curbflow.months import WHOLE_YEAR, file_months
 from curbflow.operators.frames import union_all
 from curbflow.plans.bronze import bronze_rows, chosen_months
+from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import ROLLUPS
 from curbflow.plans.inputs import read_published
 from curbflow.plans.refresh import apply_reissues, refresh
 from curbflow.plans.relational import refresh_database
-from curbflow.quality import checks
+from curbflow.quality import checks, source_files
 from curbflow.quality.queries import layer_reconciliation
 from curbflow.registry import named_queries
 from curbflow.scratch import checkpoint
 from curbflow.sources.catalog import register_tables
 from curbflow.sources.database import Database
-from curbflow.sources.landing import find_files, read_files
+from curbflow.sources.landing import file_listing, find_files, read_files
 from curbflow.sources.warehouse import Warehouse
 from curbflow.sources.zones import read_zone_lookup
 from curbflow.streaming import closed_hours, layers, monitors
@@ -37,6 +38,9 @@ from curbflow.tables import CLEAN_TRIPS, LAYER_TABLES
 PASSWORD_VARIABLE = "CURBFLOW_DB_PASSWORD"
 PRINTED_ROWS = 50
 
+# Has Spark remove a checkpoint's files once nothing refers to it.
+SESSION_SETTINGS = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 
 def _borough_demand_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataStreamWriter:
     return monitors.borough_demand_job(feeds, warehouse, read_zone_lookup(warehouse.spark, str(warehouse.root)))
@@ -64,7 +68,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curbflow").setLevel(logging.INFO)
-    return options.run(SparkSession.builder.appName("curbflow").getOrCreate(), options) or 0
+    builder = SparkSession.builder.appName("curbflow").config(map=SESSION_SETTINGS)
+    return options.run(SparkSession.getActiveSession() or builder.getOrCreate(), options) or 0
+
+
+def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the monthly files that are missing, unreadable or lack days, and how their columns drift."""
+    files = find_files(spark, options.landing, file_months(options.years))
+    listing, typed = file_listing(spark, files), type_trips(bronze_rows(read_files(spark, files)))
+    gaps = source_files.coverage(typed, listing, options.years).where("empty_days > 0")
+    for findings in map(checkpoint, (gaps, source_files.schema_drift(listing))):
+        findings.orderBy(*SOURCE_FILE).show(findings.count(), truncate=False)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -155,6 +169,9 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder that holds the layers")
 
+    landed = argparse.ArgumentParser(add_help=False)
+    landed.add_argument("--landing", required=True, help="folder of monthly files")
+
     loading = argparse.ArgumentParser(add_help=False)
     source = loading.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", help="folder of source tables")
@@ -174,15 +191,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    command("inspect", _inspect, landed).add_argument("--years", type=int, nargs="+", required=True)
     command("refresh", _refresh, loading, stored)
     command("reload", _reload, loading, stored)
     database = command("refresh-database", _refresh_database, loading)
     database.add_argument("--url", required=True, help="JDBC address")
     database.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
     database.add_argument("--jdbc-class", help="class name of the database's JDBC library")
-    stream = command("stream", _stream, stored)
+    stream = command("stream", _stream, landed, stored)
     stream.add_argument("table", choices=STREAM_JOBS)
-    stream.add_argument("--landing", required=True, help="folder of monthly files")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: stop when done")
     command("audit", _audit, stored)
     command("sql", _sql, stored, result).add_argument("statement")

@@ -1,40 +1,37 @@
 """Adding new files to the gold tables without reading the earlier ones again.
 
-Beside each gold table lie its unrounded sums. A load adds to those and recomputes only the rows that depend
-on them, so a late trip lands in its own hour and no rounding error builds up. A gold table that is kept
-this way must get all its trips this way.
+Beside each gold table lie its unrounded sums, in one partition per load. A load writes its own partition and
+recomputes the gold rows that depend on it from the sums of all loads. So a late trip lands in its own hour, no
+rounding error builds up, and loads may be repeated or come in any order. A gold table that is kept this way must
+get all its trips this way.
 """
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from curbflow.plans.gold import Rollup
-from curbflow.sources.warehouse import Table, Warehouse
+from curbflow.sources.warehouse import Table, TableSpec, Warehouse
 
 
 def add_load(warehouse: Warehouse, rollup: Rollup, trips: DataFrame, load: int) -> Table:
-    """Add the clean trips of new files to a gold table, and return the table of its sums.
+    """Add the clean trips of new files to a gold table, and return the table of its sums per ``load``.
 
-    Loads must first be applied in rising order of their numbers. Applying one again changes nothing, or
-    finishes it if it was interrupted.
+    Applying a load again changes nothing, or finishes it if it was interrupted.
     """
     gold = rollup.table
-    new_sums = rollup.sums(trips)
-    columns = dict(new_sums.dtypes) | {"last_load": "int"}
-    sums_table = warehouse[replace(gold, layer="work", name=f"{gold.name}_sums", columns=columns)]
-
-    applied = sums_table.path / "_loads"
-    earlier = [int(name) for name in applied.names()]
-    if load not in earlier:
-        if load < max(earlier, default=load):
-            raise ValueError(f"Loads must come in rising order, but {load} follows {max(earlier)}.")
-        sums_table.accumulate(new_sums, load)
-        (applied / str(load)).touch()
-
-    sums = sums_table.read()
-    affected = sums.where(f"last_load >= {load:d}")
+    new_sums = rollup.sums(trips).withColumn("load", F.lit(load))
+    sums_table = warehouse[TableSpec("work", f"{gold.name}_sums", dict(new_sums.dtypes), ("load",), rebalance=False)]
+    sums_table.replace_partitions(new_sums)
+
+    totals = (
+        sums_table.read()
+        .groupBy(*gold.key)
+        .agg(
+            *(F.sum(name).alias(name) for name in new_sums.columns if name not in (*gold.key, "load")),
+            F.bool_or(F.col("load") == load).alias("affected"),
+        )
+    )
     if rollup.linked_by != gold.key:
-        affected = sums.join(affected.select(*rollup.linked_by).distinct(), list(rollup.linked_by), "left_semi")
-    warehouse[gold].upsert(rollup.finish(affected))
+        totals = totals.withColumn("affected", F.bool_or("affected").over(Window.partitionBy(*rollup.linked_by)))
+    warehouse[gold].upsert(rollup.finish(totals.where("affected")))
     return sums_table

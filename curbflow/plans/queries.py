@@ -183,7 +183,8 @@ def zone_demand_incremental(
         add_load(warehouse, zone_demand, waiting.where(up_to(*end)), load)
         waiting = waiting.where(~up_to(*end))
     sums = add_load(warehouse, zone_demand, waiting, len(load_ends) + 1)
-    return warehouse[ZONE_DEMAND].read().join(sums.read().select(*ZONE_HOUR, "last_load"), list(ZONE_HOUR))
+    last_loads = sums.read().groupBy(*ZONE_HOUR).agg(F.max("load").alias("last_load"))
+    return warehouse[ZONE_DEMAND].read().join(last_loads, list(ZONE_HOUR))
 
 
 def zone_demand_rebuild_changes(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:

@@ -1,7 +1,12 @@
-"""Working storage that every executor can reach and that outlives any of them."""
+"""Working storage that every executor can reach and that outlives any of them.
+
+This is the only module that removes folders, and only those that it has just made under a random name.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +29,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder inside the shared one; it is removed when the application ends."""
+    folder = _new_folder(spark)
+    folder.file_system.deleteOnExit(folder.hadoop_path)
+    return str(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    """Compute summed-up ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -35,14 +47,25 @@ def spooled(rows: DataFrame) -> DataFrame:
 
     They are kept as Parquet, so each reader scans only its own columns and the planner knows their size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder inside the shared one; it is removed when the application ends."""
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`spooled`, but removed when the block ends, so that a long-running stream leaves nothing behind."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _stored_in(str(folder), rows)
+    finally:
+        folder.file_system.delete(folder.hadoop_path, True)
+
+
+def _new_folder(spark: SparkSession) -> StoragePath:
     folder = StoragePath(spark, shared_folder(spark)) / f"curbflow-{uuid.uuid4().hex}"
     folder.make_folder()
-    folder.remove_on_exit()
-    return str(folder)
+    return folder
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

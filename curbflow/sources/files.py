@@ -36,10 +36,6 @@ class StoragePath:
         """Create an empty file, and its folder, unless they exist."""
         self.file_system.createNewFile(self.hadoop_path)
 
-    def remove_on_exit(self) -> None:
-        """Have a folder that this application made removed when the application ends."""
-        self.file_system.deleteOnExit(self.hadoop_path)
-
     @cached_property
     def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from curbflow.concurrency import run_together
 from curbflow.layouts import CAB_TYPES
 from curbflow.months import FileMonth
+from curbflow.operators.frames import small_frame
 from curbflow.sources.files import StoragePath
 
 log = logging.getLogger(__name__)
@@ -70,6 +71,16 @@ def find_files(
     return run_together(spark, inspect, [(cab_type, month) for month in months for cab_type in cab_types])
 
 
+def file_listing(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:
+    """List the files that are there with the columns in their ``footer``, which is null for an unreadable one."""
+
+    def footer(schema: StructType | None) -> list[tuple[str, str]] | None:
+        return None if schema is None else [(field.name, field.dataType.simpleString()) for field in schema]
+
+    rows = [(file_name(file.cab_type, file.month), footer(file.schema)) for file in files if file.present]
+    return small_frame(spark, rows, "file_name string, footer array<struct<col_name: string, col_type: string>>")
+
+
 def read_files(spark: SparkSession, files: Iterable[MonthlyFile]) -> list[DataFrame]:
     """Read the readable files by their own schemas, tagged with cab type and file month.
 

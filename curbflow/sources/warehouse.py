@@ -6,7 +6,8 @@ them as they were. The swap is not atomic across partitions, and a table takes o
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -17,13 +18,16 @@ from curbflow.functions.parsing import quoted
 from curbflow.layouts import ddl
 from curbflow.operators.frames import broadcast_if_few
 from curbflow.operators.merge import accumulated, enforced_key, upserted
-from curbflow.scratch import checkpoint, scratch_folder
+from curbflow.scratch import scratch_folder, temporary_copy
 from curbflow.sources.files import StoragePath
 
 log = logging.getLogger(__name__)
 
 Partition = tuple[int | str, ...]
 
+# Where Spark's streaming file sink lists its files. Readers of such a table see no other files in it.
+STREAM_LOG = "_spark_metadata"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -110,7 +114,9 @@ class Table:
         return {tuple(partition): count for *partition, count in rows.groupBy(*values).count().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+        """Replace the whole table. Spark empties it first, so ``rows`` that are read from it are refused."""
+        if self._has_partitions() and not set(self.scan().inputFiles()).isdisjoint(rows.inputFiles()):
+            raise ValueError(f"{self.spec.full_name} at {self.path} can't be overwritten with its own rows.")
         self._writer(self.conformed(rows), "static").mode("overwrite").save()
 
     def replace_partitions(self, rows: DataFrame, also_clear: Iterable[Partition] = ()) -> None:
@@ -134,19 +140,21 @@ class Table:
         """Add one load's sums to the stored sums. Loads come in rising order; a repeat changes nothing."""
         self._merge(sums.withColumn("last_load", F.lit(load)), accumulated)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose keys aren't stored yet, looking only into the partitions they belong to.
+    @contextmanager
+    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Yield the rows whose keys aren't stored yet, looking only into the partitions they belong to.
 
         Stored keys are first narrowed to those that match. For a small batch that takes a scan of the key
         columns, where a plain anti-join would shuffle them all.
         """
         if not self._has_partitions():
-            return rows
-        key, rows = list(self.spec.key), checkpoint(rows)
-        sizes = self.partitions_of(rows)
-        row_count = sum(sizes.values())
-        seen = self.read(sizes).select(*key).join(broadcast_if_few(rows.select(*key), row_count), key, "left_semi")
-        return rows.join(broadcast_if_few(seen, row_count), key, "left_anti")
+            yield rows
+            return
+        with temporary_copy(rows) as batch:
+            key, sizes = list(self.spec.key), self.partitions_of(batch)
+            row_count = sum(sizes.values())
+            seen = self.read(sizes).select(*key).join(broadcast_if_few(batch.select(*key), row_count), key, "left_semi")
+            yield batch.join(broadcast_if_few(seen, row_count), key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, rewriting nothing."""
@@ -154,16 +162,19 @@ class Table:
 
     def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]) -> None:
         self.create_if_absent()
-        with enforced_key(self.conformed(rows), self.spec.key) as merged:
-            if self._has_partitions():
-                incoming = checkpoint(merged)
+        with enforced_key(self.conformed(rows), self.spec.key) as checked:
+            if not self._has_partitions():
+                self._writer(checked).mode("overwrite").save()
+                return
+            with temporary_copy(checked) as incoming:
                 stored = self.scan(self.partitions_of(incoming))
-                merged = combine(stored, incoming, (*self.spec.key, *self.spec.derived))
-            self._writer(merged).mode("overwrite").save()
+                self._writer(combine(stored, incoming, (*self.spec.key, *self.spec.derived))).mode("overwrite").save()
 
     def _writer(self, rows: DataFrame, overwrites: str = "dynamic") -> DataFrameWriter:
-        """Unlike ``repartition``, rebalancing splits a large partition over as many tasks as it needs."""
+        if (self.path / STREAM_LOG).exists():
+            raise RuntimeError(f"{self.spec.full_name} at {self.path} is kept by a stream and takes no other writes.")
         if self.spec.rebalance:
+            # Unlike repartitioning, this splits a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", *self.spec.partition_by)
         writer = rows.write.format("parquet").partitionBy(*self.spec.partition_by)
         return writer.options(path=str(self.path), partitionOverwriteMode=overwrites)

@@ -19,7 +19,7 @@ from curbflow.layouts import TRIP_COLUMNS, ZONE_HOUR, ddl
 from curbflow.operators.frames import small_frame, union_all
 from curbflow.plans.cleaning import valid_trips, without_repeats
 from curbflow.plans.gold import metered, zone_hour_counts
-from curbflow.scratch import checkpoint
+from curbflow.scratch import temporary_copy
 from curbflow.sources.warehouse import TableSpec, Warehouse
 from curbflow.streaming.feeds import batch_writer, typed_stream
 from curbflow.tables import ZONE_HOUR_COLUMNS
@@ -47,13 +47,13 @@ def closed_hours_job(
 
     def close_hours(valid: DataFrame, number: int) -> None:
         batch = F.lit(number)
-        trips = checkpoint(without_repeats(valid))
         was_open = _first_open_hour(clock.read([(number - 1,)]))
-        now_open = max(was_open, _first_hour_within(trips, lateness))
-
         is_late = period_number("pickup_at", SECONDS_PER_HOUR) < was_open
-        late.replace_partitions(trips.where(is_late).withColumn("batch", batch))
-        timely.replace_partitions(zone_hour_counts(trips.where(~is_late)).withColumn("batch", batch))
+        with temporary_copy(without_repeats(valid)) as trips:
+            now_open = max(was_open, _first_hour_within(trips, lateness))
+            late.replace_partitions(trips.where(is_late).withColumn("batch", batch))
+            timely.replace_partitions(zone_hour_counts(trips.where(~is_late)).withColumn("batch", batch))
+
         closing = timely.read().where(f"{HOUR_NUMBER} >= {was_open} AND {HOUR_NUMBER} < {now_open}")
         closed.replace_partitions(
             closing.groupBy(*ZONE_HOUR).agg(F.sum("trip_count").alias("trip_count"), batch.alias("batch"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from curbflow.layouts import CAB_TYPES, SOURCE_COLUMNS, ddl
 from curbflow.operators.frames import small_frame, union_all
@@ -20,6 +20,9 @@ from curbflow.sources.warehouse import Warehouse
 
 ANY_MONTH = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
 
+# A backlog of table parts is worked off in batches of about this size, so a failure costs at most one of them.
+BYTES_PER_BATCH = 256 * 2**30
+
 
 def monthly_file_feeds(
     spark: SparkSession, landing: str, cab_types: Sequence[str] = CAB_TYPES, files_per_batch: int | None = None
@@ -29,23 +32,22 @@ def monthly_file_feeds(
     A month may be one Parquet file, or a folder of parts that is renamed into place when complete. Don't
     limit ``files_per_batch`` with such folders, as that could spread a month over several batches.
     """
-    return [
-        tagged_by_file(
-            _reader(spark, ddl(SOURCE_COLUMNS[cab_type]), files_per_batch).parquet(
-                f"{landing}/{file_name(cab_type, ANY_MONTH)}"
-            ),
-            cab_type,
-        )
-        for cab_type in cab_types
-    ]
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+
+    def feed(cab_type: str) -> DataFrame:
+        reader = spark.readStream.schema(ddl(SOURCE_COLUMNS[cab_type])).options(**limit)
+        return tagged_by_file(reader.parquet(f"{landing}/{file_name(cab_type, ANY_MONTH)}"), cab_type)
+
+    return [feed(cab_type) for cab_type in cab_types]
 
 
 def table_feeds(
-    spark: SparkSession, data_dir: str, cab_types: Sequence[str] = CAB_TYPES, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, cab_types: Sequence[str] = CAB_TYPES, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> list[DataFrame]:
     """Follow the trip tables as parts are added to them. As a glob, the name also matches a single file."""
     return [
-        _reader(spark, table_schema(cab_type), files_per_batch)
+        spark.readStream.schema(table_schema(cab_type))
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(f"{data_dir}/{{{cab_type}_trips.parquet}}")
         .withColumn("cab_type", F.lit(cab_type))
         for cab_type in cab_types
@@ -81,8 +83,3 @@ def batch_writer(
 def drain(job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()
-
-
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

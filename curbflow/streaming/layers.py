@@ -33,7 +33,8 @@ def silver_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataStreamWr
     table.create_if_absent()
 
     def append_new(valid: DataFrame, _: int) -> None:
-        table.append(stamped(gathered_by_file(table.unseen(without_repeats(valid)))))
+        with table.unseen(without_repeats(valid)) as new:
+            table.append(stamped(gathered_by_file(new)))
 
     return batch_writer(valid_trips(typed_stream(feeds)), warehouse, CLEAN_TRIPS.name, append_new)
 

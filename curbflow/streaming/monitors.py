@@ -10,7 +10,7 @@ from curbflow.functions.clock import SECONDS_PER_HOUR, period_number, period_sta
 from curbflow.layouts import FILE_MONTH_COLUMNS, SOURCE_FILE, TRIP_COLUMNS, TRIP_KEY
 from curbflow.plans.cleaning import FIRST_YEAR, LAST_YEAR, passes, valid_trips
 from curbflow.plans.gold import dispatched
-from curbflow.scratch import checkpoint
+from curbflow.scratch import temporary_copy
 from curbflow.sources.warehouse import TableSpec, Warehouse
 from curbflow.sources.zones import with_zone_names
 from curbflow.streaming.feeds import batch_writer, typed_stream
@@ -86,9 +86,9 @@ def borough_demand_job(feeds: Sequence[DataFrame], warehouse: Warehouse, lookup:
     demand.create_if_absent()
 
     def count_new(keys: DataFrame, number: int) -> None:
-        new = checkpoint(seen.unseen(keys.distinct()))
-        demand.accumulate(borough_windows(new, lookup), number)
-        seen.append(new)
+        with seen.unseen(keys.distinct()) as unseen, temporary_copy(unseen) as new:
+            demand.accumulate(borough_windows(new, lookup), number)
+            seen.append(new)
 
     keys = valid_trips(typed_stream(feeds)).select(*TRIP_KEY)
     return batch_writer(keys, warehouse, BOROUGH_DEMAND.name, count_new)

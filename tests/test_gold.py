@@ -74,8 +74,9 @@ LOADS = [
 
 
 @pytest.mark.parametrize("rollup", ROLLUPS, ids=lambda rollup: rollup.table.name)
-def test_loads_add_up_to_a_full_build_even_when_repeated(spark, warehouse, rollup):
-    for load in (0, 1, 1, 0):
+@pytest.mark.parametrize("order", [(0, 1, 1, 0), (1, 0)], ids=["repeated", "reversed"])
+def test_loads_add_up_to_a_full_build(spark, warehouse, rollup, order):
+    for load in order:
         add_load(warehouse, rollup, typed(spark, *LOADS[load]), load)
     assert_same_rows(warehouse[rollup.table].read(), rollup(typed(spark, *LOADS[0], *LOADS[1])))
 
@@ -92,10 +93,11 @@ def test_repeating_an_interrupted_load_finishes_it(spark, warehouse, monkeypatch
     assert_same_rows(warehouse[ZONE_DEMAND].read(), zone_demand(typed(spark, *LOADS[0], *LOADS[1])))
 
 
-def test_a_load_that_skipped_its_turn_is_refused(spark, warehouse):
-    add_load(warehouse, zone_demand, typed(spark, *LOADS[1]), 2)
-    with pytest.raises(ValueError, match="rising order"):
-        add_load(warehouse, zone_demand, typed(spark, *LOADS[0]), 1)
+def test_a_load_rewrites_only_the_years_that_it_has_trips_of(spark, warehouse):
+    add_load(warehouse, zone_demand, typed(spark, *LOADS[0]), 0)
+    other_year = {file for file in warehouse[ZONE_DEMAND].read().inputFiles() if "trip_year=2024" in file}
+    add_load(warehouse, zone_demand, typed(spark, *LOADS[1]), 1)
+    assert other_year and other_year <= set(warehouse[ZONE_DEMAND].read().inputFiles())
 
 
 def test_a_rebuild_deletes_stale_keys_and_lists_the_changes(spark, warehouse):

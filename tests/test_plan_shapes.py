@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from curbflow.registry import named_queries
 from curbflow.months import among
 from curbflow.operators import frames
 from curbflow.plans.bronze import bronze_rows, load_bronze
 from curbflow.plans.gold import fare_profile
 from curbflow.plans.inputs import read_clean_trips, read_typed_trips
-from curbflow.plans.silver import silver_rows, store_silver
+from curbflow.plans.silver import rejected_rows, silver_rows, store_silver
+from curbflow.quality.losses import parse_profile
+from curbflow.registry import named_queries
 from curbflow.tables import RAW_TRIPS
 from tests.rows import source, trip, typed, yellow
 
@@ -26,8 +27,8 @@ def plan(spark, capsys):
     for name, value in settings.items():
         spark.conf.set(name, value)
 
-    def explain(rows):
-        rows.explain()
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     yield explain
@@ -50,6 +51,13 @@ def test_validation_parses_nothing_a_second_time(spark, data_dir, plan):
     assert clean.count("RLIKE") == typed.count("RLIKE") > 0
 
 
+@pytest.mark.parametrize("job", [silver_rows, rejected_rows, parse_profile])
+def test_the_code_that_parses_bronze_is_short_enough_for_the_jvm_to_compile(spark, warehouse, plan, job):
+    load_bronze(warehouse, bronze_rows([source(spark, "yellow", yellow())]))
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(job(warehouse[RAW_TRIPS].read()), "codegen"))
+    assert max(map(int, method_sizes)) < 8000
+
+
 def test_unused_tables_and_columns_are_not_read(spark, data_dir, plan):
     text = plan(fare_profile.from_typed(read_typed_trips(spark, data_dir)))
     assert text.count("FileScan") == 2
@@ -65,10 +73,12 @@ def test_choosing_months_prunes_bronze_partitions(spark, warehouse, plan):
 
 def test_a_batch_is_broadcast_to_the_stored_trips_only_if_it_is_small(spark, warehouse, plan, monkeypatch):
     table, batch = store_silver(warehouse, typed(spark, trip())), typed(spark, trip(), trip(pickup_zone_id=2))
-    assert shuffles(plan(table.unseen(batch))) == 0
+    with table.unseen(batch) as new:
+        assert shuffles(plan(new)) == 0
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 1)
-    assert "Broadcast" not in plan(table.unseen(batch))
-    assert table.unseen(batch).count() == 1
+    with table.unseen(batch) as new:
+        assert "Broadcast" not in plan(new)
+        assert new.count() == 1
 
 
 @pytest.mark.parametrize("name", ["trips_with_boroughs", "route_fare_outliers", "base_estimated_revenue_rank"])

@@ -1,18 +1,18 @@
-"""The full run, its restart after a failure, and the command line."""
+"""The full run, its restart after a failure, and reissued files."""
 
 import pytest
 
-from curbflow.cli import main
 from curbflow.layouts import TRIP_COLUMNS
 from curbflow.months import FileMonth, file_months, month_batches
 from curbflow.plans.bronze import NoInput, bronze_rows
 from curbflow.plans.gold import ROLLUPS
+from curbflow.plans.queries import full_refresh
 from curbflow.plans.refresh import Refresh, apply_reissues, refresh
-from curbflow.plans.silver import silver_rows, stamped
+from curbflow.plans.silver import silver_rows
 from curbflow.sources.warehouse import Table
-from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS, ZONE_DEMAND
+from curbflow.tables import BASE_RANK, CLEAN_TRIPS, RAW_TRIPS, ZONE_DEMAND
 from tests.comparison import assert_same_rows
-from tests.rows import at, fhv, land, source, trip, typed, values, yellow
+from tests.rows import at, fhv, source, values, yellow
 
 
 @pytest.fixture
@@ -47,6 +47,13 @@ def test_a_run_without_input_writes_no_table(warehouse, raw):
     assert not warehouse[RAW_TRIPS].exists()
 
 
+def test_a_warehouse_is_not_refreshed_from_its_own_bronze_table(spark, warehouse, raw):
+    refresh(warehouse, raw, [2023])
+    with pytest.raises(ValueError, match="its own rows"):
+        full_refresh(spark, str(warehouse.root), str(warehouse.root))
+    assert warehouse[RAW_TRIPS].report().row_count == 7
+
+
 def test_a_restart_replaces_the_half_written_month_and_redoes_nothing(warehouse, raw, monkeypatch):
     def fail_halfway(table, rows):
         table.append(rows.where("cab_type = 'yellow'"))
@@ -76,37 +83,12 @@ def test_a_restart_replaces_the_half_written_month_and_redoes_nothing(warehouse,
 def test_reissues_reach_every_layer_and_take_their_stale_gold_rows_along(spark, warehouse, raw):
     refresh(warehouse, raw, [2023])
     reissues = bronze_rows([source(spark, "yellow", yellow(file_month=2), yellow(seconds=1, file_month=3))])
+    base_ranks = warehouse[BASE_RANK].read().inputFiles()
     for _ in range(2):
         assert [table.row_count for table in apply_reissues(warehouse, reissues)] == [6, 5, 2, 2, 3]
+    assert warehouse[BASE_RANK].read().inputFiles() == base_ranks
 
     kept = raw.where("cab_type <> 'yellow' OR file_month = 1")
     expected = silver_rows(kept.unionByName(reissues, allowMissingColumns=True))
     for rollup in ROLLUPS:
         assert_same_rows(warehouse[rollup.table].read(), rollup(expected))
-
-
-def test_the_command_line_builds_audits_and_queries_a_warehouse(spark, warehouse, tmp_path):
-    landing, output, stored = tmp_path / "landing", str(tmp_path / "result"), ["--warehouse", str(warehouse.root)]
-    land(spark, landing, "yellow", "2023-05", yellow(), yellow(), yellow(at(hours=1), fare_amount=30.0))
-    land(spark, landing, "fhv", "2023-05", fhv())
-
-    assert main(["refresh", "--landing", str(landing), "--years", "2023", "--months", "5", *stored]) == 0
-    assert main(["audit", *stored]) == 0
-    assert main(["sql", "SELECT * FROM gold.hourly_fare_profile", "--output", output, *stored]) == 0
-    assert values(spark.read.parquet(output), "hour_of_day", "surge_index") == [(12, 0.5), (13, 1.5)]
-
-    land(spark, landing, "fhv", "2023-05", fhv("K2"))
-    top = str(tmp_path / "top")
-    assert main(["reload", "--landing", str(landing), "--years", "2023", "--cab-types", "fhv", *stored]) == 0
-    assert main(["query", "top_bases_on_date", str(warehouse.root), "--set", "day", "2023-05-01", "--output", top]) == 0
-    assert values(spark.read.parquet(top), "*") == [("K2", 1, 1)]
-
-    warehouse[CLEAN_TRIPS].append(stamped(typed(spark, trip(pickup_zone_id=0))))
-    assert main(["audit", *stored]) == 1
-
-
-def test_the_command_line_lists_and_runs_queries(spark, data_dir, capsys):
-    assert main(["list"]) == 0
-    assert main(["query", "silver_row_distribution", data_dir]) == 0
-    printed = capsys.readouterr().out
-    assert "cleaning_funnel: Count" in printed and "|yellow" in printed

@@ -16,7 +16,7 @@ from curbflow.plans.gold import ROLLUPS
 from curbflow.sources.landing import find_files, read_files
 from curbflow.sources.warehouse import Table
 from curbflow.streaming import closed_hours, layers, monitors
-from curbflow.streaming.feeds import drain, monthly_file_feeds
+from curbflow.streaming.feeds import drain, monthly_file_feeds, table_feeds
 from curbflow.streaming.queries import stream_silver_trips
 from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS
 from tests.comparison import assert_same_rows, run_sql
@@ -55,6 +55,8 @@ def test_bronze_gets_each_row_once(spark, warehouse, landing, run):
         ("yellow", 5, "10.0"),
         ("yellow", 5, "10.0"),
     ]
+    with pytest.raises(RuntimeError, match="kept by a stream"):
+        warehouse[RAW_TRIPS].replace_partitions(bronze_rows([source(spark, "yellow", yellow())]))
 
 
 def test_streamed_silver_has_the_clean_keys_and_only_valid_rows(spark, data_dir, clean_table):
@@ -82,6 +84,14 @@ def test_silver_remembers_trips_across_batches_and_restarts(spark, warehouse, tm
     ]
 
 
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, warehouse, tmp_path):
+    for rows in ([yellow()], [yellow(), yellow(at(hours=1))]):
+        part = source(spark, "yellow", *rows).drop("cab_type").coalesce(1)
+        part.write.mode("append").parquet(str(tmp_path / "yellow_trips.parquet"))
+    drain(layers.silver_job(table_feeds(spark, str(tmp_path), ["yellow"], bytes_per_batch=1), warehouse))
+    assert values(warehouse[CLEAN_TRIPS].read(), "count(*)", "count(DISTINCT loaded_at)") == [(2, 2)]
+
+
 @pytest.mark.parametrize("rollup", ROLLUPS, ids=lambda rollup: rollup.table.name)
 def test_gold_equals_a_batch_build_with_files_out_of_order_and_replayed(spark, warehouse, landing, run, rollup):
     land(spark, landing, "yellow", "2023-06", yellow(), yellow(), yellow(at(days=40), fare_amount=33.33))

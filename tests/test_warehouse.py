@@ -6,8 +6,9 @@ import pytest
 
 from curbflow.operators.frames import small_frame
 from curbflow.operators.merge import KeyViolation
-from curbflow.scratch import scratch_folder, shared_folder
+from curbflow.scratch import scratch_folder, shared_folder, temporary_copy
 from curbflow.sources.catalog import register_tables
+from curbflow.sources.files import StoragePath
 from curbflow.sources.warehouse import TableSpec
 from tests.rows import values
 
@@ -57,7 +58,8 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
 
 
 def test_only_unseen_keys_are_appended(spark, table):
-    table.append(table.unseen(scores(spark, (2, 20), (3, 30))))
+    with table.unseen(scores(spark, (2, 20), (3, 30))) as new:
+        table.append(new)
     assert values(table.read(), "score") == [1, 2, 11, 30]
 
 
@@ -74,6 +76,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark).rstrip("/"))
 
 
+def test_a_temporary_copy_is_removed_even_after_a_failure(spark):
+    with pytest.raises(OSError, match="made up"), temporary_copy(scores(spark, (1, 2))) as copy:
+        files = [StoragePath(spark, file) for file in copy.inputFiles()]
+        assert values(copy, "*") == [(1, 2)] and all(file.exists() for file in files)
+        raise OSError("made up")
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
