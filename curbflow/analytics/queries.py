@@ -19,183 +19,303 @@ COVERED_DAYS = Period(date(2022, 12, 1), date(2024, 1, 31))
 
 
 def monday_rush_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten busiest pickup zones on Mondays from 7:00 to 9:59."""
+    """Name the ten zones that need the most metered cabs on Mondays from 7:00 to 9:59.
+
+    ``avg_trips`` is the mean over the hours in which the zone had a trip.
+    """
     return demand.busiest_zones(read_hourly_demand(spark, data_dir))
 
 
 def zone_demand_consistency(spark: SparkSession, data_dir: str, period: Period = COVERED_DAYS) -> DataFrame:
-    """Find the zones with the highest and the steadiest demand in each hour of the day."""
+    """Show how high and how steady each zone's demand is at each hour of the day.
+
+    Days without a trip count as 0. ``variation`` is the standard deviation over the mean, and ``demand_rank``
+    compares the zones within the hour.
+    """
     return demand.consistency(read_hourly_demand(spark, data_dir), period)
 
 
 def zone_hourly_series(spark: SparkSession, data_dir: str, period: Period = COVERED_DAYS) -> DataFrame:
-    """Turn zone demand into hourly series without gaps, for time-series models and heat maps."""
+    """Lay out zone demand on a full calendar, as time-series models and heat maps need it.
+
+    One row per active zone and day of the period, with an array of 24 hourly counts.
+    """
     return demand.hourly_series(read_hourly_demand(spark, data_dir), period)
 
 
 def demand_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive lagged and rolling demand per zone and hour, as inputs for a forecast."""
+    """Give each hour of zone demand the history that a forecast may use.
+
+    That is the zone's trips an hour, a day and a week earlier, its mean of the last week, and the city's trips of
+    the last hour. Nothing comes from the hour itself or later.
+    """
     return demand.forecast_features(checkpoint(read_hourly_demand(spark, data_dir)))
 
 
 def demand_anomalies(spark: SparkSession, data_dir: str, period: Period = COVERED_DAYS) -> DataFrame:
-    """Flag the days on which a zone's demand spikes or collapses against its recent weeks."""
+    """Point out storms, events and outages: days on which a zone is far from its usual demand.
+
+    Usual is the mean of the same weekday over four weeks. Returns the zones and dates that are three Poisson
+    standard deviations or more above or below it.
+    """
     return demand.anomalies(read_hourly_demand(spark, data_dir), period)
 
 
 def zone_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each zone's monthly demand, its growth, and the for-hire share against taxis."""
+    """Show which zones grow or shrink from month to month, and how much of them for-hire rides have taken.
+
+    One row per zone and month with a trip. A missing source file looks like a drop; see ``source_file_coverage``.
+    """
     return demand.monthly_growth(read_clean_trips(spark, data_dir, needs=()))
 
 
 def trips_with_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every clean trip the borough and name of its pickup and dropoff zones."""
+    """Label both ends of every clean trip with their borough and zone name.
+
+    No trip is lost or doubled: a zone that the lookup lacks is in the borough 'Unknown'.
+    """
     return boroughs.named_trips(_read_routed_trips(spark, data_dir), read_zone_lookup(spark, data_dir))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each cab type's trips flow between boroughs."""
+    """Show where the riders of each borough go, per cab type.
+
+    One row per direction between two boroughs, or within one, with its share of the origin's trips and their mean
+    minutes and fare.
+    """
     trips = read_clean_trips(spark, data_dir, needs=["dropoff_zone_id", "fare_amount"])
     return boroughs.flow_matrix(trips, read_zone_lookup(spark, data_dir))
 
 
 def borough_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precompute trips, revenue and duration by cab type, borough, month and hour, with all subtotals."""
+    """Sum up trips in advance for any filter by cab type, borough, month and hour that a dashboard may set.
+
+    A dimension that a row doesn't filter by reads 'ALL'. Each row has trips, revenue, mean minutes and the number
+    of pickup zones.
+    """
     trips = read_clean_trips(spark, data_dir, needs=["total_amount"])
     return boroughs.dashboard_cube(trips, read_zone_lookup(spark, data_dir))
 
 
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact typical and bad-case travel times for every route, and rank each zone's destinations."""
+    """Tell how long each route usually takes, and how long to allow for it.
+
+    One row per route, with the exact median and 90th percentile of its minutes and its rank by trips among the
+    routes from its zone.
+    """
     return routes.duration_percentiles(_read_routed_trips(spark, data_dir))
 
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the routes that carry a thousandth or more of their cab type's trips."""
+    """Find the routes that carry a thousandth or more of their cab type's trips.
+
+    Callers may treat ``estimated_trips`` as an estimate, but routes are few enough to be counted exactly.
+    """
     return routes.busiest(_read_routed_trips(spark, data_dir))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find fares that pass cleaning but are far from normal for their route, and so distort the means."""
+    """List the valid metered trips whose fare is implausible for their route, and pulls on the gold means.
+
+    An outlier lies more than three interquartile ranges beyond the route's quartiles. Routes with fewer than eight
+    trips aren't judged.
+    """
     return routes.fare_outliers(_read_fares(spark, data_dir))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where and when vehicles pile up or run short, by comparing arrivals with departures."""
+    """Balance each zone's dropoffs against its pickups, to see where vehicles must be moved from or to.
+
+    One row per zone, weekday and hour, with the hour's balance and the balance since midnight.
+    """
     return fleet.net_flow(_read_routed_trips(spark, data_dir))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each day's peak number of trips under way at once, a measure of the fleet needed."""
+    """Size the fleet: the most trips of a cab type that were under way at the same moment of each day.
+
+    ``peak_at`` is the pickup that first reached the peak. Trips begun the day before count.
+    """
     return fleet.peak_concurrency(read_clean_trips(spark, data_dir, needs=()))
 
 
 def zone_pickup_waits(spark: SparkSession, data_dir: str, horizon_minutes: int = 60) -> DataFrame:
-    """Show where and when a vehicle that has dropped off its riders soon finds the next ones."""
+    """Show where and when a vehicle that has dropped off its riders soon finds the next ones.
+
+    One row per cab type, zone and hour of the day: its dropoffs, those that a pickup follows within the horizon,
+    and their mean wait.
+    """
     return fleet.pickup_waits(_read_routed_trips(spark, data_dir), horizon_minutes)
 
 
 def friday_yellow_surge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show mean fare and surge index by hour for yellow cabs on Fridays."""
+    """Order the hours of a Friday by the surge of yellow fares, highest first.
+
+    The index compares with the mean yellow fare of the whole week.
+    """
     return surge.by_hour(read_gold(spark, data_dir, fare_profile))
 
 
 def surge_peak_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the weekdays and hours in which the surge index peaks, for yellow against green cabs."""
+    """List each metered cab type's ten hours of the week with the highest surge, ties included.
+
+    Beside each stands the other cab type's index, which shows whether the peak is citywide.
+    """
     return surge.peak_slots(read_gold(spark, data_dir, fare_profile))
 
 
 def zone_surge_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map surge by pickup zone, weekday and hour, against the zone's and the city's usual fare."""
+    """Break surge down by place: one row per cab type, pickup zone, weekday and hour.
+
+    ``zone_surge`` compares the mean fare with the zone's own and so shows dear hours; ``city_surge`` compares it
+    with the cab type's and also shows dear places.
+    """
     return surge.zone_heatmap(_read_fares(spark, data_dir), read_zone_lookup(spark, data_dir))
 
 
 def surge_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the zones and hours in which surge repeats most reliably from day to day."""
+    """Tell habitual surge from chance: how steady each zone's surge at an hour is from one date to the next.
+
+    One row per zone and hour with trips on five dates or more, with the mean and spread of the daily surge and the
+    share of dates above 1.1.
+    """
     return surge.predictability(_read_fares(spark, data_dir))
 
 
 def route_adjusted_surge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate real price surge from the effect of longer or shorter routes being ridden at certain hours."""
+    """Measure surge on like-for-like routes, since the plain index also rises when riders go farther.
+
+    One row per cab type, weekday and hour, with the plain index as ``raw_surge`` beside ``adjusted_surge``.
+    """
     return surge.route_adjusted(_read_fares(spark, data_dir))
 
 
 def metered_rate_surge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate the surge of metered fares from the effect of flat and agreed fares, which never surge."""
+    """Separate the surge of metered fares from the effect of flat and agreed fares, which never surge.
+
+    One row per cab type, weekday and hour. It reads bronze or the source tables, as silver has no rate codes.
+    """
     return surge.by_meter_only(read_coded_trips(spark, data_dir, "ratecodeid"))
 
 
 def card_tip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far cash trips, whose tips no meter records, pull down each zone's tip share."""
+    """Show how far cash trips, whose tips no meter records, pull down each zone's tip share.
+
+    One row per cab type and pickup zone. It reads bronze or the source tables, as silver has no payment types.
+    """
     return revenue.tip_rates(read_coded_trips(spark, data_dir, "payment_type"))
 
 
 def peak_revenue_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the zones and hours of the day that bring in four fifths of the revenue."""
+    """Order zones and hours of the day by metered revenue, and mark those that bring in four fifths of it.
+
+    Every zone and hour with a trip is returned, with its position and the share of revenue up to there.
+    """
     return revenue.peak_windows(read_clean_trips(spark, data_dir, METERED, needs=["total_amount"]))
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail fares per cab type and zone, which extreme fares distort less than means."""
+    """Describe the usual and the high fares of each cab type and pickup zone, unmoved by meter faults.
+
+    The median and the 90th and 99th percentiles are right to within a thousandth of the zone's trips.
+    """
     return revenue.fare_quantiles(_read_fares(spark, data_dir))
 
 
 def reversed_fares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find clean trips whose charge was reversed by a negative row that cleaning drops."""
+    """List the clean trips that were refunded, and whose revenue gold therefore counts wrongly.
+
+    A refund repeats the trip with a negative total, which cleaning drops. It may come in any file;
+    ``months_to_reversal`` says how much later the first one did.
+    """
     trips = read_clean_trips(spark, data_dir, METERED, needs=["dropoff_zone_id", "total_amount"])
     return revenue.reversed_charges(trips, read_typed_trips(spark, data_dir, METERED))
 
 
 def top_bases_on_date(spark: SparkSession, data_dir: str, day: date = date(2023, 7, 4)) -> DataFrame:
-    """Find the five bases with the most trips on a date. Only that date's trips are cleaned."""
+    """Name the five leading bases of one date, ties in order of their codes.
+
+    On source tables, only that date's trips are cleaned, whichever files they came in.
+    """
     trips = read_clean_trips(spark, data_dir, FOR_HIRE, base_rank.needs).where(F.to_date("pickup_at") == day)
     return bases.top_on_date(read_gold(spark, data_dir, base_rank, trips), day)
 
 
 def base_underperformers(spark: SparkSession, data_dir: str, period: Period = COVERED_DAYS) -> DataFrame:
-    """Flag the bases whose weekly volume falls below half of their recent level, or stops."""
+    """Warn of bases that are slumping or have closed.
+
+    One row per base and week with less than half of its mean trips of the four weeks before, if that mean is at
+    least 4. Weeks without any trip count.
+    """
     return bases.underperformers(read_gold(spark, data_dir, base_rank), period)
 
 
 def base_top_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the top-performing bases by how long they stay in the daily top five."""
+    """Show which bases lead for long rather than for a day.
+
+    One row per unbroken run of dates that a base spent among the daily top five, with its trips and best rank.
+    """
     return bases.top_streaks(read_gold(spark, data_dir, base_rank))
 
 
 def base_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each base's monthly market share, after uniting the spellings of its code."""
+    """Show how the for-hire market is divided among the bases each month.
+
+    Padded and lower-case spellings of a code count as one base here, unlike in the daily ranking. ``concentration``
+    is the sum of the month's squared shares.
+    """
     return bases.market_share(read_clean_trips(spark, data_dir, FOR_HIRE, needs=[bases.BASE]))
 
 
 def base_estimated_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank bases by daily revenue, pricing their trips, which carry no fares, like metered ones."""
+    """Rank bases by what their trips of each day would have cost in a metered cab.
+
+    A trip is priced at the median metered total of its route, or else of its pickup zone or of the city.
+    ``route_priced_trips`` counts those of the first kind.
+    """
     return bases.estimated_revenue(read_clean_trips(spark, data_dir, needs=["total_amount", bases.BASE]))
 
 
 def approx_base_coverage(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store a sketch of each base's routes per month, and estimate from those how many routes it serves."""
+    """Estimate how widely each base operates, as its number of distinct routes per month and in 'ALL' months.
+
+    A sketch per base and month is stored first. Sketches can be merged over any span without reading trips again.
+    """
     table = Warehouse(spark, destination)[bases.ROUTE_SKETCHES]
     table.overwrite(bases.route_sketches(read_clean_trips(spark, data_dir, FOR_HIRE, needs=[bases.BASE])))
     return bases.route_coverage(table.read())
 
 
 def zone_flow_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score zones by where vehicles end up in the long run when they follow the passengers."""
+    """Rank zones by how strongly the passengers' trips draw vehicles into them (weighted PageRank).
+
+    One row per zone, with its departures and arrivals. ``importance`` sums to 1 over the city.
+    """
     return network.flow_importance(_read_routed_trips(spark, data_dir))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the shortest travel time between all zones, also where few or no trips go directly."""
+    """Complete the table of travel times between zones by chaining the routes that are well observed.
+
+    A leg is a route with three trips or more, at its median duration. One row per connected pair of zones, with the
+    quickest chain's seconds and legs.
+    """
     return network.travel_times(_read_routed_trips(spark, data_dir))
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the city into travel areas by following each zone's strongest passenger flow."""
+    """Find the city's natural service areas: zones joined by their most common destinations.
+
+    One row per zone, with that destination and the area, which is named after its lowest zone.
+    """
     return network.catchments(_read_routed_trips(spark, data_dir))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Draw a small weighted sample of clean trips that covers every cab type and zone."""
+    """Draw 20 clean trips from every cab type and pickup zone, for exploring on a laptop.
+
+    Weighted by ``sample_weight``, the sample stands for all clean trips. The same seed gives the same sample.
+    """
     return sampling.stratified_sample(read_clean_trips(spark, data_dir), seed=seed)
 
 

@@ -17,19 +17,29 @@ FIRST_HELD_OUT_DAY = date(2023, 12, 1)
 
 
 def demand_baseline_backtest(spark: SparkSession, data_dir: str, period: Period = COVERED_DAYS) -> DataFrame:
-    """Score a simple seasonal forecast per zone over the whole history, as the mark for models to beat."""
+    """Show how well the mean of the last four weeks predicts each zone's hourly demand.
+
+    One row per zone, with the errors over all hours of the period after its first four weeks. A model is worth
+    running only if it does better.
+    """
     return demand.seasonal_backtest(read_hourly_demand(spark, data_dir), period)
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, training: Period = DEMAND_TRAINING) -> DataFrame:
-    """Learn hourly demand per pickup zone and forecast the two weeks after the training period."""
+    """Predict each zone's metered trips for every hour of the two weeks after the training period.
+
+    The trips that really came stand beside each prediction. The logged baseline is the zone's mean demand.
+    """
     predictions = checkpoint(demand.forecast(checkpoint(read_hourly_demand(spark, data_dir)), training))
     report_errors("Demand forecast", predictions, "actual_trips", "predicted_trips")
     return predictions.drop("baseline")
 
 
 def surge_window_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY) -> DataFrame:
-    """Learn when fares surge and predict the surge index of later hours, for yellow and green cabs."""
+    """Predict the surge of each metered cab type for the hours from ``first_day`` on, from the trips before it.
+
+    One row per such hour that has a trip, with the surge that really came. The logged baseline predicts no surge.
+    """
     trips = read_clean_trips(spark, data_dir, METERED, needs=["fare_amount"])
     predictions = checkpoint(surge.forecast(trips, first_day))
     report_errors("Surge forecast", predictions, "actual_surge", "predicted_surge", weight="trip_count")
@@ -37,7 +47,11 @@ def surge_window_forecast(spark: SparkSession, data_dir: str, first_day: date =
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str, first_day: date = FIRST_HELD_OUT_DAY) -> DataFrame:
-    """Learn trip durations from the trips before a day, and predict those of all later trips."""
+    """Predict how long the trips from ``first_day`` on take, knowing only their zones and pickup time.
+
+    One row per such trip, with its real duration. The model learns from all earlier trips, and the logged baseline
+    is their median.
+    """
     trips = spooled(read_clean_trips(spark, data_dir, needs=["dropoff_zone_id"]))
     held_out = f"pickup_at >= TIMESTAMP_NTZ'{first_day}'"
     predictions = spooled(duration.fit(trips.where(f"NOT {held_out}")).predict(trips.where(held_out)))
@@ -46,10 +60,16 @@ def trip_duration_model(spark: SparkSession, data_dir: str, first_day: date = FI
 
 
 def fare_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the effective start charge and the rates per mile and minute, per cab type and hour."""
+    """Recover the tariff from the fares: a start charge and prices per mile and minute, by least squares.
+
+    One row per cab type and hour of the day. The rates are null where the trips are too few or too alike.
+    """
     return fare_rates.hourly_rates(read_clean_trips(spark, data_dir, METERED, needs=["trip_distance", "fare_amount"]))
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group zones by their daily rhythm of demand, such as commuter, office, nightlife and airport zones."""
+    """Sort zones into four types by the hours in which their trips begin, whatever their size.
+
+    One row per pickup zone, with its busiest hour, its cluster and how far it is from that cluster's centre.
+    """
     return zone_rhythms.cluster_zones(read_clean_trips(spark, data_dir, needs=()))

@@ -56,7 +56,7 @@ def cluster_zones(trips: DataFrame, clusters: int = 4, seed: int = 42) -> DataFr
             F.expr(f"sqrt({squares}) AS centre_distance"),
         )
     )
-    lowest_zones = sorted(zone for (zone,) in measured.where("pickup_zone_id = cluster_id").select("cluster_id").collect())
+    lowest_zones = sorted(row.cluster_id for row in measured.where("pickup_zone_id = cluster_id").collect())
     return measured.replace({zone: number for number, zone in enumerate(lowest_zones)}, subset="cluster_id")
 
 

@@ -32,19 +32,26 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _names_within_batches(edges: DataFrame) -> DataFrame:
     """Offer each node the lowest hash that it reaches through the edges of one Arrow batch.
 
-    A batch has a fixed size, so a node with a third of all edges burdens no task more than any other node.
+    A batch has a fixed size, so a node with a third of all edges burdens no task more than any other node. The
+    helpers are nested so that they travel with the task, and executors need not have this package.
     """
 
+    def lowest_reached(ends: np.ndarray, node_count: int) -> np.ndarray:
+        """Union-find on nodes numbered from 0: hang each edge's higher root under its lower one, then flatten."""
+        root = np.arange(node_count)
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root != root[root]).any():
+                root = root[root]
+        return root
+
     def spread_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = np.array([column.to_numpy() for column in batch.columns])
-            hashes, first_seen, ends = np.unique(columns[2:].ravel(), return_index=True, return_inverse=True)
-            ends, root = ends.reshape(2, -1), np.arange(len(hashes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch([columns[:2].ravel()[first_seen], hashes[root]], names=["node", "name"])
+            nodes = np.concatenate([batch["node"], batch["other"]])
+            hashes = np.concatenate([batch["node_hash"], batch["other_hash"]])
+            names, first_seen, ends = np.unique(hashes, return_index=True, return_inverse=True)
+            lowest = lowest_reached(ends.reshape(2, -1), len(names))
+            yield pa.record_batch([nodes[first_seen], names[lowest]], names=["node", "name"])
 
     hashed = edges.selectExpr("node", "other", "xxhash64(node) AS node_hash", "xxhash64(other) AS other_hash")
     return hashed.mapInArrow(spread_lowest, "node bigint, name bigint")

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 ACCELERATED_STEPS = 40
+MAX_STEPS = 5000
 
 
 def vector_sql(vector: Iterable[float]) -> str:
@@ -28,7 +29,7 @@ def fixed_point(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tol
     cancel best (Anderson acceleration). Should that not settle, plain steps take over, which always do.
     """
     guess, results, errors = start, [], []
-    while True:
+    for _ in range(MAX_STEPS):
         result = step(guess)
         error = result - guess
         if np.abs(error).sum() <= tolerance * np.abs(result).sum():
@@ -39,3 +40,4 @@ def fixed_point(step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tol
             guess = result - mix @ (result - results)
         results.append(result)
         errors.append(error)
+    raise ArithmeticError(f"The iteration has not settled after {MAX_STEPS} steps.")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from curbflow.functions.clock import minutes_between
 from curbflow.functions.parsing import as_amount, as_text, as_time, as_whole_number
@@ -146,12 +147,17 @@ def valid_trips(typed: DataFrame, needs: Sequence[str] = TIE_BREAK) -> DataFrame
 def without_repeats(valid: DataFrame) -> DataFrame:
     """Keep one of the valid trips per key and file month, the same one on every run.
 
-    Columns that were carried along break the last ties. The duration follows from the key, so it is computed
-    again rather than sent through the shuffle.
+    Columns that were carried along break the last ties. With at most one column to choose by, nothing is sorted.
+    The duration follows from the key, so it is computed again rather than sent through the shuffle.
     """
     carried = [column for column in valid.columns if column not in TRIP_COLUMNS]
     order = [column for column in TIE_BREAK if column in valid.columns] + carried
-    kept = first_per_key(valid, pickup_first(SILVER_KEY), order) if order else valid.dropDuplicates(list(SILVER_KEY))
+    if not order:
+        kept = valid.dropDuplicates(list(SILVER_KEY))
+    elif len(order) == 1:
+        kept = valid.groupBy(*SILVER_KEY).agg(F.min(order[0]).alias(order[0]))
+    else:
+        kept = first_per_key(valid, pickup_first(SILVER_KEY), order)
     return kept.withColumn("trip_duration_min", minutes_between("pickup_at", "dropoff_at"))
 
 

@@ -8,7 +8,7 @@ streaming jobs share both steps and so agree with one another.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import ratio_of_means, rounded
@@ -130,7 +130,8 @@ def base_day_ranks(sums: DataFrame, *per: str) -> DataFrame:
 class Rollup:
     """How a gold table follows from clean trips; call it with them to get the table's rows.
 
-    ``cab_types`` and ``needs`` say which trips and columns it uses. Rows that agree in ``linked_by``
+    ``sums`` reduces trips to columns that end in ``_sum`` or ``_count``, and ``finish`` turns those into the
+    table's rows. ``cab_types`` and ``needs`` say which trips and columns it uses. Rows that agree in ``linked_by``
     depend on one another's sums, through a shared baseline or ranking.
     """
 
@@ -144,6 +145,11 @@ class Rollup:
     def __call__(self, trips: DataFrame, *per: str) -> DataFrame:
         return self.finish(self.sums(trips, *per), *per)
 
+    def added_up(self, sums: DataFrame, *more: Column) -> DataFrame:
+        """Add up the sums of several parts of the trips, per key, and compute any ``more`` aggregates."""
+        totals = [F.sum(name).alias(name) for name in sums.columns if name.endswith(("_sum", "_count"))]
+        return sums.groupBy(*self.table.key).agg(*totals, *more)
+
     def from_typed(self, typed: DataFrame) -> DataFrame:
         """Clean typed trips as far as this table needs, and compute its rows."""
         return self(clean_trips(typed, self.needs))

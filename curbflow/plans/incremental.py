@@ -23,14 +23,7 @@ def add_load(warehouse: Warehouse, rollup: Rollup, trips: DataFrame, load: int)
     sums_table = warehouse[TableSpec("work", f"{gold.name}_sums", dict(new_sums.dtypes), ("load",), rebalance=False)]
     sums_table.replace_partitions(new_sums)
 
-    totals = (
-        sums_table.read()
-        .groupBy(*gold.key)
-        .agg(
-            *(F.sum(name).alias(name) for name in new_sums.columns if name not in (*gold.key, "load")),
-            F.bool_or(F.col("load") == load).alias("affected"),
-        )
-    )
+    totals = rollup.added_up(sums_table.read(), F.bool_or(F.col("load") == load).alias("affected"))
     if rollup.linked_by != gold.key:
         totals = totals.withColumn("affected", F.bool_or("affected").over(Window.partitionBy(*rollup.linked_by)))
     warehouse[gold].upsert(rollup.finish(totals.where("affected")))

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from curbflow.layouts import METERED, TRIP_COLUMNS, ZONE_HOUR
 from curbflow.months import WHOLE_YEAR, among, file_months, rows_per_month, since, up_to
-from curbflow.operators.frames import small_frame
+from curbflow.operators.frames import small_frame, union_all
 from curbflow.plans import silver
 from curbflow.plans.bronze import bronze_rows, load_bronze
-from curbflow.plans.cleaning import type_trips
+from curbflow.plans.cleaning import clean_trips, type_trips
 from curbflow.plans.gold import Rollup, base_rank, fare_profile, rebuild_table, zone_demand
 from curbflow.plans.incremental import add_load
-from curbflow.plans.inputs import read_clean_trips, read_raw_trips, read_typed_trips
+from curbflow.plans.inputs import read_clean_trips, read_published, read_raw_trips, read_typed_trips
 from curbflow.plans.refresh import apply_reissues, refresh
+from curbflow.scratch import temporary_copy
 from curbflow.sources.trip_tables import read_reissues
 from curbflow.sources.warehouse import Stored, Warehouse
 from curbflow.tables import BASE_RANK, CLEAN_TRIPS, FARE_PROFILE, RAW_TRIPS, ZONE_DEMAND
@@ -40,50 +41,80 @@ def table_sizes(spark: SparkSession, tables: Sequence[Stored]) -> DataFrame:
 
 
 def bronze_raw_trips(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Build the bronze table: every source row as text, tagged with its cab type and file month."""
+    """Store every source row as text, tagged with its cab type and file month.
+
+    Nothing is dropped or corrected, so later layers can be rebuilt under new rules. A column that a cab type
+    doesn't publish is null in its rows.
+    """
     warehouse = Warehouse(spark, destination)
     load_bronze(warehouse, read_raw_trips(spark, data_dir))
     return warehouse[RAW_TRIPS].read()
 
 
 def typed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every source row under common names and types, before any is dropped."""
+    """Show every source row under common names and types, before any is dropped.
+
+    This is what the cleaning rules see. A value that can't be read is null, and so is a duration without both
+    times.
+    """
     return read_typed_trips(spark, data_dir)
 
 
 def silver_clean_trips(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Build the silver table from bronze text: valid trips, once per file, each with a stable id."""
+    """Build the silver table from bronze text: valid trips, once per file, each with a stable id.
+
+    The stored rows also carry ``loaded_at``, which is left out here so that two runs return the same.
+    """
     warehouse = Warehouse(spark, destination)
     silver.load_silver(warehouse, read_raw_trips(spark, data_dir))
     return warehouse[CLEAN_TRIPS].read().drop("loaded_at")
 
 
 def rejected_trips(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Quarantine the rows that silver rejects, with the first rule each fails and its original values."""
+    """Set aside the rows that fail cleaning, so that they can be traced and reported to their senders.
+
+    Returns them typed, with the first failed rule as ``reject_reason``. The stored table also has their original
+    values. Repeats of valid trips are not rejects.
+    """
     table = Warehouse(spark, destination)[silver.QUARANTINE]
-    table.overwrite(silver.rejected_rows(read_raw_trips(spark, data_dir)))
+    table.overwrite(union_all(map(silver.rejected_rows, read_published(spark, data_dir))))
     return table.read().drop("source_values")
 
 
 def silver_global_dedup(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Build a silver table that holds each trip once, even if several monthly files report it."""
+    """Build a silver table that holds each trip once, even if several monthly files report it.
+
+    The earliest file's version is kept, and ``file_count`` says how many files had the trip.
+    """
     table = Warehouse(spark, destination)[silver.UNIQUE_TRIPS]
     table.overwrite(silver.unique_across_files(read_clean_trips(spark, data_dir)))
     return table.read()
 
 
 def gold_zone_demand(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Build the gold table of trips, mean fare, distance and tip share per pickup zone, date and hour."""
+    """Store the hourly demand of every pickup zone, which the demand reports and forecasts build on.
+
+    One row per zone, date and hour with a metered trip: their number, mean fare and distance, and the mean tip as a
+    fraction of the fare.
+    """
     return _upsert_runs(spark, data_dir, destination, zone_demand, [F.lit(True)])
 
 
 def gold_fare_profile(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Build the gold table of mean fare, tip, duration and surge index per cab type, weekday and hour."""
+    """Store how metered fares, tips and durations vary over the hours of the week.
+
+    One row per cab type, weekday and hour. A ``surge_index`` of 1.2 means that fares then are a fifth above the cab
+    type's mean.
+    """
     return _upsert_runs(spark, data_dir, destination, fare_profile, [F.lit(True)])
 
 
 def gold_base_rank(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Build the gold table that ranks the dispatching bases by their trips on each date."""
+    """Store the daily league table of the for-hire dispatching bases.
+
+    One row per base, exactly as its code is spelled, and date. For-hire records carry no amounts, so revenue reads
+    0 and ``revenue_rank`` goes by trips.
+    """
     return _upsert_runs(spark, data_dir, destination, base_rank, [F.lit(True)])
 
 
@@ -94,7 +125,11 @@ def full_refresh(
     years: Sequence[int] = (2023,),
     months: Sequence[int] = WHOLE_YEAR,
 ) -> DataFrame:
-    """Load the chosen file months into bronze, rebuild silver, upsert gold and count what is stored."""
+    """Load the chosen file months into bronze, rebuild silver, upsert gold and count what is stored.
+
+    This is the job to schedule. It returns each table's rows and the trips that they stand for, and resumes if its
+    last run failed; see ``plans.refresh``.
+    """
     return table_sizes(spark, refresh(Warehouse(spark, destination), read_raw_trips(spark, data_dir), years, months))
 
 
@@ -105,7 +140,11 @@ def silver_month_batches(
     old_years: Sequence[int] = (2022,),
     new_years: Sequence[int] = (2023, 2024),
 ) -> DataFrame:
-    """Build silver for the old years, replace it with the new years, and report on each of their months."""
+    """Build silver for the old years, replace it with the new years, and report on each of their months.
+
+    A month's ``status`` is 'written', 'skipped' for lack of rows, or 'not_requested' and therefore no longer in
+    silver.
+    """
     warehouse = Warehouse(spark, destination)
     load_bronze(warehouse, read_raw_trips(spark, data_dir))
     silver.rebuild_silver(warehouse, old_years)
@@ -118,7 +157,10 @@ def silver_month_batches(
 
 
 def silver_month_reload(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Build silver, then swap in the reissued yellow files and leave all other files untouched."""
+    """Build silver, then swap in the reissued yellow files and leave all other files untouched.
+
+    The result is what a full build from the newest editions would give, at the cost of cleaning only those.
+    """
     warehouse = Warehouse(spark, destination)
     silver.store_silver(warehouse, read_typed_trips(spark, data_dir))
     silver.reload_files(warehouse, read_reissues(spark, data_dir))
@@ -139,7 +181,11 @@ def zone_demand_merge(
     first_until: tuple[int, int] = (2023, 6),
     second_from: tuple[int, int] = (2023, 5),
 ) -> DataFrame:
-    """Merge zone demand from two overlapping runs: the second replaces the hours it has and deletes none."""
+    """Merge zone demand from two overlapping runs: the second replaces the hours it has and deletes none.
+
+    The first run gets the file months up to ``first_until`` and the second those from ``second_from``. Replacing is
+    not adding: a few late trips can displace a full hour, which :func:`zone_demand_incremental` avoids.
+    """
     return _upsert_runs(spark, data_dir, destination, zone_demand, [up_to(*first_until), since(*second_from)])
 
 
@@ -150,7 +196,11 @@ def base_rank_upsert(
     first_until: tuple[int, int] = (2023, 6),
     second_from: tuple[int, int] = (2023, 5),
 ) -> DataFrame:
-    """Upsert base ranks from two overlapping runs; a base that the second lacks keeps its earlier rank."""
+    """Upsert base ranks from two overlapping runs; a base that the second lacks keeps its earlier rank.
+
+    The runs split the file months as in :func:`zone_demand_merge`. Each ranks only what it sees, so one date can
+    hold ranks of both.
+    """
     return _upsert_runs(spark, data_dir, destination, base_rank, [up_to(*first_until), since(*second_from)])
 
 
@@ -161,7 +211,10 @@ def fare_profile_upsert(
     first_until: tuple[int, int] = (2023, 6),
     last_from: tuple[int, int] = (2023, 5),
 ) -> DataFrame:
-    """Upsert the fare profile from early yellow, all green, then late yellow files; no run erases another."""
+    """Upsert the fare profile from early yellow, all green, then late yellow files.
+
+    Each run measures surge against its own trips. A cab type whose files a run lacks keeps its stored slots.
+    """
     yellow = F.col("cab_type") == "yellow"
     runs = [yellow & up_to(*first_until), ~yellow, yellow & since(*last_from)]
     return _upsert_runs(spark, data_dir, destination, fare_profile, runs)
@@ -188,15 +241,20 @@ def zone_demand_incremental(
 
 
 def zone_demand_rebuild_changes(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Store zone demand, rebuild it with the reissued files, and list the inserted, updated and deleted hours."""
-    table = Warehouse(spark, destination)[ZONE_DEMAND]
-    first_editions = read_typed_trips(spark, data_dir, METERED)
-    table.overwrite(zone_demand.from_typed(first_editions))
+    """Store zone demand, rebuild it with the reissued files, and list the inserted, updated and deleted hours.
 
-    reissues = type_trips(read_reissues(spark, data_dir))
+    Consumers can apply these rows to their own copy of the table. Every file is cleaned once: the rebuild swaps the
+    sums of the withdrawn files for those of their reissues.
+    """
+    table, reissues = Warehouse(spark, destination)[ZONE_DEMAND], read_reissues(spark, data_dir)
     withdrawn = (F.col("cab_type") == "yellow") & among(rows_per_month(reissues))
-    current = first_editions.where(~withdrawn).unionByName(reissues)
-    changed = rebuild_table(table, zone_demand.from_typed(current))
+    first_editions = read_clean_trips(spark, data_dir, METERED, zone_demand.needs).withColumn("withdrawn", withdrawn)
+    with temporary_copy(zone_demand.sums(first_editions, "withdrawn")) as old_sums:
+        table.overwrite(zone_demand.finish(zone_demand.added_up(old_sums)))
+
+        reissued_sums = zone_demand.sums(clean_trips(type_trips(reissues), zone_demand.needs))
+        new_sums = union_all([old_sums.where("NOT withdrawn"), reissued_sums])
+        changed = rebuild_table(table, zone_demand.finish(zone_demand.added_up(new_sums)))
     return changed.selectExpr(*ZONE_HOUR, "new.*", "change_type", "old.trip_count AS old_trip_count")
 
 

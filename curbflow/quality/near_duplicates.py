@@ -99,7 +99,8 @@ def _links(cells: DataFrame, points: DataFrame, width: int) -> DataFrame:
             "across * up = 0 OR greatest(here.trip_count, there.trip_count) = 1 AS certain",
         )
     )
-    return close.where("certain").select("node", "other").union(_corner_links(close.where("NOT certain"), points, width))
+    confirmed = _corner_links(close.where("NOT certain"), points, width)
+    return close.where("certain").select("node", "other").union(confirmed)
 
 
 def _corner_links(pairs: DataFrame, points: DataFrame, width: int) -> DataFrame:

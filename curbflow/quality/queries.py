@@ -17,37 +17,58 @@ from curbflow.tables import CLEAN_TRIPS
 
 
 def silver_row_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the number of clean trips and the span of their pickup times per cab type."""
+    """Show the number of clean trips and the span of their pickup times per cab type, largest first.
+
+    A missing cab type or a short span is the quickest sign of an incomplete load.
+    """
     return checks.row_distribution(read_clean_trips(spark, data_dir, needs=()))
 
 
 def silver_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in the six main columns of the clean trips."""
+    """Count the clean trips without a time, a zone, a distance or a fare, in a single row.
+
+    In a sound table only distance and fare have nulls, one for each for-hire trip.
+    """
     return checks.null_counts(read_clean_trips(spark, data_dir, needs=["fare_amount"]))
 
 
 def silver_rounded_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show mean distance, fare and duration per cab type as whole numbers, to judge at a glance."""
+    """Show mean distance, fare and duration per cab type as whole numbers, to judge at a glance.
+
+    Extreme values count in full, so a meter fault or a change of units stands out.
+    """
     return checks.rounded_averages(read_clean_trips(spark, data_dir, needs=["trip_distance", "fare_amount"]))
 
 
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the typed trips with an impossible distance, amount or duration, before cleaning removes them."""
+    """List the typed trips with a distance, fare, total or duration of 0 or less, or that last over five hours.
+
+    It looks at the rows before cleaning, repeats included. A null is not a violation.
+    """
     return where_computed(read_typed_trips(spark, data_dir), checks.IMPOSSIBLE_VALUE)
 
 
 def check_zone_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the typed trips that start or end outside the city, before cleaning removes them."""
+    """List the typed trips that have a zone outside 1 to 263 at either end.
+
+    It looks at the rows before cleaning, repeats included. A null is not a violation.
+    """
     return read_typed_trips(spark, data_dir).where(checks.OUTSIDE_CITY)
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trips that are still repeated after cleaning, because several monthly files report them."""
+    """List the trips that gold counts more than once, because several monthly files report them.
+
+    One row per trip key, with its number of clean rows as ``cnt``.
+    """
     return checks.duplicate_keys(read_clean_trips(spark, data_dir, needs=()))
 
 
 def violation_samples(spark: SparkSession, data_dir: str, per_check: int = 50) -> DataFrame:
-    """Show the earliest violations of each check, for a person to inspect."""
+    """Pick the earliest few findings of the value, zone and duplicate checks, to look at by hand.
+
+    Each check contributes up to ``per_check`` trip keys, numbered in order of pickup.
+    """
     violations = {
         "value_rules": check_value_rules(spark, data_dir),
         "zone_range": check_zone_range(spark, data_dir),
@@ -57,32 +78,52 @@ def violation_samples(spark: SparkSession, data_dir: str, per_check: int = 50) -
 
 
 def silver_audit(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Write the silver table, run every check on the stored rows and report which pass."""
+    """Write the silver table, then test the stored rows for bad values, durations, zones and repeats.
+
+    One row per check, with its violations and whether it passed; nothing is raised. Repeats across files are the
+    only failure that cleaning allows.
+    """
     return checks.audit(store_silver(Warehouse(spark, destination), read_typed_trips(spark, data_dir)).read())
 
 
 def bronze_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, per monthly file and column, how many values are absent and how many are lost in typing."""
+    """Count the null, unreadable and parsed values of each time and number column in each file.
+
+    A jump in unreadable values means that a sender has changed its format.
+    """
     return union_all(map(losses.parse_profile, read_published(spark, data_dir)))
 
 
 def charge_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which files and meter vendors report totals that aren't the sum of their charges."""
+    """Show which files and meter vendors report totals that aren't the sum of their charges.
+
+    Revenue reports trust the total, so ``net_gap`` is the amount by which they may be off.
+    """
     return union_all(map(charges.total_mismatches, read_published(spark, data_dir, METERED)))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per monthly file, the rows that survive each stage of cleaning."""
+    """Follow each file's rows through the cleaning rules, to see which rule costs it the most.
+
+    One row per file, with the rows left after each rule in turn and, last, after repeats are removed.
+    """
     return losses.funnel(read_typed_trips(spark, data_dir))
 
 
 def dedup_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where removing repeats merges rows that differ, such as rides of two bases or a corrected fare."""
+    """List the trip keys whose repeats aren't identical, so that cleaning had to choose between them.
+
+    The numbers of bases and dropoff zones and the range of fares tell separate rides from corrections.
+    """
     return losses.collisions(read_typed_trips(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every bronze row is rejected, dropped as a repeat, left out of gold or counted there."""
+    """Prove that no trip was lost or doubled between bronze and gold.
+
+    One row each for metered and for-hire trips. It is ``balanced`` if every bronze row was rejected, dropped as a
+    repeat, left out of the ranking for lack of a base, or counted in gold.
+    """
     trips = stored_table(spark, data_dir, CLEAN_TRIPS)
     if trips is None:
         trips = spooled(read_clean_trips(spark, data_dir))
@@ -91,32 +132,53 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the monthly files expected for the valid years, and which are missing, unreadable or lack days."""
+    """Find the holes in the source data, which would otherwise pass for drops in demand.
+
+    One row per cab type and month of the valid years: whether its file is missing, unreadable or ok, its rows, and
+    the days of the month on which it has no pickup.
+    """
     years = range(FIRST_YEAR, LAST_YEAR + 1)
     return source_files.coverage(read_typed_trips(spark, data_dir), read_file_listing(spark, data_dir), years)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the columns that were added, dropped, retyped or respelled from one monthly file to the next."""
+    """Compare each file's columns with those of the last readable file of its cab type.
+
+    One row per column that was added, dropped, retyped or respelled, with its old and new name and type.
+    """
     return source_files.schema_drift(read_file_listing(spark, data_dir))
 
 
 def file_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the files whose hours, zones, durations, distances or fares are spread unlike the last file's."""
+    """Flag the files whose hours, zones, durations, distances or fares are spread unlike the last file's.
+
+    One row per file and feature. This catches faults that leave every single trip valid; see ``quality.drift``.
+    """
     trips = read_clean_trips(spark, data_dir, needs=["trip_distance", "fare_amount"])
     return drift.distribution_shifts(trips)
 
 
 def reissue_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each reissued yellow file is from its first edition, before it is reloaded."""
+    """Count the rows that each reissued yellow file keeps, removes and adds, to judge it before reloading.
+
+    Rows are compared as published and on all columns, so a correction counts as one removed and one added.
+    """
     return source_files.edition_diff(read_source(spark, data_dir, "yellow"), read_reissues(spark, data_dir))
 
 
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many trips of each file belong to another month, and how many were sent before."""
+    """Show how late each file's trips are, to choose how long to wait before trusting a month.
+
+    One row per file and months of delay, negative for early trips. ``resent_count`` counts the trips that an
+    earlier file already had.
+    """
     return source_files.lateness(read_clean_trips(spark, data_dir, needs=()))
 
 
 def near_duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the records of one ride whose times are seconds apart, and which therefore survive cleaning."""
+    """Find rides that were reported several times with slightly different times, which cleaning can't see.
+
+    Trips of one cab type and route belong together if a chain of them, each within 15 seconds of the next at both
+    ends, connects them. One row per such group.
+    """
     return near_duplicates.resent_groups(read_clean_trips(spark, data_dir, needs=["dropoff_zone_id"]))

@@ -15,28 +15,40 @@ from curbflow.tables import CLEAN_TRIPS
 
 
 def stream_silver_trips(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Clean trips as they arrive, and append those not seen before to silver."""
+    """Clean trips as they arrive, and append those not seen before to silver.
+
+    The keys are those of a batch build. Of differing repeats, the one in the earliest batch is kept.
+    """
     warehouse = Warehouse(spark, destination)
     drain(layers.silver_job(table_feeds(spark, data_dir), warehouse))
     return warehouse[CLEAN_TRIPS].read().select(*TRIP_COLUMNS)
 
 
 def stream_borough_demand(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Track demand per borough over the last hour, for every quarter hour of trip time."""
+    """Keep a moving count of each borough's pickups, in hour-long windows that open every quarter hour.
+
+    A trip counts once however many files report it, and in its own windows however late it comes.
+    """
     warehouse = Warehouse(spark, destination)
     drain(monitors.borough_demand_job(table_feeds(spark, data_dir), warehouse, read_zone_lookup(spark, data_dir)))
     return warehouse[monitors.BOROUGH_DEMAND].read().drop("last_load")
 
 
 def stream_base_activity(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Follow each base's spells of activity, to notice the bases that go silent."""
+    """Keep track of when each base is dispatching, so that an outage shows as a gap.
+
+    One row per spell: a run of valid pickups with no pause above six hours. A late row can join two spells.
+    """
     warehouse = Warehouse(spark, destination)
     drain(monitors.base_activity_job(table_feeds(spark, data_dir, FOR_HIRE), warehouse))
     return warehouse[monitors.BASE_SPELLS].read()
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
-    """Watch incoming trips and flag the vendors and bases that send too many invalid rows."""
+    """Keep count of the invalid rows that each meter vendor and base sends, to know whom to call.
+
+    One row per sender and file, with an ``alert`` once it has ten rows and more than a fifth of them are rejected.
+    """
     warehouse = Warehouse(spark, destination)
     drain(monitors.reject_monitor_job(table_feeds(spark, data_dir), warehouse))
     return warehouse[monitors.SENDER_REJECTS].read()

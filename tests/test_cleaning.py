@@ -27,7 +27,8 @@ TIMES = {
 }
 WHOLE_NUMBERS = {
     **{"41": 41, "41.0": 41, " +4.19e1 ": 41, "-1.9": -1, ".9": 0, "7.": 7, "2147483647.5": 2**31 - 1},
-    **dict.fromkeys([None, "", ".", "NaN", "Infinity", "1e12", "2147483648", "1,5", "$3", "4d", "0x1p3", "٤١", "\t4"]),
+    **dict.fromkeys([None, "", ".", "NaN", "Infinity", "1e12", "2147483648"]),
+    **dict.fromkeys(["1,5", "$3", "4d", "0x1p3", "٤١", "\t4"]),
 }
 AMOUNTS = {
     **{"12.3": float(np.float32("12.3")), "-1E+2": -100.0, "1e-60": 0.0, "3e38": float(np.float32(3e38))},
@@ -48,7 +49,8 @@ def test_the_shortcut_for_usual_times_agrees_with_the_full_pattern(spark):
         for first, second in combinations(range(len(usual)), 2)
         for one, other in product("19 -+:.TZ\n", repeat=2)
     }
-    by_pattern = f"try_cast(regexp_extract(IF(t RLIKE r'{ISO_TIME}', t, NULL), r'{WALL_CLOCK_PART}', 0) AS TIMESTAMP_NTZ)"
+    matching = f"IF(t RLIKE r'{ISO_TIME}', t, NULL)"
+    by_pattern = f"try_cast(regexp_extract({matching}, r'{WALL_CLOCK_PART}', 0) AS TIMESTAMP_NTZ)"
     texts = small_frame(spark, [(text,) for text in garbled], "t string")
     assert values(texts.where(f"{as_time('t', 'string')} IS DISTINCT FROM {by_pattern}"), "t") == []
 

@@ -57,6 +57,11 @@ def test_a_fixed_point_is_found_with_and_without_the_help_of_acceleration(size,
     assert len(guesses) <= most_steps
 
 
+def test_an_iteration_that_never_settles_fails():
+    with pytest.raises(ArithmeticError):
+        fixed_point(lambda guess: guess + 1, np.zeros(2))
+
+
 def test_quantiles_are_values_at_positions_rounded_up(spark):
     draw = random.Random(5)
     groups = {size: sorted(draw.randint(-5, 20) for _ in range(size)) for size in range(1, 42)}
