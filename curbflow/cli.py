@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 import os
+import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -16,7 +17,7 @@ from curbflow.analytics.demand import Period
 from curbflow.layouts import CAB_TYPES, FOR_HIRE, METERED, SOURCE_FILE
 from curbflow.months import WHOLE_YEAR, file_months
 from curbflow.operators.frames import union_all
-from curbflow.plans.bronze import bronze_rows, chosen_months
+from curbflow.plans.bronze import NoInput, bronze_rows, chosen_months, ingest_new_files
 from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import ROLLUPS
 from curbflow.plans.inputs import read_published
@@ -32,7 +33,7 @@ from curbflow.sources.landing import file_listing, find_files, read_files
 from curbflow.sources.warehouse import Warehouse
 from curbflow.sources.zones import read_zone_lookup
 from curbflow.streaming import closed_hours, layers, monitors
-from curbflow.streaming.feeds import drain, monthly_file_feeds
+from curbflow.streaming.feeds import bronze_feeds, drain
 from curbflow.tables import CLEAN_TRIPS, LAYER_TABLES
 
 PASSWORD_VARIABLE = "CURBFLOW_DB_PASSWORD"
@@ -48,7 +49,6 @@ def _borough_demand_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> Dat
 
 # By the table it maintains: the cab types that a streaming job reads, and the job.
 STREAM_JOBS = {
-    "raw_trips": (CAB_TYPES, layers.bronze_job),
     "clean_trips": (CAB_TYPES, layers.silver_job),
     **{rollup.table.name: (rollup.cab_types, partial(layers.gold_job, rollup=rollup)) for rollup in ROLLUPS},
     "closed_hours": (METERED, closed_hours.closed_hours_job),
@@ -69,7 +69,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curbflow").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("curbflow").config(map=SESSION_SETTINGS)
-    return options.run(SparkSession.getActiveSession() or builder.getOrCreate(), options) or 0
+    try:
+        return options.run(SparkSession.getActiveSession() or builder.getOrCreate(), options) or 0
+    except NoInput as error:
+        raise SystemExit(str(error)) from error
 
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,13 +103,15 @@ def _refresh_database(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep one table current from the monthly files that arrive in a landing folder."""
-    cab_types, make_job = STREAM_JOBS[options.table]
-    job = make_job(monthly_file_feeds(spark, options.landing, cab_types), Warehouse(spark, options.warehouse))
-    if options.every:
-        job.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        drain(job)
+    """Add newly landed files to bronze, and from there to the chosen tables."""
+    warehouse = Warehouse(spark, options.warehouse)
+    while True:
+        ingest_new_files(warehouse, options.landing)
+        for cab_types, make_job in (STREAM_JOBS[table] for table in options.tables):
+            drain(make_job(bronze_feeds(warehouse, cab_types), warehouse))
+        if options.every is None:
+            return
+        time.sleep(60 * options.every)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -199,8 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--user", help=f"the password is read from ${PASSWORD_VARIABLE}")
     database.add_argument("--jdbc-class", help="class name of the database's JDBC library")
     stream = command("stream", _stream, landed, stored)
-    stream.add_argument("table", choices=STREAM_JOBS)
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: stop when done")
+    stream.add_argument("tables", nargs="+", choices=STREAM_JOBS)
+    stream.add_argument("--every", type=float, metavar="MINUTES", help="look again this often; default: stop when done")
     command("audit", _audit, stored)
     command("sql", _sql, stored, result).add_argument("statement")
     query = command("query", _query, result)

@@ -1,7 +1,8 @@
-"""Submitting independent Spark jobs together, so that short ones don't leave the cluster idle."""
+"""Submitting independent Spark jobs together, so that the tail of one doesn't leave the cluster idle."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,11 +11,23 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
 
+def run_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> list[Result]:
+    """Call ``job`` for every item under the caller's job group, and return the results in order.
 
-def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``job`` for every item under the caller's job group, and return the results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    After a failure, the calls under way may finish, no others start, and the error is raised.
+    """
+    failed = Event()
+
+    def attempt(item: Item) -> Result | None:
+        try:
+            return None if failed.is_set() else job(item)
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
         return [future.result() for future in futures]

@@ -16,7 +16,6 @@ from curbflow.functions.clock import day_of_week, hour_of_day, trip_date, whole_
 from curbflow.layouts import BASE_DAY, CAB_SLOT, FOR_HIRE, METERED, ZONE_HOUR
 from curbflow.operators.merge import changes
 from curbflow.operators.ranking import group_total, rank_from_top
-from curbflow.plans.cleaning import clean_trips
 from curbflow.scratch import checkpoint
 from curbflow.sources.warehouse import Table, TableSpec
 from curbflow.tables import BASE_RANK, FARE_PROFILE, ZONE_DEMAND
@@ -150,10 +149,6 @@ class Rollup:
         totals = [F.sum(name).alias(name) for name in sums.columns if name.endswith(("_sum", "_count"))]
         return sums.groupBy(*self.table.key).agg(*totals, *more)
 
-    def from_typed(self, typed: DataFrame) -> DataFrame:
-        """Clean typed trips as far as this table needs, and compute its rows."""
-        return self(clean_trips(typed, self.needs))
-
 
 zone_demand = Rollup(
     ZONE_DEMAND,

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.sources.files import StoragePath
+from curbflow.sources.files import PARQUET_OPTIONS, StoragePath
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,5 +67,5 @@ def _new_folder(spark: SparkSession) -> StoragePath:
 
 
 def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

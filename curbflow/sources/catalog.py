@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from curbflow.sources.files import StoragePath
 from curbflow.sources.warehouse import TableSpec, Warehouse
 
 
@@ -25,6 +26,6 @@ def register_tables(warehouse: Warehouse, specs: Iterable[TableSpec], prefix: st
     return names
 
 
-def _located(path: object) -> str:
-    escaped = str(path).replace("\\", "\\\\").replace("'", "\\'")
+def _located(path: StoragePath) -> str:
+    escaped = path.qualified().replace("\\", "\\\\").replace("'", "\\'")
     return f"LOCATION '{escaped}'"

@@ -6,6 +6,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# A row group is read by a single task, and trips compress so well that one of the default size holds millions.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
+
 
 class StoragePath:
     """A path, resolved with the session's Hadoop configuration."""
@@ -20,6 +23,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self.location}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute location, with its file system's scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 

@@ -1,6 +1,7 @@
 """A landing folder of monthly files, each with its own spelling and typing of the columns."""
 
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -18,8 +19,9 @@ from curbflow.sources.files import StoragePath
 
 log = logging.getLogger(__name__)
 
-# Groups: cab type, year, month.
-FILE_NAME_PATTERN = rf"\A({'|'.join(CAB_TYPES)})_tripdata_(\d{{4}})-(0[1-9]|1[0-2])\.parquet\z"
+# Groups: cab type, year, month. The second form is anchored for Spark's regular expressions.
+FILE_NAME = re.compile(rf"({'|'.join(CAB_TYPES)})_tripdata_([0-9]{{4}})-(0[1-9]|1[0-2])\.parquet")
+FILE_NAME_PATTERN = rf"\A{FILE_NAME.pattern}\z"
 
 # Spark's error conditions that put the blame on a file's content rather than on the cluster.
 UNREADABLE_CONDITIONS = (
@@ -56,19 +58,27 @@ def find_files(
     spark: SparkSession, landing: str, months: Iterable[FileMonth], cab_types: Sequence[str] = CAB_TYPES
 ) -> list[MonthlyFile]:
     """List the expected files and read the footers of those that are there. Other files are ignored."""
-    folder = StoragePath(spark, landing)
-    listed = set(folder.names())
-
-    def inspect(wanted: tuple[str, FileMonth]) -> MonthlyFile:
-        name = file_name(*wanted)
-        path = str(folder / name)
-        present = name in listed
-        found = MonthlyFile(*wanted, path, present, _footer_schema(spark, path) if present else None)
+    return inspect_files(spark, landing, [(cab_type, month) for month in months for cab_type in cab_types])
+
+
+def landed_files(spark: SparkSession, landing: str) -> list[tuple[str, FileMonth]]:
+    """The cab type and month of every monthly file in the folder."""
+    matches = filter(None, map(FILE_NAME.fullmatch, StoragePath(spark, landing).names()))
+    return [(match[1], FileMonth(int(match[2]), int(match[3]))) for match in matches]
+
+
+def inspect_files(spark: SparkSession, landing: str, wanted: Iterable[tuple[str, FileMonth]]) -> list[MonthlyFile]:
+    """Read the footers of the files of these cab types and months, and warn of those that must be skipped."""
+    folder, landed = StoragePath(spark, landing), set(landed_files(spark, landing))
+
+    def inspect(file: tuple[str, FileMonth]) -> MonthlyFile:
+        path, present = str(folder / file_name(*file)), file in landed
+        found = MonthlyFile(*file, path, present, _footer_schema(spark, path) if present else None)
         if found.schema is None:
             log.warning("Skipping %s: %s", path, found.status)
         return found
 
-    return run_together(spark, inspect, [(cab_type, month) for month in months for cab_type in cab_types])
+    return run_together(spark, inspect, wanted)
 
 
 def file_listing(spark: SparkSession, files: Iterable[MonthlyFile]) -> DataFrame:

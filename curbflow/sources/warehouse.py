@@ -2,7 +2,7 @@
 
 Partial updates use Spark's dynamic partition overwrite. It stages its output and swaps partitions in only
 when every task has succeeded, so a job may read the partitions it replaces, and a job that fails leaves
-them as they were. The swap is not atomic across partitions, and a table takes one writer at a time.
+them as they were. The swap is not atomic across partitions, and a partition takes one writer at a time.
 """
 
 import logging
@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.parsing import quoted
@@ -19,7 +19,7 @@ from curbflow.layouts import ddl
 from curbflow.operators.frames import broadcast_if_few
 from curbflow.operators.merge import accumulated, enforced_key, upserted
 from curbflow.scratch import scratch_folder, temporary_copy
-from curbflow.sources.files import StoragePath
+from curbflow.sources.files import PARQUET_OPTIONS, StoragePath
 
 log = logging.getLogger(__name__)
 
@@ -72,23 +72,26 @@ class Table:
     def exists(self) -> bool:
         return self.path.exists()
 
+    def has(self, partition: Partition) -> bool:
+        """Whether this partition has been written."""
+        return self._folder(partition).exists()
+
     def create_if_absent(self) -> None:
         """Create the layer and the table; until it is written, it reads as empty with its declared types."""
         self.path.make_folder()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """Read the table as it is now, or only some of its partitions."""
+        """Read the table as it is now, or only some of its partitions, without listing the files of the others."""
         return self.scan(partitions).drop(*self.spec.derived)
 
     def scan(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Like :meth:`read`, but with the derived partition columns."""
         declared = self.spec.columns | dict.fromkeys(self.spec.derived, "int")
-        reader = self.spark.read
-        if not (self.spec.extensible and self._has_partitions()):
+        folders = [self.path] if partitions is None else [*map(self._folder, filter(self.has, partitions))]
+        reader = self.spark.read.option("basePath", str(self.path)) if folders else self.spark.read
+        if not (self.spec.extensible and folders and self._has_partitions()):
             reader = reader.schema(ddl(declared))
-        rows = reader.parquet(str(self.path))
-        if partitions is not None:
-            rows = rows.where(self._in_partitions(partitions))
+        rows = reader.parquet(*map(str, folders))
         return rows.selectExpr(*map(quoted, dict.fromkeys([*declared, *rows.columns])))
 
     def report(self) -> Stored:
@@ -177,15 +180,11 @@ class Table:
             # Unlike repartitioning, this splits a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", *self.spec.partition_by)
         writer = rows.write.format("parquet").partitionBy(*self.spec.partition_by)
-        return writer.options(path=str(self.path), partitionOverwriteMode=overwrites)
+        return writer.options(path=str(self.path), partitionOverwriteMode=overwrites, **PARQUET_OPTIONS)
 
     def _has_partitions(self) -> bool:
         return any(name.startswith(f"{self.spec.partition_by[0]}=") for name in self.path.names())
 
-    def _in_partitions(self, partitions: Iterable[Partition]) -> Column:
-        wanted = ["/".join(map(str, partition)) for partition in partitions]
-        return F.concat_ws("/", *self.spec.partition_by).isin(wanted)
-
     def _folder(self, partition: Partition) -> StoragePath:
         levels = zip(self.spec.partition_by, partition, strict=True)
         return self.path / "/".join(f"{name}={value}" for name, value in levels)
@@ -197,6 +196,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, destination: str | None = None) -> None:
         self.spark = spark
         self.root = StoragePath(spark, destination or scratch_folder(spark))
+        self.refresh_journals = self.root / "_runs"
+        self.stream_progress = self.root / "_streams"
 
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.root / spec.layer / spec.name, spec)

@@ -1,6 +1,6 @@
 """Reading trips as streams, and running the jobs that consume them.
 
-A feed is one stream per cab type, read with its declared schema. A job takes feeds and a warehouse and
+A feed is a stream of source rows, read with a declared schema. A job takes feeds and a warehouse and
 returns a ``DataStreamWriter`` that keeps its progress in that warehouse. Pass it to :func:`drain` to work
 off what has arrived, or give it a trigger and start it to keep it running.
 """
@@ -17,6 +17,7 @@ from curbflow.plans.cleaning import type_trips
 from curbflow.sources.landing import file_name, tagged_by_file
 from curbflow.sources.trip_tables import table_schema
 from curbflow.sources.warehouse import Warehouse
+from curbflow.tables import RAW_TRIPS
 
 ANY_MONTH = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
 
@@ -27,7 +28,7 @@ BYTES_PER_BATCH = 256 * 2**30
 def monthly_file_feeds(
     spark: SparkSession, landing: str, cab_types: Sequence[str] = CAB_TYPES, files_per_batch: int | None = None
 ) -> list[DataFrame]:
-    """Watch a landing folder for monthly files.
+    """Watch a landing folder for monthly files that keep to the declared schemas; else see :func:`bronze_feeds`.
 
     A month may be one Parquet file, or a folder of parts that is renamed into place when complete. Don't
     limit ``files_per_batch`` with such folders, as that could spread a month over several batches.
@@ -54,6 +55,15 @@ def table_feeds(
     ]
 
 
+def bronze_feeds(warehouse: Warehouse, cab_types: Sequence[str] = CAB_TYPES) -> list[DataFrame]:
+    """Follow the bronze table as ``plans.bronze.ingest_new_files`` adds whole monthly files to it.
+
+    Bronze is all text, so this feed is safe from files that drift or can't be read.
+    """
+    rows = warehouse.spark.readStream.schema(ddl(RAW_TRIPS.columns)).parquet(str(warehouse[RAW_TRIPS].path))
+    return [rows.where(F.col("cab_type").isin(*cab_types))]
+
+
 def typed_stream(feeds: Sequence[DataFrame]) -> DataFrame:
     """Unite feeds into one stream of typed trips."""
     return union_all(map(type_trips, feeds))
@@ -61,7 +71,7 @@ def typed_stream(feeds: Sequence[DataFrame]) -> DataFrame:
 
 def stream_writer(stream: DataFrame, warehouse: Warehouse, job: str) -> DataStreamWriter:
     """Begin a job whose progress is kept beside the tables it writes."""
-    return stream.writeStream.option("checkpointLocation", str(warehouse.root / "_streams" / job))
+    return stream.writeStream.option("checkpointLocation", str(warehouse.stream_progress / job))
 
 
 def batch_writer(

@@ -1,5 +1,6 @@
 """The command line."""
 
+import os
 import re
 
 import pyarrow as pa
@@ -8,12 +9,13 @@ import pytest
 
 from curbflow.cli import main
 from curbflow.plans.silver import stamped
-from curbflow.tables import CLEAN_TRIPS
-from tests.rows import at, fhv, land, trip, typed, values, yellow
+from curbflow.tables import CLEAN_TRIPS, ZONE_DEMAND
+from tests.rows import at, fhv, green, land, trip, typed, values, yellow
 
 
 def test_the_command_line_builds_audits_and_queries_a_warehouse(spark, warehouse, tmp_path):
-    landing, output, stored = tmp_path / "landing", str(tmp_path / "result"), ["--warehouse", str(warehouse.root)]
+    landing, output = tmp_path / "landing", str(tmp_path / "result")
+    stored = ["--warehouse", os.path.relpath(str(warehouse.root))]
     land(spark, landing, "yellow", "2023-05", yellow(), yellow(), yellow(at(hours=1), fare_amount=30.0))
     land(spark, landing, "fhv", "2023-05", fhv())
 
@@ -36,7 +38,37 @@ def test_the_command_line_lists_and_runs_queries(spark, data_dir, capsys):
     assert main(["list"]) == 0
     assert main(["query", "silver_row_distribution", data_dir]) == 0
     printed = capsys.readouterr().out
-    assert "cleaning_funnel: Count" in printed and "|yellow" in printed
+    assert "cleaning_funnel: Follow each file" in printed and "|yellow" in printed
+
+
+def test_streams_take_drifting_files_once_and_a_broken_one_when_it_is_repaired(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    folders = ["--landing", str(landing), "--warehouse", str(warehouse.root)]
+
+    def stream():
+        assert main(["stream", CLEAN_TRIPS.name, ZONE_DEMAND.name, *folders]) == 0
+        return values(warehouse[ZONE_DEMAND].read(), "trip_count", "avg_fare")
+
+    assert stream() == []
+    land(spark, landing, "yellow", "2023-05", yellow(), yellow())
+    # Made-up bytes that stand for a broken download.
+    (landing / "green_tripdata_2023-05.parquet").write_bytes(b"<html>not found</html>")
+    assert stream() == [(1, 10)]
+
+    land(spark, landing, "green", "2023-05", green(fare_amount="20"))
+    drifted = {name.upper().replace("_", " "): [str(value)] for name, value in yellow(fare_amount=60.0).items()}
+    pq.write_table(pa.table(drifted), landing / "yellow_tripdata_2023-06.parquet")
+    assert stream() == stream() == [(3, 30)]
+    assert values(warehouse[CLEAN_TRIPS].read(), "file_month", "fare_amount") == [(5, 10), (5, 20), (6, 60)]
+
+    for command in ("refresh", "reload"):
+        with pytest.raises(RuntimeError, match="second time"):
+            main([command, "--years", "2023", *folders])
+
+
+def test_a_refresh_without_input_ends_with_a_message(spark, warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="None of the requested"):
+        main(["refresh", "--landing", str(tmp_path), "--years", "2023", "--warehouse", str(warehouse.root)])
 
 
 def test_an_unknown_setting_is_refused(spark, data_dir):

@@ -7,6 +7,7 @@ import pytest
 from curbflow.months import among
 from curbflow.operators import frames
 from curbflow.plans.bronze import bronze_rows, load_bronze
+from curbflow.plans.cleaning import clean_trips
 from curbflow.plans.gold import fare_profile
 from curbflow.plans.inputs import read_clean_trips, read_typed_trips
 from curbflow.plans.silver import rejected_rows, silver_rows, store_silver
@@ -59,7 +60,7 @@ def test_the_code_that_parses_bronze_is_short_enough_for_the_jvm_to_compile(spar
 
 
 def test_unused_tables_and_columns_are_not_read(spark, data_dir, plan):
-    text = plan(fare_profile.from_typed(read_typed_trips(spark, data_dir)))
+    text = plan(fare_profile(clean_trips(read_typed_trips(spark, data_dir), fare_profile.needs)))
     assert text.count("FileScan") == 2
     assert not re.search("passenger_count|vendorid|fhv_trips", text)
 
@@ -68,7 +69,15 @@ def test_choosing_months_prunes_bronze_partitions(spark, warehouse, plan):
     load_bronze(warehouse, bronze_rows([source(spark, "yellow", yellow())]))
     text = plan(silver_rows(warehouse[RAW_TRIPS].read()).where(among([(2023, 5)])))
     assert re.search(r"PartitionFilters: \[[^]]*file_month#\d+ = 5", text)
-    assert re.search(r"PartitionFilters: \[[^]]*2023/5/yellow", plan(warehouse[RAW_TRIPS].read([(2023, 5, "yellow")])))
+
+
+def test_reading_some_partitions_does_not_even_list_the_others(spark, warehouse):
+    load_bronze(warehouse, bronze_rows([source(spark, "yellow", yellow(), yellow(file_month=6))]))
+    table = warehouse[RAW_TRIPS]
+    may, nothing = table.read([(2023, 5, "yellow"), (2023, 5, "green")]), table.read([(2023, 7, "yellow")])
+    assert ["file_month=5/" in file for file in may.inputFiles()] == [True]
+    assert may.dtypes == nothing.dtypes == table.read().dtypes
+    assert (may.count(), nothing.count()) == (1, 0)
 
 
 def test_a_batch_is_broadcast_to_the_stored_trips_only_if_it_is_small(spark, warehouse, plan, monkeypatch):

@@ -61,7 +61,7 @@ def test_a_restart_replaces_the_half_written_month_and_redoes_nothing(warehouse,
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Table, "replace_partitions", fail_halfway)
-        refresh(warehouse, raw, [2023], [1, 2, 3], rows_per_batch=1)
+        refresh(warehouse, raw, [2023], [1, 2, 3], rows_per_batch=1, batches_at_once=1)
     assert values(warehouse[CLEAN_TRIPS].read(), "file_month") == [1, 1, 2]
     with pytest.raises(RuntimeError, match="2023-02, 2023-03"):
         Refresh(warehouse, [2023], [1, 2, 3]).load_gold()

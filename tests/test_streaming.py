@@ -5,13 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from curbflow.cli import main
 from curbflow.definitions import sql_definitions
 from curbflow.layouts import SILVER_KEY
 from curbflow.months import file_months
 from curbflow.operators.frames import small_frame
 from curbflow.plans.bronze import bronze_rows
-from curbflow.plans.cleaning import type_trips
+from curbflow.plans.cleaning import clean_trips, type_trips
 from curbflow.plans.gold import ROLLUPS
 from curbflow.sources.landing import find_files, read_files
 from curbflow.sources.warehouse import Table
@@ -49,7 +48,7 @@ def test_bronze_gets_each_row_once(spark, warehouse, landing, run):
     run(layers.bronze_job)
     forget_last_commit(warehouse)
     run(layers.bronze_job)
-    assert main(["stream", "raw_trips", "--landing", str(landing), "--warehouse", str(warehouse.root)]) == 0
+    run(layers.bronze_job)
     assert values(warehouse[RAW_TRIPS].read(), "cab_type", "file_month", "fare_amount") == [
         ("fhv", 4, None),
         ("yellow", 5, "10.0"),
@@ -105,7 +104,7 @@ def test_gold_equals_a_batch_build_with_files_out_of_order_and_replayed(spark, w
     run(layers.gold_job, rollup)
 
     raw = bronze_rows(read_files(spark, find_files(spark, str(landing), file_months([2023], [5, 6]))))
-    assert_same_rows(warehouse[rollup.table].read(), rollup.from_typed(type_trips(raw)))
+    assert_same_rows(warehouse[rollup.table].read(), rollup(clean_trips(type_trips(raw))))
 
 
 def test_borough_demand_counts_a_trip_once_despite_resending_and_a_crash(spark, warehouse, landing, run, monkeypatch):

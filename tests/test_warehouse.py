@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from curbflow.operators.frames import small_frame
@@ -57,6 +58,13 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, table):
         assert values(table.read(), "score") == [1, 2, 11]
 
 
+def test_rows_that_compress_well_are_still_stored_in_pieces_that_tasks_can_share(spark, warehouse):
+    table = warehouse[SCORES]
+    table.overwrite(spark.range(600_000).selectExpr("1 AS id", "1 AS score"))
+    (file,) = table.read().inputFiles()
+    assert pq.read_metadata(file).num_row_groups == 2
+
+
 def test_only_unseen_keys_are_appended(spark, table):
     with table.unseen(scores(spark, (2, 20), (3, 30))) as new:
         table.append(new)
