@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import cents, money
-from curbflow.functions.clock import hour_of_day, month_label, month_start
+from curbflow.functions.clock import day_of_week, hour_of_day, is_weekend, month_label, month_start
 from curbflow.layouts import SILVER_KEY
+from curbflow.operators.quantiles import MEDIAN, exact_quantiles, histogram
 from curbflow.operators.ranking import group_total
+from curbflow.plans.gold import metered
 from curbflow.sources.zones import with_zone_names
 
 
@@ -66,3 +68,31 @@ def dashboard_cube(trips: DataFrame, lookup: DataFrame) -> DataFrame:
         )
         .fillna("ALL")
     )
+
+
+def traffic_speeds(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The median speed of metered trips within one borough, per hour of working days and of weekends.
+
+    Speeds are rounded to a tenth of a mile per hour, which keeps their histogram small, and the median ignores
+    the odd impossible distance. ``speed_index`` compares it with the borough's hours weighted by their trips.
+    """
+    group = ("borough", "weekend", "hour_of_day")
+    speeds = (
+        with_zone_names(metered(trips), lookup, "pickup", "dropoff")
+        .where("pickup_borough = dropoff_borough")
+        .select(
+            F.col("pickup_borough").alias("borough"),
+            day_of_week(),
+            hour_of_day(),
+            F.expr("floor(CAST(trip_distance AS DOUBLE) * 600 / trip_duration_min + 0.5D) / 10 AS mph"),
+        )
+        .withColumn("weekend", is_weekend())
+    )
+    medians = exact_quantiles(histogram(speeds, group, "mph"), group, "mph", {"median_mph": MEDIAN})
+    usual = group_total("weighted", "borough") / group_total("frequency", "borough")
+    return medians.withColumn("weighted", F.expr("median_mph * frequency")).select(
+        *group,
+        F.col("frequency").alias("trip_count"),
+        "median_mph",
+        F.try_divide("median_mph", usual).alias("speed_index"),
+    )

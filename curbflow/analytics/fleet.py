@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.clock import SECONDS_PER_HOUR, day_of_week, hour_of_day, period_number, trip_date
+from curbflow.layouts import ROUTE, TRIP_KEY
 
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -78,3 +79,28 @@ def pickup_waits(trips: DataFrame, horizon_minutes: int = 60) -> DataFrame:
             F.expr("try_divide(sum(followed * wait), 60 * sum(followed)) AS avg_wait_min"),
         )
     )
+
+
+def pooling_potential(trips: DataFrame, wait_minutes: int = 5) -> DataFrame:
+    """Per pickup zone and hour of the day, the trips that start within the wait of another on the same route.
+
+    No pairs are formed. Time is cut into periods as long as the wait, so trips that share a period all have
+    company, and a lone one need only look at the periods beside its own. A route's window then holds a row per
+    period, however many trips it has. A trip that several files report counts once.
+    """
+    periods = (
+        trips.select(*TRIP_KEY, "dropoff_zone_id")
+        .distinct()
+        .groupBy(*ROUTE, period_number("pickup_at", 60 * wait_minutes), hour_of_day())
+        .agg(F.count("*").alias("trips"), F.min("pickup_at").alias("earliest"), F.max("pickup_at").alias("latest"))
+    )
+    in_order = Window.partitionBy(*ROUTE).orderBy("earliest")
+    since_last = F.col("earliest") - F.lag("latest").over(in_order)
+    until_next = F.lead("earliest").over(in_order) - F.col("latest")
+    is_near = F.least(since_last, until_next) <= F.expr(f"INTERVAL {wait_minutes:d} MINUTES")
+    return (
+        periods.withColumn("poolable", F.when((F.col("trips") > 1) | is_near, F.col("trips")).otherwise(0))
+        .groupBy("pickup_zone_id", "hour_of_day")
+        .agg(F.sum("trips").alias("trip_count"), F.sum("poolable").alias("poolable_trips"))
+        .selectExpr("*", "poolable_trips / trip_count AS poolable_share")
+    )

@@ -97,6 +97,15 @@ def borough_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return boroughs.dashboard_cube(trips, read_zone_lookup(spark, data_dir))
 
 
+def borough_traffic_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show when each borough's traffic is slow, since a running meter makes congestion look like surge.
+
+    One row per borough and hour of working days or of weekends. A ``speed_index`` below 1 is slower than usual.
+    """
+    trips = read_clean_trips(spark, data_dir, METERED, needs=["dropoff_zone_id", "trip_distance"])
+    return boroughs.traffic_speeds(trips, read_zone_lookup(spark, data_dir))
+
+
 def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how long each route usually takes, and how long to allow for it.
 
@@ -148,6 +157,14 @@ def zone_pickup_waits(spark: SparkSession, data_dir: str, horizon_minutes: int =
     return fleet.pickup_waits(_read_routed_trips(spark, data_dir), horizon_minutes)
 
 
+def zone_pooling_potential(spark: SparkSession, data_dir: str, wait_minutes: int = 5) -> DataFrame:
+    """Show where and when shared rides would work, because riders set out on the same route minutes apart.
+
+    One row per pickup zone and hour of the day, with the trips of all cab types and those that had such company.
+    """
+    return fleet.pooling_potential(_read_routed_trips(spark, data_dir), wait_minutes)
+
+
 def friday_yellow_surge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the hours of a Friday by the surge of yellow fares, highest first.
 

@@ -161,6 +161,19 @@ def test_a_wait_runs_over_midnight_and_up_to_the_horizon(spark):
     ]
 
 
+def test_trips_can_be_pooled_up_to_the_wait_but_not_with_their_own_copies(spark):
+    across_the_hour = [trip(at(minutes=-1)), ride("K1", at(minutes=4))]
+    just_apart = [trip(at(hours=2)), trip(at(hours=2, minutes=5, microseconds=1))]
+    no_company = [trip(at(hours=3)), trip(at(hours=3), file_month=6), trip(at(hours=3), dropoff_zone_id=3)]
+    found = fleet.pooling_potential(typed(spark, *across_the_hour, *just_apart, *no_company))
+    assert values(found, "hour_of_day", "trip_count", "poolable_trips") == [
+        (11, 1, 1),
+        (12, 1, 1),
+        (14, 2, 0),
+        (15, 2, 0),
+    ]
+
+
 def test_rides_are_priced_by_route_then_zone_then_city_then_not_at_all(spark):
     totals = [(1, 2, 10.0), (1, 2, 20.0), (1, 3, 30.0), (4, 4, 40.0), (4, 4, 50.0)]
     cabs = [trip(pickup_zone_id=start, dropoff_zone_id=end, total_amount=total) for start, end, total in totals]
