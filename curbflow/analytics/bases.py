@@ -6,13 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.analytics.demand import HISTORY_WEEKS, Period
 from curbflow.functions.amounts import cents, money
 from curbflow.functions.clock import month_label, month_start, trip_date
 from curbflow.layouts import LAST_ZONE, ROUTE
 from curbflow.operators.quantiles import MEDIAN, exact_quantiles
 from curbflow.operators.ranking import group_total, rank_from_top
 from curbflow.operators.seasonal import against_recent_weeks
+from curbflow.periods import HISTORY_WEEKS, Period
 from curbflow.plans.gold import dispatched, metered
 from curbflow.scratch import checkpoint
 from curbflow.sources.warehouse import TableSpec

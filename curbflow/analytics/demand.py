@@ -4,41 +4,19 @@ That table has no rows for hours without trips. Where those hours matter they ar
 arithmetic rather than filled in. A window over a zone holds at most one row per hour, however busy it is.
 """
 
-from datetime import date, timedelta
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import rounded
-from curbflow.functions.clock import day_of_week, month_number, month_start
+from curbflow.functions.clock import HOUR_NUMBER, HOURS_PER_WEEK, day_of_week, month_number, month_start
 from curbflow.layouts import CAB_TYPES, ZONE_HOUR
 from curbflow.operators.ranking import rank_from_top
 from curbflow.operators.seasonal import against_recent_weeks
+from curbflow.periods import HISTORY_WEEKS, Period
 
-HOURS_PER_WEEK = 168
-HISTORY_WEEKS = 4
 MONDAY = 1
 
 
-class Period(NamedTuple):
-    """The dates from ``first`` to ``last``, both included."""
-
-    first: date
-    last: date
-
-    @property
-    def days(self) -> int:
-        return (self.last - self.first).days + 1
-
-    def contains(self, column: str = "trip_date") -> Column:
-        return F.expr(f"{column} BETWEEN DATE'{self.first}' AND DATE'{self.last}'")
-
-    def after_history(self) -> "Period":
-        """What is left when the first weeks serve only as history."""
-        return Period(self.first + timedelta(weeks=HISTORY_WEEKS), self.last)
-
-
 def busiest_zones(
     demand: DataFrame, weekday: int = MONDAY, hours: tuple[int, int] = (7, 9), count: int = 10
 ) -> DataFrame:
@@ -99,7 +77,7 @@ def hourly_series(demand: DataFrame, period: Period) -> DataFrame:
 
 def forecast_features(demand: DataFrame) -> DataFrame:
     """Lagged and rolling demand for every row, all taken from hours strictly before it."""
-    hours = demand.selectExpr(*ZONE_HOUR, "trip_count", "unix_date(trip_date) * 24 + hour_of_day AS hour_number")
+    hours = demand.selectExpr(*ZONE_HOUR, "trip_count", f"{HOUR_NUMBER} AS hour_number")
     city = hours.groupBy(F.expr("hour_number + 1 AS hour_number")).agg(F.sum("trip_count").alias("city_trips"))
     timeline = Window.partitionBy("pickup_zone_id").orderBy("hour_number")
 

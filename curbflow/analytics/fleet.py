@@ -3,11 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.clock import SECONDS_PER_HOUR, day_of_week, hour_of_day, period_number, trip_date
+from curbflow.functions.clock import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    day_of_week,
+    hour_of_day,
+    period_number,
+    trip_date,
+)
 from curbflow.layouts import ROUTE, TRIP_KEY
 
-SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
-
 # Makes two rows of a trip: where and when it leaves, and where and when it arrives.
 TRIP_ENDS = "stack(2, pickup_zone_id, pickup_at, true, dropoff_zone_id, dropoff_at, false) AS (zone_id, time, leaves)"
 

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.analytics import bases, boroughs, demand, fleet, network, revenue, routes, sampling, surge
-from curbflow.analytics.demand import Period
 from curbflow.layouts import FOR_HIRE, METERED
+from curbflow.periods import COVERED_DAYS, Period
 from curbflow.plans.gold import base_rank, fare_profile
-from curbflow.plans.inputs import read_clean_trips, read_coded_trips, read_gold, read_hourly_demand, read_typed_trips
+from curbflow.plans.inputs import (
+    read_clean_trips,
+    read_coded_trips,
+    read_gold,
+    read_hourly_demand,
+    read_typed_trips,
+    stored_table,
+)
 from curbflow.scratch import checkpoint
 from curbflow.sources.warehouse import Warehouse
 from curbflow.sources.zones import read_zone_lookup
 
-# The days that the monthly files cover. Trips outside them come from wrong clocks.
-COVERED_DAYS = Period(date(2022, 12, 1), date(2024, 1, 31))
-
 
 def monday_rush_top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten zones that need the most metered cabs on Mondays from 7:00 to 9:59.
@@ -254,8 +258,11 @@ def top_bases_on_date(spark: SparkSession, data_dir: str, day: date = date(2023,
 
     On source tables, only that date's trips are cleaned, whichever files they came in.
     """
-    trips = read_clean_trips(spark, data_dir, FOR_HIRE, base_rank.needs).where(F.to_date("pickup_at") == day)
-    return bases.top_on_date(read_gold(spark, data_dir, base_rank, trips), day)
+    ranks = stored_table(spark, data_dir, base_rank.table)
+    if ranks is None:
+        trips = read_clean_trips(spark, data_dir, FOR_HIRE, base_rank.needs)
+        ranks = base_rank(trips.where(F.to_date("pickup_at") == day))
+    return bases.top_on_date(ranks, day)
 
 
 def base_underperformers(spark: SparkSession, data_dir: str, period: Period = COVERED_DAYS) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import ratio_of_means, rounded
-from curbflow.functions.clock import day_of_week, hour_of_day, trip_date
+from curbflow.functions.clock import HOURS_PER_WEEK, day_of_week, hour_of_day, trip_date
 from curbflow.layouts import CAB_SLOT, METERED, ROUTE, SLOT
 from curbflow.operators.iteration import fetch_vector, vector_sql
 from curbflow.operators.ranking import group_total, rank_from_top
@@ -13,7 +13,7 @@ from curbflow.scratch import checkpoint
 from curbflow.sources.zones import with_zone_names
 
 FRIDAY = 5
-CAB_SLOTS = len(METERED) * 7 * 24
+CAB_SLOTS = len(METERED) * HOURS_PER_WEEK
 
 # The ``ratecodeid`` of a fare that the meter set, as against a flat or an agreed one.
 BY_METER = 1
@@ -108,7 +108,8 @@ def route_adjusted(trips: DataFrame, iterations: int = 10) -> DataFrame:
     fitting. Trips are reduced once to a row per cab type and route, with at most 168 slot counts. An
     iteration scans those rows in place; only the 336 factors travel between iterations.
     """
-    slot = f"CAST((array_position(array{METERED}, cab_type) - 1) * 168 + day_of_week * 24 + hour_of_day AS INT)"
+    cab_number = f"(array_position(array{METERED}, cab_type) - 1)"
+    slot = f"CAST({cab_number} * {HOURS_PER_WEEK} + day_of_week * 24 + hour_of_day AS INT)"
     routes = checkpoint(
         _fare_sums(trips, "cab_type", *ROUTE, day_of_week(), hour_of_day())
         .groupBy(*ROUTE, "cab_type")
@@ -133,7 +134,7 @@ def route_adjusted(trips: DataFrame, iterations: int = 10) -> DataFrame:
         .agg(F.sum("trip_count").alias("trip_count"), F.sum("fare_sum").alias("fare_sum"))
         .select(
             "cab_type",
-            F.expr("CAST(slot % 168 DIV 24 AS INT) AS day_of_week"),
+            F.expr(f"CAST(slot % {HOURS_PER_WEEK} DIV 24 AS INT) AS day_of_week"),
             F.expr("slot % 24 AS hour_of_day"),
             "trip_count",
             _surge_within("cab_type").alias("raw_surge"),

@@ -13,14 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbflow.analytics.demand import Period
 from curbflow.layouts import CAB_TYPES, FOR_HIRE, METERED, SOURCE_FILE
 from curbflow.months import WHOLE_YEAR, file_months
 from curbflow.operators.frames import union_all
+from curbflow.periods import Period
 from curbflow.plans.bronze import NoInput, bronze_rows, chosen_months, ingest_new_files
 from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import ROLLUPS
-from curbflow.plans.inputs import read_published
+from curbflow.plans.inputs import read_raw_trips
 from curbflow.plans.refresh import apply_reissues, refresh
 from curbflow.plans.relational import refresh_database
 from curbflow.quality import checks, source_files
@@ -107,7 +107,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     while True:
         ingest_new_files(warehouse, options.landing)
-        for cab_types, make_job in (STREAM_JOBS[table] for table in options.tables):
+        for table in options.tables:
+            cab_types, make_job = STREAM_JOBS[table]
             drain(make_job(bronze_feeds(warehouse, cab_types), warehouse))
         if options.every is None:
             return
@@ -158,7 +159,7 @@ def _parse_like(default: object, text: str) -> object:
 
 def _raw_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.tables:
-        return bronze_rows(read_published(spark, options.tables, options.cab_types))
+        return read_raw_trips(spark, options.tables, options.cab_types)
     files = find_files(spark, options.landing, file_months(options.years, options.months), options.cab_types)
     return bronze_rows(read_files(spark, files))
 

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+HOURS_PER_WEEK = 7 * 24
+
+# SQL for the hours since 1970, in a row that has a date and an hour of the day.
+HOUR_NUMBER = "unix_date(trip_date) * 24 + hour_of_day"
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
 
@@ -89,5 +94,5 @@ def file_month_number() -> Column:
 
 
 def _whole_seconds(time: str) -> str:
-    """``unix_timestamp`` cuts toward 1970, which is a second too late for earlier times with a fraction."""
+    """Seconds since 1970, rounded down; ``unix_timestamp`` alone would round earlier times up."""
     return f"(unix_timestamp({time}) - IF({time} < {_EPOCH} AND extract(SECOND FROM {time}) % 1 > 0, 1, 0))"

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.analytics.demand import HISTORY_WEEKS, HOURS_PER_WEEK, Period
-from curbflow.functions.clock import day_of_week, is_weekend
+from curbflow.functions.clock import HOURS_PER_WEEK, day_of_week, is_weekend
 from curbflow.layouts import SLOT, ZONE_HOUR
 from curbflow.models.scoring import shrunk_mean
 from curbflow.operators.frames import small_frame
 from curbflow.operators.seasonal import against_recent_weeks
+from curbflow.periods import HISTORY_WEEKS, Period
 
 LEVEL_HALF_LIFE_DAYS = 28
 

@@ -4,11 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.analytics.demand import Period
-from curbflow.analytics.queries import COVERED_DAYS
 from curbflow.layouts import METERED, SILVER_KEY
 from curbflow.models import demand, duration, fare_rates, surge, zone_rhythms
 from curbflow.models.scoring import report_errors
+from curbflow.periods import COVERED_DAYS, Period
 from curbflow.plans.inputs import read_clean_trips, read_hourly_demand
 from curbflow.scratch import checkpoint, spooled
 

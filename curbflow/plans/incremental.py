@@ -21,6 +21,7 @@ def add_load(warehouse: Warehouse, rollup: Rollup, trips: DataFrame, load: int)
     gold = rollup.table
     new_sums = rollup.sums(trips).withColumn("load", F.lit(load))
     sums_table = warehouse[TableSpec("work", f"{gold.name}_sums", dict(new_sums.dtypes), ("load",), rebalance=False)]
+    sums_table.create_if_absent()
     sums_table.replace_partitions(new_sums)
 
     totals = rollup.added_up(sums_table.read(), F.bool_or(F.col("load") == load).alias("affected"))

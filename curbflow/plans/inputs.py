@@ -35,9 +35,9 @@ def read_published(spark: SparkSession, data_dir: str, cab_types: Sequence[str]
     return read_sources(spark, data_dir, cab_types) if raw is None else [_of_cab_types(raw, cab_types)]
 
 
-def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source row in the bronze layout."""
-    return bronze_rows(read_published(spark, data_dir))
+def read_raw_trips(spark: SparkSession, data_dir: str, cab_types: Sequence[str] = CAB_TYPES) -> DataFrame:
+    """The source tables in the bronze layout. Bronze is overwritten with these rows, so they never come from it."""
+    return bronze_rows(read_sources(spark, data_dir, cab_types))
 
 
 def read_typed_trips(spark: SparkSession, data_dir: str, cab_types: Sequence[str] = CAB_TYPES) -> DataFrame:

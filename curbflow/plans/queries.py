@@ -1,7 +1,7 @@
 """The layer jobs, ready to run on a folder of source tables or of earlier layers.
 
 Those that store tables write them under ``destination``, or under a scratch folder without one, and return
-what they stored.
+what they stored. Those that load bronze need source tables.
 """
 
 from collections.abc import Sequence
@@ -66,7 +66,7 @@ def silver_clean_trips(spark: SparkSession, data_dir: str, destination: str | No
     The stored rows also carry ``loaded_at``, which is left out here so that two runs return the same.
     """
     warehouse = Warehouse(spark, destination)
-    silver.load_silver(warehouse, read_raw_trips(spark, data_dir))
+    silver.load_silver(warehouse, bronze_rows(read_published(spark, data_dir)))
     return warehouse[CLEAN_TRIPS].read().drop("loaded_at")
 
 

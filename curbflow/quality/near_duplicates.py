@@ -22,6 +22,7 @@ CELL = ("cell_x", "cell_y", *CAB_ROUTE)
 # Steps in (x, y) to half of a cell's neighbours; the other half come to it.
 NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+# These bound what one task sorts: the side of a block of cells, and the positions in a slice of one cell.
 CELLS_PER_BLOCK = 240
 SLICE_WIDTH = 8192
 

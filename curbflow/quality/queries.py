@@ -33,7 +33,7 @@ def silver_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rounded_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show mean distance, fare and duration per cab type as whole numbers, to judge at a glance.
+    """Show mean distance, fare and duration per cab type as whole numbers, as a quick check.
 
     Extreme values count in full, so a meter fault or a change of units stands out.
     """
@@ -159,7 +159,7 @@ def file_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reissue_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that each reissued yellow file keeps, removes and adds, to judge it before reloading.
+    """Count the rows that each reissued yellow file keeps, removes and adds, before deciding to reload it.
 
     Rows are compared as published and on all columns, so a correction counts as one removed and one added.
     """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.parsing import quoted
 from curbflow.layouts import ddl
-from curbflow.operators.frames import broadcast_if_few
+from curbflow.operators.frames import broadcast_if_few, small_frame
 from curbflow.operators.merge import accumulated, enforced_key, upserted
 from curbflow.scratch import scratch_folder, temporary_copy
 from curbflow.sources.files import PARQUET_OPTIONS, StoragePath
@@ -87,11 +87,13 @@ class Table:
     def scan(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """Like :meth:`read`, but with the derived partition columns."""
         declared = self.spec.columns | dict.fromkeys(self.spec.derived, "int")
-        folders = [self.path] if partitions is None else [*map(self._folder, filter(self.has, partitions))]
-        reader = self.spark.read.option("basePath", str(self.path)) if folders else self.spark.read
-        if not (self.spec.extensible and folders and self._has_partitions()):
-            reader = reader.schema(ddl(declared))
-        rows = reader.parquet(*map(str, folders))
+        folders = [self.path] if partitions is None else [self._folder(own) for own in partitions if self.has(own)]
+        if not folders:
+            return small_frame(self.spark, [], ddl(declared))
+
+        reader = self.spark.read.option("basePath", str(self.path))
+        may_hold_more = self.spec.extensible and self._has_partitions()
+        rows = (reader if may_hold_more else reader.schema(ddl(declared))).parquet(*map(str, folders))
         return rows.selectExpr(*map(quoted, dict.fromkeys([*declared, *rows.columns])))
 
     def report(self) -> Stored:
@@ -117,9 +119,7 @@ class Table:
         return {tuple(partition): count for *partition, count in rows.groupBy(*values).count().collect()}
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Spark empties it first, so ``rows`` that are read from it are refused."""
-        if self._has_partitions() and not set(self.scan().inputFiles()).isdisjoint(rows.inputFiles()):
-            raise ValueError(f"{self.spec.full_name} at {self.path} can't be overwritten with its own rows.")
+        """Replace the whole table. Spark empties it first, so ``rows`` must not be read from it."""
         self._writer(self.conformed(rows), "static").mode("overwrite").save()
 
     def replace_partitions(self, rows: DataFrame, also_clear: Iterable[Partition] = ()) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbflow.functions.clock import SECONDS_PER_HOUR, file_month_number, month_number, period_number
+from curbflow.functions.clock import HOUR_NUMBER, SECONDS_PER_HOUR, file_month_number, month_number, period_number
 from curbflow.layouts import TRIP_COLUMNS, ZONE_HOUR, ddl
 from curbflow.operators.frames import small_frame, union_all
 from curbflow.plans.cleaning import valid_trips, without_repeats
@@ -24,8 +24,6 @@ from curbflow.sources.warehouse import TableSpec, Warehouse
 from curbflow.streaming.feeds import batch_writer, typed_stream
 from curbflow.tables import ZONE_HOUR_COLUMNS
 
-HOUR_NUMBER = "unix_date(trip_date) * 24 + hour_of_day"
-
 # A batch writes only its own partition of these tables and reads only earlier ones, so it can be replayed.
 _COUNTS = ZONE_HOUR_COLUMNS | {"trip_count": "bigint", "batch": "int"}
 CLOSED_HOURS = TableSpec("gold", "closed_hours", _COUNTS, ("batch",))

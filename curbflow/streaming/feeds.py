@@ -19,6 +19,7 @@ from curbflow.sources.trip_tables import table_schema
 from curbflow.sources.warehouse import Warehouse
 from curbflow.tables import RAW_TRIPS
 
+# A glob for the year and month in a file's name.
 ANY_MONTH = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
 
 # A backlog of table parts is worked off in batches of about this size, so a failure costs at most one of them.
