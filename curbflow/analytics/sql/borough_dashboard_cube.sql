@@ -7,3 +7,4 @@ SELECT coalesce(facts.cab_type, 'ALL') AS cab_type, coalesce(pickup_borough, 'AL
        avg(trip_duration_min) AS avg_duration_min, CAST(count(DISTINCT pickup_zone_id) AS INTEGER) AS zone_count
 FROM facts
 GROUP BY CUBE (facts.cab_type, pickup_borough, month_text, hour_text)
+HAVING count(*) > 0
