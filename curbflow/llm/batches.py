@@ -1,12 +1,11 @@
 """Helpers for the steps that work on Arrow batches inside tasks."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,15 +16,11 @@ _ROWS_PER_SLICE = 256
 Item = TypeVar("Item")
 
 
-def arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
 def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Run ``step`` on the batches of each partition. It yields the columns of each output batch."""
-    fields = arrow_schema(schema)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
@@ -42,7 +37,7 @@ def map_records(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tupl
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         pending, size = [], 0
-        for record in step(_records(batches)):
+        for record in step(records_of(batches)):
             pending.append(record)
             size += sum(len(value) for value in record if isinstance(value, (bytes, str, np.ndarray)))
             if len(pending) >= ROWS_PER_BATCH or size >= BYTES_PER_BATCH:
@@ -54,10 +49,27 @@ def map_records(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tupl
     return map_batches(rows, in_batches, schema)
 
 
-def chunks(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
-    """Consecutive lists of at most ``size`` items."""
-    remaining = iter(items)
-    while chunk := list(islice(remaining, size)):
+def map_groups(groups: GroupedData, step: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
+    """Run ``step`` on each group, whose size the caller has bounded. It returns the columns of its output."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(list(step(group)), schema=fields)
+
+    return groups.applyInArrow(run, schema)
+
+
+def chunks(items: Iterable[Item], limit: int, weigh: Callable[[Item], int]) -> Iterator[list[Item]]:
+    """Consecutive lists of items that weigh at most ``limit`` together. A heavier item has a list to itself."""
+    chunk, total = [], 0
+    for item in items:
+        weight = weigh(item)
+        if chunk and total + weight > limit:
+            yield chunk
+            chunk, total = [], 0
+        chunk.append(item)
+        total += weight
+    if chunk:
         yield chunk
 
 
@@ -66,7 +78,8 @@ def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of ``batches``, turned into Python values a few at a time."""
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_SLICE):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_PER_SLICE).columns))

@@ -16,6 +16,16 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def utf8(name: str) -> Column:
+    """The bytes of a text column; null has none."""
+    return or_empty(name).cast("binary").alias(name)
+
+
+def row_key(*names: str) -> Column:
+    """A 128-bit name for the rows that agree in ``text`` and the named columns, nulls included."""
+    return F.unhex(F.md5(F.to_json(F.struct(*names, F.xxhash64("text").alias("text")))))
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row into ``fold``. Rows without an id are never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import let
-from curbflow.llm.corpus import WORD, or_empty
+from curbflow.llm.corpus import WORD, or_empty, row_key
 from curbflow.operators.frames import broadcast_if_few, union_all
 from curbflow.scratch import spooled
 
@@ -83,8 +83,8 @@ def _weight(weights: Weights) -> Column:
 
 
 def _unit() -> Column:
-    """A 128-bit name for the rows that agree in id, source and text. It also seeds their random choices."""
-    return F.unhex(F.md5(F.to_json(F.struct("doc_id", "source", F.xxhash64("text").alias("text"))))).alias("unit")
+    """Names the rows that are decided as one, and seeds their random choices."""
+    return row_key("doc_id", "source").alias("unit")
 
 
 def _repeated(rows: DataFrame, times: str) -> DataFrame:

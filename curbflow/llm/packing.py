@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.llm.batches import map_records
-from curbflow.llm.corpus import or_empty
+from curbflow.llm.batches import map_groups, map_records
+from curbflow.llm.corpus import utf8
 from curbflow.llm.tokens import ID_BYTES, packed_ids, text_encoder
 from curbflow.scratch import spooled
 
@@ -72,8 +72,7 @@ def token_pieces(
                 yield doc_id, start, stop - start, zlib.crc32(piece), total, loss_tokens, piece if with_ids else None
                 start = stop
 
-    prompts = or_empty(prompt) if prompt else F.lit("")
-    texts = docs.select("doc_id", prompts.cast("binary").alias("prompt"), or_empty("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", (utf8(prompt) if prompt else F.lit(b"")).alias("prompt"), utf8("text"))
     pieces = map_records(texts, cut, _PIECE)
     return pieces if with_ids else pieces.drop("ids")
 
@@ -94,7 +93,7 @@ def pack(examples: DataFrame, limits: Limits = Limits(), examples_per_pool: int
         *(F.coalesce(f"row.{name}", F.lit(0)).cast("long").alias(name) for name in ("length", "loss_tokens")),
     )
     place = partial(_pack_pool, np.array(astuple(limits)), pools)
-    places = needs.groupBy("pool").applyInArrow(lambda pool: place(pool), "number long, sequence_id long, offset long")
+    places = map_groups(needs.groupBy("pool"), place, "number long, sequence_id long, offset long")
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return numbered.join(places, "number").select(row.alias("row")).select("row.*")
 
@@ -135,7 +134,7 @@ def fill_bins(needs: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
         yield chosen
 
 
-def _pack_pool(capacity: np.ndarray, pools: int, pool: pa.Table) -> pa.Table:
+def _pack_pool(capacity: np.ndarray, pools: int, pool: pa.Table) -> tuple:
     pool = pool.sort_by("number")
     lengths = pool["length"].to_numpy()
     needs = np.column_stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
@@ -143,4 +142,4 @@ def _pack_pool(capacity: np.ndarray, pools: int, pool: pa.Table) -> pa.Table:
     for count, chosen in enumerate(fill_bins(needs, capacity)):
         sequence_ids[chosen] = count * pools + pool["pool"][0].as_py()
         offsets[chosen] = np.cumsum(lengths[chosen]) - lengths[chosen]
-    return pa.table({"number": pool["number"], "sequence_id": sequence_ids, "offset": offsets})
+    return pool["number"], sequence_ids, offsets

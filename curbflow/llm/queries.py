@@ -1,13 +1,17 @@
 """Each operator applied to a whole corpus table with the production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from curbflow.llm import exact_dedup, mixing, packing
-from curbflow.llm.corpus import read_table
+from curbflow.llm import archive, exact_dedup, jaccard_join, mixing, packing, toxicity, warc
+from curbflow.llm.corpus import held_out, read_table
+from curbflow.llm.lexicon import Lexicon
 from curbflow.llm.tokens import tokenizer_definition
+from curbflow.scratch import scratch_folder, spooled
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
+TOXICITY_FOLD = {"folds": 4, "fold": 2}
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +30,36 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing.pack(pieces).select(*columns)
 
 
+def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The toxicity lexicon learnt from the labels outside the held-out quarter."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out(**TOXICITY_FOLD))
+    return toxicity.learn_lexicon(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was held out from learning."""
+    scores = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), corpus_lexicon(spark, data_dir))
+    return scores.select("doc_id", held_out(**TOXICITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.9 or more on three-word shingles."""
+    return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Each page as it is read back from WARC files that were restored from a content-addressed archive.
+
+    Both are left in ``destination``, as ``archive`` and ``warc``; the default is a scratch folder.
+    """
+    folder = destination or scratch_folder(spark)
+    archive.write_archive(warc.page_records(read_table(spark, data_dir, "pages")), f"{folder}/archive")
+    warc.write_files(archive.read_archive(spark, f"{folder}/archive"), f"{folder}/warc")
+    measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    records = spooled(warc.read_files(spark, f"{folder}/warc").withColumns(measures).drop("header", "payload"))
+    return warc.resolve_revisits(records, *measures).select("page_id", *measures, "record_type", "refers_to", "url")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of identical texts, of which the one with the largest id is kept."""
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"), keep="largest")
