@@ -1,17 +1,33 @@
 """Each operator applied to a whole corpus table with the production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm import archive, exact_dedup, jaccard_join, mixing, packing, toxicity, warc
+from curbflow.llm import (
+    archive,
+    exact_dedup,
+    extraction,
+    jaccard_join,
+    language_model,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    toxicity,
+    warc,
+)
 from curbflow.llm.corpus import held_out, read_table
 from curbflow.llm.lexicon import Lexicon
+from curbflow.llm.pii_candidates import STRICT
+from curbflow.llm.pii_examples import made_up_examples
 from curbflow.llm.tokens import tokenizer_definition
 from curbflow.scratch import scratch_folder, spooled
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_copies": 2}
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 TOXICITY_FOLD = {"folds": 4, "fold": 2}
+LANGUAGE_MODEL_FOLD = {"folds": 7, "fold": 2}
+PII_EXAMPLES = 6000
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +38,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), **MIX)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strict matches, as counts and a digest, and all its spans, written as ``kind:start:end``."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    strict = F.filter("spans", lambda span: span.strict)
+    detector = pii.train_detector(made_up_examples(spark, PII_EXAMPLES))
+    return pii.find_personal_data(read_table(spark, data_dir, "documents"), detector).select(
+        "doc_id",
+        *(count(generator.kind) for generator in STRICT),
+        F.sha2(written(strict), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4096 tokens."""
     docs = read_table(spark, data_dir, "documents")
@@ -30,6 +65,11 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing.pack(pieces).select(*columns)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under unigrams and under a recurrent model, learnt without a seventh."""
+    return language_model.score_documents(read_table(spark, data_dir, "documents"), held_out(**LANGUAGE_MODEL_FOLD))
+
+
 def corpus_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The toxicity lexicon learnt from the labels outside the held-out quarter."""
     labels = read_table(spark, data_dir, "labels").where(~held_out(**TOXICITY_FOLD))
@@ -47,6 +87,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the 20 others with the largest inner product that were found."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def archived_pages(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Each page as it is read back from WARC files that were restored from a content-addressed archive.
 
@@ -63,3 +109,9 @@ def archived_pages(spark: SparkSession, data_dir: str, destination: str | None =
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of identical texts, of which the one with the largest id is kept."""
     return exact_dedup.mark_copies(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without menus, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages")
+    return extraction.extract_main_text(pages, extraction.train_labeller(pages))
