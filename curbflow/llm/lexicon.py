@@ -1,13 +1,13 @@
 """A weighted lexicon, matched by Aho-Corasick on text whose disguises have been folded away."""
 
+import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
-import numpy as np
 
 # Digits and Cyrillic, Greek and phonetic letters that pass for a Latin letter. As 1 stands for both, l counts as i.
 LOOK_ALIKES = {
@@ -43,6 +43,9 @@ SIGNS = {"@": "a", "$": "s", "!": "i", "|": "i"}
 PIVOT_WORDS = 200
 
 _LETTER_OF = {twin: letter for letter, twins in LOOK_ALIKES.items() for twin in twins}
+_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
+_UNACCENTED = str.maketrans({letter: unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED})
+_EXCEPTION = -1
 _SIGN_LETTERS = str.maketrans(SIGNS)
 # One or two signs before a letter, or dollar signs after one. Longer runs are decoration.
 _SIGNS_IN_WORD = re.compile(r"[@$!|](?<![@$!|]{2})(?:[@$!|]?(?=\w)|(?<=\w\$)\$?(?![@$]))")
@@ -51,10 +54,10 @@ _NUMBER = re.compile(r"[0-9](?<!\w[0-9])[0-9]*\b")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A text's log-odds are ``bias`` plus the summed ``weights`` of its matches over :func:`length_norm`.
+    """A text's log-odds are ``bias`` plus each term's weight times its strength in the text; see :class:`Matcher`.
 
     A term is a word or phrase, or with a trailing ``*`` the beginning of one. A match that lies inside one of the
-    ``exceptions`` doesn't count.
+    ``exceptions`` doesn't count. A term without accents matches text with any, and one with accents only those.
     """
 
     weights: Mapping[str, float]
@@ -62,21 +65,21 @@ class Lexicon:
     exceptions: tuple[str, ...] = ()
 
 
-def length_norm(words: int | np.ndarray) -> float | np.ndarray:
-    """Grows as the root of the length, so that neither a stray word nor a long harmless tail decides a text."""
-    return (1 + words / PIVOT_WORDS) ** 0.5
-
-
 class Folding(dict):
-    """Folds case, accents, invisible characters and look-alikes. It works out each character when first met."""
+    """Folds case, look-alikes, invisible characters and marks, and works out each character when first met.
+
+    The accented letters of Latin-1 stay, because they tell words apart.
+    """
 
     def __missing__(self, code: int) -> str:
-        self[code] = folded = "".join(map(self._fold_part, unicodedata.normalize("NFKD", self._twin(chr(code)))))
+        character = self._twin(chr(code))
+        parts = character if character.lower() in _ACCENTED else unicodedata.normalize("NFKD", character)
+        self[code] = folded = "".join(map(self._fold_part, parts))
         return folded
 
     def words(self, text: str) -> list[str]:
         """The folded words of ``text``. Numbers are no words, so that 455 spells nothing."""
-        spelt = _SIGNS_IN_WORD.sub(lambda signs: signs[0].translate(_SIGN_LETTERS), text)
+        spelt = _SIGNS_IN_WORD.sub(lambda signs: signs[0].translate(_SIGN_LETTERS), unicodedata.normalize("NFC", text))
         return _NUMBER.sub(" ", spelt).translate(self).split()
 
     def _fold_part(self, character: str) -> str:
@@ -91,25 +94,37 @@ class Folding(dict):
 
 
 class Matcher:
-    """Finds all terms and exceptions in one pass over a text. Of terms that fold alike, the last one counts."""
+    """Finds all terms and exceptions in one pass over a text."""
 
     def __init__(self, terms: Iterable[str], exceptions: Iterable[str] = ()) -> None:
         self.folding = Folding()
         self.automaton = ahocorasick.Automaton()
-        for number, term in [*enumerate(terms), *((None, phrase) for phrase in exceptions)]:
+        for number, term in [*enumerate(terms), *((_EXCEPTION, phrase) for phrase in exceptions)]:
             if words := self.folding.words(term):
                 pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-                self.automaton.add_word(pattern, (number, len(pattern)))
+                key = pattern.translate(_UNACCENTED)
+                self.automaton.add_word(key, [*self.automaton.get(key, ()), (number, pattern, key == pattern)])
         self.automaton.make_automaton()
 
-    def count(self, text: str) -> tuple[Counter[int], int]:
-        """How often each term, by its position in ``terms``, occurs outside exceptions, and the number of words."""
+    def strengths(self, text: str) -> dict[int, float]:
+        """The strength of each term that occurs outside exceptions, by its position in ``terms``.
+
+        It grows with the logarithm of the term's count and falls with the root of the text's length. So neither a
+        repeated word nor a stray one in a long text decides, and a harmless tail hides little.
+        """
         words = self.folding.words(text)
-        matches = self.automaton.iter(f" {' '.join(words)} ") if len(self.automaton) else ()
-        hits, excused_to = Counter(), -1
-        for _, is_term, end, number in sorted((end - size, term is not None, end, term) for end, (term, size) in matches):
-            if not is_term:
+        counts, excused_to = Counter(), 0
+        for _, number, end in sorted(self._matches(f" {' '.join(words)} ")):
+            if number == _EXCEPTION:
                 excused_to = max(excused_to, end)
             elif end > excused_to:
-                hits[number] += 1
-        return hits, len(words)
+                counts[number] += 1
+        norm = math.sqrt(1 + len(words) / PIVOT_WORDS)
+        return {number: math.log2(1 + count) / norm for number, count in counts.items()}
+
+    def _matches(self, folded: str) -> Iterator[tuple[int, int, int]]:
+        for last, entries in self.automaton.iter(folded.translate(_UNACCENTED)) if len(self.automaton) else ():
+            for number, pattern, any_accents in entries:
+                start = last + 1 - len(pattern)
+                if any_accents or folded.startswith(pattern, start):
+                    yield start, number, last + 1

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curbflow.llm.adam import Adam, sigmoid
 from curbflow.llm.batches import chunks, map_batches, map_records, records_of
 from curbflow.llm.corpus import or_empty
-from curbflow.llm.lexicon import Folding, Lexicon, Matcher, length_norm
+from curbflow.llm.lexicon import Folding, Lexicon, Matcher
 from curbflow.operators.frames import broadcast_if_few
 from curbflow.scratch import spooled
 
@@ -39,10 +39,14 @@ HARMLESS_PHRASES = (
     "trash cans",
 )
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 _LONGEST_TERM = 40
 _CHARACTERS_PER_COUNT = 4 << 20
-_SPARSITY = 0.5
+# A weight costs this over the square of its term's evidence, so chance terms drop out and sure ones keep their weight.
+_SPARSITY = 16.0
+_RIDGE = 0.02
+# Each step hides this share of the matches in toxic texts, so that a term can't lean on those it was seen with.
+_DROPOUT = 0.2
 _STEPS = 400
 
 
@@ -80,9 +84,9 @@ def learn_lexicon(
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not toxic or not clean:
         return Lexicon({}, math.log(0.01), tuple(exceptions))
-    terms = _leaning_terms(examples, toxic, clean, max_terms)
-    weights, bias = _fit(_hits(examples, terms, exceptions), len(terms))
-    kept = {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}
+    evidence = _leaning_terms(examples, toxic, clean, max_terms)
+    weights, bias = _fit(_hits(examples, list(evidence), exceptions), np.array(list(evidence.values())))
+    kept = {term: float(weight) for term, weight in zip(evidence, weights) if weight > 0}
     return Lexicon(kept, bias, tuple(exceptions))
 
 
@@ -93,8 +97,8 @@ def _score(lexicon: Lexicon) -> Column:
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = Matcher(lexicon.weights, lexicon.exceptions)
         for texts in batches:
-            counted = (matcher.count(text.as_py()) for text in texts)
-            sums = [sum(weights[term] * n for term, n in hits.items()) / length_norm(words) for hits, words in counted]
+            found = (matcher.strengths(text.as_py()) for text in texts)
+            sums = [sum(weights[term] * strength for term, strength in hits.items()) for hits in found]
             yield pa.array(sigmoid(lexicon.bias + np.array(sums, float)))
 
     return toxicity(F.make_valid_utf8(or_empty("text")))
@@ -122,38 +126,44 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield list(texts), [toxic] * len(texts), list(texts.values())
 
 
-def _leaning_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> list[str]:
-    """Rank terms by how unlikely their share of toxic texts would be if they had nothing to do with the label."""
+def _leaning_terms(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[str, float]:
+    """The terms with most evidence: the log-likelihood ratio of their own share of toxic texts against the usual.
+
+    A word beginning is left out if a longer term is in as many toxic texts, since it could only add false matches.
+    """
     counts = map_batches(examples, _count_terms, "term string, toxic boolean, texts long")
     totals = counts.groupBy("term").agg(F.expr("sum(if(toxic, texts, 0)) AS bad"), F.sum("texts").alias("texts"))
     prior, share = toxic / (toxic + clean), F.col("bad") / F.col("texts")
     surprise = share * F.log(share / prior) + F.coalesce((1 - share) * F.log((1 - share) / (1 - prior)), F.lit(0.0))
-    leaning = totals.where((F.col("bad") >= 2) & (share > prior))
-    return [row.term for row in leaning.orderBy(-F.col("texts") * surprise, "term").limit(max_terms).collect()]
+    leaning = totals.where((F.col("bad") >= 2) & (share > prior)).withColumn("evidence", F.col("texts") * surprise)
+    best = leaning.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+    covered = {(row.term[:size] + "*", row.bad) for row in best for size in _STEM_LENGTHS if row.term[size:] != "*"}
+    return {row.term: row.evidence for row in best if (row.term, row.bad) not in covered}
 
 
 def _hits(examples: DataFrame, terms: list[str], exceptions: Sequence[str]) -> pa.Table:
-    """Each example's label and its length-normalised counts, at most one per term."""
+    """Each example's label and the strengths of the terms in it."""
 
     def match(records: Iterator[tuple]) -> Iterator[tuple]:
         matcher = Matcher(terms, exceptions)
         for text, toxic, key in records:
-            hits, words = matcher.count(text)
-            yield key, toxic, list(hits), [count / length_norm(words) for count in hits.values()]
+            hits = matcher.strengths(text)
+            yield key, toxic, list(hits), list(hits.values())
 
-    schema = "key long, toxic boolean, terms array<int>, rates array<float>"
+    schema = "key long, toxic boolean, terms array<int>, strengths array<float>"
     return map_records(examples.withColumn("key", F.xxhash64("text")), match, schema).toArrow().sort_by("key")
 
 
-def _fit(hits: pa.Table, term_count: int) -> tuple[np.ndarray, float]:
+def _fit(hits: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
     labels = hits["toxic"].to_numpy().astype(float)
     rows = np.repeat(np.arange(len(labels)), pc.list_value_length(hits["terms"]).to_numpy())
-    terms, rates = (pc.list_flatten(hits[name]).to_numpy() for name in ("terms", "rates"))
-    weights, bias = np.zeros(term_count), np.log([labels.mean() / (1 - labels.mean())])
-    optimiser = Adam({"weights": weights, "bias": bias})
+    terms, all_strengths = (pc.list_flatten(hits[name]).to_numpy() for name in ("terms", "strengths"))
+    weights, bias = np.zeros(len(evidence)), np.log([labels.mean() / (1 - labels.mean())])
+    optimiser, random = Adam({"weights": weights, "bias": bias}), np.random.default_rng(0)
     for step in range(_STEPS):
-        errors = sigmoid(bias + np.bincount(rows, weights[terms] * rates, len(labels))) - labels
-        slopes = np.bincount(terms, errors[rows] * rates, term_count) + _SPARSITY
+        strengths = all_strengths * (random.random(len(rows)) >= _DROPOUT * labels[rows])
+        errors = sigmoid(bias + np.bincount(rows, weights[terms] * strengths, len(labels))) - labels
+        slopes = np.bincount(terms, errors[rows] * strengths, len(weights)) + _SPARSITY / evidence**2 + _RIDGE * weights
         optimiser.step({"weights": slopes, "bias": errors.sum(keepdims=True)}, 0.3 * (1 - step / _STEPS))
         np.maximum(weights, 0, out=weights)
     return weights, float(bias[0])
