@@ -34,19 +34,7 @@ def map_records(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tupl
 
     ``step`` reads and yields tuples, which travel to and from Spark in Arrow batches of bounded size.
     """
-
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        pending, size = [], 0
-        for record in step(records_of(batches)):
-            pending.append(record)
-            size += sum(len(value) for value in record if isinstance(value, (bytes, str, np.ndarray)))
-            if len(pending) >= ROWS_PER_BATCH or size >= BYTES_PER_BATCH:
-                yield list(map(list, zip(*pending)))
-                pending, size = [], 0
-        if pending:
-            yield list(map(list, zip(*pending)))
-
-    return map_batches(rows, in_batches, schema)
+    return map_batches(rows, lambda batches: as_columns(step(records_of(batches))), schema)
 
 
 def map_groups(groups: GroupedData, step: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
@@ -83,3 +71,13 @@ def records_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_SLICE):
             yield from zip(*(column.to_pylist() for column in batch.slice(start, _ROWS_PER_SLICE).columns))
+
+
+def as_columns(records: Iterable[tuple]) -> Iterator[list[list]]:
+    """The columns of consecutive batches of ``records``, bounded in both rows and bytes."""
+
+    def weight(record: tuple) -> int:
+        size = sum(len(value) for value in record if isinstance(value, (bytes, str, list, np.ndarray)))
+        return max(size, BYTES_PER_BATCH // ROWS_PER_BATCH)
+
+    return (list(map(list, zip(*chunk))) for chunk in chunks(records, BYTES_PER_BATCH, weight))

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.llm.batches import map_groups, map_records
-from curbflow.llm.corpus import utf8
-from curbflow.llm.tokens import ID_BYTES, packed_ids, text_encoder
+from curbflow.llm.batches import as_columns, map_batches, map_groups, records_of
+from curbflow.llm.corpus import or_empty
+from curbflow.llm.tokens import ID_BYTES, Encoder, packed_ids
 from curbflow.scratch import spooled
 
 EXAMPLES_PER_POOL = 4096
@@ -57,12 +57,15 @@ def token_pieces(
     and, if wanted, the ``ids`` as little-endian unsigned 32-bit integers.
     """
 
-    def cut(records: Iterator[tuple]) -> Iterator[tuple]:
-        encode, end = None, packed_ids([end_id])
-        for doc_id, prompt_text, text in records:
-            encode = encode or text_encoder(tokenizer)
-            prompt_ids = encode(prompt_text)
-            ids = prompt_ids + encode(text) + end
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for batch in batches:
+            encoder = encoder or Encoder(tokenizer)
+            yield pa.record_batch([batch["doc_id"], *map(encoder.encode, batch.columns[1:])], batch.column_names)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc_id, prompt_ids, text_ids in records_of(encode(batches)):
+            ids = prompt_ids + text_ids + packed_ids([end_id])
             free, total, start = len(prompt_ids) // ID_BYTES, len(ids) // ID_BYTES, 0
             while start < total:
                 first_with_loss = max(start, free)
@@ -72,8 +75,9 @@ def token_pieces(
                 yield doc_id, start, stop - start, zlib.crc32(piece), total, loss_tokens, piece if with_ids else None
                 start = stop
 
-    texts = docs.select("doc_id", (utf8(prompt) if prompt else F.lit(b"")).alias("prompt"), utf8("text"))
-    pieces = map_records(texts, cut, _PIECE)
+    parts = {"prompt": or_empty(prompt) if prompt else F.lit(""), "text": or_empty("text")}
+    texts = docs.select("doc_id", *(F.make_valid_utf8(part).alias(name) for name, part in parts.items()))
+    pieces = map_batches(texts, lambda batches: as_columns(cut(batches)), _PIECE)
     return pieces if with_ids else pieces.drop("ids")
 
 

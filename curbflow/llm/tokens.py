@@ -1,19 +1,25 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import os
-import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from pathlib import Path
+from string import ascii_letters, punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from curbflow.llm.batches import chunks
+
 ID_BYTES = 4
-CACHED_WORDS = 400_000
-_LONGEST_CACHED_WORD = 64
 
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = "It's  a\tProbe, naïve ÉTÉ... Straße?!\n\nx1-2 (ΟΔΟΣ) é ́ a b 東京 "
+_CHARACTERS_PER_CALL = 1 << 16
+_PIECES_PER_LINE = 256
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -29,46 +35,76 @@ def packed_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to the packed ids that the tokenizer gives it, without added special tokens.
+class Encoder:
+    """Gives texts the ids that a tokenizer gives them, without added special tokens.
 
-    A lower-casing tokenizer that marks word ends treats each word on its own, so there a word is encoded once and
-    looked up afterwards, which is several times faster. Every other tokenizer is handed whole texts.
+    A lower-casing byte-level tokenizer that marks word ends treats each word on its own. There each distinct word of
+    a batch is encoded once, which is many times faster. Every other tokenizer is handed whole texts.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    model = tokenizer.model
-    byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    spelling = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x100)}
-
-    def whole(text: bytes) -> bytes:
-        return packed_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def merged(piece: str) -> bytes:
-        spelt = piece if piece.isascii() else piece.translate(spelling)
-        return packed_ids([token.id for token in model.tokenize(spelt)])
-
-    def word_ids(word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        return pieces[plain[1].lower()] + pieces[plain[2]] if plain else whole(word)
-
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(words.__getitem__, text.split()))
-
-    pieces, words = _Memo(merged), _Memo(word_ids)
-    marks_word_ends = bool(getattr(model, "end_of_word_suffix", None))
-    return by_word if marks_word_ends and by_word(_PROBE.encode()) == whole(_PROBE.encode()) else whole
-
-
-class _Memo(dict):
-    """Remembers the first ``CACHED_WORDS`` results, among which the frequent words are sure to be."""
-
-    def __init__(self, compute: Callable) -> None:
-        self.compute = compute
 
-    def __missing__(self, word: str | bytes) -> bytes:
-        ids = self.compute(word)
-        if len(self) < CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
+    def __init__(self, definition: str) -> None:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.by_word = False
+        if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.merger = Tokenizer(self.tokenizer.model)
+            self.merger.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            self.word_ends = [number for token, number in self.merger.get_vocab().items() if token.endswith(suffix)]
+            alphabet = sorted(pre_tokenizers.ByteLevel.alphabet())
+            # A printable byte is spelt as itself, and the others take the characters beyond Latin-1 in turn.
+            spare = (character for character in alphabet if ord(character) > 0xFF)
+            spelling = "".join(chr(byte) if chr(byte) in alphabet else next(spare) for byte in range(0x100))
+            self.spelling = spelling.replace(spelling[ord(" ")], " ")
+            knows_all_bytes = all(self.merger.token_to_id(character + suffix) is not None for character in alphabet)
+            self.by_word = knows_all_bytes and self._by_word(pa.array([_PROBE])) == self._whole(pa.array([_PROBE]))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The :func:`packed_ids` of each text. None may be null."""
+        return self._by_word(texts) if self.by_word else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(_encoded(self.tokenizer, texts.to_pylist()), pa.large_binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        return _regrouped(self._word_ids(words.dictionary).take(words.indices), split.offsets.to_numpy())
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """Most words are Latin letters and then punctuation. These two pieces need nothing but the merges."""
+        marks = pc.utf8_ltrim(words, _LETTERS)
+        plain = pc.equal(pc.ascii_ltrim(marks, punctuation), "")
+        stems = pc.utf8_lower(pc.ascii_rtrim(words, punctuation))
+        parts = (self._piece_ids(pc.if_else(plain, pieces, "")) for pieces in (stems, marks))
+        joined = pc.binary_join_element_wise(*parts, pa.scalar(b"", pa.large_binary()))
+        return pc.replace_with_mask(joined, pc.invert(plain), self._whole(words.filter(pc.invert(plain))))
+
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """Many pieces are merged as one line, and told apart again by the word-end token that closes each."""
+        pieces = pc.if_else(pc.equal(pieces, ""), None, pieces).cast(pa.binary()).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        lines = (b" ".join(distinct[at : at + _PIECES_PER_LINE]) for at in range(0, len(distinct), _PIECES_PER_LINE))
+        ids = b"".join(_encoded(self.merger, [codecs.charmap_decode(line, None, self.spelling)[0] for line in lines]))
+        ends = np.flatnonzero(np.isin(np.frombuffer(ids, "<u4"), self.word_ends)) + 1
+        return _binary(pa.py_buffer(ids), np.append(0, ends) * ID_BYTES).take(pieces.indices).fill_null(b"")
+
+
+def _encoded(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    return [
+        packed_ids(encoding.ids)
+        for chunk in chunks(texts, _CHARACTERS_PER_CALL, len)
+        for encoding in tokenizer.encode_batch_fast(chunk, add_special_tokens=False)
+    ]
+
+
+def _binary(data: pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), data])
+
+
+def _regrouped(values: pa.Array, firsts: np.ndarray) -> pa.Array:
+    """Join the values from each of ``firsts`` up to the next, without copying them."""
+    _, offsets, data = values.buffers()
+    return _binary(data, np.frombuffer(offsets, np.int64)[firsts])
