@@ -27,6 +27,8 @@ FEATURES = TAG_BUCKETS + NAME_BUCKETS + WORD_BUCKETS + MEASURES
 _PATH_BYTES = (TAG_BUCKETS + NAME_BUCKETS) // 8
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Far beyond the last character, and too long for Python to read as a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _DIGITS_ALIKE = bytes.maketrans(b"123456789", b"000000000")
 
 
@@ -59,7 +61,7 @@ class Block(NamedTuple):
 def leaf_blocks(html: str) -> list[Block]:
     """The visible runs of text between block-level tags, with references decoded and white space made single."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     return reader.blocks
 
@@ -105,7 +107,7 @@ class _BlockReader(HTMLParser):
         unshown = tag in UNSHOWN_TAGS or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag == "br":
             self._break_line()
-        elif tag in INLINE_TAGS and not unshown:
+        elif tag in INLINE_TAGS and not unshown and not self.current.unshown:
             self.in_link |= tag == "a" and "href" in values
         else:
             if tag not in INLINE_TAGS and tag not in UNSHOWN_TAGS and not self.current.unshown:
@@ -130,6 +132,10 @@ class _BlockReader(HTMLParser):
             self.linked += len(data.strip()) if self.in_link else 0
             self.after_break &= data.isspace()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the base class raises an error."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_block()

@@ -179,7 +179,7 @@ def _read_fields(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
     while (line := stream.readline()).rstrip(b"\r\n"):
         lines.append(line)
         if line[0] in b" \t" and name:
-            fields[name] += " " + line.strip().decode(errors="replace")
+            fields[name] = f"{fields[name]} {line.strip().decode(errors='replace')}".strip()
         else:
             label, _, value = line.partition(b":")
             name = label.decode(errors="replace").lower()
