@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbflow.llm.batches import chunks, map_batches, map_groups, offsets_of, records_of
 
-TEXT_BYTES_PER_BUCKET = 32 << 20
+TEXT_BYTES_PER_BUCKET = 16 << 20
 _SHINGLES_PER_CHUNK = 1 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
