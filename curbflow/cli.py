@@ -17,7 +17,7 @@ from curbflow.layouts import CAB_TYPES, FOR_HIRE, METERED, SOURCE_FILE
 from curbflow.months import WHOLE_YEAR, file_months
 from curbflow.operators.frames import union_all
 from curbflow.periods import Period
-from curbflow.plans.bronze import NoInput, bronze_rows, chosen_months, ingest_new_files
+from curbflow.plans.bronze import NoInput, bronze_rows, chosen_months, ingest_new_files, load_readable
 from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import ROLLUPS
 from curbflow.plans.inputs import read_raw_trips
@@ -29,7 +29,7 @@ from curbflow.registry import named_queries
 from curbflow.scratch import checkpoint
 from curbflow.sources.catalog import register_tables
 from curbflow.sources.database import Database
-from curbflow.sources.landing import file_listing, find_files, read_files
+from curbflow.sources.landing import file_listing, find_files, read_files, with_damage_marked
 from curbflow.sources.warehouse import Warehouse
 from curbflow.sources.zones import read_zone_lookup
 from curbflow.streaming import closed_hours, layers, monitors
@@ -77,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the monthly files that are missing, unreadable or lack days, and how their columns drift."""
-    files = find_files(spark, options.landing, file_months(options.years))
+    files = with_damage_marked(spark, find_files(spark, options.landing, file_months(options.years)))
     listing, typed = file_listing(spark, files), type_trips(bronze_rows(read_files(spark, files)))
     gaps = source_files.coverage(typed, listing, options.years).where("empty_days > 0")
     for findings in map(checkpoint, (gaps, source_files.schema_drift(listing))):
@@ -86,20 +86,21 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Overwrite bronze, rebuild silver and upsert gold; finishes the last run if that failed."""
-    refresh(Warehouse(spark, options.warehouse), _raw_trips(spark, options), options.years, options.months)
+    warehouse = Warehouse(spark, options.warehouse)
+    _load_source(spark, options, lambda raw: refresh(warehouse, raw, options.years, options.months))
 
 
 def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Put new or reissued files into bronze and silver, keep all others, and rebuild gold from silver."""
-    raw = chosen_months(_raw_trips(spark, options), file_months(options.years, options.months))
-    apply_reissues(Warehouse(spark, options.warehouse), raw)
+    """Put new or reissued files into bronze and silver, keep all others, and update the gold rows they touch."""
+    warehouse, months = Warehouse(spark, options.warehouse), file_months(options.years, options.months)
+    _load_source(spark, options, lambda raw: apply_reissues(warehouse, chosen_months(raw, months)))
 
 
 def _refresh_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the three layers in a relational database."""
     given = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE), "driver": options.jdbc_class}
     database = Database(spark, options.url, {name: value for name, value in given.items() if value})
-    refresh_database(database, _raw_trips(spark, options), options.years, options.months)
+    _load_source(spark, options, lambda raw: refresh_database(database, raw, options.years, options.months))
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,7 +126,10 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
         report.show(truncate=False)
     # Trips repeated across files are expected, and so are gold rows of months that silver no longer holds.
     failures = union_all([rules.where("check_name <> 'duplicate_keys'"), keys]).where("NOT passed")
-    return 0 if failures.isEmpty() else 1
+    if failures.isEmpty():
+        return 0
+    print(f"To list the silver rows at fault: curbflow query silver_violations {options.warehouse}")
+    return 1
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,11 +161,12 @@ def _parse_like(default: object, text: str) -> object:
     return text if default is None else json.loads(text)
 
 
-def _raw_trips(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _load_source(spark: SparkSession, options: argparse.Namespace, load: Callable[[DataFrame], object]) -> None:
     if options.tables:
-        return read_raw_trips(spark, options.tables, options.cab_types)
-    files = find_files(spark, options.landing, file_months(options.years, options.months), options.cab_types)
-    return bronze_rows(read_files(spark, files))
+        load(read_raw_trips(spark, options.tables, options.cab_types))
+    else:
+        months = file_months(options.years, options.months)
+        load_readable(spark, find_files(spark, options.landing, months, options.cab_types), load)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -5,19 +5,19 @@ any split of the input; the second turns those into rounded means and ranks. Bat
 streaming jobs share both steps and so agree with one another.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import ratio_of_means, rounded
 from curbflow.functions.clock import day_of_week, hour_of_day, trip_date, whole_seconds_in
-from curbflow.layouts import BASE_DAY, CAB_SLOT, FOR_HIRE, METERED, ZONE_HOUR
+from curbflow.layouts import BASE_DAY, CAB_SLOT, FOR_HIRE, METERED, SOURCE_FILE, ZONE_HOUR
 from curbflow.operators.merge import changes
 from curbflow.operators.ranking import group_total, rank_from_top
 from curbflow.scratch import checkpoint
-from curbflow.sources.warehouse import Table, TableSpec
+from curbflow.sources.warehouse import Partition, Table, TableSpec
 from curbflow.tables import BASE_RANK, FARE_PROFILE, ZONE_DEMAND
 
 
@@ -144,10 +144,13 @@ class Rollup:
     def __call__(self, trips: DataFrame, *per: str) -> DataFrame:
         return self.finish(self.sums(trips, *per), *per)
 
-    def added_up(self, sums: DataFrame, *more: Column) -> DataFrame:
-        """Add up the sums of several parts of the trips, per key, and compute any ``more`` aggregates."""
+    def sums_per_file(self, trips: DataFrame) -> DataFrame:
+        return self.sums(trips, *(name for name in SOURCE_FILE if name not in self.table.key))
+
+    def added_up(self, sums: DataFrame, *per: str) -> DataFrame:
+        """Add up the sums of several parts of the trips, per key and per any further columns."""
         totals = [F.sum(name).alias(name) for name in sums.columns if name.endswith(("_sum", "_count"))]
-        return sums.groupBy(*self.table.key).agg(*totals, *more)
+        return sums.groupBy(*dict.fromkeys((*per, *self.table.key))).agg(*totals)
 
 
 zone_demand = Rollup(
@@ -177,14 +180,14 @@ base_rank = Rollup(
 ROLLUPS = (zone_demand, fare_profile, base_rank)
 
 
-def rebuild_table(table: Table, rows: DataFrame) -> DataFrame:
-    """Make a stored table equal to ``rows``, also deleting the stale keys that an upsert would keep.
+def rebuild_table(table: Table, rows: DataFrame, within: Iterable[Partition] | None = None) -> DataFrame:
+    """Make a table, or the partitions ``within``, equal to ``rows``, deleting the stale keys that an upsert keeps.
 
     Only partitions with a difference are rewritten. Returns the differences; see ``operators.merge.changes``.
     """
     key = list(table.spec.key)
     table.create_if_absent()
-    changed = checkpoint(changes(table.read(), rows, key))
+    changed = checkpoint(changes(table.read(within), rows, key))
     partitions = table.partitions_of(changed)
     unchanged = table.read(partitions).join(changed, key, "left_anti")
     renewed = changed.where("change_type <> 'delete'").select(*key, "new.*")

@@ -1,31 +1,42 @@
 """Adding new files to the gold tables without reading the earlier ones again.
 
-Beside each gold table lie its unrounded sums, in one partition per load. A load writes its own partition and
-recomputes the gold rows that depend on it from the sums of all loads. So a late trip lands in its own hour, no
-rounding error builds up, and loads may be repeated or come in any order. A gold table that is kept this way must
-get all its trips this way.
+Beside each gold table lie its unrounded sums, in one partition per month of trips and load. A load writes its own
+partitions and recomputes the gold rows that depend on it from the sums of all loads, reading only the months that it
+has trips of. So a late trip lands in its own hour, no rounding error builds up, and loads may be repeated or come in
+any order. A gold table that is kept this way must get all its trips this way.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.operators.frames import broadcast_if_few
 from curbflow.plans.gold import Rollup
+from curbflow.scratch import temporary_copy
 from curbflow.sources.warehouse import Table, TableSpec, Warehouse
 
+_TRIP_MONTH = {"trip_month": "year(trip_date) * 100 + month(trip_date)"}
+
 
 def add_load(warehouse: Warehouse, rollup: Rollup, trips: DataFrame, load: int) -> Table:
     """Add the clean trips of new files to a gold table, and return the table of its sums per ``load``.
 
     Applying a load again changes nothing, or finishes it if it was interrupted.
     """
-    gold = rollup.table
-    new_sums = rollup.sums(trips).withColumn("load", F.lit(load))
-    sums_table = warehouse[TableSpec("work", f"{gold.name}_sums", dict(new_sums.dtypes), ("load",), rebalance=False)]
-    sums_table.create_if_absent()
-    sums_table.replace_partitions(new_sums)
-
-    totals = rollup.added_up(sums_table.read(), F.bool_or(F.col("load") == load).alias("affected"))
-    if rollup.linked_by != gold.key:
-        totals = totals.withColumn("affected", F.bool_or("affected").over(Window.partitionBy(*rollup.linked_by)))
-    warehouse[gold].upsert(rollup.finish(totals.where("affected")))
-    return sums_table
+    with temporary_copy(rollup.sums(trips)) as sums:
+        return add_sums(warehouse, rollup, sums, load)
+
+
+def add_sums(warehouse: Warehouse, rollup: Rollup, sums: DataFrame, load: int) -> Table:
+    """:func:`add_load` for trips that are summed already. ``sums`` are read several times."""
+    gold, sums = rollup.table, sums.withColumn("load", F.lit(load))
+    derived = _TRIP_MONTH if "trip_date" in rollup.linked_by else {}
+    levels = (*(derived or rollup.linked_by), "load")
+    table = warehouse[TableSpec("work", f"{gold.name}_sums", dict(sums.dtypes), levels, derived=derived)]
+    table.create_if_absent()
+    table.replace_partitions(sums)
+
+    sizes = table.partitions_of(sums)
+    touched = broadcast_if_few(sums.select(*rollup.linked_by), sum(sizes.values()))
+    linked = table.read(partition[:-1] for partition in sizes).join(touched, list(rollup.linked_by), "left_semi")
+    warehouse[gold].upsert(rollup.finish(rollup.added_up(linked)))
+    return table

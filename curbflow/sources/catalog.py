@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable
 
+from pyspark.sql.types import StructType
+
 from curbflow.sources.files import StoragePath
 from curbflow.sources.warehouse import TableSpec, Warehouse
 
 
 def register_tables(warehouse: Warehouse, specs: Iterable[TableSpec], prefix: str = "") -> list[str]:
-    """Create the namespaces and external tables that are absent, and pick up newly written partitions.
+    """Create the namespaces and external tables that are absent, and pick up new partitions and columns.
 
     ``prefix`` goes before each namespace, so that several warehouses can share a catalog. Returns the names.
     """
@@ -16,11 +18,15 @@ def register_tables(warehouse: Warehouse, specs: Iterable[TableSpec], prefix: st
     for spec in specs:
         table, name = warehouse[spec], f"{prefix}{spec.full_name}"
         table.create_if_absent()
+        schema = table.scan().schema
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{spec.layer} {_located(warehouse.root / spec.layer)}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.scan().schema.toDDL()}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet"
             f" PARTITIONED BY ({', '.join(spec.partition_by)}) {_located(table.path)}"
         )
+        known = spark.table(name).columns
+        if added := [field for field in schema if field.name not in known]:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
         spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         names.append(name)
     return names

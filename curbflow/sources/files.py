@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A row group is read by a single task, and trips compress so well that one of the default size holds millions.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
 
 
+def listing_fingerprint(rows: DataFrame) -> str:
+    """A short text that changes whenever a file behind ``rows`` is added, removed or rewritten. None is opened."""
+    files = rows.inputFiles()
+    if not files:
+        return "0"
+    listing = rows.sparkSession.read.format("binaryFile").load(files)
+    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 class StoragePath:
     """A path, resolved with the session's Hadoop configuration."""
 

@@ -31,6 +31,7 @@ UNREADABLE_CONDITIONS = (
     "PARQUET_TYPE_",
     "UNABLE_TO_INFER_SCHEMA",
 )
+FAILED_READ = "FAILED_READ_FILE"
 
 
 class MonthlyFile(NamedTuple):
@@ -101,11 +102,29 @@ def read_files(spark: SparkSession, files: Iterable[MonthlyFile]) -> list[DataFr
         if file.schema is not None:
             by_layout.setdefault((file.cab_type, file.schema), []).append(file.path)
     return [
-        tagged_by_file(spark.read.schema(schema).parquet(*paths), cab_type)
-        for (cab_type, schema), paths in by_layout.items()
+        tagged_by_file(_scan(spark, schema, paths), cab_type) for (cab_type, schema), paths in by_layout.items()
     ]
 
 
+def with_damage_marked(spark: SparkSession, files: Iterable[MonthlyFile]) -> list[MonthlyFile]:
+    """Decode every file in full, and mark those as unreadable whose footer is sound but whose pages aren't."""
+
+    def checked(file: MonthlyFile) -> MonthlyFile:
+        try:
+            if file.schema is not None:
+                _read_through(_scan(spark, file.schema, [file.path]))
+            return file
+        except (PySparkException, Py4JJavaError) as error:
+            if FAILED_READ not in str(error):
+                raise
+        # If not even its bytes can be read, the fault lies with the storage, and this raises.
+        _read_through(spark.read.text(file.path))
+        log.warning("Skipping %s: unreadable", file.path)
+        return file._replace(schema=None)
+
+    return run_together(spark, checked, files)
+
+
 def tagged_by_file(scan: DataFrame, cab_type: str) -> DataFrame:
     """Add the cab type, and the file month that stands in the name of each row's file."""
     month = "substring_index(_metadata.file_path, '_tripdata_', -1)"
@@ -118,6 +137,14 @@ def tagged_by_file(scan: DataFrame, cab_type: str) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True).parquet(*paths)
+
+
+def _read_through(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("overwrite").save()
+
+
 def _footer_schema(spark: SparkSession, path: str) -> StructType | None:
     try:
         return spark.read.option("mergeSchema", True).parquet(path).schema

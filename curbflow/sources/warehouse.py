@@ -1,6 +1,6 @@
 """Partitioned Parquet tables under one destination, in a folder per layer.
 
-Partial updates use Spark's dynamic partition overwrite. It stages its output and swaps partitions in only
+All updates use Spark's dynamic partition overwrite. It stages its output and swaps partitions in only
 when every task has succeeded, so a job may read the partitions it replaces, and a job that fails leaves
 them as they were. The swap is not atomic across partitions, and a partition takes one writer at a time.
 """
@@ -11,12 +11,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.parsing import quoted
 from curbflow.layouts import ddl
-from curbflow.operators.frames import broadcast_if_few, small_frame
+from curbflow.months import month_batches
+from curbflow.operators.frames import MAX_BROADCAST_ROWS, small_frame, union_all
 from curbflow.operators.merge import accumulated, enforced_key, upserted
 from curbflow.scratch import scratch_folder, temporary_copy
 from curbflow.sources.files import PARQUET_OPTIONS, StoragePath
@@ -73,8 +74,21 @@ class Table:
         return self.path.exists()
 
     def has(self, partition: Partition) -> bool:
-        """Whether this partition has been written."""
-        return self._folder(partition).exists()
+        """Whether this partition, or any that begins with these values, has been written and not emptied."""
+        return any(not name.startswith((".", "_")) for name in self._folder(partition).names())
+
+    def partitions(self) -> list[Partition]:
+        """The partitions that hold files, found by listing folders."""
+        found: list[Partition] = [()]
+        for column in self.spec.partition_by:
+            label = f"{column}="
+            found = [
+                (*begun, int(value) if (value := name.removeprefix(label)).isdigit() else value)
+                for begun in found
+                for name in self._folder(begun).names()
+                if name.startswith(label)
+            ]
+        return list(filter(self.has, found))
 
     def create_if_absent(self) -> None:
         """Create the layer and the table; until it is written, it reads as empty with its declared types."""
@@ -85,15 +99,18 @@ class Table:
         return self.scan(partitions).drop(*self.spec.derived)
 
     def scan(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """Like :meth:`read`, but with the derived partition columns."""
+        """Like :meth:`read`, but with the derived partition columns.
+
+        An extensible table has every column that any of its files has.
+        """
         declared = self.spec.columns | dict.fromkeys(self.spec.derived, "int")
         folders = [self.path] if partitions is None else [self._folder(own) for own in partitions if self.has(own)]
         if not folders:
             return small_frame(self.spark, [], ddl(declared))
 
-        reader = self.spark.read.option("basePath", str(self.path))
-        may_hold_more = self.spec.extensible and self._has_partitions()
-        rows = (reader if may_hold_more else reader.schema(ddl(declared))).parquet(*map(str, folders))
+        rows = self.spark.read.option("basePath", str(self.path)).schema(ddl(declared)).parquet(*map(str, folders))
+        if self.spec.extensible and rows.inputFiles():
+            rows = self.spark.read.options(basePath=str(self.path), mergeSchema=True).parquet(*map(str, folders))
         return rows.selectExpr(*map(quoted, dict.fromkeys([*declared, *rows.columns])))
 
     def report(self) -> Stored:
@@ -115,21 +132,23 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
         """The partitions that rows with these keys belong to, and how many belong to each."""
-        values = [F.expr(self.spec.derived.get(name, name)) for name in self.spec.partition_by]
-        return {tuple(partition): count for *partition, count in rows.groupBy(*values).count().collect()}
+        counts = rows.groupBy(*self._partition_values()).count().collect()
+        return {tuple(partition): count for *partition, count in counts}
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Spark empties it first, so ``rows`` must not be read from it."""
-        self._writer(self.conformed(rows), "static").mode("overwrite").save()
+        """Replace the whole table. Nothing stored is touched until all of ``rows`` have been written."""
+        self.replace_partitions(rows, also_clear=self.partitions())
 
     def replace_partitions(self, rows: DataFrame, also_clear: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty those of ``also_clear`` that get none."""
-        files_before = [(folder, folder.names()) for folder in map(self._folder, also_clear)]
+        files_before = [(folder, folder.names()) for folder in map(self._folder, filter(self.has, also_clear))]
         rows = self.conformed(rows)
         self._writer(rows).mode("overwrite").save()
         for folder, files in files_before:
-            if files and files == folder.names():
-                rows.drop(*self.spec.partition_by).limit(0).write.mode("overwrite").parquet(str(folder))
+            if files == folder.names():
+                # A partitioned write of no rows makes no file.
+                nothing = rows.limit(0).write.partitionBy(*self.spec.partition_by)
+                nothing.option("partitionOverwriteMode", "static").mode("overwrite").parquet(str(folder))
 
     def upsert(self, rows: DataFrame) -> None:
         """Update the keys that are stored, insert the others and delete nothing.
@@ -144,20 +163,26 @@ class Table:
         self._merge(sums.withColumn("last_load", F.lit(load)), accumulated)
 
     @contextmanager
-    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
+    def unseen(self, rows: DataFrame, broadcast_rows: int = MAX_BROADCAST_ROWS) -> Iterator[DataFrame]:
         """Yield the rows whose keys aren't stored yet, looking only into the partitions they belong to.
 
-        Stored keys are first narrowed to those that match. For a small batch that takes a scan of the key
-        columns, where a plain anti-join would shuffle them all.
+        The join is chosen per partition. Where the batch has at most ``broadcast_rows``, such as the late rows of an
+        old month, they probe the stored keys as a broadcast, so those are scanned but not shuffled, however large the
+        rest of the batch is.
         """
         if not self._has_partitions():
             yield rows
             return
         with temporary_copy(rows) as batch:
             key, sizes = list(self.spec.key), self.partitions_of(batch)
-            row_count = sum(sizes.values())
-            seen = self.read(sizes).select(*key).join(broadcast_if_few(batch.select(*key), row_count), key, "left_semi")
-            yield batch.join(broadcast_if_few(seen, row_count), key, "left_anti")
+            stored = {partition: size for partition, size in sizes.items() if self.has(partition)}
+            parts = [batch.where(self._belongs_to(sizes.keys() - stored.keys()))]
+            for partitions in month_batches(stored, broadcast_rows):
+                own, seen = batch.where(self._belongs_to(partitions)), self.read(partitions).select(*key)
+                if sum(map(stored.get, partitions)) <= broadcast_rows:
+                    seen = F.broadcast(seen.join(F.broadcast(own.select(*key)), key, "left_semi"))
+                parts.append(own.join(seen, key, "left_anti"))
+            yield union_all(parts)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, rewriting nothing."""
@@ -173,21 +198,26 @@ class Table:
                 stored = self.scan(self.partitions_of(incoming))
                 self._writer(combine(stored, incoming, (*self.spec.key, *self.spec.derived))).mode("overwrite").save()
 
-    def _writer(self, rows: DataFrame, overwrites: str = "dynamic") -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if (self.path / STREAM_LOG).exists():
             raise RuntimeError(f"{self.spec.full_name} at {self.path} is kept by a stream and takes no other writes.")
         if self.spec.rebalance:
             # Unlike repartitioning, this splits a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", *self.spec.partition_by)
         writer = rows.write.format("parquet").partitionBy(*self.spec.partition_by)
-        return writer.options(path=str(self.path), partitionOverwriteMode=overwrites, **PARQUET_OPTIONS)
+        return writer.options(path=str(self.path), partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
 
     def _has_partitions(self) -> bool:
         return any(name.startswith(f"{self.spec.partition_by[0]}=") for name in self.path.names())
 
+    def _partition_values(self) -> list[Column]:
+        return [F.expr(self.spec.derived.get(name, name)) for name in self.spec.partition_by]
+
+    def _belongs_to(self, partitions: Iterable[Partition]) -> Column:
+        return F.concat_ws("/", *self._partition_values()).isin(["/".join(map(str, own)) for own in partitions])
+
     def _folder(self, partition: Partition) -> StoragePath:
-        levels = zip(self.spec.partition_by, partition, strict=True)
-        return self.path / "/".join(f"{name}={value}" for name, value in levels)
+        return self.path / "/".join(f"{name}={value}" for name, value in zip(self.spec.partition_by, partition))
 
 
 class Warehouse:

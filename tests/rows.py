@@ -1,5 +1,7 @@
 """Builders of small inputs. All trips here, and the garbled text in some, are made up for the tests."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -101,6 +103,26 @@ def land(spark: SparkSession, folder: Path, cab_type: str, month: str, *rows: di
     pq.write_table(table, folder / f"{cab_type}_tripdata_{month}.parquet")
 
 
+def damage_pages(file: Path) -> None:
+    """Overwrite the first pages of a Parquet file with made-up bytes, and leave its footer sound."""
+    content = file.read_bytes()
+    file.write_bytes(content[:4] + b"\xff" * 40 + content[44:])
+
+
+@contextmanager
+def unreadable(folder: object, pattern: str) -> Iterator[None]:
+    """Spoil the matching Parquet files for a while, so that a job fails if it scans them. It may not replace them."""
+    contents = {file: file.read_bytes() for file in Path(str(folder)).glob(f"**/{pattern}/**/*.parquet")}
+    assert contents
+    for file in contents:
+        damage_pages(file)
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The given columns or SQL expressions as sorted tuples, nulls first; one column as plain values."""
     found = sorted(rows.selectExpr(*columns).collect(), key=lambda row: [(value is not None, value) for value in row])
@@ -137,7 +159,7 @@ ODD_ROWS = {
     ],
     "fhv_trips": [
         {"file_year": 2023, "file_month": 5},
-        *(fhv(base, at(minutes=n)) for n, base in enumerate(["", " ", " k1 ", "K1", "é1", "\U0001f695", None])),
+        *(fhv(base, at(minutes=n)) for n, base in enumerate(["", " ", "\u00a0k1 ", "K1", "é1", "\U0001f695", None])),
         *(fhv(base, at(days=1)) for base in ["\U0001f695", "￮", None]),
         fhv("K2", datetime(2023, 12, 31, 23, 59, 59), 18_000),
         fhv("K2", datetime(2024, 1, 1, 5, 59, 59)),

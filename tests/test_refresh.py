@@ -6,14 +6,16 @@ from pyspark.errors import AnalysisException
 from curbflow.layouts import TRIP_COLUMNS
 from curbflow.months import FileMonth, file_months, month_batches
 from curbflow.plans.bronze import NoInput, bronze_rows
+from curbflow.plans.file_sums import FileSums
 from curbflow.plans.gold import ROLLUPS
 from curbflow.plans.queries import full_refresh
 from curbflow.plans.refresh import Refresh, apply_reissues, refresh
-from curbflow.plans.silver import silver_rows
-from curbflow.sources.warehouse import Table
+from curbflow.plans.silver import load_silver, silver_rows
+from curbflow.sources.landing import find_files, read_files
+from curbflow.sources.warehouse import Table, Warehouse
 from curbflow.tables import BASE_RANK, CLEAN_TRIPS, RAW_TRIPS, ZONE_DEMAND
 from tests.comparison import assert_same_rows
-from tests.rows import at, fhv, source, values, yellow
+from tests.rows import at, fhv, land, source, unreadable, values, yellow
 
 
 @pytest.fixture
@@ -56,7 +58,11 @@ def test_a_warehouse_is_not_refreshed_from_its_own_bronze_table(spark, warehouse
 
 
 def test_a_restart_replaces_the_half_written_month_and_redoes_nothing(warehouse, raw, monkeypatch):
-    def fail_halfway(table, rows):
+    replace_partitions = Table.replace_partitions
+
+    def fail_halfway(table, rows, **when_overwriting):
+        if when_overwriting:
+            return replace_partitions(table, rows, **when_overwriting)
         table.append(rows.where("cab_type = 'yellow'"))
         raise OSError("made-up failure")
 
@@ -65,7 +71,7 @@ def test_a_restart_replaces_the_half_written_month_and_redoes_nothing(warehouse,
         refresh(warehouse, raw, [2023], [1, 2, 3], rows_per_batch=1, batches_at_once=1)
     assert values(warehouse[CLEAN_TRIPS].read(), "file_month") == [1, 1, 2]
     with pytest.raises(RuntimeError, match="2023-02, 2023-03"):
-        Refresh(warehouse, [2023], [1, 2, 3]).load_gold()
+        Refresh(warehouse, raw, [2023], [1, 2, 3]).load_gold()
     assert not warehouse[ZONE_DEMAND].exists()
 
     def finished_files():
@@ -93,3 +99,71 @@ def test_reissues_reach_every_layer_and_take_their_stale_gold_rows_along(spark,
     expected = silver_rows(kept.unionByName(reissues, allowMissingColumns=True))
     for rollup in ROLLUPS:
         assert_same_rows(warehouse[rollup.table].read(), rollup(expected))
+
+
+def fail(*_):
+    raise OSError("made-up failure")
+
+
+def test_a_resumed_run_takes_the_files_that_have_landed_or_changed_since(spark, warehouse, tmp_path, monkeypatch):
+    def run():
+        files = find_files(spark, str(tmp_path), file_months([2023], [1, 2]), ["yellow"])
+        refresh(warehouse, bronze_rows(read_files(spark, files)), [2023], [1, 2])
+        return values(warehouse[CLEAN_TRIPS].read(), "file_month", "fare_amount")
+
+    land(spark, tmp_path, "yellow", "2023-01", yellow())
+    for fare in (20.0, 30.0):
+        with monkeypatch.context() as patched, pytest.raises(OSError):
+            patched.setattr(Refresh, "load_gold", fail)
+            run()
+        land(spark, tmp_path, "yellow", "2023-02", yellow(fare_amount=fare))
+        assert run() == [(1, 10), (2, fare)]
+
+
+@pytest.fixture
+def editions(spark):
+    """The files of December and May, and two editions of June's. The first has late trips in December's hours."""
+
+    def files(month, cabs, rides):
+        tag = {"file_year": 2022 if month == 12 else 2023, "file_month": month}
+        cab_rows = (yellow(at(days=day), fare_amount=fare, **tag) for day, fare in cabs)
+        ride_rows = (fhv(base, at(days=day, minutes=n), **tag) for n, (day, base) in enumerate(rides))
+        return bronze_rows([source(spark, "yellow", *cab_rows), source(spark, "fhv", *ride_rows)])
+
+    december = files(12, [(-140, 5.0), (-141, 6.0), (-142, 7.0)], [(-140, "K1"), (-141, "K1"), (-141, "K2")])
+    may = files(5, [(0, 10.0), (1, 11.0)], [(0, "K1"), (1, "K1")])
+    first = files(6, [(-141, 20.0), (1, 21.0), (40, 22.0)], [(-141, "K2"), (1, "K3"), (1, "K3"), (40, "K1")])
+    second = files(6, [(1, 31.0), (41, 32.0)], [(41, "K1")])
+    return december.union(may), first, second
+
+
+@pytest.mark.parametrize("failing_step", [None, "replace", "update_gold"])
+def test_a_reissue_undoes_the_first_edition_and_keeps_history(spark, warehouse, editions, monkeypatch, failing_step):
+    others, first, second = editions
+    as_it_should_be = Warehouse(spark)
+    for year in (2022, 2023):
+        refresh(warehouse, others.union(first), [year])
+        refresh(as_it_should_be, others.union(second), [year])
+
+    if failing_step:
+        with monkeypatch.context() as patched, pytest.raises(OSError):
+            patched.setattr(FileSums, failing_step, fail)
+            apply_reissues(warehouse, second)
+        apply_reissues(warehouse, second)
+    else:
+        with unreadable(warehouse.root, "file_month=5"):
+            apply_reissues(warehouse, second)
+
+    assert values(warehouse[ZONE_DEMAND].read(), "avg_fare") == [5, 6, 7, 10, 21, 32]
+    for rollup in ROLLUPS:
+        assert_same_rows(warehouse[rollup.table].read(), as_it_should_be[rollup.table].read())
+
+
+def test_a_reissue_also_follows_tables_that_no_refresh_built(warehouse, editions):
+    others, first, second = editions
+    load_silver(warehouse, others.union(first))
+    for rollup in ROLLUPS:
+        warehouse[rollup.table].upsert(rollup(warehouse[CLEAN_TRIPS].read()))
+    apply_reissues(warehouse, second)
+    for rollup in ROLLUPS:
+        assert_same_rows(warehouse[rollup.table].read(), rollup(silver_rows(others.union(second))))
