@@ -21,14 +21,14 @@ from curbflow.plans.cleaning import valid_trips, without_repeats
 from curbflow.plans.gold import metered, zone_hour_counts
 from curbflow.scratch import temporary_copy
 from curbflow.sources.warehouse import TableSpec, Warehouse
-from curbflow.streaming.feeds import batch_writer, typed_stream
+from curbflow.streaming.feeds import batch_writer, require_whole_files, typed_stream
 from curbflow.tables import ZONE_HOUR_COLUMNS
 
-# A batch writes only its own partition of these tables and reads only earlier ones, so it can be replayed.
+# A batch writes only its own partition of these tables and reads only the one before, so it can be replayed.
 _COUNTS = ZONE_HOUR_COLUMNS | {"trip_count": "bigint", "batch": "int"}
 CLOSED_HOURS = TableSpec("gold", "closed_hours", _COUNTS, ("batch",))
 LATE_TRIPS = TableSpec("silver", "late_trips", TRIP_COLUMNS | {"batch": "int"}, ("batch",))
-TIMELY_COUNTS = TableSpec("work", "closed_hours_timely_counts", _COUNTS, ("batch",))
+OPEN_HOURS = TableSpec("work", "closed_hours_still_open", _COUNTS, ("batch",))
 CLOCK = TableSpec("work", "closed_hours_clock", {"first_open_hour": "bigint", "batch": "int"}, ("batch",))
 
 
@@ -37,10 +37,11 @@ def closed_hours_job(
 ) -> DataStreamWriter:
     """Publish the hours of metered trips as they close, from a stream of whole monthly files.
 
-    The default ``lateness`` lets one cab type's file arrive a month behind the other's.
+    The default ``lateness`` lets one cab type's file arrive a month behind the other's. A later part of a file that
+    was taken already is refused.
     """
-    closed, late, timely, clock = (warehouse[spec] for spec in (CLOSED_HOURS, LATE_TRIPS, TIMELY_COUNTS, CLOCK))
-    for table in (closed, late, timely, clock):
+    closed, late, still_open, clock = (warehouse[spec] for spec in (CLOSED_HOURS, LATE_TRIPS, OPEN_HOURS, CLOCK))
+    for table in (closed, late, still_open, clock):
         table.create_if_absent()
 
     def close_hours(valid: DataFrame, number: int) -> None:
@@ -48,14 +49,14 @@ def closed_hours_job(
         was_open = _first_open_hour(clock.read([(number - 1,)]))
         is_late = period_number("pickup_at", SECONDS_PER_HOUR) < was_open
         with temporary_copy(without_repeats(valid)) as trips:
+            require_whole_files(trips, warehouse, CLOSED_HOURS.name, number)
             now_open = max(was_open, _first_hour_within(trips, lateness))
             late.replace_partitions(trips.where(is_late).withColumn("batch", batch))
-            timely.replace_partitions(zone_hour_counts(trips.where(~is_late)).withColumn("batch", batch))
-
-        closing = timely.read().where(f"{HOUR_NUMBER} >= {was_open} AND {HOUR_NUMBER} < {now_open}")
-        closed.replace_partitions(
-            closing.groupBy(*ZONE_HOUR).agg(F.sum("trip_count").alias("trip_count"), batch.alias("batch"))
-        )
+            waiting = union_all([still_open.read([(number - 1,)]), zone_hour_counts(trips.where(~is_late))])
+            counts = waiting.groupBy(*ZONE_HOUR).agg(F.sum("trip_count").alias("trip_count"), batch.alias("batch"))
+            with temporary_copy(counts) as hours:
+                closed.replace_partitions(hours.where(f"{HOUR_NUMBER} < {now_open}"))
+                still_open.replace_partitions(hours.where(f"{HOUR_NUMBER} >= {now_open}"))
         clock.replace_partitions(small_frame(warehouse.spark, [(now_open, number)], ddl(CLOCK.columns)))
 
     return batch_writer(metered(valid_trips(typed_stream(feeds))), warehouse, CLOSED_HOURS.name, close_hours)
@@ -67,10 +68,10 @@ def hour_ledger(warehouse: Warehouse) -> DataFrame:
     ``status`` is 'published', 'open' for an hour that hasn't closed yet, or 'missed' if all its trips came
     too late. ``trip_count`` counts the trips that came in time and ``late_trips`` those set aside.
     """
-    first_open = _first_open_hour(warehouse[CLOCK].read())
+    last_batch = sorted(warehouse[CLOCK].partitions())[-1:]
     entries = [
         warehouse[CLOSED_HOURS].read().withColumnRenamed("batch", "published_in_batch"),
-        warehouse[TIMELY_COUNTS].read().where(f"{HOUR_NUMBER} >= {first_open}"),
+        warehouse[OPEN_HOURS].read(last_batch),
         zone_hour_counts(warehouse[LATE_TRIPS].read()).withColumnRenamed("trip_count", "late_trips"),
     ]
     status = """

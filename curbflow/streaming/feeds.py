@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbflow.layouts import CAB_TYPES, SOURCE_COLUMNS, ddl
+from curbflow.layouts import CAB_TYPES, SOURCE_COLUMNS, SOURCE_FILE, ddl
+from curbflow.months import FileMonth
 from curbflow.operators.frames import small_frame, union_all
 from curbflow.plans.cleaning import type_trips
 from curbflow.sources.landing import file_name, tagged_by_file
@@ -26,18 +27,18 @@ ANY_MONTH = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
 BYTES_PER_BATCH = 256 * 2**30
 
 
-def monthly_file_feeds(
-    spark: SparkSession, landing: str, cab_types: Sequence[str] = CAB_TYPES, files_per_batch: int | None = None
-) -> list[DataFrame]:
+class SplitFile(RuntimeError):
+    """Parts of one monthly file came in different batches."""
+
+
+def monthly_file_feeds(spark: SparkSession, landing: str, cab_types: Sequence[str] = CAB_TYPES) -> list[DataFrame]:
     """Watch a landing folder for monthly files that keep to the declared schemas; else see :func:`bronze_feeds`.
 
-    A month may be one Parquet file, or a folder of parts that is renamed into place when complete. Don't
-    limit ``files_per_batch`` with such folders, as that could spread a month over several batches.
+    A month may be one Parquet file, or a folder of parts that is renamed into place when complete.
     """
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def feed(cab_type: str) -> DataFrame:
-        reader = spark.readStream.schema(ddl(SOURCE_COLUMNS[cab_type])).options(**limit)
+        reader = spark.readStream.schema(ddl(SOURCE_COLUMNS[cab_type]))
         return tagged_by_file(reader.parquet(f"{landing}/{file_name(cab_type, ANY_MONTH)}"), cab_type)
 
     return [feed(cab_type) for cab_type in cab_types]
@@ -91,6 +92,21 @@ def batch_writer(
     return stream_writer(stream, warehouse, job).foreachBatch(on_batch)
 
 
+def require_whole_files(rows: DataFrame, warehouse: Warehouse, job: str, batch: int) -> None:
+    """Record the monthly files that a batch has ``rows`` of, and refuse one of which another batch had a part.
+
+    A job that removes repeats only within a batch would count those twice that lie in two parts.
+    """
+    claims = warehouse.stream_progress / f"{job}_files"
+    claimed_by = dict(name.split("@") for name in claims.names())
+    tags = rows.select(*SOURCE_FILE).distinct().collect()
+    files = [file_name(cab_type, FileMonth(*month)) for cab_type, *month in tags]
+    if split := sorted(file for file in files if claimed_by.get(file, str(batch)) != str(batch)):
+        raise SplitFile(f"{job} needs each monthly file whole, but more has arrived of {', '.join(split)}.")
+    for file in files:
+        (claims / f"{file}@{batch}").touch()
+
+
 def drain(job: DataStreamWriter) -> None:
     """Process everything that has arrived since the job last ran, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from curbflow.plans.bronze import bronze_rows
 from curbflow.plans.cleaning import valid_trips, without_repeats
 from curbflow.plans.gold import Rollup
-from curbflow.plans.incremental import add_load
+from curbflow.plans.incremental import add_sums
 from curbflow.plans.silver import gathered_by_file, stamped
+from curbflow.scratch import temporary_copy
 from curbflow.sources.warehouse import Warehouse
-from curbflow.streaming.feeds import batch_writer, stream_writer, typed_stream
+from curbflow.streaming.feeds import batch_writer, require_whole_files, stream_writer, typed_stream
 from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS
 
 
@@ -40,10 +41,12 @@ def silver_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataStreamWr
 
 
 def gold_job(feeds: Sequence[DataFrame], warehouse: Warehouse, rollup: Rollup) -> DataStreamWriter:
-    """Add each batch of whole monthly files to a gold table; a replayed batch counts once."""
+    """Add each batch of whole monthly files to a gold table. A replayed batch counts once; a late part is refused."""
     warehouse[rollup.table].create_if_absent()
 
     def add(valid: DataFrame, number: int) -> None:
-        add_load(warehouse, rollup, without_repeats(valid), number)
+        with temporary_copy(rollup.sums_per_file(without_repeats(valid))) as sums:
+            require_whole_files(sums, warehouse, rollup.table.name, number)
+            add_sums(warehouse, rollup, rollup.added_up(sums), number)
 
     return batch_writer(valid_trips(typed_stream(feeds), rollup.needs), warehouse, rollup.table.name, add)

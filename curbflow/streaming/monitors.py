@@ -1,23 +1,26 @@
 """Live views of the trip streams. Rows may come in any order and any batches, and none is too late."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from curbflow.functions.clock import SECONDS_PER_HOUR, period_number, period_start
 from curbflow.layouts import FILE_MONTH_COLUMNS, SOURCE_FILE, TRIP_COLUMNS, TRIP_KEY
-from curbflow.plans.cleaning import FIRST_YEAR, LAST_YEAR, passes, valid_trips
-from curbflow.plans.gold import dispatched
+from curbflow.operators.frames import broadcast_if_few
+from curbflow.plans.cleaning import passes, valid_trips
+from curbflow.plans.gold import dispatched, rebuild_table
 from curbflow.scratch import temporary_copy
-from curbflow.sources.warehouse import TableSpec, Warehouse
+from curbflow.sources.warehouse import Partition, Table, TableSpec, Warehouse
 from curbflow.sources.zones import with_zone_names
 from curbflow.streaming.feeds import batch_writer, typed_stream
 
 QUARTER_HOUR = SECONDS_PER_HOUR // 4
 QUARTERS_PER_WINDOW = 4
 SPELL_GAP_HOURS = 6
+_BASE = "dispatching_base_num"
 
 # A sender is flagged once it has this many rows in a file and more than one in five is rejected.
 ALERT = "row_count >= 10 AND rejected_rows * 5 > row_count"
@@ -58,6 +61,15 @@ BASE_SPELLS = TableSpec(
     key=("dispatching_base_num", "first_pickup_at"),
     derived={"trip_year": "year(first_pickup_at)"},
 )
+# The same rows for each six-hour period of a base, and for its spells as if every year stood alone.
+BASE_PERIODS = replace(
+    BASE_SPELLS,
+    layer="work",
+    name="base_periods",
+    columns=BASE_SPELLS.columns | {"period": "bigint"},
+    key=("dispatching_base_num", "period"),
+)
+SPELLS_WITHIN_YEARS = replace(BASE_SPELLS, layer="work", name="base_spells_within_years")
 SENDER_REJECTS = TableSpec(
     "gold",
     "sender_rejects",
@@ -119,13 +131,14 @@ def base_activity_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataS
     """Keep each base's spells of activity: runs of valid pickups with no gap above six hours.
 
     The state is one row per base and six-hour period, since no gap that long fits inside a period. It grows
-    with time but not with trips, and a busy base is summed up before the shuffle.
+    with time but not with trips, and a busy base is summed up before the shuffle. A batch stores the periods that it
+    changed, rejoins the spells of those bases and years, and looks at another year only if a spell runs into it.
     """
-    table = warehouse[BASE_SPELLS]
-    table.create_if_absent()
+    spells, stored, within_years = (warehouse[spec] for spec in (BASE_SPELLS, BASE_PERIODS, SPELLS_WITHIN_YEARS))
+    spells.create_if_absent()
     periods = (
         dispatched(valid_trips(typed_stream(feeds)))
-        .groupBy("dispatching_base_num", period_number("pickup_at", SPELL_GAP_HOURS * SECONDS_PER_HOUR).alias("period"))
+        .groupBy(_BASE, period_number("pickup_at", SPELL_GAP_HOURS * SECONDS_PER_HOUR).alias("period"))
         .agg(
             F.min("pickup_at").alias("first_pickup_at"),
             F.max("pickup_at").alias("last_pickup_at"),
@@ -133,27 +146,49 @@ def base_activity_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataS
         )
     )
 
-    def store(all_periods: DataFrame, _: int) -> None:
-        years = [(year,) for year in range(FIRST_YEAR, LAST_YEAR + 1)]
-        table.replace_partitions(joined_spells(all_periods), also_clear=years)
+    def store(updates: DataFrame, _: int) -> None:
+        with temporary_copy(updates) as changed:
+            stored.upsert(changed)
+            years = stored.partitions_of(changed)
+            bases = broadcast_if_few(changed.select(_BASE).distinct(), sum(years.values()))
+
+            def rejoined(table: Table, parts: Table, partitions: Collection[Partition], *apart: Column) -> DataFrame:
+                own = joined_spells(parts.read(partitions).join(bases, _BASE, "left_semi"), *apart)
+                return table.read(partitions).join(bases, _BASE, "left_anti").unionByName(own)
+
+            within_years.replace_partitions(rejoined(within_years, stored, years, F.year("first_pickup_at")))
+            reached = _years_reached(within_years, bases, years)
+            rebuild_table(spells, rejoined(spells, within_years, reached), within=reached)
+
+    return batch_writer(periods, warehouse, BASE_SPELLS.name, store).outputMode("update")
+
 
-    return batch_writer(periods, warehouse, BASE_SPELLS.name, store).outputMode("complete")
+def _years_reached(within_years: Table, bases: DataFrame, years: Collection[Partition]) -> set[Partition]:
+    """These years, and those that spells of ``bases`` may run on into because they come near a turn of the year."""
+    gap = f"INTERVAL {SPELL_GAP_HOURS} HOURS"
+    near = f"explode(array(year(first_pickup_at - {gap}), year(last_pickup_at + {gap})))"
+    reached, new, stored = set(years), set(years), set(within_years.partitions())
+    while new and stored - reached:
+        touching = within_years.read(new).join(bases, _BASE, "left_semi").selectExpr(near).distinct()
+        new = set(map(tuple, touching.collect())) - reached
+        reached |= new
+    return reached
 
 
-def joined_spells(periods: DataFrame) -> DataFrame:
-    """Join a base's active periods wherever the gap between them is short enough."""
-    in_order = Window.partitionBy("dispatching_base_num").orderBy("first_pickup_at")
+def joined_spells(periods: DataFrame, *apart: Column) -> DataFrame:
+    """Join a base's active periods wherever the gap between them is short enough, unless they differ in ``apart``."""
+    in_order = Window.partitionBy(_BASE, *apart).orderBy("first_pickup_at")
     gap = F.col("first_pickup_at") - F.lag("last_pickup_at").over(in_order)
     return (
         periods.withColumn("resumes", gap > F.expr(f"INTERVAL {SPELL_GAP_HOURS} HOURS"))
         .withColumn("spell", F.count_if("resumes").over(in_order))
-        .groupBy("dispatching_base_num", "spell")
+        .groupBy(_BASE, *apart, "spell")
         .agg(
             F.min("first_pickup_at").alias("first_pickup_at"),
             F.max("last_pickup_at").alias("last_pickup_at"),
             F.sum("row_count").alias("row_count"),
         )
-        .drop("spell")
+        .select(*BASE_SPELLS.columns)
     )
 
 

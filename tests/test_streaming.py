@@ -1,6 +1,6 @@
 """The streaming jobs give the same tables for any order of arrival, across restarts and replays."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,15 +11,15 @@ from curbflow.months import file_months
 from curbflow.operators.frames import small_frame
 from curbflow.plans.bronze import bronze_rows
 from curbflow.plans.cleaning import clean_trips, type_trips
-from curbflow.plans.gold import ROLLUPS
+from curbflow.plans.gold import ROLLUPS, base_rank, zone_demand
 from curbflow.sources.landing import find_files, read_files
 from curbflow.sources.warehouse import Table
 from curbflow.streaming import closed_hours, layers, monitors
-from curbflow.streaming.feeds import drain, monthly_file_feeds, table_feeds
+from curbflow.streaming.feeds import SplitFile, drain, monthly_file_feeds, table_feeds
 from curbflow.streaming.queries import stream_silver_trips
 from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS
 from tests.comparison import assert_same_rows, run_sql
-from tests.rows import NOON, at, fhv, green, land, source, values, yellow
+from tests.rows import NOON, at, fhv, green, land, source, unreadable, values, yellow
 
 
 @pytest.fixture
@@ -175,3 +175,60 @@ def test_hours_close_once_and_a_wrong_clock_closes_none(spark, warehouse, landin
     ]
     assert set(published) <= set(warehouse[closed_hours.CLOSED_HOURS].read().inputFiles())
     assert values(warehouse[closed_hours.LATE_TRIPS].read(), "pickup_at") == [NOON, at(days=1)]
+
+
+@pytest.mark.parametrize("job", [(layers.gold_job, zone_demand), (closed_hours.closed_hours_job,)])
+def test_a_month_that_comes_in_two_batches_is_refused_rather_than_miscounted(spark, warehouse, landing, run, job):
+    def add_part():
+        part = source(spark, "yellow", yellow()).drop("cab_type", "file_year", "file_month")
+        part.write.mode("append").parquet(str(landing / "yellow_tripdata_2023-05.parquet"))
+
+    add_part()
+    run(*job)
+    stored = set(Path(str(warehouse.root)).rglob("*.parquet"))
+    add_part()
+    with pytest.raises(Exception, match=f"{SplitFile.__name__}.*yellow_tripdata_2023-05"):
+        run(*job)
+    assert set(Path(str(warehouse.root)).rglob("*.parquet")) == stored
+
+
+@pytest.mark.parametrize("rollup", [zone_demand, base_rank], ids=lambda rollup: rollup.table.name)
+def test_a_load_neither_scans_nor_rewrites_the_gold_of_other_times(spark, warehouse, landing, run, rollup):
+    def deliver(month, *days):
+        land(spark, landing, "yellow", month, *(yellow(at(days=day)) for day in days))
+        land(spark, landing, "fhv", month, *(fhv(pickup=at(days=day)) for day in days))
+        run(layers.gold_job, rollup)
+
+    deliver("2023-05", -400, -40, 0)
+    with unreadable(warehouse.root, "trip_*=2022*"), unreadable(warehouse.root, "trip_month=202303"):
+        deliver("2023-06", 0, 40)
+    assert values(warehouse[rollup.table].read(), "month(trip_date)", "trip_count") == [(3, 1), (3, 1), (5, 2), (6, 1)]
+
+
+def test_spells_are_rejoined_only_in_the_years_that_they_run_through(spark, warehouse, landing, run):
+    tireless = [fhv("K2", datetime(2021, 12, 31) + timedelta(hours=6 * step)) for step in range(4 * 367)]
+    land(spark, landing, "fhv", "2023-01", fhv(pickup=datetime(2019, 5, 1)), fhv(), *tireless)
+    run(monitors.base_activity_job)
+    land(spark, landing, "fhv", "2023-02", fhv("K2", datetime(2023, 1, 2)), fhv(pickup=at(hours=1)))
+    with unreadable(warehouse.root, "trip_year=2019"), unreadable(warehouse.root, "base_periods/trip_year=202[12]"):
+        run(monitors.base_activity_job)
+        forget_last_commit(warehouse)
+        run(monitors.base_activity_job)
+    assert values(warehouse[monitors.BASE_SPELLS].read(), "*") == [
+        ("K00001", datetime(2019, 5, 1), datetime(2019, 5, 1), 1),
+        ("K00001", NOON, at(hours=1), 2),
+        ("K2", datetime(2021, 12, 31), datetime(2023, 1, 2), len(tireless) + 1),
+    ]
+
+
+def test_closing_hours_reads_only_what_the_last_batch_left_open(spark, warehouse, landing, run):
+    def deliver(month, *days):
+        land(spark, landing, "yellow", month, *(yellow(at(days=day)) for day in days))
+        run(closed_hours.closed_hours_job, timedelta(days=10))
+
+    deliver("2023-05", 0, 70)
+    deliver("2023-06", 40)
+    with unreadable(warehouse.root, "batch=0"):
+        deliver("2023-07", 70, 85)
+    published = warehouse[closed_hours.CLOSED_HOURS].read()
+    assert values(published, "month(trip_date)", "trip_count", "batch") == [(5, 1, 1), (6, 1, 2), (7, 2, 2)]
