@@ -7,6 +7,7 @@ from curbflow.functions.clock import (
     SECONDS_PER_DAY,
     SECONDS_PER_HOUR,
     day_of_week,
+    file_month_number,
     hour_of_day,
     period_number,
     trip_date,
@@ -60,28 +61,38 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
 
 
 def pickup_waits(trips: DataFrame, horizon_minutes: int = 60) -> DataFrame:
-    """Per cab type, zone and hour of the day, how soon after a dropoff that cab type has its next pickup there.
+    """Per cab type, zone and hour of the day, how long a vehicle that stays after a dropoff waits for a pickup.
 
-    That is the least time for which a vehicle that stays stands idle. ``followed_dropoffs`` have a pickup within
-    the horizon, and ``avg_wait_min`` is their mean. This as-of join runs on whole seconds rather than on trips, and
-    one day at a time: a pickup is also given to the day before if that can still be waiting for it.
+    Each pickup takes one vehicle of its cab type, the one that came last. ``followed_dropoffs`` are taken within the
+    horizon, and ``avg_wait_min`` is their mean. ``avg_idle_min`` also counts the whole horizon for each of the others,
+    so it is high where vehicles are too many. A trip that several files report counts once, as its first file has it.
+
+    Waiting vehicles pile up, and one leaves when the pile next falls below its level. So no pairs are formed, and a
+    window holds at most a row per second of one day, plus the start of the next.
     """
-    horizon = 60 * horizon_minutes
-    ends = trips.selectExpr("cab_type", TRIP_ENDS).withColumn("second", period_number("time", 1))
-    days = f"sequence((second - IF(leaves, {horizon:d}, 0)) DIV {SECONDS_PER_DAY}, second DIV {SECONDS_PER_DAY})"
-    backwards = Window.partitionBy("day", "zone_id", "cab_type").orderBy(F.desc("second"))
+    horizon, place = 60 * horizon_minutes, ("day", "zone_id", "cab_type")
+    first_report = F.min_by("dropoff_zone_id", file_month_number()).alias("dropoff_zone_id")
+    ends = trips.groupBy(*TRIP_KEY).agg(first_report).selectExpr("cab_type", TRIP_ENDS)
+    days = f"sequence((second - {horizon:d}) DIV {SECONDS_PER_DAY}, second DIV {SECONDS_PER_DAY})"
+    pile = (
+        ends.withColumn("second", period_number("time", 1))
+        .selectExpr("*", f"explode({days}) AS day")
+        .groupBy(*place, "second")
+        .agg(F.expr("count_if(NOT leaves) AS arrivals"), F.expr("count_if(leaves) AS pickups"))
+        .withColumn("left", F.sum(F.expr("arrivals - pickups")).over(Window.partitionBy(*place).orderBy("second")))
+        .withColumn("top", F.expr("left + pickups"))
+    )
+    from_then_on = Window.partitionBy(*place, "level").orderBy(F.desc("second"))
     return (
-        ends.selectExpr("*", f"explode({days}) AS day")
-        .groupBy("day", "zone_id", "cab_type", "second")
-        .agg(F.expr("count_if(NOT leaves) AS dropoffs"), F.expr("max(IF(leaves, second, NULL)) AS pickup"))
-        .withColumn("wait", F.min("pickup").over(backwards) - F.col("second"))
-        .where("dropoffs > 0")
-        .selectExpr("*", f"IF(wait <= {horizon:d}, dropoffs, 0) AS followed")
+        pile.selectExpr("*", "explode(sequence(top - greatest(arrivals, pickups) + 1, top)) AS level")
+        .withColumn("wait", F.min(F.expr("IF(level > left, second, NULL)")).over(from_then_on) - F.col("second"))
+        .where(f"level > top - arrivals AND day = second DIV {SECONDS_PER_DAY}")
         .groupBy("cab_type", "zone_id", F.expr(f"CAST(second DIV {SECONDS_PER_HOUR} % 24 AS INT) AS hour_of_day"))
         .agg(
-            F.expr("sum(dropoffs) AS dropoffs"),
-            F.expr("sum(followed) AS followed_dropoffs"),
-            F.expr("try_divide(sum(followed * wait), 60 * sum(followed)) AS avg_wait_min"),
+            F.expr("count(*) AS dropoffs"),
+            F.expr(f"count_if(wait <= {horizon:d}) AS followed_dropoffs"),
+            F.expr(f"avg(wait) FILTER (WHERE wait <= {horizon:d}) / 60 AS avg_wait_min"),
+            F.expr(f"avg(least(wait, {horizon:d})) / 60 AS avg_idle_min"),
         )
     )
 

@@ -155,8 +155,8 @@ def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_pickup_waits(spark: SparkSession, data_dir: str, horizon_minutes: int = 60) -> DataFrame:
     """Show where and when a vehicle that has dropped off its riders soon finds the next ones.
 
-    One row per cab type, zone and hour of the day: its dropoffs, those that a pickup follows within the horizon,
-    and their mean wait.
+    One row per cab type, zone and hour of the day: its dropoffs, those that get a pickup of their own within the
+    horizon, their mean wait, and the mean time that all of them stand idle.
     """
     return fleet.pickup_waits(_read_routed_trips(spark, data_dir), horizon_minutes)
 

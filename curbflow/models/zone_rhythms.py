@@ -64,7 +64,11 @@ def _best_fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """The fit that leaves the fewest clusters empty and, among those, has the least squared distance."""
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(predictionCol="label", k=clusters, seed=seed + start, tol=0.0, maxIter=MAX_ITERATIONS).fit(points)
+        means = KMeans(predictionCol="label", k=clusters, seed=seed + start, tol=0.0, maxIter=MAX_ITERATIONS)
+        model = means.fit(points)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            raise ArithmeticError(f"The clusters have not settled after {MAX_ITERATIONS} iterations.")
+        return model
 
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

@@ -9,6 +9,7 @@ from curbflow.functions.clock import MICROS_PER_SECOND, micros_between, whole_se
 from curbflow.layouts import FIRST_ZONE, LAST_ZONE, TRIP_KEY
 from curbflow.operators.frames import union_all
 from curbflow.plans.cleaning import MAX_MINUTES
+from curbflow.scratch import spooled
 
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 
@@ -73,11 +74,7 @@ def duplicate_keys(trips: DataFrame) -> DataFrame:
 
 def audit(trips: DataFrame) -> DataFrame:
     """Run all four checks in one pass and report, without raising, which of them pass."""
-    row_checks = {
-        "value_rules": F.expr(IMPOSSIBLE_VALUE),
-        "duration": _duration_is_off(),
-        "zone_range": F.expr(OUTSIDE_CITY),
-    }
+    row_checks = _row_checks()
     per_key = trips.groupBy(*TRIP_KEY).agg(
         F.count("*").alias("copies"), *(F.count_if(broken).alias(name) for name, broken in row_checks.items())
     )
@@ -90,6 +87,19 @@ def audit(trips: DataFrame) -> DataFrame:
     return results.selectExpr("check_name", "checked_rows", "violations", "violations = 0 AS passed")
 
 
+def violating_rows(trips: DataFrame) -> DataFrame:
+    """The rows behind :func:`audit`, whole, and once for each check that they fail, with its ``check_name``.
+
+    Every row of a repeated key is listed. The repeated keys are stored first, so that Spark can broadcast them if
+    they are few and split them if one is frequent.
+    """
+    failed = F.array_compact(F.array(*(F.when(broken, name) for name, broken in _row_checks().items())))
+    key = F.struct(*TRIP_KEY).alias("_key")
+    repeated = trips.select(key, "*").join(spooled(duplicate_keys(trips).select(key)), "_key", "left_semi")
+    on_their_own = trips.select(F.explode(failed).alias("check_name"), "*")
+    return on_their_own.union(repeated.select(F.lit("duplicate_keys"), *trips.columns))
+
+
 def first_examples(violations: Mapping[str, DataFrame], per_check: int = 50) -> DataFrame:
     """Number the earliest few violations of each named check, for a person to look at."""
     order = [F.asc_nulls_last(column) for column in ("pickup_at", "dropoff_at", "cab_type", "pickup_zone_id")]
@@ -118,6 +128,10 @@ def primary_key_check(name: str, rows: DataFrame, key: Sequence[str]) -> DataFra
     )
 
 
+def _row_checks() -> dict[str, Column]:
+    return {"value_rules": F.expr(IMPOSSIBLE_VALUE), "duration": _duration_is_off(), "zone_range": F.expr(OUTSIDE_CITY)}
+
+
 def _duration_is_off() -> Column:
     stored = F.expr(f"rint(trip_duration_min * {MICROS_PER_MINUTE})")
     return F.abs(stored - micros_between("pickup_at", "dropoff_at")) > MICROS_PER_MINUTE

@@ -1,6 +1,6 @@
 """Noticing a file whose trips are all valid but unlike the last file's: other units, a shifted clock, new zones."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.layouts import FILE_MONTH, SOURCE_FILE
@@ -12,6 +12,9 @@ BUCKETS = {
     **{name: f"rint(log2({name}))" for name in ("trip_duration_min", "trip_distance", "fare_amount")},
 }
 
+# A rotation of the hours must lower their chi-square by this much, which chance all but never does.
+CLOCK_EVIDENCE = 25
+
 
 def distribution_shifts(trips: DataFrame, tolerated: float = 0.1) -> DataFrame:
     """Compare each file's clean trips with those of the latest earlier file of its cab type, feature by feature.
@@ -19,6 +22,10 @@ def distribution_shifts(trips: DataFrame, tolerated: float = 0.1) -> DataFrame:
     ``shift`` is the share of trips that would have to change buckets for the two files to agree (the total
     variation distance). ``noise`` is the shift that chance alone gives files of these sizes. ``alert`` is raised
     when the shift exceeds twice the noise by more than ``tolerated``.
+
+    A clock that is an hour off moves too few trips for that, since neighbouring hours are alike. So the hours are also
+    rotated: ``clock_shift_hours`` is the rotation that fits best, if it at least halves the chi-square distance and
+    lowers it by ``CLOCK_EVIDENCE``. It raises the alert too, and is otherwise null.
     """
     features = ", ".join(f"'{name}', CAST({bucket} AS INT)" for name, bucket in BUCKETS.items())
     histograms = (
@@ -36,12 +43,28 @@ def distribution_shifts(trips: DataFrame, tolerated: float = 0.1) -> DataFrame:
     side_by_side = "(bucket, new, old) -> struct(coalesce(new, 0) AS new, coalesce(old, 0) AS old)"
     return (
         histograms.withColumns({f"earlier_{name}": F.lag(name).over(in_order) for name in ("trip_count", "counts")})
+        .withColumn("clock_shift_hours", F.when(F.col("feature") == "pickup_hour", _clock_shift()))
         .selectExpr("*", f"inline(map_values(map_zip_with(counts, earlier_counts, {side_by_side})))")
         .selectExpr("*", "(new + old) / (trip_count + earlier_trip_count) AS share")
-        .groupBy(*SOURCE_FILE, "feature", "trip_count", "earlier_trip_count")
+        .groupBy(*SOURCE_FILE, "feature", "trip_count", "earlier_trip_count", "clock_shift_hours")
         .agg(
             F.expr("sum(abs(new / trip_count - old / earlier_trip_count)) / 2 AS shift"),
             F.expr("sum(sqrt(share * (1 - share) * (1 / trip_count + 1 / earlier_trip_count) / (2 * pi()))) AS noise"),
         )
-        .withColumn("alert", F.expr("shift - 2 * noise") > tolerated)
+        .withColumn("alert", (F.expr("shift - 2 * noise") > tolerated) | F.isnotnull("clock_shift_hours"))
     )
+
+
+def _clock_shift() -> Column:
+    def chi_square(hours_later: Column) -> Column:
+        def plus_hour(total: Column, hour: Column) -> Column:
+            new = F.zeroifnull(F.try_element_at("counts", F.pmod(hour + hours_later, F.lit(24)))).cast("double")
+            old = F.zeroifnull(F.try_element_at("earlier_counts", hour)).cast("double")
+            scale = F.sqrt(F.col("earlier_trip_count") / F.col("trip_count"))
+            return total + F.zeroifnull(F.try_divide((new * scale - old / scale) ** 2, new + old))
+
+        return F.aggregate(F.lit(list(range(24))), F.lit(0.0), plus_hour)
+
+    fits = F.transform(F.lit(list(range(-11, 13))), lambda by: F.struct(chi_square(by).alias("misfit"), by.alias("by")))
+    best, unrotated = F.array_min(fits), chi_square(F.lit(0))
+    return F.when(best.misfit <= F.least(unrotated / 2, unrotated - CLOCK_EVIDENCE), best.by)

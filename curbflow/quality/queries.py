@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.layouts import METERED
+from curbflow.layouts import METERED, TRIP_COLUMNS
 from curbflow.operators.filters import where_computed
 from curbflow.operators.frames import union_all
 from curbflow.plans.cleaning import FIRST_YEAR, LAST_YEAR
@@ -86,6 +86,17 @@ def silver_audit(spark: SparkSession, data_dir: str, destination: str | None = N
     return checks.audit(store_silver(Warehouse(spark, destination), read_typed_trips(spark, data_dir)).read())
 
 
+def silver_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stored silver rows that fail the audit, each with its ``trip_id`` and the ``check_name``.
+
+    A row appears once for each check that it fails. On a folder of source tables, silver is written first.
+    """
+    trips = stored_table(spark, data_dir, CLEAN_TRIPS)
+    if trips is None:
+        trips = store_silver(Warehouse(spark), read_typed_trips(spark, data_dir)).read()
+    return checks.violating_rows(trips.select("trip_id", *TRIP_COLUMNS))
+
+
 def bronze_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, unreadable and parsed values of each time and number column in each file.
 

@@ -150,17 +150,38 @@ def test_concurrency_carries_over_midnight_and_ends_before_it_starts(spark):
 
 def test_a_wait_runs_over_midnight_and_up_to_the_horizon(spark):
     late_evening = at(hours=11, minutes=20)
-    arrivals = [trip(late_evening, dropoff_zone_id=zone) for zone in (5, 5, 6, 7)]
+    arrivals = [trip(late_evening, pickup_zone_id=100 + zone, dropoff_zone_id=zone) for zone in (5, 6, 7)]
     waits = {5: 3600, 6: 3601, 7: 0}
     departures = [trip(at(hours=11.5, seconds=wait), pickup_zone_id=zone) for zone, wait in waits.items()]
     found = fleet.pickup_waits(typed(spark, *arrivals, *departures, ride("K1", at(hours=11.6), pickup_zone_id=6)))
     assert values(found.where("zone_id > 2").drop("cab_type"), "*") == [
-        (5, 23, 2, 2, 60),
-        (6, 23, 1, 0, None),
-        (7, 23, 1, 1, 0),
+        (5, 23, 1, 1, 60, 60),
+        (6, 23, 1, 0, None, 60),
+        (7, 23, 1, 1, 0, 0),
     ]
 
 
+def test_one_pickup_serves_one_of_a_hundred_vehicles_even_if_it_is_resent(spark):
+    arrivals = [trip(pickup_zone_id=100 + number, dropoff_zone_id=5) for number in range(100)]
+    pickups = [trip(at(minutes=20), pickup_zone_id=5, file_month=month) for month in (5, 6)]
+    found = fleet.pickup_waits(typed(spark, *arrivals, *pickups)).where("zone_id = 5")
+    assert values(found, "dropoffs", "followed_dropoffs", "avg_wait_min", "avg_idle_min") == [(100, 1, 10, 59.5)]
+
+
+def test_waits_equal_a_pile_of_vehicles_played_through(spark):
+    dice = np.random.default_rng(0)
+    spans = set(zip(dice.integers(600, 900, 400).tolist(), dice.integers(1, 40, 400).tolist()))
+    pile, waits = [], []
+    for minute, is_pickup in sorted(end for start, length in spans for end in ((start, True), (start + length, False))):
+        if not is_pickup:
+            pile.append(minute)
+        elif pile and minute - pile[-1] <= 5:
+            waits.append(minute - pile.pop())
+    trips = typed(spark, *(trip(at(minutes=start), 60 * length, dropoff_zone_id=1) for start, length in spans))
+    totals = ("sum(dropoffs)", "sum(followed_dropoffs)", "round(sum(followed_dropoffs * avg_wait_min))")
+    assert values(fleet.pickup_waits(trips, 5), *totals) == [(len(spans), len(waits), sum(waits))]
+
+
 def test_trips_can_be_pooled_up_to_the_wait_but_not_with_their_own_copies(spark):
     across_the_hour = [trip(at(minutes=-1)), ride("K1", at(minutes=4))]
     just_apart = [trip(at(hours=2)), trip(at(hours=2, minutes=5, microseconds=1))]

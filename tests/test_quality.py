@@ -5,15 +5,17 @@ from datetime import timedelta
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbflow.operators.frames import small_frame
 from curbflow.plans.bronze import bronze_rows
 from curbflow.plans.cleaning import type_trips
 from curbflow.plans.gold import ROLLUPS
-from curbflow.plans.inputs import read_raw_trips
-from curbflow.plans.silver import silver_rows
+from curbflow.plans.inputs import read_clean_trips, read_raw_trips
+from curbflow.plans.silver import silver_rows, stamped
 from curbflow.quality import charges, checks, drift, losses, queries, source_files
 from curbflow.quality.near_duplicates import resent_groups
+from curbflow.tables import CLEAN_TRIPS
 from tests.comparison import assert_same_rows
 from tests.rows import at, ride, source, trip, typed, values, yellow
 
@@ -97,6 +99,33 @@ def test_a_file_in_other_units_is_flagged_but_a_tiny_one_is_not(spark):
     ]
 
 
+@pytest.mark.parametrize("hours", [1, -1, 0])
+def test_a_clock_that_is_one_hour_off_is_flagged_and_sound_files_are_not(spark, data_root, hours):
+    trips = read_clean_trips(spark, str(data_root / "sf0.1"), needs=["trip_distance", "fare_amount"])
+    moved = f"IF(cab_type = 'yellow' AND file_month = 6, pickup_at + INTERVAL {hours} HOURS, pickup_at)"
+    alerts = drift.distribution_shifts(trips.withColumn("pickup_at", F.expr(moved))).where("alert")
+    there_and_back = [("yellow", 6, hours), ("yellow", 7, -hours)]
+    assert values(alerts, "cab_type", "file_month", "clock_shift_hours") == (there_and_back if hours else [])
+
+
+def test_the_rows_at_fault_in_a_stored_table_are_listed(spark, warehouse):
+    sound = [trip(at(hours=hour)) for hour in range(6)]
+    faults = [{"fare_amount": 0.0}, {"trip_duration_min": 11.1}, {"dropoff_zone_id": 264, "trip_distance": -1.0}]
+    rows = [*(row | fault for row, fault in zip(sound, faults)), *sound[3:], sound[3] | {"file_month": 6}]
+    warehouse[CLEAN_TRIPS].overwrite(stamped(typed(spark, *rows)))
+    found = queries.silver_violations(spark, str(warehouse.root))
+    assert values(found, "hour(pickup_at)", "file_month", "check_name") == [
+        (12, 5, "value_rules"),
+        (13, 5, "duration"),
+        (14, 5, "value_rules"),
+        (14, 5, "zone_range"),
+        (15, 5, "duplicate_keys"),
+        (15, 6, "duplicate_keys"),
+    ]
+    at_fault = warehouse[CLEAN_TRIPS].read().where("hour(pickup_at) < 16")
+    assert set(values(found, "trip_id")) == set(values(at_fault, "trip_id"))
+
+
 def groups_by_brute_force(rows):
     def linked(one, other):
         close = all(abs(one[time] - other[time]) <= timedelta(seconds=15) for time in ("pickup_at", "dropoff_at"))
