@@ -84,4 +84,5 @@ def _grow(levels: list, residuals: np.ndarray, curvatures: np.ndarray, rows: np.
     feature, rank = best
     values, ranks = levels[feature]
     sides = (rows[ranks[rows] <= rank], rows[ranks[rows] > rank])
-    return Split(feature, float(values[rank]), *(_grow(levels, residuals, curvatures, side, depth - 1) for side in sides))
+    branches = (_grow(levels, residuals, curvatures, side, depth - 1) for side in sides)
+    return Split(feature, float(values[rank]), *branches)

@@ -57,8 +57,8 @@ def extract_main_text(pages: DataFrame, labeller: Weights) -> DataFrame:
     that is null, empty or without main text has an empty text. Null ids and urls and repeated rows are passed on, and
     an empty table gives no rows.
     """
-    html = F.make_valid_utf8(or_empty("html")).alias("html")
-    texts = map_records(pages.select("page_id", "url", html), partial(_extract, labeller), "page_id long, url string, text string")
+    sources = pages.select("page_id", "url", F.make_valid_utf8(or_empty("html")).alias("html"))
+    texts = map_records(sources, partial(_extract, labeller), "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

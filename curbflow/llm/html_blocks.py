@@ -16,7 +16,9 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark nobr picture q rp rt "
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
-UNSHOWN_TAGS = frozenset("audio button canvas iframe noscript script select style svg template textarea title video".split())
+UNSHOWN_TAGS = frozenset(
+    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+)
 # Start tags that end an open element whose end tag may be left out.
 _IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _IMPLIED_ENDS |= {"tr": {"td", "th", "tr"}, "body": {"head"}}

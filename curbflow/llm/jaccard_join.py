@@ -13,7 +13,6 @@
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -86,7 +85,9 @@ def _classes(docs: DataFrame, width: int, similarity: float, sets_per_group: int
 
 def _shingled(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Every row with the size of its set. Only a row that may have a partner has the set itself and its digest."""
-    texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(0)).alias("owner"), row_key("doc_id").alias("key"), utf8("text"))
+    owner = F.coalesce("doc_id", F.lit(0)).cast("long").alias("owner")
+    texts = docs.select("doc_id", owner, row_key("doc_id").alias("key"), utf8("text"))
+    # The counts of rows that share an id can't be told apart, so those rows all enter the matrix.
     sole_owners = texts.groupBy("owner").count().where("count = 1")
     private = spooled(private_shingles(texts, width).join(sole_owners, "owner", "left_semi"))
 
@@ -108,8 +109,8 @@ def _shingled(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 def _grouped(sets: DataFrame, shingles: DataFrame, sets_per_group: int) -> DataFrame:
     """Partition the sets into groups. Sorting by range spreads an anchor with many sets over many tasks."""
     choices = sets.select("set_id", F.explode("lowest").alias("anchor"))
-    shared = choices.groupBy("anchor").count().where("count > 1")
-    anchors = choices.join(spooled(shared), "anchor", "left_semi").groupBy("set_id").agg(F.min("anchor").alias("anchor"))
+    shared = spooled(choices.groupBy("anchor").count().where("count > 1"))
+    anchors = choices.join(shared, "anchor", "left_semi").groupBy("set_id").agg(F.min("anchor").alias("anchor"))
     anchor = F.coalesce("anchor", F.col("lowest")[0]).alias("anchor")
     anchored = sets.join(anchors, "set_id", "left").join(shingles, "digest")
     order = ("anchor", "lowest", "digest")

@@ -14,24 +14,26 @@ from curbflow.llm.html_blocks import Block, leaf_blocks
 
 # The parts of a page: the tag that HTML has for each, usual class names, and usual wording.
 PARTS = {
-    "menu": ("nav", "nav navbar navigation menu main-menu topnav breadcrumb pagination", "Home|About|Contact|News|Log in"),
+    "menu": ("nav", "nav navbar navigation menu main-menu topnav breadcrumb pagination", "Home|About|Contact|Log in"),
     "header": ("header", "header site-header masthead top topbar branding logo", "Welcome to|Skip to content"),
     "footer": ("footer", "footer site-footer bottom foot copyright legal", "© 2020|All rights reserved.|Privacy Terms"),
     "sidebar": ("aside", "sidebar side widget rail related recommended popular teaser", "Related|Most read|Read more"),
     "notice": ("div", "cookie cookie-banner consent gdpr notice alert popup modal", "We use cookies.|Accept|Notice:"),
     "advert": ("div", "ad ads advert advertisement ad-slot banner sponsor sponsored promo", "Advertisement|Sponsored"),
-    "form": ("form", "newsletter subscribe signup search login form respond", "Subscribe to our newsletter|Email|Search"),
+    "form": ("form", "newsletter subscribe signup search login form respond", "Subscribe|Newsletter|Email|Search"),
     "sharing": ("div", "share social sharing tags tools", "Share|Tweet|Print|Tags:|Follow us"),
     "comments": ("section", "comments comment-list discussion replies responses", "Comments|3 comments|Leave a reply"),
     "comment": ("div", "comment comment-body reply", "says:|wrote:|Reply|2 days ago"),
 }
-ARTICLE_NAMES = "article post entry story content main main-content post-content entry-content article-body text".split()
+ARTICLE_NAMES = (
+    "article post entry story content main main-content post-content entry-content article-body text".split()
+)
 WRAPPER_NAMES = "wrapper wrap container page site row col inner layout box grid".split()
 
 _FURNITURE_TAGS = {"nav", "aside", "footer", "form"}
 _FURNITURE_NAMES = {name for part, (_, names, _) in PARTS.items() if part != "header" for name in names.split()}
 # Marks the article's blocks while a made-up page is read back.
-_MARK = ""
+_MARK = "\ue000"
 
 Example = tuple[list[Block], list[bool]]
 

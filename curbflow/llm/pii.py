@@ -4,6 +4,7 @@ Strict patterns find what is certain. Loose ones propose many more spans, which
 trees are part of the same column expression, so a table is read once, without a shuffle and without leaving the JVM.
 """
 
+import codecs
 from typing import NamedTuple
 
 import numpy as np
@@ -70,7 +71,7 @@ def find_personal_data(docs: DataFrame, detector: Detector) -> DataFrame:
     """
     texts = docs.select("doc_id", F.make_valid_utf8(or_empty("text")).alias("text"))
     # Behind a generator the spans are found once, however many columns or filters use them.
-    found = texts.select("*", F.explode(F.array(let(F.col("text"), lambda text: _spans(text, detector)))).alias("spans"))
+    found = texts.withColumn("spans", F.explode(F.array(let(F.col("text"), lambda text: _spans(text, detector)))))
     return found.select("doc_id", "spans", _redacted(F.col("text"), F.col("spans")).alias("redacted"))
 
 
@@ -125,7 +126,8 @@ def _redacted(text: Column, spans: Column) -> Column:
     def rebuilt(wide: Column, ordered: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             """In UTF-32 an offset needs no search. The byte order mark keeps one in the text from being dropped."""
-            return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to_end_of(span: Column, number: Column) -> Column:
             mark = F.format_string("[%s]", F.upper(span.kind))

@@ -84,21 +84,27 @@ STRICT = (
 _FIRST_DIGIT = r"[0-9](?<![0-9A-Za-z][0-9])"
 _AT = r"(?: ?[\[({<](?i:at)[\])}>] ?| (?i:at) | ?@ ?)"
 _DOT = r"(?: ?[\[({<](?i:dot)[\])}>] ?| (?i:dot) |\.)"
-_SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|key)"
+_MAILBOX = r"(?<![\p{L}\w.%+-])[\p{L}\w.%+-]{1,64}+"
+_CARD_GROUPS = r"([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})"
+_AREA_CODE = r"[(0-9](?<![\w+][(0-9])[0-9]{1,4}+(?:\) ?|[ ./-])"
+# The two short looks back spare most positions the long one.
+_AFTER_SECRET_NAME = (
+    r"(?<=[=:\"' ])(?<=[=:] ?[\"']?)(?<=(?i:password|passwd|pwd|secret|token|key)[\"']? ?[=:] ?[\"']?)"
+)
 
 # These aim at recall. Their spans overlap each other's and the strict ones.
 LOOSE = (
-    Generator("email", "spelt at", rf"(?<![\p{{L}}\w.%+-])[\p{{L}}\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,6}}+"),
+    Generator("email", "spelt at", rf"{_MAILBOX}{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,6}}+"),
     Generator("ip", "digit", rf"{_FIRST_DIGIT}[0-9]{{0,2}}+(?:(?:\[\.\]|\(\.\)|\.)[0-9]{{1,3}}+){{3}}(?![0-9])"),
     Generator("ip", "assignment", r"(?<![\w:])(?:[0-9A-Fa-f]{1,4}+::?+){2,7}[0-9A-Fa-f]{1,4}+(?![\w:])"),
     Generator("card", "digit", rf"{_FIRST_DIGIT}[0-9]{{12,18}}+(?![0-9A-Za-z])"),
-    Generator("card", "digit", rf"{_FIRST_DIGIT}[0-9]{{3}}([ .-])(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}|[0-9]{{6}}\1[0-9]{{5}})(?![0-9])"),
-    Generator("phone", "digit", r"[(0-9](?<![\w+][(0-9])[0-9]{1,4}+(?:\) ?|[ ./-])(?:[0-9]{2,4}+[ .-]){0,3}[0-9]{2,8}+(?!\w)"),
+    Generator("card", "digit", rf"{_FIRST_DIGIT}[0-9]{{3}}{_CARD_GROUPS}(?![0-9])"),
+    Generator("phone", "digit", _AREA_CODE + r"(?:[0-9]{2,4}+[ .-]){0,3}[0-9]{2,8}+(?!\w)"),
     Generator("phone", "digit", r"\+[0-9]{1,3}[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
     Generator("phone", "digit", rf"{_FIRST_DIGIT}[0-9]{{8,11}}+(?!\w)"),
     Generator("ssn", "digit", rf"{_FIRST_DIGIT}[0-9]{{2}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}(?!\w)"),
     Generator("iban", "digit", r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?(?!\w)"),
-    Generator("secret", "assignment", rf"(?<=[=:\"' ])(?<=[=:] ?[\"']?)(?<={_SECRET_NAME}[\"']? ?[=:] ?[\"']?)[\w/+!@-]{{6,}}+"),
+    Generator("secret", "assignment", _AFTER_SECRET_NAME + r"[\w/+!@-]{6,}+"),
     Generator("secret", "digit", r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{20,}+"),
 )
 

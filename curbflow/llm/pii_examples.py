@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LABELS_OF_NUMBERS = "order|order number|Order no.|invoice|serial number|tracking code|ref|SKU|item|ticket|part number"
+_LABELS_OF_SECRETS = 'token = "|password=|api_key: |secret="'
 
 # Each entry: the kind, or None if harmless; its formats; and what may introduce it, where nothing is a choice too.
 TEMPLATES = (
-    ("email", "~ [at] ~ [dot] com|~(at)~(dot)org|~.~ at ~ dot net|~ AT ~ DOT com|~ @ ~.com|~[at]~.de", "||mail|write to"),
-    ("email", "~é~@~.fr|~ü.##@~#.~.com|~.~@~.org", "||contact:|e-mail"),
+    ("email", "~ [at] ~ [dot] com|~(at)~(dot)org|~.~ at ~ dot net|~ AT ~ DOT com", "||mail|write to"),
+    ("email", "~ @ ~.com|~[at]~.de|~é~@~.fr|~ü.##@~#.~.com|~.~@~.org", "||contact:|e-mail"),
     ("ip", "&[.]&[.]&[.]&|&.&.&[.]&|&.&.&.&|2001:db8:%%%%::%%%|fe80::%%%%:%%%:%%%%:%%%%", "||IP|client|login from"),
     ("ip", "%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%|2###:%%%:%%:%::%", "||IP address|host:"),
-    ("card", "4##############?|5### #### #### ###?|4###-####-####-###?|37## ###### ####?|4###.####.####.###?", "||card"),
+    ("card", "4##############?|5### #### #### ###?|4###-####-####-###?", "||card"),
+    ("card", "37## ###### ####?|4###.####.####.###?", "||card"),
     ("card", "################|#### #### #### ####|####-####-####-####", "|||Visa|credit card number:|paid with"),
     ("card", "###############|##############|###################", "card|Amex|debit card no."),
     ("phone", "(###) ###-####|###-###-####|###.###.####|+1 (###) ###-####|+## ### ### ####", "||call|Tel.|phone:"),
@@ -28,13 +30,13 @@ TEMPLATES = (
     ("ssn", "###-##-####", "||SSN|social security number"),
     ("ssn", "#########|### ## ####", "SSN|SSN:|social security no.|taxpayer id"),
     ("iban", "DE!! #### #### #### #### ##|GB!!^^^^##############|FR!! #### #### #### #### #### ###", "||IBAN|account"),
-    ("secret", f"{'%' * 40}|{'%' * 32}|{'%' * 18}|{'*' * 24}|~##|~#~!|{'*' * 10}", 'token = "|password=|api_key: |secret="'),
+    ("secret", f"{'%' * 40}|{'%' * 32}|{'%' * 18}|{'*' * 24}|~##|~#~!|{'*' * 10}", _LABELS_OF_SECRETS),
     ("secret", f"AKIA{'^' * 16}|ghp_{'*' * 36}|sk_live_{'*' * 24}|AIza{'*' * 35}", "||key|Bearer"),
     (None, "################|#############|##########|#########|###-###-####|####-####-####-####", _LABELS_OF_NUMBERS),
     (None, "#########|##########|############|16###########|##############|##################", "||timestamp|total"),
     (None, "978##########|978-#-###-#####-#|978-##-####-###-#", "|ISBN|ISBN:"),
     (None, "20##-0#-1#|1#.0#.20##|0#/1#/19##|19##-20##|19## 19## 20##|20##-0#-2# 1#|1#:3#:0#|0#:1#:2#", "||on|date"),
-    (None, "##.##|###.##|####.###|##-##|###-###|## ###|## ### ###|## ## ##|##/##|##.######|###-####|## ####", "||pages"),
+    (None, "###.##|####.###|##-##|###-###|## ###|## ### ###|## ## ##|##/##|##.######|###-####|## ####", "||pages"),
     (None, "#.#.###.9##|3##.&.&.4##|&.&.&.&.&|#.9##.###.###", "||version|release|section"),
     (None, f"{'%' * 40}|{'%' * 32}|{'%' * 64}|~_~_~_#_~_~|~~~#~~", "||commit|sha|checksum:|md5 ="),
     (None, "~ at ~.com|~ at ~.~|~ (at) ~.~ ~|AB## #### ####|XY##^^^^^^^^^^^^", "||see|available"),

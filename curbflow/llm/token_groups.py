@@ -42,7 +42,8 @@ class Group(NamedTuple):
 
     def as_record(self) -> tuple:
         """The values of ``GROUP_SCHEMA``."""
-        longs = np.concatenate([[len(self.members), len(self.union)], self.members, self.copies, self.sizes, self.union])
+        shape = len(self.members), len(self.union)
+        longs = np.concatenate([shape, self.members, self.copies, self.sizes, self.union])
         size_classes = sorted({int(size).bit_length() for size in self.sizes})
         return int(self.members[0]), self.union, size_classes, longs.tobytes() + self.columns.tobytes()
 

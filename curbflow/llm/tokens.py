@@ -17,7 +17,7 @@ from curbflow.llm.batches import chunks
 ID_BYTES = 4
 
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_PROBE = "It's  a\tProbe, naïve ÉTÉ... Straße?!\n\nx1-2 (ΟΔΟΣ) é ́ a b 東京 "
+_PROBE = "It's  a\tProbe, naïve ÉTÉ... Straße?!\n\nx1-2 (ΟΔΟΣ) e\u0301 \u0301 a\u00a0b 東京 "
 _CHARACTERS_PER_CALL = 1 << 16
 _PIECES_PER_LINE = 256
 

@@ -53,7 +53,8 @@ def page_records(
     captures = captures.join(broadcast_if_few(originals, originals.count()), "digest", "left")
 
     revisit = F.coalesce(F.col("original") != F.col("page"), F.lit(False))
-    http = _lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    size = F.length("payload")
+    http = _lines("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": size})
     warc = _lines(
         "WARC/1.1",
         {
@@ -66,7 +67,7 @@ def page_records(
             "WARC-Profile": F.when(revisit, REVISIT_PROFILE),
             "WARC-Refers-To": F.when(revisit, _record_id("original")),
             "Content-Type": "application/http; msgtype=response",
-            "Content-Length": F.octet_length(http) + F.when(revisit, 0).otherwise(F.length("payload")),
+            "Content-Length": F.octet_length(http) + F.when(revisit, 0).otherwise(size),
         },
     )
     header = F.concat(warc, http).cast("binary").alias("header")

@@ -13,8 +13,9 @@ def corpus_dir(data_root, tmp_path_factory):
     source, folder = data_root / "sf0.01", tmp_path_factory.mktemp("corpus")
     pages = pq.read_table(source / "pages.parquet")
     fetched_again = [*pages["html"].to_pylist()[:20], *pages["html"].to_pylist()[:5], None, "", "<p>tiny", "<p>tiny"]
+    odd_texts = [None, "", " ", "a", "A"]
     added = {
-        "documents": [{"doc_id": 10**6 + number, "text": text} for number, text in enumerate([None, "", " ", "a", "A"])],
+        "documents": [{"doc_id": 10**6 + number, "text": text} for number, text in enumerate(odd_texts)],
         "pages": [{"page_id": 10**6 + number, "html": html} for number, html in enumerate(fetched_again)],
     }
     for name, rows in added.items():

@@ -30,7 +30,7 @@ ODD_DOCUMENTS = [
     (9003, " \t\r\n\x0b\x0c", None),
     (9004, "One", None),
     (9005, "one  TWO", "odd"),
-    (9006, "ÉTÉ été 😀 東京 \x00 ﻿ é", "ödd"),
+    (9006, "ÉTÉ\u00a0été 😀 東京 \x00 \ufeff e\u0301", "ödd"),
     (9007, "said twice over and over", "odd"),
     (9007, "said twice over and over", "odd"),
     (9008, "an id with", "odd"),

@@ -38,7 +38,7 @@ def test_neither_a_large_group_nor_a_common_opening_fills_a_range(spark):
 
 
 def test_dropping_returns_whole_rows_as_they_were(spark):
-    rows = [(3, "Same  Words"), (2, " same words"), (7, "plain"), (7, "plain"), (5, None), (6, ""), (None, "new")]
+    rows = [(3, "Same  Words"), (2, " same\u00a0words"), (7, "plain"), (7, "plain"), (5, None), (6, ""), (None, "new")]
     docs = with_clashes(documents(spark, rows), "content rest row range kept keep_id cut whole")
     kept = drop_copies(docs, case_and_space_folded)
     assert kept.columns == docs.columns

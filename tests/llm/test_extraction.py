@@ -52,7 +52,7 @@ def labeller(spark, corpus_dir):
         ("<p>a<span hidden>x</span>b<button>no</button></p><div style='display: none'><p>x</div>c", ["ab", "c"]),
         ("a<span hidden><span>x</span>y</span>b", ["ab"]),
         ("</div></b><P TITLE='a>b'>1 < 2 <i>cut", ["1 < 2 cut"]),
-        (f"<![odd]>a&#{'9' * 5000};", ["a�"]),
+        (f"<![odd]>a&#{'9' * 5000};", ["a\ufffd"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("", []),
     ],

@@ -40,7 +40,8 @@ def families():
     """Texts that drift from one another edit by edit, around one large family and a passage that many share."""
     dice, texts = random.Random(0), []
     for family in range(45):
-        members = [(prose(dice.choice((2, 6, 30, 62, 130)), family) + f" {prose(40, 'all')}" * (family % 3 == 0)).split()]
+        passage = prose(40, "shared").split() if family % 3 == 0 else []
+        members = [prose(dice.choice((2, 6, 30, 62, 130)), family).split() + passage]
         for _ in range(150 if family == 3 else dice.randrange(8)):
             words = list(dice.choice(members))
             at = dice.choice((0, len(words), dice.randrange(len(words) + 1)))

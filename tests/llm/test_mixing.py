@@ -45,7 +45,7 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, budget):
 
 
 def test_a_deep_tree_meets_the_targets_whatever_the_partitions(spark):
-    rows = [(n, "w " * (1 + n * n % 97), "hot" if n % 3 else "Zaé😀￿"[n % 5]) for n in range(600)] + ODD_DOCUMENTS
+    rows = [(n, "w " * (1 + n * n % 97), "hot" if n % 3 else "Zaé😀\uffff"[n % 5]) for n in range(600)] + ODD_DOCUMENTS
     plans = [plan_mix(documents(spark, rows, parts), (3, 1, 2), 1.5, fan_in=8).collect() for parts in (1, 7)]
     assert bag(plans[0]) == bag(plans[1])
     assert bag(row[:2] for row in plans[0]) == bag((row[0], len((row[1] or "").encode().split())) for row in rows)

@@ -16,7 +16,7 @@ from curbflow.llm.tokens import Encoder, packed_ids, tokenizer_definition
 from curbflow.operators.frames import small_frame
 from tests.llm.rows import ODD_DOCUMENTS, bag, documents, prose, with_clashes
 
-FRAGMENTS = [*" \n\t\x1c\x85 ́.,'!<|>×÷ªİΣ😀東7", "'s", "'LL", "Été", "STRAßE", "ÿÞð", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\x1c\x85\u00a0\u0301.,'!<|>×÷ªİΣ😀東7", "'s", "'LL", "Été", "STRAßE", "ÿÞð", "word", "<|endoftext|>"]
 
 
 @cache
@@ -50,7 +50,8 @@ def sequences_within(limits, packed):
 @given(strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join) | strategies.text()))
 def test_the_encoder_agrees_with_the_tokenizer(name, by_word, texts):
     assert encoder(name).by_word == by_word
-    assert encoder(name).encode(pa.array(texts, pa.string())).to_pylist() == [packed_ids(ids_of(t, name)) for t in texts]
+    encoded = encoder(name).encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == [packed_ids(ids_of(text, name)) for text in texts]
 
 
 def test_every_id_lies_in_exactly_one_piece_of_the_sequences(spark):
@@ -76,8 +77,9 @@ def test_every_id_lies_in_exactly_one_piece_of_the_sequences(spark):
 def test_instructions_keep_all_three_limits(spark):
     # Made-up instructions and answers.
     turns = [(n, prose((2, 40)[n % 2], n), prose((30, 1, 0, 120)[n % 4], -n)) for n in range(200)] + [(0, None, None)]
-    limits, chats = Limits(tokens=256, segments=5, loss_tokens=100), "doc_id long, question string, text string"
-    pieces = token_pieces(small_frame(spark, turns, chats), tokenizer_definition(queries.TOKENIZER), 2, limits, "question")
+    chats = small_frame(spark, turns, "doc_id long, question string, text string")
+    limits = Limits(tokens=256, segments=5, loss_tokens=100)
+    pieces = token_pieces(chats, tokenizer_definition(queries.TOKENIZER), 2, limits, prompt="question")
     packed = pack(pieces, limits).collect()
     with_loss = sum(len(ids_of(answer)) + 1 for _, _, answer in turns)
     assert sum(piece.loss_tokens for piece in packed) == with_loss

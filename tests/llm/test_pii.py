@@ -55,7 +55,7 @@ def test_strict_spans_are_those_of_the_plain_patterns(spark, detector):
 
 def test_context_and_format_decide_what_is_redacted(spark, detector):
     redacted = {
-        "😀 jo@mail.example, ﻿10.0.0.1!": "😀 [EMAIL], ﻿[IP]!",
+        "😀 jo@mail.example, \ufeff10.0.0.1!": "😀 [EMAIL], \ufeff[IP]!",
         "write jo [at] mail [dot] org today": "write [EMAIL] today",
         "call (212) 555-0187 now": "call [PHONE] now",
         "Phone: 2125550187": "Phone: [PHONE]",

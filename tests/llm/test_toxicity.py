@@ -23,14 +23,14 @@ LABELS = "doc_id long, toxic int"
         ("id!ot", "idiot"),
         ("іdіоt", "idiot"),
         ("ｉｄｉｏｔ", "idiot"),
-        ("í​di­ót", "idiot"),
+        ("í\u200bdi\u00ado\u0301t", "idiot"),
         ("10$3r", "loser"),
         ("loser$$$", "loser"),
         ("tr@sh", "trash"),
         ("a$$", "ass"),
         ("go,\n away", "go away"),
         ("stupidest", "stup*"),
-        ("COÑO", "coño"),
+        ("CON\u0303O", "coño"),
         ("trash can, you trash", "trash"),
         ("trash cannot talk", "trash"),
         ("the tr4sh can", None),
