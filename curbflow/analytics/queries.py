@@ -36,7 +36,7 @@ def zone_demand_consistency(spark: SparkSession, data_dir: str, period: Period =
     Days without a trip count as 0. ``variation`` is the standard deviation over the mean, and ``demand_rank``
     compares the zones within the hour.
     """
-    return demand.consistency(read_hourly_demand(spark, data_dir), period)
+    return demand.consistency(read_hourly_demand(spark, data_dir, period), period)
 
 
 def zone_hourly_series(spark: SparkSession, data_dir: str, period: Period = COVERED_DAYS) -> DataFrame:
@@ -44,7 +44,7 @@ def zone_hourly_series(spark: SparkSession, data_dir: str, period: Period = COVE
 
     One row per active zone and day of the period, with an array of 24 hourly counts.
     """
-    return demand.hourly_series(read_hourly_demand(spark, data_dir), period)
+    return demand.hourly_series(read_hourly_demand(spark, data_dir, period), period)
 
 
 def demand_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def demand_anomalies(spark: SparkSession, data_dir: str, period: Period = COVERE
     Usual is the mean of the same weekday over four weeks. Returns the zones and dates that are three Poisson
     standard deviations or more above or below it.
     """
-    return demand.anomalies(read_hourly_demand(spark, data_dir), period)
+    return demand.anomalies(read_hourly_demand(spark, data_dir, period), period)
 
 
 def zone_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def top_bases_on_date(spark: SparkSession, data_dir: str, day: date = date(2023,
 
     On source tables, only that date's trips are cleaned, whichever files they came in.
     """
-    ranks = stored_table(spark, data_dir, base_rank.table)
+    ranks = stored_table(spark, data_dir, base_rank.table, Period(day, day))
     if ranks is None:
         trips = read_clean_trips(spark, data_dir, FOR_HIRE, base_rank.needs)
         ranks = base_rank(trips.where(F.to_date("pickup_at") == day))
@@ -271,7 +271,7 @@ def base_underperformers(spark: SparkSession, data_dir: str, period: Period = CO
     One row per base and week with less than half of its mean trips of the four weeks before, if that mean is at
     least 4. Weeks without any trip count.
     """
-    return bases.underperformers(read_gold(spark, data_dir, base_rank), period)
+    return bases.underperformers(read_gold(spark, data_dir, base_rank, period=period), period)
 
 
 def base_top_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def demand_baseline_backtest(spark: SparkSession, data_dir: str, period: Period
     One row per zone, with the errors over all hours of the period after its first four weeks. A model is worth
     running only if it does better.
     """
-    return demand.seasonal_backtest(read_hourly_demand(spark, data_dir), period)
+    return demand.seasonal_backtest(read_hourly_demand(spark, data_dir, period), period)
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str, training: Period = DEMAND_TRAINING) -> DataFrame:

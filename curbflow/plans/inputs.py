@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.parsing import as_whole_number
 from curbflow.layouts import CAB_TYPES, METERED, TRIP_COLUMNS, ZONE_HOUR
 from curbflow.operators.frames import union_all
+from curbflow.periods import Period
 from curbflow.plans.bronze import bronze_rows
 from curbflow.plans.cleaning import TIE_BREAK, clean_trips, type_trips
 from curbflow.plans.gold import Rollup, zone_hour_counts
@@ -21,12 +22,16 @@ from curbflow.sources.warehouse import TableSpec, Warehouse
 from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS, ZONE_DEMAND
 
 
-def stored_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame | None:
-    """The table as stored in the folder, unless source tables lie there too, which may be newer."""
+def stored_table(spark: SparkSession, data_dir: str, spec: TableSpec, period: Period | None = None) -> DataFrame | None:
+    """The table as stored in the folder, unless source tables lie there too, which may be newer.
+
+    Of a table that is partitioned by year, a caller that needs only a ``period`` gets just the years that hold it.
+    """
     if has_source_tables(spark, data_dir):
         return None
     table = Warehouse(spark, data_dir)[spec]
-    return table.read() if table.exists() else None
+    years = period and [(year,) for year in range(period.first.year, period.last.year + 1)]
+    return table.read(years) if table.exists() else None
 
 
 def read_published(spark: SparkSession, data_dir: str, cab_types: Sequence[str] = CAB_TYPES) -> list[DataFrame]:
@@ -64,17 +69,19 @@ def read_coded_trips(spark: SparkSession, data_dir: str, code: str) -> DataFrame
     return clean_trips(union_all(map(typed, read_published(spark, data_dir, METERED))))
 
 
-def read_gold(spark: SparkSession, data_dir: str, rollup: Rollup, trips: DataFrame | None = None) -> DataFrame:
+def read_gold(
+    spark: SparkSession, data_dir: str, rollup: Rollup, trips: DataFrame | None = None, period: Period | None = None
+) -> DataFrame:
     """A gold table's rows. If it isn't stored they are computed, from ``trips`` if the caller needs no others."""
-    rows = stored_table(spark, data_dir, rollup.table)
+    rows = stored_table(spark, data_dir, rollup.table, period)
     if rows is not None:
         return rows
     return rollup(read_clean_trips(spark, data_dir, rollup.cab_types, rollup.needs) if trips is None else trips)
 
 
-def read_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of clean metered trips per pickup zone, date and hour."""
-    demand = stored_table(spark, data_dir, ZONE_DEMAND)
+def read_hourly_demand(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The number of clean metered trips per pickup zone, date and hour, at least of the ``period``."""
+    demand = stored_table(spark, data_dir, ZONE_DEMAND, period)
     if demand is None:
         return zone_hour_counts(read_clean_trips(spark, data_dir, METERED, needs=()))
     return demand.select(*ZONE_HOUR, "trip_count")

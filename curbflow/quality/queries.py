@@ -69,9 +69,11 @@ def violation_samples(spark: SparkSession, data_dir: str, per_check: int = 50) -
 
     Each check contributes up to ``per_check`` trip keys, numbered in order of pickup.
     """
+    either = f"{checks.IMPOSSIBLE_VALUE} OR {checks.OUTSIDE_CITY}"
+    suspects = spooled(where_computed(read_typed_trips(spark, data_dir), either))
     violations = {
-        "value_rules": check_value_rules(spark, data_dir),
-        "zone_range": check_zone_range(spark, data_dir),
+        "value_rules": suspects.where(checks.IMPOSSIBLE_VALUE),
+        "zone_range": suspects.where(checks.OUTSIDE_CITY),
         "duplicate_keys": check_duplicate_keys(spark, data_dir),
     }
     return checks.first_examples(violations, per_check)

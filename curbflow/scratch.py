@@ -3,6 +3,8 @@
 This is the only module that removes folders, and only those that it has just made under a random name.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,7 +18,7 @@ from curbflow.sources.files import PARQUET_OPTIONS, StoragePath
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session, whose executors share one disk, may go without the setting.
+    Only a local session, whose executors share one disk, may go without the setting. It gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -24,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="curbflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
