@@ -8,9 +8,10 @@ same texts inside and outside the article, so the labeller has to learn from str
 import random
 from collections.abc import Sequence
 from html import escape
+from itertools import takewhile
 from string import ascii_lowercase
 
-from curbflow.llm.html_blocks import Block, leaf_blocks
+from curbflow.llm.html_blocks import Block, Element, leaf_blocks
 
 # The parts of a page: the tag that HTML has for each, usual class names, and usual wording.
 PARTS = {
@@ -42,15 +43,16 @@ def labelled_by_markup(html: str) -> Example | None:
     """The page's blocks and whether each is main text, if one ``article`` or else ``main`` has most of its prose."""
     blocks = leaf_blocks(html)
     lineages = [block.element.lineage() for block in blocks]
-    for tag in ("article", "main"):
-        holders = {element for lineage in lineages for element in lineage if element.tag == tag}
-        if len(holders) == 1 and 2 * (article := holders.pop()).prose > lineages[0][-1].prose:
-            inside = [lineage[: lineage.index(article) + 1] if article in lineage else [] for lineage in lineages]
-            return blocks, [
-                bool(path) and not any(e.tag in _FURNITURE_TAGS or _FURNITURE_NAMES & set(e.names) for e in path[:-1])
-                for path in inside
-            ]
-    return None
+    articles, mains = ({e for lineage in lineages for e in lineage if e.tag == tag} for tag in ("article", "main"))
+    holders = articles or mains
+    if len(holders) != 1 or 2 * (holder := holders.pop()).prose <= lineages[0][-1].prose:
+        return None
+
+    def is_main(lineage: list[Element]) -> bool:
+        inside = takewhile(lambda element: element is not holder, lineage)
+        return holder in lineage and not any(e.tag in _FURNITURE_TAGS or _FURNITURE_NAMES & {*e.names} for e in inside)
+
+    return blocks, list(map(is_main, lineages))
 
 
 def made_up_example(texts: Sequence[str], seed: str) -> Example:

@@ -77,8 +77,8 @@ def learn_lexicon(
     At most ``max_examples`` labelled ids are used, chosen by hash. The ``max_terms`` words and word beginnings that
     lean most clearly to toxic documents are weighted by a sparse logistic regression without negative weights.
 
-    Null labels and ids are skipped, an id or text with both labels counts as toxic, and copies count once. Without
-    examples of both kinds the lexicon is empty and rejects nothing.
+    Null labels and ids are skipped, an id or text with both labels counts as toxic, an id with several texts gives its
+    last in sort order, and copies count once. Without examples of both kinds the lexicon is empty and rejects nothing.
     """
     examples = spooled(_examples(docs, labels, max_examples))
     toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
@@ -109,6 +109,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     per_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = per_id.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", "text").join(broadcast_if_few(chosen, max_examples), "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     return texts.groupBy(F.make_valid_utf8(or_empty("text")).alias("text")).agg(F.max("toxic").alias("toxic"))
 
 

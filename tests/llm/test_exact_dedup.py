@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from curbflow.llm import exact_dedup, queries
+from curbflow.llm.__main__ import main
 from curbflow.llm.definitions import EXACT_COPIES
 from curbflow.llm.exact_dedup import case_and_space_folded, drop_copies, mark_copies
 from tests.comparison import assert_same_rows
@@ -53,3 +54,9 @@ def test_the_query_equals_its_sql_and_stays_in_the_jvm(spark, corpus_dir):
     result = queries.exact_copies(spark, str(corpus_dir))
     assert not any(name in plan_of(result) for name in PYTHON_OPERATORS)
     assert_same_rows(result, defined_by(EXACT_COPIES, corpus_dir))
+
+
+def test_the_command_line_writes_the_whole_result(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "a")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["exact_copies", str(tmp_path), f"{tmp_path}/result"])
+    assert bag(spark.read.parquet(f"{tmp_path}/result").select("doc_id", "kept")) == bag([(1, False), (2, True)])
