@@ -5,7 +5,8 @@ so that a prediction costs one softmax over the classes and one within a class.
 own, which stands for many rare words. Symbol ``END`` closes a document, and reading it clears the state.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -74,7 +75,7 @@ def log_likelihoods(weights: Weights, documents: Sequence[np.ndarray]) -> np.nda
         while len(lanes := lanes[lengths[lanes] > done]):
             steps = np.arange(done, min(done + _SCORED_AT_ONCE // len(lanes), lengths[lanes[0]]))[:, None]
             inputs, targets = (stream.take(starts[lanes] + steps - lag, mode="wrap") for lag in (1, 0))
-            states = _forward(weights, state[: len(lanes)], inputs)[0]
+            states = _forward(weights, state[: len(lanes)], inputs, None)[0]
             scores = _predict(weights, states, targets, None).reshape(targets.shape)
             totals[lanes] += np.where(steps < lengths[lanes], scores, 0).sum(axis=0, dtype=float)
             state, done = states[-1], done + len(steps)
@@ -83,7 +84,8 @@ def log_likelihoods(weights: Weights, documents: Sequence[np.ndarray]) -> np.nda
 
 def gradients(weights: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple:
     """The state after a window of (step, lane) symbols, and the gradient of their negative log probability."""
-    states, before, gates, recalled, carries = _forward(weights, state, inputs)
+    restarts = inputs == END
+    states, before, gates, recalled = _forward(weights, state, inputs, restarts)
     slopes: Weights = {}
     from_outputs = _predict(weights, states, targets, slopes).reshape(states.shape)
 
@@ -99,9 +101,10 @@ def gradients(weights: Weights, state: np.ndarray, inputs: np.ndarray, targets:
     for step in reversed(range(len(inputs))):
         slope = from_outputs[step] + carried
         sums[:, step] *= slope
-        carried = (sums[:3, step] @ backwards).sum(axis=0)
-        carried += slope * retained[step]
-        carried[~carries[step]] = 0
+        carried = slope * retained[step]
+        for through_gate in sums[:3, step] @ backwards:
+            carried += through_gate
+        carried[restarts[step]] = 0
 
     hidden = state.shape[1]
     sums = sums.reshape(4, -1, hidden)
@@ -116,24 +119,36 @@ def _blank_state(weights: Weights, lanes: int) -> np.ndarray:
     return np.zeros((lanes, weights["recurrent"].shape[1]), weights["recurrent"].dtype)
 
 
-def _forward(weights: Weights, state: np.ndarray, inputs: np.ndarray) -> tuple:
-    """The state after each step, and what backpropagation needs. A gate is (1 + tanh) / 2 of its sum."""
-    gates, carries = weights["inputs"].take(inputs, axis=1), inputs != END
+def _forward(weights: Weights, state: np.ndarray, inputs: np.ndarray, restarts: np.ndarray | None) -> tuple:
+    """The state after each step, and what backpropagation needs. A gate is (1 + tanh) / 2 of its sum.
+
+    Without ``restarts``, each lane holds one document and only the states are of use.
+    """
+    gates, recurrent = weights["inputs"].take(inputs, axis=1), weights["recurrent"]
     states, before, recalled = np.empty_like(gates)
+    mixed, half = np.empty_like(gates[:, 0], order="C"), np.array(0.5, gates.dtype)
+    switches, (update, reset, candidate) = mixed[:2], mixed
     for step in range(len(inputs)):
-        before[step] = state
-        before[step][~carries[step]] = 0
-        state = before[step]
-        mixed = state @ weights["recurrent"]
-        switches, candidate, recalled[step] = gates[:2, step], gates[2, step], mixed[2]
-        switches += mixed[:2]
+        if restarts is not None:
+            before[step] = state
+            state = before[step]
+            state[restarts[step]] = 0
+        np.matmul(state, recurrent, out=mixed)
+        if restarts is not None:
+            recalled[step] = candidate
+        switches += gates[:2, step]
         np.tanh(switches, out=switches)
-        switches += 1
-        switches *= 0.5
-        candidate += switches[1] * mixed[2]
+        switches *= half
+        switches += half
+        candidate *= reset
+        candidate += gates[2, step]
         np.tanh(candidate, out=candidate)
-        state = np.add(state, switches[0] * (candidate - state), out=states[step])
-    return states, before, gates, recalled, carries
+        if restarts is not None:
+            gates[:, step] = mixed
+        candidate -= state
+        candidate *= update
+        state = np.add(state, candidate, out=states[step])
+    return states, before, gates, recalled
 
 
 def _predict(weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None) -> np.ndarray:
@@ -152,10 +167,13 @@ def _softmax(
     """:func:`_predict` for one factor. The rows are sorted by which of the layer's ``tables`` they use."""
     output, priors = weights[f"{layer}_output"], np.exp(weights[f"{layer}_bias"])
     odds, totals = np.empty((len(states), output.shape[2]), states.dtype), np.empty(len(states), states.dtype)
-    parts = list(_runs(tables))
+    bounds = np.searchsorted(tables, np.arange(len(output) + 1)).tolist()
+    parts = [(table, slice(*span)) for table, span in enumerate(pairwise(bounds)) if span[0] < span[1]]
+    for table, rows in parts:
+        np.matmul(states[rows], output[table], out=odds[rows])
+    odds = _rough_exp(odds) if slopes is not None and odds.dtype == np.float32 else np.exp(odds, out=odds)
     for table, rows in parts:
-        np.exp(states[rows] @ output[table], out=odds[rows])
-        totals[rows] = odds[rows] @ priors[table]
+        np.matmul(odds[rows], priors[table], out=totals[rows])
     picked, prior = (np.arange(len(states)), targets), priors[tables, targets]
     if slopes is None:
         return np.log(odds[picked]) + np.log(prior) - np.log(totals)
@@ -167,11 +185,16 @@ def _softmax(
     of_output, of_bias, of_states = np.zeros_like(output), np.zeros_like(priors), np.empty_like(states)
     for table, rows in parts:
         of_output[table], of_bias[table] = scaled[rows].T @ odds[rows], shares[rows] @ odds[rows]
-        of_states[rows] = odds[rows] @ back[table]
+        np.matmul(odds[rows], back[table], out=of_states[rows])
     slopes[f"{layer}_output"], slopes[f"{layer}_bias"] = of_output * priors[:, None], of_bias * priors
     return of_states * shares[:, None]
 
 
-def _runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:
-    offsets = offsets_of(np.bincount(ordered)).tolist()
-    return ((value, slice(*span)) for value, span in enumerate(zip(offsets, offsets[1:])) if span[0] < span[1])
+def _rough_exp(values: np.ndarray) -> np.ndarray:
+    """The exponential within 3%, by writing the value into a float's exponent bits (Schraudolph, 1999).
+
+    That is several times faster, and ample for a gradient. Scores use the exact function.
+    """
+    values *= np.float32(2**23 / np.log(2))
+    values += np.float32(2**23 * (127 - 0.0437))
+    return values.astype(np.int32).view(np.float32)

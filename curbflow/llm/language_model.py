@@ -10,21 +10,21 @@ times the shards of the last, so their number grows only with the logarithm of t
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import accumulate
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.adam import Weights
-from curbflow.llm.batches import chunks, map_batches, map_groups, map_records, offsets_of, records_of
-from curbflow.llm.corpus import utf8
+from curbflow.llm.batches import map_batches, map_groups, offsets_of
+from curbflow.llm.corpus import or_empty
 from curbflow.llm.gru import WORD_SYMBOLS, initial_weights, log_likelihoods, train
 from curbflow.scratch import spooled
 
@@ -33,10 +33,9 @@ TOKENS_PER_SHARD = 1_000_000
 # So many of the most frequent words are looked up inside the tasks. The counts of all others come from a join.
 LISTED_WORDS = 262_144
 
+_LONGEST_LISTED_WORD = 64
 _PHASE_GROWTH = 8
 _LEARNING_RATE = 0.03
-_COUNTED_WORDS_PER_FLUSH = 500_000
-_TOKENS_SCORED_TOGETHER = 4_000_000
 # No word is empty, so the empty string stands for the end of a document.
 _END_TOKEN = b""
 
@@ -50,7 +49,8 @@ def _ending_class(byte: int) -> int:
     return next((number for number, characters in enumerate(_ENDINGS) if chr(byte) in characters), other)
 
 
-_CLASS_OF_BYTE = bytes(map(_ending_class, range(256)))
+_BYTES = pa.array(bytes([byte]) for byte in range(256))
+_CLASS_OF_BYTE = np.array(list(map(_ending_class, range(256))), np.int8)
 
 
 class _Vocabulary(NamedTuple):
@@ -80,7 +80,7 @@ def score_documents(
     if listed_words < WORD_SYMBOLS:
         raise ValueError(f"listed_words must be at least {WORD_SYMBOLS}.")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    texts = docs.select("doc_id", is_held_out.alias("held_out"), utf8("text"))
+    texts = docs.select("doc_id", is_held_out.alias("held_out"), or_empty("text").alias("text"))
     counted = map_batches(texts.where("NOT held_out").select("text"), _count, "word binary, ending byte, count long")
     counts = spooled(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
     vocabulary = _vocabulary(counts, listed_words)
@@ -103,30 +103,28 @@ def score_documents(
     )
 
 
-def _tokens(text: bytes) -> list[bytes]:
-    tokens = text.lower().split()
-    tokens.append(_END_TOKEN)
-    return tokens
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, and where each text's begin. A space after the last word makes the end token."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    closed = pc.binary_join_element_wise(trimmed, pc.if_else(pc.equal(trimmed, ""), "", " "), "")
+    split = pc.ascii_split_whitespace(closed)
+    return split.flatten().cast(pa.binary()), split.offsets.to_numpy()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    def columns(counts: Counter[bytes]) -> tuple:
-        return list(counts), [_CLASS_OF_BYTE[word[-1]] if word else 0 for word in counts], list(counts.values())
+def _endings(words: pa.Array) -> np.ndarray:
+    return _CLASS_OF_BYTE[pc.index_in(pc.binary_slice(words, -1), _BYTES).fill_null(0).to_numpy()]
+
 
-    counts = Counter()
-    for (text,) in records_of(batches):
-        counts.update(_tokens(text))
-        if len(counts) >= _COUNTED_WORDS_PER_FLUSH:
-            yield columns(counts)
-            counts = Counter()
-    yield columns(counts)
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        words, counts = pc.value_counts(_tokens(batch["text"])[0]).flatten()
+        yield words, _endings(words), counts
 
 
 def _vocabulary(counts: DataFrame, listed_words: int) -> _Vocabulary:
     is_end = F.length("word") == 0
     sums = counts.groupBy(is_end, "ending").agg(F.sum("count"), F.count("*")).collect()
-    frequent = counts.where(~is_end).orderBy(F.desc("count"), "word").limit(listed_words - 1).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
+    frequent = _most_frequent(counts.where(F.length("word").between(1, _LONGEST_LISTED_WORD)), listed_words - 1)
 
     class_totals, documents = np.ones(_ENDING_CLASSES, np.int64), 0
     for of_end_token, ending, tokens, distinct in sums:
@@ -140,32 +138,46 @@ def _vocabulary(counts: DataFrame, listed_words: int) -> _Vocabulary:
     return _Vocabulary(listed, class_totals, sum(row[2] for row in sums), sum(row[3] for row in sums))
 
 
+def _most_frequent(counts: DataFrame, wanted: int) -> pa.Table:
+    """A histogram first tells how rare a wanted word can be. Otherwise every task would send that many of its own."""
+    doublings = counts.groupBy(F.length(F.bin("count")).alias("bits")).count().sort(F.desc("bits")).collect()
+    enough = (row.bits for row, seen in zip(doublings, accumulate(row[1] for row in doublings)) if seen >= wanted)
+    frequent = counts.where(F.col("count") >= 2 ** (next(enough, 1) - 1)).orderBy(F.desc("count"), "word")
+    return frequent.limit(wanted).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _encoded(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     """Each text as the network's symbols, with the sums that its listed words give and the words that are unlisted."""
 
-    def encode(records: Iterator[tuple]) -> Iterator[tuple]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         listed = vocabulary.listed
-        rank_of, unlisted = dict(zip(listed["word"].to_numpy(), range(listed.num_rows))), listed.num_rows
-        counts = np.append(listed["count"].to_numpy(), 0)
         symbol_of = WORD_SYMBOLS + np.append(listed["ending"].to_numpy(), 0).astype(np.uint16)
         symbol_of[:WORD_SYMBOLS] = np.arange(len(symbol_of[:WORD_SYMBOLS]))
-        count_logs = np.log10(counts + 1)
+        count_logs = np.log10(np.append(listed["count"].to_numpy(), 0) + 1)
         total_logs = np.concatenate([np.zeros(WORD_SYMBOLS), np.log10(vocabulary.class_totals)])
-        for doc_id, held_out, text in records:
-            tokens = _tokens(text)
-            ranks = np.fromiter(map(rank_of.get, tokens, repeat(unlisted)), np.intp, len(tokens))
-            positions = np.flatnonzero(ranks == unlisted)
-            rare = [tokens[position] for position in positions.tolist()]
-            symbols, logs = symbol_of[ranks], count_logs[ranks]
-            symbols[positions] = [WORD_SYMBOLS + _CLASS_OF_BYTE[word[-1]] for word in rare]
-            in_class = logs @ (symbols >= WORD_SYMBOLS) - total_logs[symbols].sum()
-            yield doc_id, held_out, len(tokens), np.count_nonzero(logs), logs.sum(), in_class, symbols.tobytes(), rare
+        for batch in batches:
+            tokens, offsets = _tokens(batch["text"])
+            per_text = partial(np.add.reduceat, indices=offsets[:-1])
+            ranks = pc.index_in(tokens, listed["word"]).fill_null(-1).to_numpy()
+            positions = np.flatnonzero(ranks < 0)
+            symbols, logs, rare = symbol_of[ranks], count_logs[ranks], tokens.take(positions)
+            symbols[positions] = WORD_SYMBOLS + _endings(rare).astype(np.uint16)
+            yield (
+                batch["doc_id"],
+                batch["held_out"],
+                np.diff(offsets),
+                per_text(logs > 0),
+                per_text(logs),
+                per_text(logs * (symbols >= WORD_SYMBOLS)) - per_text(total_logs[symbols]),
+                [text.tobytes() for text in np.split(symbols, offsets[1:-1])],
+                pa.ListArray.from_arrays(np.searchsorted(positions, offsets), rare),
+            )
 
     schema = (
         "doc_id long, held_out boolean, n_tokens long, listed_known long, listed_logs double, in_class_logs double, "
         "symbols binary, unlisted array<binary>"
     )
-    return map_records(texts, encode, schema)
+    return map_batches(texts, encode, schema)
 
 
 def _trained(encoded: DataFrame, vocabulary: _Vocabulary, hidden: int, tokens_per_shard: int, seed: int) -> Weights:
@@ -191,7 +203,8 @@ def _averaged_replicas(phase: DataFrame, start: Weights) -> Weights:
 
     replicas = map_groups(phase.groupBy("shard"), replica, "tokens long, values array<float>")
     entries = replicas.select("tokens", F.posexplode("values").alias("position", "value"))
-    means = entries.groupBy("position").agg(F.expr("float(sum(value * double(tokens)) / sum(tokens)) AS mean")).toArrow()
+    mean = F.expr("float(sum(value * double(tokens)) / sum(tokens)) AS mean")
+    means = entries.groupBy("position").agg(mean).toArrow()
     if not means.num_rows:
         return start
     parts = np.split(means.sort_by("position")["mean"].to_numpy(), offsets_of([a.size for a in start.values()])[1:-1])
@@ -201,8 +214,7 @@ def _averaged_replicas(phase: DataFrame, start: Weights) -> Weights:
 def _network_score(weights: Weights) -> Column:
     @F.arrow_udf("double")
     def log10_probability(symbols: pa.Array) -> pa.Array:
-        documents = (np.frombuffer(document.as_buffer(), np.uint16) for document in symbols)
-        scores = [log_likelihoods(weights, chunk) for chunk in chunks(documents, _TOKENS_SCORED_TOGETHER, len)]
-        return pa.array(np.concatenate([[], *scores]) / math.log(10))
+        documents = [np.frombuffer(document.as_buffer(), np.uint16) for document in symbols]
+        return pa.array(log_likelihoods(weights, documents) / math.log(10))
 
     return log10_probability("symbols")
