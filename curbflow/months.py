@@ -1,7 +1,7 @@
 """File months: the year and month in a source file's name, which need not be those of its trips."""
 
 from collections.abc import Iterable, Mapping
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from curbflow.layouts import FILE_MONTH
 
 WHOLE_YEAR = tuple(range(1, 13))
 
+# A file month, or a partition of a table that is laid out by time.
+Month = TypeVar("Month", bound=tuple)
+
 
 class FileMonth(NamedTuple):
     year: int
@@ -52,9 +55,9 @@ def rows_per_month(rows: DataFrame) -> dict[FileMonth, int]:
     return {FileMonth(year, month): count for year, month, count in sorted(counts)}
 
 
-def month_batches(sizes: Mapping[FileMonth, int], rows_per_batch: int) -> list[list[FileMonth]]:
+def month_batches(sizes: Mapping[Month, int], rows_per_batch: int) -> list[list[Month]]:
     """Group months, in calendar order, into batches of at most so many rows; a larger month goes alone."""
-    batches: list[list[FileMonth]] = []
+    batches: list[list[Month]] = []
     for month in sorted(sizes):
         if not batches or sum(sizes[other] for other in (*batches[-1], month)) > rows_per_batch:
             batches.append([])

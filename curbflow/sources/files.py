@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 # A row group is read by a single task, and trips compress so well that one of the default size holds millions.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
 
+_GLOB_SIGN = re.compile(r"[*?{}\[\]\\]")
+
 
 def listing_fingerprint(rows: DataFrame) -> str:
     """A short text that changes whenever a file behind ``rows`` is added, removed or rewritten. None is opened."""
-    files = rows.inputFiles()
+    files = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(address)) for address in rows.inputFiles()]
     if not files:
         return "0"
     listing = rows.sparkSession.read.format("binaryFile").load(files)

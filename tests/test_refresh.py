@@ -106,17 +106,19 @@ def fail(*_):
 
 
 def test_a_resumed_run_takes_the_files_that_have_landed_or_changed_since(spark, warehouse, tmp_path, monkeypatch):
+    landing = tmp_path / "new files"
+
     def run():
-        files = find_files(spark, str(tmp_path), file_months([2023], [1, 2]), ["yellow"])
+        files = find_files(spark, str(landing), file_months([2023], [1, 2]), ["yellow"])
         refresh(warehouse, bronze_rows(read_files(spark, files)), [2023], [1, 2])
         return values(warehouse[CLEAN_TRIPS].read(), "file_month", "fare_amount")
 
-    land(spark, tmp_path, "yellow", "2023-01", yellow())
+    land(spark, landing, "yellow", "2023-01", yellow())
     for fare in (20.0, 30.0):
         with monkeypatch.context() as patched, pytest.raises(OSError):
             patched.setattr(Refresh, "load_gold", fail)
             run()
-        land(spark, tmp_path, "yellow", "2023-02", yellow(fare_amount=fare))
+        land(spark, landing, "yellow", "2023-02", yellow(fare_amount=fare))
         assert run() == [(1, 10), (2, fare)]
 
 
