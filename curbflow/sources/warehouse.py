@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from curbflow.functions.parsing import quoted
 from curbflow.layouts import ddl
 from curbflow.months import month_batches
-from curbflow.operators.frames import MAX_BROADCAST_ROWS, small_frame, union_all
+from curbflow.operators import frames
+from curbflow.operators.frames import broadcast_if_few, small_frame, union_all
 from curbflow.operators.merge import accumulated, enforced_key, upserted
 from curbflow.scratch import scratch_folder, temporary_copy
 from curbflow.sources.files import PARQUET_OPTIONS, StoragePath
@@ -163,12 +164,11 @@ class Table:
         self._merge(sums.withColumn("last_load", F.lit(load)), accumulated)
 
     @contextmanager
-    def unseen(self, rows: DataFrame, broadcast_rows: int = MAX_BROADCAST_ROWS) -> Iterator[DataFrame]:
+    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Yield the rows whose keys aren't stored yet, looking only into the partitions they belong to.
 
-        The join is chosen per partition. Where the batch has at most ``broadcast_rows``, such as the late rows of an
-        old month, they probe the stored keys as a broadcast, so those are scanned but not shuffled, however large the
-        rest of the batch is.
+        The join is chosen per partition. Where the batch has few rows, such as the late ones of an old month, they
+        probe the stored keys as a broadcast, so those are scanned but not shuffled, however large the rest of it is.
         """
         if not self._has_partitions():
             yield rows
@@ -177,11 +177,11 @@ class Table:
             key, sizes = list(self.spec.key), self.partitions_of(batch)
             stored = {partition: size for partition, size in sizes.items() if self.has(partition)}
             parts = [batch.where(self._belongs_to(sizes.keys() - stored.keys()))]
-            for partitions in month_batches(stored, broadcast_rows):
-                own, seen = batch.where(self._belongs_to(partitions)), self.read(partitions).select(*key)
-                if sum(map(stored.get, partitions)) <= broadcast_rows:
-                    seen = F.broadcast(seen.join(F.broadcast(own.select(*key)), key, "left_semi"))
-                parts.append(own.join(seen, key, "left_anti"))
+            for partitions in month_batches(stored, frames.MAX_BROADCAST_ROWS):
+                own, row_count = batch.where(self._belongs_to(partitions)), sum(map(stored.get, partitions))
+                probes = broadcast_if_few(own.select(*key), row_count)
+                seen = self.read(partitions).select(*key).join(probes, key, "left_semi")
+                parts.append(own.join(broadcast_if_few(seen, row_count), key, "left_anti"))
             yield union_all(parts)
 
     def append(self, rows: DataFrame) -> None:

@@ -13,8 +13,9 @@ from curbflow.plans.inputs import read_clean_trips, read_typed_trips
 from curbflow.plans.silver import rejected_rows, silver_rows, store_silver
 from curbflow.quality.losses import parse_profile
 from curbflow.registry import named_queries
+from curbflow.streaming.monitors import SEEN_TRIPS
 from curbflow.tables import RAW_TRIPS
-from tests.rows import source, trip, typed, yellow
+from tests.rows import at, source, trip, typed, values, yellow
 
 
 @pytest.fixture
@@ -90,6 +91,18 @@ def test_a_batch_is_broadcast_to_the_stored_trips_only_if_it_is_small(spark, war
         assert new.count() == 1
 
 
+def test_the_late_trips_of_a_large_batch_shuffle_no_old_month(spark, warehouse, plan, monkeypatch):
+    def keys(*days):
+        return typed(spark, *(trip(at(days=day)) for day in days)).select(*SEEN_TRIPS.key)
+
+    table = warehouse[SEEN_TRIPS]
+    table.append(keys(-70, -40, -10, -9))
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 3)
+    with table.unseen(keys(-70, -69, -40, -39, -8, *range(20))) as new:
+        assert shuffles(plan(new)) == 0
+        assert values(new, "pickup_at") == [at(days=day) for day in (-69, -39, -8, *range(20))]
+
+
 @pytest.mark.parametrize("name", ["trips_with_boroughs", "route_fare_outliers", "base_estimated_revenue_rank"])
 def test_trips_are_never_shuffled_by_zone_or_route_for_a_join(spark, data_dir, plan, name):
     assert set(re.findall(r"\w+Join", plan(named_queries()[name](spark, data_dir)))) == {"BroadcastHashJoin"}

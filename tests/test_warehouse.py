@@ -1,6 +1,5 @@
 """Keyed writes to Parquet tables, the catalog and the shared folder."""
 
-from dataclasses import replace
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -72,21 +71,6 @@ def test_only_unseen_keys_are_appended(spark, table):
     assert values(table.read(), "score") == [1, 2, 11, 30]
 
 
-def test_late_keys_of_a_large_batch_probe_old_partitions_without_a_shuffle(spark, warehouse):
-    table = warehouse[replace(SCORES, derived={"tens": "int(id DIV 1000)"})]
-    table.append(scores(spark, *((number, 0) for number in range(0, 3000, 2))))
-    late = [4, 5, 1004, 1005, 2005]
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        with table.unseen(scores(spark, *((number, 1) for number in [*late, *range(3000, 3500)])), 3) as new:
-            assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
-            assert values(new, "id") == [5, 1005, 2005, *range(3000, 3500)]
-        with table.unseen(scores(spark, *((number, 1) for number in range(10))), 3) as new:
-            assert values(new, "id") == [1, 3, 5, 7, 9]
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_an_overwrite_empties_the_partitions_that_get_no_rows(spark, table):
     table.overwrite(table.read().where("id > 10"))
     assert values(table.read(), "id") == [11] and table.partitions() == [(1,)]
