@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbflow.llm.corpus import shuffle_partitions
+
 ROWS_PER_BATCH = 4096
 BYTES_PER_BATCH = 8 << 20
 _ROWS_PER_SLICE = 256
@@ -25,6 +27,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
             yield pa.record_batch(list(columns), schema=fields)
+        # The worker outlives the task, and would hold on to its peak.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -37,6 +41,15 @@ def map_records(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tupl
     return map_batches(rows, lambda batches: as_columns(step(records_of(batches))), schema)
 
 
+def numbered_groups(rows: DataFrame, count: int, number: str, *more: str) -> GroupedData:
+    """Group rows by an int ``number`` below ``count``, and any ``more`` columns, and deal the numbers to tasks in turn.
+
+    These groups are few and costly for their size. By hash, several would collide or be merged into one task.
+    """
+    tasks = max(1, min(count, 4 * shuffle_partitions(rows.sparkSession)))
+    return rows.repartitionById(tasks, number).groupBy(number, *more)
+
+
 def map_groups(groups: GroupedData, step: Callable[[pa.Table], Sequence], schema: str) -> DataFrame:
     """Run ``step`` on each group, whose size the caller has bounded. It returns the columns of its output."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.adam import Weights
-from curbflow.llm.batches import chunks, map_groups, map_records, offsets_of
+from curbflow.llm.batches import chunks, map_groups, map_records, numbered_groups, offsets_of
 from curbflow.llm.bilstm import EMBEDDED, embed, fit, log_odds
 from curbflow.llm.corpus import or_empty
 from curbflow.llm.html_blocks import FEATURES, block_vectors, leaf_blocks
@@ -25,7 +25,7 @@ MADE_UP_PAGES = 4000
 MAX_TRAINING_PAGE_BYTES = 100_000
 MAX_TRAINING_PAGE_BLOCKS = 300
 
-_EPOCHS = 3
+_EPOCHS = 6
 _EXAMPLE_TASKS = 8
 _BLOCKS_AT_ONCE = 2048
 
@@ -44,7 +44,8 @@ def train_labeller(
     last_key = keyed.select("key").distinct().orderBy("key").limit(sampled_pages).agg(F.max("key")).first()[0]
     sample = keyed.where(F.col("key") <= F.lit(last_key)).dropDuplicates(["key"])
     blanks = pages.sparkSession.range(_EXAMPLE_TASKS).select(F.col("id").alias("key"), F.lit("").alias("html"))
-    shares = sample.union(blanks).withColumn("task", F.pmod("key", F.lit(_EXAMPLE_TASKS))).groupBy("task")
+    dealt = sample.union(blanks).withColumn("task", F.pmod("key", F.lit(_EXAMPLE_TASKS)).cast("int"))
+    shares = numbered_groups(dealt, _EXAMPLE_TASKS, "task")
     make = partial(_examples, -(-made_up_pages // _EXAMPLE_TASKS), seed)
     made = map_groups(shares, make, "number long, labels binary, cells binary, values binary").toArrow()
     return fit(_SparseExamples(made.sort_by("number")), _EPOCHS, seed)

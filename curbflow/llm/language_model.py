@@ -19,11 +19,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from curbflow.llm.adam import Weights
-from curbflow.llm.batches import map_batches, map_groups, offsets_of
+from curbflow.llm.batches import map_batches, map_groups, numbered_groups, offsets_of
 from curbflow.llm.corpus import or_empty
 from curbflow.llm.gru import WORD_SYMBOLS, initial_weights, log_likelihoods, train
 from curbflow.scratch import spooled
@@ -186,22 +186,22 @@ def _trained(encoded: DataFrame, vocabulary: _Vocabulary, hidden: int, tokens_pe
     weights = initial_weights(symbol_counts, hidden, seed)
     shards = math.ceil(vocabulary.tokens / tokens_per_shard)
     dealt = encoded.select(F.xxhash64("doc_id", "symbols", F.lit(seed)).alias("key"), "symbols")
-    dealt = dealt.withColumn("shard", F.pmod("key", F.lit(shards)))
+    dealt = dealt.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
     first, replicas = 0, 1
     while first < shards:
         phase = dealt.where(F.col("shard").between(first, first + replicas - 1)).dropDuplicates(["key"])
-        weights = _averaged_replicas(phase, weights)
+        weights = _averaged_replicas(numbered_groups(phase, min(replicas, shards - first), "shard"), weights)
         first, replicas = first + replicas, replicas * _PHASE_GROWTH
     return weights
 
 
-def _averaged_replicas(phase: DataFrame, start: Weights) -> Weights:
+def _averaged_replicas(shards: GroupedData, start: Weights) -> Weights:
     def replica(shard: pa.Table) -> tuple:
         symbols = np.frombuffer(b"".join(shard.sort_by("key")["symbols"].to_pylist()), np.uint16)
         values = np.concatenate([array.ravel() for array in train(start, symbols, _LEARNING_RATE).values()])
         return [len(symbols)], [values]
 
-    replicas = map_groups(phase.groupBy("shard"), replica, "tokens long, values array<float>")
+    replicas = map_groups(shards, replica, "tokens long, values array<float>")
     entries = replicas.select("tokens", F.posexplode("values").alias("position", "value"))
     mean = F.expr("float(sum(value * double(tokens)) / sum(tokens)) AS mean")
     means = entries.groupBy("position").agg(mean).toArrow()

@@ -44,7 +44,7 @@ PIVOT_WORDS = 200
 
 _LETTER_OF = {twin: letter for letter, twins in LOOK_ALIKES.items() for twin in twins}
 _ACCENTED = "àáâãäåçèéêëìíîïñòóôõöùúûüýÿ"
-_UNACCENTED = str.maketrans({letter: unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED})
+_UNACCENTED = [unicodedata.normalize("NFD", sign)[0] if sign in _ACCENTED else sign for sign in map(chr, range(256))]
 _EXCEPTION = -1
 _SIGN_LETTERS = str.maketrans(SIGNS)
 # One or two signs before a letter, or dollar signs after one. Longer runs are decoration.

@@ -12,10 +12,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from curbflow.llm.batches import map_groups, offsets_of
+from curbflow.llm.batches import map_groups, numbered_groups, offsets_of
 from curbflow.llm.hnsw import NO_NODE, Graph, build_graph, search_graph
 from curbflow.scratch import spooled
 
@@ -41,7 +41,8 @@ def build_index(
     """
     shards = max(MIN_SHARDS, math.ceil(vectors.count() / vectors_per_shard))
     dealt = _usable(vectors).withColumn("shard", F.pmod(F.hash("vec_id", "embedding"), F.lit(shards)))
-    return spooled(map_groups(dealt.groupBy("shard", "dimensions"), partial(_build_shard, degree, beam), _INDEX))
+    by_shard = numbered_groups(dealt, shards, "shard", "dimensions")
+    return spooled(map_groups(by_shard, partial(_build_shard, degree, beam), _INDEX))
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 256) -> DataFrame:
@@ -101,8 +102,11 @@ def _merged(index: DataFrame, queries: DataFrame, k: int, find: Finder) -> DataF
         parts = _nearest_in_shard(shard, block, k, find) if shard.num_rows and block.num_rows else []
         return pa.table(list(map(np.concatenate, zip(empty, *parts))), names=["query_id", "vec_id", "score"])
 
-    meeting = ("shard", "block", "dimensions")
-    met = shards.groupBy(*meeting).cogroup(asked.groupBy(*meeting))
+    def by_meeting(side: DataFrame) -> GroupedData:
+        numbered = side.withColumn("meeting", F.col("shard") * blocks + F.col("block"))
+        return numbered_groups(numbered, (last_shard + 1) * blocks, "meeting", "dimensions")
+
+    met = by_meeting(shards).cogroup(by_meeting(asked))
     found = met.applyInArrow(search_shard, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

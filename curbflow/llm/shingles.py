@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.llm.batches import chunks, map_batches, map_groups, offsets_of, records_of
+from curbflow.llm.batches import chunks, map_batches, map_groups, numbered_groups, offsets_of, records_of
 
 TEXT_BYTES_PER_BUCKET = 16 << 20
 _SHINGLES_PER_CHUNK = 1 << 20
@@ -45,12 +45,14 @@ def private_shingles(texts: DataFrame, width: int, bucket_bytes: int = TEXT_BYTE
     dealt = map_batches(
         texts.select("owner", "text"),
         partial(_deal_shingles, width, buckets),
-        "bucket long, tails array<int>, owners array<long>",
+        "bucket int, tails array<int>, owners array<long>",
     )
     counted = map_groups(
-        dealt.groupBy("bucket"), partial(_count_private, buckets), "bucket long, owners array<long>, counts array<int>"
+        numbered_groups(dealt, buckets, "bucket"),
+        partial(_count_private, buckets),
+        "bucket int, owners array<long>, counts array<int>",
     )
-    return map_groups(counted.groupBy("bucket"), _sum_by_owner, "owner long, private long")
+    return map_groups(numbered_groups(counted, buckets, "bucket"), _sum_by_owner, "owner long, private long")
 
 
 def _starts_run(ordered: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -32,20 +33,22 @@ class Group(NamedTuple):
     @classmethod
     def of(cls, members: Sequence[int], copies: Sequence[int], sets: Sequence[np.ndarray]) -> Group:
         union, columns = np.unique(np.concatenate(sets), return_inverse=True)
-        return cls(np.array(members), np.array(copies), np.array(list(map(len, sets))), union, columns.astype(np.int32))
+        return cls(np.array(members), np.array(copies), np.array(list(map(len, sets))), union, columns)
 
     @classmethod
     def from_body(cls, body: bytes) -> Group:
         count, width = np.frombuffer(body, np.int64, 2)
         longs = np.frombuffer(body, np.int64, 2 + 3 * count + width)
-        return cls(*np.split(longs[2:], [count, 2 * count, 3 * count]), np.frombuffer(body, np.int32, -1, longs.nbytes))
+        steps = np.frombuffer(zlib.decompress(body[longs.nbytes :]), np.int32)
+        return cls(*np.split(longs[2:], [count, 2 * count, 3 * count]), steps.cumsum())
 
     def as_record(self) -> tuple:
-        """The values of ``GROUP_SCHEMA``."""
+        """The values of ``GROUP_SCHEMA``. Near copies step through the union alike, so their steps compress well."""
         shape = len(self.members), len(self.union)
         longs = np.concatenate([shape, self.members, self.copies, self.sizes, self.union])
+        steps = zlib.compress(np.diff(self.columns, prepend=0).astype(np.int32), 1)
         size_classes = sorted({int(size).bit_length() for size in self.sizes})
-        return int(self.members[0]), self.union, size_classes, longs.tobytes() + self.columns.tobytes()
+        return int(self.members[0]), self.union, size_classes, longs.tobytes() + steps
 
     def probes(self, holders: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
         """Choose each member's rarest tokens, given how many groups hold each token of the union.
