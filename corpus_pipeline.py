@@ -35,7 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each row, with its token ids and its place in a sequence of at most 4096 tokens."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_definition(TOKENIZER), END_ID))
+    pieces = packing.token_pieces(docs, tokenizer_definition(TOKENIZER), END_ID)
+    return packing.pack(pieces, expected_rows=docs.count())
 
 
 STAGES = [

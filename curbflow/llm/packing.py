@@ -6,23 +6,27 @@ example whose needs line up best with the room that is left. Examples with long
 long answers, and tiny ones are spread before they use up a sequence's segments.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
-from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from curbflow.llm.batches import as_columns, map_batches, map_groups, records_of
-from curbflow.llm.corpus import or_empty
+from curbflow.llm.batches import as_columns, map_batches, offsets_of, records_of
+from curbflow.llm.corpus import or_empty, shuffle_partitions
 from curbflow.llm.tokens import ID_BYTES, Encoder, packed_ids
-from curbflow.scratch import spooled
 
 EXAMPLES_PER_POOL = 4096
 
+# Encoding takes about ten times the memory of its texts.
+_BYTES_ENCODED_AT_ONCE = 16 << 20
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, ids binary"
 
 
@@ -61,7 +65,9 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(tokenizer)
-            yield pa.record_batch([batch["doc_id"], *map(encoder.encode, batch.columns[1:])], batch.column_names)
+            rows = math.ceil(batch.num_rows / math.ceil(batch.nbytes / _BYTES_ENCODED_AT_ONCE))
+            for part in pa.Table.from_batches([batch]).to_batches(rows):
+                yield pa.record_batch([part["doc_id"], *map(encoder.encode, part.columns[1:])], part.column_names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for doc_id, prompt_ids, text_ids in records_of(encode(batches)):
@@ -81,25 +87,41 @@ def token_pieces(
     return pieces if with_ids else pieces.drop("ids")
 
 
-def pack(examples: DataFrame, limits: Limits = Limits(), examples_per_pool: int = EXAMPLES_PER_POOL) -> DataFrame:
+def pack(
+    examples: DataFrame,
+    limits: Limits = Limits(),
+    expected_rows: int | None = None,
+    examples_per_pool: int = EXAMPLES_PER_POOL,
+) -> DataFrame:
     """Give every row of ``examples`` a ``sequence_id`` and its ``offset`` there, in place of columns of those names.
 
     An example needs ``length`` tokens, one segment and ``loss_tokens``; null counts as 0. One that fits no empty
-    sequence is an error, since nothing may be dropped; :func:`token_pieces` makes none. The examples are dealt at
-    random to pools, which also parts the repeats of a row, and each pool is packed on its own. Ties go to the earlier
-    row. Offsets are gapless from 0, sequence ids are unique but not consecutive, and an empty table gives no rows.
+    sequence is an error, since nothing may be dropped; :func:`token_pieces` makes none. Offsets are gapless from 0,
+    sequence ids are unique but not consecutive, ties go by a hash of the row, and an empty table gives no rows.
+
+    One shuffle deals the examples to the tasks in turn, which mixes sources and parts the repeats of a row. A task
+    packs its share in pools. ``expected_rows`` only sets the number of tasks, and spares counting the examples.
     """
-    numbered = spooled(examples.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
-    pools = max(1, round(numbered.count() / examples_per_pool))
-    needs = numbered.select(
-        "number",
-        F.pmod(F.xxhash64("number"), F.lit(pools)).alias("pool"),
-        *(F.coalesce(f"row.{name}", F.lit(0)).cast("long").alias(name) for name in ("length", "loss_tokens")),
-    )
-    place = partial(_pack_pool, np.array(astuple(limits)), pools)
-    places = map_groups(needs.groupBy("pool"), place, "number long, sequence_id long, offset long")
+    rows = examples.count() if expected_rows is None else expected_rows
+    tasks = max(1, min(rows // examples_per_pool, shuffle_partitions(examples.sparkSession)))
+    dealt = examples.select(F.struct("*").alias("row")).repartition(tasks).sortWithinPartitions(F.xxhash64("row"))
+    needs = (F.coalesce(f"row.{name}", F.lit(0)).cast("long").alias(name) for name in ("length", "loss_tokens"))
+    capacity = np.array(astuple(limits))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId(), tasks)
+        for pool in _pools(batches, examples_per_pool):
+            lengths = pool["length"].to_numpy()
+            sizes = np.column_stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
+            sequence_ids, offsets = np.empty((2, len(lengths)), np.int64)
+            for chosen in fill_bins(sizes, capacity):
+                sequence_ids[chosen], offsets[chosen] = next(numbers), offsets_of(lengths[chosen])[:-1]
+            yield from pa.table({"row": pool["row"], "sequence_id": sequence_ids, "offset": offsets}).to_batches()
+
+    schema = StructType([*dealt.schema, *StructType.fromDDL("sequence_id long, offset long")])
+    placed = dealt.select("row", *needs).mapInArrow(place, schema)
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return numbered.join(places, "number").select(row.alias("row")).select("row.*")
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
@@ -138,12 +160,14 @@ def fill_bins(needs: np.ndarray, capacity: np.ndarray) -> Iterator[list[int]]:
         yield chosen
 
 
-def _pack_pool(capacity: np.ndarray, pools: int, pool: pa.Table) -> tuple:
-    pool = pool.sort_by("number")
-    lengths = pool["length"].to_numpy()
-    needs = np.column_stack([lengths, np.ones_like(lengths), pool["loss_tokens"].to_numpy()])
-    sequence_ids, offsets = np.empty_like(lengths), np.empty_like(lengths)
-    for count, chosen in enumerate(fill_bins(needs, capacity)):
-        sequence_ids[chosen] = count * pools + pool["pool"][0].as_py()
-        offsets[chosen] = np.cumsum(lengths[chosen]) - lengths[chosen]
-    return pool["number"], sequence_ids, offsets
+def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Tables of ``size`` rows. The last takes the rest as well, since a small pool would pack badly."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while rows.num_rows >= 2 * size:
+            yield rows[:size]
+            rows = rows[size:]
+        waiting = rows.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)

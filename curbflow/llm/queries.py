@@ -62,7 +62,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     docs = read_table(spark, data_dir, "documents")
     pieces = packing.token_pieces(docs, tokenizer_definition(TOKENIZER, tokenizer_dir), END_ID, with_ids=False)
     columns = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
-    return packing.pack(pieces).select(*columns)
+    return packing.pack(pieces, expected_rows=docs.count()).select(*columns)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def test_the_encoder_agrees_with_the_tokenizer(name, by_word, texts):
 def test_every_id_lies_in_exactly_one_piece_of_the_sequences(spark):
     rows, limits = ODD_DOCUMENTS + [(n, prose(n % 90, n), "web") for n in range(300)], Limits(512, 16, 512)
     docs = with_clashes(documents(spark, rows), "start length prompt ids")
-    packed = pack(token_pieces(docs, tokenizer_definition(queries.TOKENIZER), 2, limits), limits, 200).cache()
+    pieces = token_pieces(docs, tokenizer_definition(queries.TOKENIZER), 2, limits)
+    packed = pack(pieces, limits, examples_per_pool=20).cache()
     expected = []
     for doc_id, text, _ in rows:
         ids = [*ids_of(text), 2]
