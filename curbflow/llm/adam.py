@@ -21,9 +21,17 @@ class Adam:
 
     def step(self, gradients: Weights, rate: float) -> None:
         self.steps += 1
-        rate *= (1 - _SCALE_MEMORY**self.steps) ** 0.5 / (1 - _MOMENTUM**self.steps)
+        # The moments are fading sums. These totals of their factors turn them into means.
+        of_mean, of_square = ((1 - memory**self.steps) / (1 - memory) for memory in (_MOMENTUM, _SCALE_MEMORY))
+        rate *= of_square**0.5 / of_mean
         for name, gradient in gradients.items():
             mean, square = self.moments[name]
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            square += (1 - _SCALE_MEMORY) * (gradient * gradient - square)
-            self.weights[name] -= rate * mean / (np.sqrt(square) + _EPSILON)
+            mean *= _MOMENTUM
+            mean += gradient
+            square *= _SCALE_MEMORY
+            square += (change := gradient * gradient)
+            np.sqrt(square, out=change)
+            change += _EPSILON
+            np.divide(mean, change, out=change)
+            change *= rate
+            self.weights[name] -= change

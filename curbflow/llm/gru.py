@@ -6,7 +6,6 @@ own, which stands for many rare words. Symbol ``END`` closes a document, and rea
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 
@@ -28,6 +27,8 @@ _MAX_LOGIT = 60.0
 
 def initial_weights(symbol_counts: np.ndarray, hidden: int, seed: int) -> Weights:
     """A network that starts out predicting each symbol by its count."""
+    if hidden % 2:
+        raise ValueError("The number of hidden units must be even.")
     random = np.random.default_rng(seed)
     in_class = symbol_counts[:WORD_SYMBOLS].reshape(WORD_CLASSES, CLASS_SIZE) + 1e-3
     classes = np.concatenate([in_class.sum(axis=1), symbol_counts[WORD_SYMBOLS:]])
@@ -93,10 +94,16 @@ def gradients(weights: Weights, state: np.ndarray, inputs: np.ndarray, targets:
     update, reset, candidate = gates
     retained = 1 - update
     sums = np.empty((4, *states.shape), states.dtype)
-    np.multiply(update, 1 - candidate * candidate, out=sums[3])
+    np.multiply(candidate, candidate, out=sums[3])
+    np.subtract(1, sums[3], out=sums[3])
+    sums[3] *= update
     np.multiply(sums[3], reset, out=sums[2])
-    np.multiply(sums[2] * recalled, 2 - 2 * reset, out=sums[1])
-    np.multiply(states - before, 2 * retained, out=sums[0])
+    np.subtract(1, reset, out=sums[1])
+    sums[1] *= recalled
+    sums[1] *= sums[2]
+    np.subtract(states, before, out=sums[0])
+    sums[0] *= retained
+    sums[:2] *= 2
     backwards, carried = weights["recurrent"].transpose(0, 2, 1).copy(), 0
     for step in reversed(range(len(inputs))):
         slope = from_outputs[step] + carried
@@ -109,9 +116,11 @@ def gradients(weights: Weights, state: np.ndarray, inputs: np.ndarray, targets:
     hidden = state.shape[1]
     sums = sums.reshape(4, -1, hidden)
     slopes["recurrent"] = before.reshape(-1, hidden).T @ sums[:3]
-    cells, table = (inputs.reshape(-1, 1).astype(np.intp) * hidden + np.arange(hidden)).ravel(), weights["inputs"]
-    by_symbol = [np.bincount(cells, sums[gate].ravel(), table[0].size) for gate in (0, 1, 3)]
-    slopes["inputs"] = np.array(by_symbol, table.dtype).reshape(table.shape)
+    # Read as complex numbers, two units are added to a symbol's row at a time.
+    slopes["inputs"], pairs = np.zeros_like(weights["inputs"]), np.result_type(sums, 1j)
+    cells = (inputs.reshape(-1, 1).astype(np.intp) * (hidden // 2) + np.arange(hidden // 2)).ravel()
+    for table, gate in zip(slopes["inputs"], (0, 1, 3)):
+        np.add.at(table.ravel().view(pairs), cells, sums[gate].ravel().view(pairs))
     return states[-1], slopes
 
 
@@ -156,8 +165,9 @@ def _predict(weights: Weights, states: np.ndarray, targets: np.ndarray, slopes:
     states, targets = states.reshape(targets.size, -1), targets.ravel().astype(np.intp)
     classes = np.where(targets < WORD_SYMBOLS, targets // CLASS_SIZE, targets - WORD_SYMBOLS + WORD_CLASSES)
     result = _softmax(weights, "class", states, np.zeros_like(classes), classes, slopes)
-    words = np.argsort(classes.astype(np.uint16), kind="stable")[: np.count_nonzero(targets < WORD_SYMBOLS)]
-    result[words] += _softmax(weights, "word", states[words], classes[words], targets[words] % CLASS_SIZE, slopes)
+    words = np.argsort(classes.astype(np.uint8), kind="stable")[: np.count_nonzero(targets < WORD_SYMBOLS)]
+    in_class = _softmax(weights, "word", states.take(words, 0), classes[words], targets[words] % CLASS_SIZE, slopes)
+    result[words] = in_class + result.take(words, 0)
     return result
 
 
@@ -166,28 +176,26 @@ def _softmax(
 ) -> np.ndarray:
     """:func:`_predict` for one factor. The rows are sorted by which of the layer's ``tables`` they use."""
     output, priors = weights[f"{layer}_output"], np.exp(weights[f"{layer}_bias"])
-    odds, totals = np.empty((len(states), output.shape[2]), states.dtype), np.empty(len(states), states.dtype)
+    odds = np.empty((len(states), output.shape[2]), states.dtype)
     bounds = np.searchsorted(tables, np.arange(len(output) + 1)).tolist()
-    parts = [(table, slice(*span)) for table, span in enumerate(pairwise(bounds)) if span[0] < span[1]]
-    for table, rows in parts:
-        np.matmul(states[rows], output[table], out=odds[rows])
+    parts = list(map(slice, bounds, bounds[1:]))
+    for rows, table in zip(parts, output):
+        states[rows].dot(table, odds[rows])
     odds = _rough_exp(odds) if slopes is not None and odds.dtype == np.float32 else np.exp(odds, out=odds)
-    for table, rows in parts:
-        np.matmul(odds[rows], priors[table], out=totals[rows])
-    picked, prior = (np.arange(len(states)), targets), priors[tables, targets]
+    blocks = [odds[rows] for rows in parts]
+    totals = np.concatenate(list(map(np.ndarray.dot, blocks, priors)))
+    picked, prior = np.arange(0, odds.size, odds.shape[1]) + targets, priors.take(tables * odds.shape[1] + targets)
     if slopes is None:
-        return np.log(odds[picked]) + np.log(prior) - np.log(totals)
+        return np.log(odds.take(picked).astype(float) * prior / totals)
 
     # An error is a probability less 1 for the target. Its factors are applied to the small sides of the products.
-    odds[picked] -= totals / prior
-    shares = 1 / totals
-    scaled, back = states * shares[:, None], (output * priors[:, None]).transpose(0, 2, 1)
-    of_output, of_bias, of_states = np.zeros_like(output), np.zeros_like(priors), np.empty_like(states)
-    for table, rows in parts:
-        of_output[table], of_bias[table] = scaled[rows].T @ odds[rows], shares[rows] @ odds[rows]
-        np.matmul(odds[rows], back[table], out=of_states[rows])
-    slopes[f"{layer}_output"], slopes[f"{layer}_bias"] = of_output * priors[:, None], of_bias * priors
-    return of_states * shares[:, None]
+    odds.ravel()[picked] -= totals / prior
+    shares = 1 / totals[:, None]
+    with_bias = np.hstack([states * shares, shares])
+    of_tables = np.array([with_bias[rows].T.dot(block) for rows, block in zip(parts, blocks)]) * priors[:, None]
+    slopes[f"{layer}_output"], slopes[f"{layer}_bias"] = of_tables[:, :-1], of_tables[:, -1]
+    back = (output * priors[:, None]).transpose(0, 2, 1)
+    return np.concatenate(list(map(np.ndarray.dot, blocks, back))) * shares
 
 
 def _rough_exp(values: np.ndarray) -> np.ndarray:

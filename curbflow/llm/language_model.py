@@ -82,12 +82,13 @@ def score_documents(
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = docs.select("doc_id", is_held_out.alias("held_out"), or_empty("text").alias("text"))
     counted = map_batches(texts.where("NOT held_out").select("text"), _count, "word binary, ending byte, count long")
-    counts = spooled(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+    # Every batch is counted already, so Spark is spared its own pass before the shuffle.
+    counts = spooled(counted.repartition("word").groupBy("word", "ending").agg(F.sum("count").alias("count")))
     vocabulary = _vocabulary(counts, listed_words)
     encoded = spooled(_encoded(texts, vocabulary).withColumn("row", F.monotonically_increasing_id()))
     weights = _trained(encoded.where("NOT held_out"), vocabulary, hidden_units, tokens_per_shard, seed)
 
-    unlisted = encoded.select("row", F.explode("unlisted").alias("word")).join(counts, "word")
+    unlisted = encoded.select("row", F.explode("unlisted").alias("word")).join(counts.hint("shuffle_hash"), "word")
     rare = unlisted.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
     scored = encoded.withColumn("network", _network_score(weights)).drop("symbols", "unlisted")
     rare_logs = F.coalesce("logs", F.lit(0.0))

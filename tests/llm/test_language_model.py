@@ -19,13 +19,13 @@ SYMBOLS = gru.WORD_SYMBOLS + 3
 @pytest.fixture
 def weights():
     random = np.random.default_rng(0)
-    start = gru.initial_weights(random.integers(1, 50, SYMBOLS), 5, 0)
+    start = gru.initial_weights(random.integers(1, 50, SYMBOLS), 6, 0)
     return {name: array + random.normal(0, 0.3, array.shape) for name, array in start.items()}
 
 
 def step_by_step(weights, symbols):
     """The log probability of a document from the textbook equations."""
-    state, total = np.zeros(5), 0.0
+    state, total = np.zeros(6), 0.0
     for before, symbol in itertools.pairwise([gru.END, *symbols.tolist()]):
         offered, mixed = weights["inputs"][:, before], state @ weights["recurrent"]
         update, reset = 1 / (1 + np.exp(-2 * (offered[:2] + mixed[:2])))
@@ -48,7 +48,7 @@ def test_state_is_carried_through_whole_documents_but_not_between_them(weights):
 def test_backpropagation_gives_the_slopes_of_the_loss(weights):
     texts = [np.array(text) for text in ([5, 40, 1025, 5, 0], [33, 0], [1026, 5, 0])]
     targets = np.concatenate(texts).reshape(2, 5).T
-    _, slopes = gru.gradients(weights, np.ones((2, 5)), np.roll(targets, 1, axis=0), targets)
+    _, slopes = gru.gradients(weights, np.ones((2, 6)), np.roll(targets, 1, axis=0), targets)
     assert_gradients(lambda: -sum(step_by_step(weights, text) for text in texts), weights, slopes)
 
 
