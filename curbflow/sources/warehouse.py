@@ -8,7 +8,7 @@ them as they were. The swap is not atomic across partitions, and a partition tak
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -114,10 +114,15 @@ class Table:
             rows = self.spark.read.options(basePath=str(self.path), mergeSchema=True).parquet(*map(str, folders))
         return rows.selectExpr(*map(quoted, dict.fromkeys([*declared, *rows.columns])))
 
+    def declared(self) -> "Table":
+        """The table without its undeclared columns, which spares reading every footer to find them."""
+        return Table(self.path, replace(self.spec, extensible=False))
+
     def report(self) -> Stored:
         """Count and log what is stored. Counting rows reads only the Parquet footers."""
         trips = "coalesce(sum(trip_count), 0)" if "trip_count" in self.spec.columns else "count(*)"
-        stored = Stored(self.spec.full_name, str(self.path), *self.read().selectExpr("count(*)", trips).first())
+        counts = self.declared().read().selectExpr("count(*)", trips).first()
+        stored = Stored(self.spec.full_name, str(self.path), *counts)
         log.info("%s at %s holds %d rows for %d trips", *stored)
         return stored
 
