@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.adam import Weights
@@ -35,6 +35,8 @@ LISTED_WORDS = 262_144
 
 _LONGEST_LISTED_WORD = 64
 _PHASE_GROWTH = 8
+_REPLICAS_PER_TASK = 4
+_AVERAGED_AT_ONCE = 32
 _LEARNING_RATE = 0.03
 # No word is empty, so the empty string stands for the end of a document.
 _END_TOKEN = b""
@@ -191,24 +193,34 @@ def _trained(encoded: DataFrame, vocabulary: _Vocabulary, hidden: int, tokens_pe
     first, replicas = 0, 1
     while first < shards:
         phase = dealt.where(F.col("shard").between(first, first + replicas - 1)).dropDuplicates(["key"])
-        weights = _averaged_replicas(numbered_groups(phase, min(replicas, shards - first), "shard"), weights)
+        weights = _averaged_replicas(phase, min(replicas, shards - first), weights)
         first, replicas = first + replicas, replicas * _PHASE_GROWTH
     return weights
 
 
-def _averaged_replicas(shards: GroupedData, start: Weights) -> Weights:
+def _averaged_replicas(phase: DataFrame, count: int, start: Weights) -> Weights:
+    """Train ``count`` replicas, and average them by their tokens in a tree whose nodes take a bounded number each."""
+
     def replica(shard: pa.Table) -> tuple:
         symbols = np.frombuffer(b"".join(shard.sort_by("key")["symbols"].to_pylist()), np.uint16)
         values = np.concatenate([array.ravel() for array in train(start, symbols, _LEARNING_RATE).values()])
-        return [len(symbols)], [values]
-
-    replicas = map_groups(shards, replica, "tokens long, values array<float>")
-    entries = replicas.select("tokens", F.posexplode("values").alias("position", "value"))
-    mean = F.expr("float(sum(value * double(tokens)) / sum(tokens)) AS mean")
-    means = entries.groupBy("position").agg(mean).toArrow()
-    if not means.num_rows:
+        return shard["shard"][:1], [len(symbols)], [values.tobytes()]
+
+    def mean(models: pa.Table) -> tuple:
+        models = models.sort_by("values")
+        values, tokens = np.frombuffer(b"".join(models["values"].to_pylist()), np.float32), models["tokens"].to_numpy()
+        averaged = np.average(values.reshape(len(tokens), -1), axis=0, weights=tokens)
+        return models["shard"][:1], [tokens.sum()], [averaged.astype(np.float32).tobytes()]
+
+    schema = "shard int, tokens long, values binary"
+    tasks = max(min(count, _PHASE_GROWTH), count // _REPLICAS_PER_TASK)
+    models = map_groups(numbered_groups(phase, tasks, "shard"), replica, schema)
+    while count > _AVERAGED_AT_ONCE:
+        count = math.ceil(count / _AVERAGED_AT_ONCE)
+        models = map_groups(models.withColumn("shard", F.col("shard") % count).groupBy("shard"), mean, schema)
+    if not (last := models.toArrow()).num_rows:
         return start
-    parts = np.split(means.sort_by("position")["mean"].to_numpy(), offsets_of([a.size for a in start.values()])[1:-1])
+    parts = np.split(np.frombuffer(mean(last)[2][0], np.float32), offsets_of([a.size for a in start.values()])[1:-1])
     return {name: part.reshape(array.shape) for (name, array), part in zip(start.items(), parts)}
 
 
