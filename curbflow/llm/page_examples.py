@@ -110,6 +110,11 @@ class _Layout:
 
     def part(self, kind: str) -> str:
         tag, names, _ = PARTS[kind]
+        if kind in ("comments", "sidebar", "advert", "notice") and self.chance(0.3 * self.named):
+            # Plain paragraphs, which nothing but the name tells from a section of the article.
+            paragraphs = "".join(f"<p>{self.text(90)}</p>" for _ in self.times(1, 4))
+            tag = tag if self.chance(self.semantic) else "div"
+            return f'<{tag} class="{self.dice.choice(names.split())} {self.letters()}">{paragraphs}</{tag}>'
         if kind in ("menu", "sharing"):
             inner = self.links(kind)
         elif kind == "comments":
