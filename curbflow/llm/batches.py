@@ -5,7 +5,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,10 +14,20 @@ from curbflow.llm.corpus import shuffle_partitions
 ROWS_PER_BATCH = 4096
 BYTES_PER_BATCH = 8 << 20
 _ROWS_PER_SLICE = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Item = TypeVar("Item")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send batches of at most 12 MB from now on, unless the session's owner has chosen a size.
+
+    Work on texts takes about ten times their memory, and Spark's own limit is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "12m")
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
@@ -27,8 +37,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(batches):
             yield pa.record_batch(list(columns), schema=fields)
-        # The worker outlives the task, and would hold on to its peak.
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -55,7 +64,9 @@ def map_groups(groups: GroupedData, step: Callable[[pa.Table], Sequence], schema
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.table(list(step(group)), schema=fields)
+        result = pa.table(list(step(group)), schema=fields)
+        _release_memory()
+        return result
 
     return groups.applyInArrow(run, schema)
 
@@ -94,3 +105,9 @@ def as_columns(records: Iterable[tuple]) -> Iterator[list[list]]:
         return max(size, BYTES_PER_BATCH // ROWS_PER_BATCH)
 
     return (list(map(list, zip(*chunk))) for chunk in chunks(records, BYTES_PER_BATCH, weight))
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

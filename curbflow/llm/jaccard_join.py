@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import let
-from curbflow.llm.batches import chunks, map_records
+from curbflow.llm.batches import chunks, map_records, prefer_small_batches
 from curbflow.llm.corpus import row_key, utf8
 from curbflow.llm.shingles import private_shingles, shingle_set
 from curbflow.llm.token_groups import GROUP_SCHEMA, Group, least_overlap
@@ -67,6 +67,7 @@ def _classes(docs: DataFrame, width: int, similarity: float, sets_per_group: int
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the width at least 1.")
+    prefer_small_batches(docs.sparkSession)
     rows = spooled(_shingled(docs, width, threshold))
     itself = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     hopeful = rows.where("digest IS NOT NULL")

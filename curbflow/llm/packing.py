@@ -6,7 +6,6 @@ example whose needs line up best with the room that is left. Examples with long
 long answers, and tiny ones are spread before they use up a sequence's segments.
 """
 
-import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass
@@ -19,14 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curbflow.llm.batches import as_columns, map_batches, offsets_of, records_of
+from curbflow.llm.batches import as_columns, map_batches, offsets_of, prefer_small_batches, records_of
 from curbflow.llm.corpus import or_empty, shuffle_partitions
 from curbflow.llm.tokens import ID_BYTES, Encoder, packed_ids
 
 EXAMPLES_PER_POOL = 4096
 
-# Encoding takes about ten times the memory of its texts.
-_BYTES_ENCODED_AT_ONCE = 16 << 20
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, loss_tokens long, ids binary"
 
 
@@ -65,9 +62,7 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(tokenizer)
-            rows = math.ceil(batch.num_rows / math.ceil(batch.nbytes / _BYTES_ENCODED_AT_ONCE))
-            for part in pa.Table.from_batches([batch]).to_batches(rows):
-                yield pa.record_batch([part["doc_id"], *map(encoder.encode, part.columns[1:])], part.column_names)
+            yield pa.record_batch([batch["doc_id"], *map(encoder.encode, batch.columns[1:])], batch.column_names)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for doc_id, prompt_ids, text_ids in records_of(encode(batches)):
@@ -81,6 +76,7 @@ def token_pieces(
                 yield doc_id, start, stop - start, zlib.crc32(piece), total, loss_tokens, piece if with_ids else None
                 start = stop
 
+    prefer_small_batches(docs.sparkSession)
     parts = {"prompt": or_empty(prompt) if prompt else F.lit(""), "text": or_empty("text")}
     texts = docs.select("doc_id", *(F.make_valid_utf8(part).alias(name) for name, part in parts.items()))
     pieces = map_batches(texts, lambda batches: as_columns(cut(batches)), _PIECE)

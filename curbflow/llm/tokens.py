@@ -10,7 +10,7 @@ from string import ascii_letters, punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from curbflow.llm.batches import chunks
 
@@ -48,6 +48,9 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if isinstance(self.tokenizer.model, models.BPE):
+            # The model's own cache is never freed, so a worker would grow with every task.
+            self.tokenizer.model._resize_cache(0)
         self.by_word = False
         if suffix := getattr(self.tokenizer.model, "end_of_word_suffix", None):
             self.merger = Tokenizer(self.tokenizer.model)
