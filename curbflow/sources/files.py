@@ -11,9 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 # A row group is read by a single task, and trips compress so well that one of the default size holds millions.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
 
+# Enough for six years of one cab type's file months. A task that meets more partitions sorts the rest of its rows.
+OPEN_FILES_PER_TASK = 80
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _GLOB_SIGN = re.compile(r"[*?{}\[\]\\]")
 
 
+def prefer_unsorted_writes(spark: SparkSession) -> None:
+    """Have tasks keep a file open per partition from now on, unless the session's owner has chosen otherwise.
+
+    By default a task first sorts all of its rows by partition, which for trips takes some thirty times the size of
+    its input. An open file holds only one encoded row group, which ``PARQUET_OPTIONS`` keep small.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
+
+
 def listing_fingerprint(rows: DataFrame) -> str:
     """A short text that changes whenever a file behind ``rows`` is added, removed or rewritten. None is opened."""
     files = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(address)) for address in rows.inputFiles()]

@@ -21,7 +21,7 @@ from curbflow.operators import frames
 from curbflow.operators.frames import broadcast_if_few, small_frame, union_all
 from curbflow.operators.merge import accumulated, enforced_key, upserted
 from curbflow.scratch import scratch_folder, temporary_copy
-from curbflow.sources.files import PARQUET_OPTIONS, StoragePath
+from curbflow.sources.files import PARQUET_OPTIONS, StoragePath, prefer_unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -209,6 +209,7 @@ class Table:
         if self.spec.rebalance:
             # Unlike repartitioning, this splits a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", *self.spec.partition_by)
+        prefer_unsorted_writes(rows.sparkSession)
         writer = rows.write.format("parquet").partitionBy(*self.spec.partition_by)
         return writer.options(path=str(self.path), partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
 

@@ -1,7 +1,10 @@
 """The Spark session and the data folders that the tests share."""
 
+import json
 import os
 import shutil
+import tempfile
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +16,7 @@ from curbflow.definitions import sql_definitions
 from curbflow.sources.warehouse import Warehouse
 from tests.comparison import run_sql
 from tests.rows import ODD_ROWS
+from tests.tasks import OPEN_FILES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +45,37 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def recorded_tasks(spark, tmp_path):
+    """Collect the metrics of a block's tasks from an event log. The block starts with Spark's own way of writing."""
+
+    @contextmanager
+    def record():
+        jvm, context, tasks = spark._jvm, spark._jsc.sc(), []
+        folder = Path(tempfile.mkdtemp(dir=tmp_path))
+        address, settings = jvm.java.net.URI(folder.as_uri()), context.getConf()
+        for name in ("compress", "rolling.enabled"):
+            settings.set(f"spark.eventLog.{name}", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "tasks", jvm.scala.Option.empty(), address, settings, context.hadoopConfiguration()
+        )
+        spark.conf.unset(OPEN_FILES_SETTING)
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+            spark.conf.unset(OPEN_FILES_SETTING)
+        events = map(json.loads, (folder / "tasks").read_text().splitlines())
+        tasks.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+    return record
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:
