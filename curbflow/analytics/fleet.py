@@ -13,6 +13,7 @@ from curbflow.functions.clock import (
     trip_date,
 )
 from curbflow.layouts import ROUTE, TRIP_KEY
+from curbflow.operators.frames import spread_by
 
 # Makes two rows of a trip: where and when it leaves, and where and when it arrives.
 TRIP_ENDS = "stack(2, pickup_zone_id, pickup_at, true, dropoff_zone_id, dropoff_at, false) AS (zone_id, time, leaves)"
@@ -34,11 +35,12 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Per cab type and date, the most trips under way at any pickup time, and when that was first reached.
 
     This is a running sum of starts and ends, done separately for every clock hour. A trip that began in an
-    earlier hour starts there at a null time, which sorts first, so no hour depends on another.
+    earlier hour starts there at a null time, which sorts first, so no hour depends on another. Hours are dealt to
+    tasks before their trips become starts and ends, so a task holds only the distinct times of its own hours.
     """
     hours = F.sequence(period_number("pickup_at", SECONDS_PER_HOUR), period_number("dropoff_at", SECONDS_PER_HOUR))
     pieces = trips.select("cab_type", "pickup_at", "dropoff_at", F.explode(hours).alias("hour"))
-    events = pieces.withColumns(
+    events = spread_by(pieces, "hour", "cab_type").withColumns(
         {
             "begins": F.col("hour") == period_number("pickup_at", SECONDS_PER_HOUR),
             "ends": F.col("hour") == period_number("dropoff_at", SECONDS_PER_HOUR),

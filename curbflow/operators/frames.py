@@ -1,5 +1,6 @@
-"""Stacking DataFrames, and making and joining small ones."""
+"""Stacking and spreading DataFrames, and making and joining small ones."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,14 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from curbflow.sources.files import input_bytes
+
 MAX_BROADCAST_ROWS = 500_000
 
+# So much Parquet holds a few hundred thousand trips.
+INPUT_BYTES_PER_TASK = 4 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Bring each key's rows together, in a number of tasks that grows with the files they come from.
+
+    Spark sizes tasks by compressed shuffle bytes, which gives each of them millions of narrow rows. Rows that come
+    from no files are left to that.
+    """
+    if not (tasks := math.ceil(input_bytes(rows) / INPUT_BYTES_PER_TASK)):
+        return rows.repartition(*key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a short list into a local relation, which has a known size and needs no Python workers."""
     fields = StructType.fromDDL(schema)

@@ -30,11 +30,19 @@ def prefer_unsorted_writes(spark: SparkSession) -> None:
 
 def listing_fingerprint(rows: DataFrame) -> str:
     """A short text that changes whenever a file behind ``rows`` is added, removed or rewritten. None is opened."""
+    return _over_listing(rows, "hex(bit_xor(xxhash64(path, length, modificationTime)))") or "0"
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, or 0 if they come from none. None is opened."""
+    return _over_listing(rows, "sum(length)") or 0
+
+
+def _over_listing(rows: DataFrame, aggregate: str) -> str | int | None:
     files = [_GLOB_SIGN.sub(r"\\\g<0>", unquote(address)) for address in rows.inputFiles()]
     if not files:
-        return "0"
-    listing = rows.sparkSession.read.format("binaryFile").load(files)
-    return listing.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+        return None
+    return rows.sparkSession.read.format("binaryFile").load(files).selectExpr(aggregate).first()[0]
 
 
 class StoragePath:

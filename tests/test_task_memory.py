@@ -1,8 +1,10 @@
 """What single tasks hold in memory, which must not grow with the trips."""
 
+from curbflow.analytics.fleet import peak_concurrency
+from curbflow.operators import frames
 from curbflow.plans.bronze import bronze_rows
 from curbflow.plans.refresh import refresh
-from tests.rows import at, source, yellow
+from tests.rows import at, source, trip, typed, yellow
 from tests.tasks import writers_memory
 
 
@@ -15,3 +17,19 @@ def test_a_refresh_writes_every_layer_without_sorting_it(spark, warehouse, recor
         stored = refresh(warehouse, three_months(spark), [2023])
     assert [table.row_count for table in stored] == [6, 6, 6, 6, 0]
     assert writers_memory(tasks) == 0
+
+
+def test_more_trips_under_way_are_counted_by_more_tasks_not_by_larger_ones(
+    spark, tmp_path, recorded_tasks, monkeypatch
+):
+    def most_rows_in_a_task(hours):
+        rows = [trip(at(hours=hour, minutes=minute)) for hour in range(-12, hours - 12) for minute in (0, 5, 20)]
+        typed(spark, *rows).coalesce(1).write.option("maxRecordsPerFile", 360).parquet(str(tmp_path / str(hours)))
+        peaks = peak_concurrency(spark.read.parquet(str(tmp_path / str(hours))))
+        with recorded_tasks() as tasks:
+            assert [(row.trip_count, row.peak_trips) for row in peaks.collect()] == [(72, 2)] * (hours // 24)
+        summing = [task for task in tasks if task["Shuffle Write Metrics"]["Shuffle Records Written"]]
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in summing)
+
+    monkeypatch.setattr(frames, "INPUT_BYTES_PER_TASK", 1000, raising=False)
+    assert most_rows_in_a_task(1920) < 2 * most_rows_in_a_task(240)
