@@ -1,11 +1,14 @@
 """What single tasks hold in memory, which must not grow with the trips."""
 
 from curbflow.analytics.fleet import peak_concurrency
+from curbflow.months import file_months
 from curbflow.operators import frames
-from curbflow.plans.bronze import bronze_rows
+from curbflow.plans.bronze import bronze_rows, load_bronze
 from curbflow.plans.refresh import refresh
+from curbflow.tables import RAW_TRIPS
+from tests.comparison import assert_same_rows
 from tests.rows import at, source, trip, typed, yellow
-from tests.tasks import writers_memory
+from tests.tasks import OPEN_FILES_SETTING, writers_memory
 
 
 def three_months(spark):
@@ -33,3 +36,24 @@ def test_more_trips_under_way_are_counted_by_more_tasks_not_by_larger_ones(
 
     monkeypatch.setattr(frames, "INPUT_BYTES_PER_TASK", 1000, raising=False)
     assert most_rows_in_a_task(1920) < 2 * most_rows_in_a_task(240)
+
+
+def test_six_years_in_any_order_reach_bronze_without_a_sort(spark, warehouse, recorded_tasks):
+    months = file_months(range(2019, 2025))
+    rows = [yellow(at(days=day), file_year=year, file_month=month) for day in (0, 0, 1) for year, month in months]
+    raw = bronze_rows([source(spark, "yellow", *rows)]).coalesce(1)
+    with recorded_tasks() as tasks:
+        load_bronze(warehouse, raw)
+    stored = warehouse[RAW_TRIPS].read()
+    assert_same_rows(stored.select(*raw.columns), raw)
+    assert len(stored.inputFiles()) == len(months)
+    assert writers_memory(tasks) == 0
+
+
+def test_a_session_keeps_its_own_limit_of_open_files_and_loses_no_row_beyond_it(spark, warehouse, recorded_tasks):
+    raw = three_months(spark).coalesce(1)
+    with recorded_tasks():
+        spark.conf.set(OPEN_FILES_SETTING, "2")
+        load_bronze(warehouse, raw)
+        assert spark.conf.get(OPEN_FILES_SETTING) == "2"
+    assert_same_rows(warehouse[RAW_TRIPS].read().select(*raw.columns), raw)
