@@ -4,8 +4,9 @@ from curbflow.analytics.fleet import peak_concurrency
 from curbflow.months import file_months
 from curbflow.operators import frames
 from curbflow.plans.bronze import bronze_rows, load_bronze
-from curbflow.plans.refresh import refresh
-from curbflow.tables import RAW_TRIPS
+from curbflow.plans.refresh import Refresh, refresh
+from curbflow.plans.silver import silver_rows
+from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS
 from tests.comparison import assert_same_rows
 from tests.rows import at, source, trip, typed, yellow
 from tests.tasks import OPEN_FILES_SETTING, writers_memory
@@ -57,3 +58,15 @@ def test_a_session_keeps_its_own_limit_of_open_files_and_loses_no_row_beyond_it(
         load_bronze(warehouse, raw)
         assert spark.conf.get(OPEN_FILES_SETTING) == "2"
     assert_same_rows(warehouse[RAW_TRIPS].read().select(*raw.columns), raw)
+
+
+def test_a_restart_replaces_a_half_written_month_without_sorting_its_writes(spark, warehouse, recorded_tasks):
+    raw = three_months(spark)
+    attempt = Refresh(warehouse, raw, [2023], [1, 2, 3])
+    attempt.load_bronze()
+    attempt.load_silver(file_months([2023], [1]))
+    warehouse[CLEAN_TRIPS].append(silver_rows(raw.where("file_month = 2").limit(1)))
+    with recorded_tasks() as tasks:
+        stored = refresh(warehouse, raw, [2023], [1, 2, 3])
+    assert [table.row_count for table in stored] == [6, 6, 6, 6, 0]
+    assert writers_memory(tasks) == 0
