@@ -9,7 +9,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 # A row group is read by a single task, and trips compress so well that one of the default size holds millions.
-PARQUET_OPTIONS = {"parquet.block.row.count.limit": "500000"}
+ROWS_PER_GROUP = 500_000
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": str(ROWS_PER_GROUP)}
 
 # Enough for six years of one cab type's file months. A task that meets more partitions sorts the rest of its rows.
 OPEN_FILES_PER_TASK = 80

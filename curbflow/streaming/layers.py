@@ -11,6 +11,7 @@ from curbflow.plans.gold import Rollup
 from curbflow.plans.incremental import add_sums
 from curbflow.plans.silver import gathered_by_file, stamped
 from curbflow.scratch import temporary_copy
+from curbflow.sources.files import ROWS_PER_GROUP, prefer_unsorted_writes
 from curbflow.sources.warehouse import Warehouse
 from curbflow.streaming.feeds import batch_writer, require_whole_files, stream_writer, typed_stream
 from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS
@@ -20,7 +21,10 @@ def bronze_job(feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataStreamWr
     """Append arriving rows to bronze as text. The file sink's own log makes each count exactly once."""
     table = warehouse[RAW_TRIPS]
     table.create_if_absent()
-    writer = stream_writer(table.conformed(bronze_rows(feeds)), warehouse, RAW_TRIPS.name)
+    rows = table.conformed(bronze_rows(feeds))
+    prefer_unsorted_writes(rows.sparkSession)
+    # The file sink ignores Parquet's own options, so a row group is ended by ending its file.
+    writer = stream_writer(rows, warehouse, RAW_TRIPS.name).option("maxRecordsPerFile", ROWS_PER_GROUP)
     return writer.format("parquet").partitionBy(*RAW_TRIPS.partition_by).option("path", str(table.path))
 
 

@@ -1,14 +1,18 @@
 """What single tasks hold in memory, which must not grow with the trips."""
 
+import pyarrow.parquet as pq
+
 from curbflow.analytics.fleet import peak_concurrency
 from curbflow.months import file_months
 from curbflow.operators import frames
 from curbflow.plans.bronze import bronze_rows, load_bronze
 from curbflow.plans.refresh import Refresh, refresh
 from curbflow.plans.silver import silver_rows
+from curbflow.streaming.feeds import drain, monthly_file_feeds
+from curbflow.streaming.layers import bronze_job
 from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS
 from tests.comparison import assert_same_rows
-from tests.rows import at, source, trip, typed, yellow
+from tests.rows import at, land, source, trip, typed, yellow
 from tests.tasks import OPEN_FILES_SETTING, writers_memory
 
 
@@ -70,3 +74,16 @@ def test_a_restart_replaces_a_half_written_month_without_sorting_its_writes(spar
         stored = refresh(warehouse, raw, [2023], [1, 2, 3])
     assert [table.row_count for table in stored] == [6, 6, 6, 6, 0]
     assert writers_memory(tasks) == 0
+
+
+def test_a_stream_writes_bronze_unsorted_and_in_small_row_groups(
+    spark, warehouse, tmp_path, recorded_tasks, monkeypatch
+):
+    monkeypatch.setattr("curbflow.streaming.layers.ROWS_PER_GROUP", 100, raising=False)
+    for month in ("2023-05", "2023-06"):
+        land(spark, tmp_path / "landing", "yellow", month, *[yellow()] * 300)
+    with recorded_tasks() as tasks:
+        drain(bronze_job(monthly_file_feeds(spark, str(tmp_path / "landing"), ["yellow"]), warehouse))
+    files = [pq.read_metadata(file) for file in (tmp_path / "warehouse").rglob("*.parquet")]
+    assert max(task["Peak Execution Memory"] for task in tasks) == 0
+    assert [(file.num_rows, file.num_row_groups) for file in files] == [(100, 1)] * 6
