@@ -6,3 +6,8 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 def writers_memory(tasks: list[dict]) -> int:
     """The most bytes that a task which wrote rows held for sorting or grouping."""
     return max(task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"])
+
+
+def rows_read(tasks: list[dict]) -> int:
+    """The rows that all scans together gave."""
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
