@@ -1,6 +1,7 @@
 """File months: the year and month in a source file's name, which need not be those of its trips."""
 
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -49,10 +50,15 @@ def since(year: int, month: int) -> Column:
     return F.expr(f"file_year > {year:d} OR (file_year = {year:d} AND file_month >= {month:d})")
 
 
-def rows_per_month(rows: DataFrame) -> dict[FileMonth, int]:
-    """Count the rows of each file month that has any, in calendar order."""
-    counts = rows.groupBy(*FILE_MONTH).count().collect()
-    return {FileMonth(year, month): count for year, month, count in sorted(counts)}
+def rows_per_month(rows: DataFrame, partition_by: Sequence[str] = FILE_MONTH) -> dict[FileMonth, int]:
+    """Count the rows of each file month that has any, in calendar order.
+
+    For a stored table, name all its partition columns: Spark takes counts from footers only per whole partition.
+    """
+    sizes: Counter[FileMonth] = Counter()
+    for partition in rows.groupBy(*partition_by).count().collect():
+        sizes[FileMonth(partition.file_year, partition.file_month)] += partition["count"]
+    return dict(sorted(sizes.items()))
 
 
 def month_batches(sizes: Mapping[Month, int], rows_per_batch: int) -> list[list[Month]]:

@@ -16,6 +16,7 @@ PARQUET_OPTIONS = {"parquet.block.row.count.limit": str(ROWS_PER_GROUP)}
 OPEN_FILES_PER_TASK = 80
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_FOOTER_COUNT_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 _GLOB_SIGN = re.compile(r"[*?{}\[\]\\]")
 
 
@@ -29,6 +30,17 @@ def prefer_unsorted_writes(spark: SparkSession) -> None:
         spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES_PER_TASK)
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that takes counts of Parquet rows from the files' footers instead of scanning them.
+
+    Only Spark's newer Parquet reader does so. Choosing it in the caller's session would change all other scans too.
+    """
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | _FOOTER_COUNT_SETTINGS).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def listing_fingerprint(rows: DataFrame) -> str:
     """A short text that changes whenever a file behind ``rows`` is added, removed or rewritten. None is opened."""
     return _over_listing(rows, "hex(bit_xor(xxhash64(path, length, modificationTime)))") or "0"

@@ -21,7 +21,7 @@ from curbflow.operators import frames
 from curbflow.operators.frames import broadcast_if_few, small_frame, union_all
 from curbflow.operators.merge import accumulated, enforced_key, upserted
 from curbflow.scratch import scratch_folder, temporary_copy
-from curbflow.sources.files import PARQUET_OPTIONS, StoragePath, prefer_unsorted_writes
+from curbflow.sources.files import PARQUET_OPTIONS, StoragePath, counting_session, prefer_unsorted_writes
 
 log = logging.getLogger(__name__)
 
@@ -118,13 +118,19 @@ class Table:
         """The table without its undeclared columns, which spares reading every footer to find them."""
         return Table(self.path, replace(self.spec, extensible=False))
 
+    def read_to_count(self) -> DataFrame:
+        """Read the table such that counting its rows, in all or per partition, takes only the Parquet footers."""
+        return Table(StoragePath(counting_session(self.spark), str(self.path)), self.spec).declared().scan()
+
     def report(self, row_count: int | None = None) -> Stored:
         """Count and log what is stored. A table of single trips isn't read if the caller knows its ``row_count``."""
         if "trip_count" in self.spec.columns:
             counts = self.declared().read().selectExpr("count(*)", "coalesce(sum(trip_count), 0)").first()
         else:
-            trips = self.declared().read().count() if row_count is None else row_count
-            counts = trips, trips
+            if row_count is None:
+                # Spark adds up the footers' counts, which gives null if there are none.
+                row_count = self.read_to_count().selectExpr("count(*)").first()[0] or 0
+            counts = row_count, row_count
         stored = Stored(self.spec.full_name, str(self.path), *counts)
         log.info("%s at %s holds %d rows for %d trips", *stored)
         return stored

@@ -16,6 +16,7 @@ from curbflow.sources.warehouse import Table, Warehouse
 from curbflow.tables import BASE_RANK, CLEAN_TRIPS, RAW_TRIPS, ZONE_DEMAND
 from tests.comparison import assert_same_rows
 from tests.rows import at, fhv, land, source, unreadable, values, yellow
+from tests.tasks import rows_read
 
 
 @pytest.fixture
@@ -87,6 +88,28 @@ def test_a_restart_replaces_the_half_written_month_and_redoes_nothing(warehouse,
         assert_same_rows(warehouse[rollup.table].read(), rollup(expected))
 
 
+def test_a_restart_counts_bronze_and_silver_without_scanning_them(spark, warehouse, recorded_tasks):
+    odd = [yellow(), yellow(pulocationid=None), {"file_year": 2023}]
+    month = [*(yellow(at(seconds=second)) for second in range(97)), *odd]
+    rows = [row | {"file_month": number} for number in (1, 2) for row in month]
+    raw = bronze_rows([source(spark, "yellow", *rows), source(spark, "fhv", fhv(None, file_month=2))]).coalesce(1)
+    attempt = Refresh(warehouse, raw, [2023], [1, 2, 3])
+    attempt.load_bronze()
+    attempt.load_silver([FileMonth(2023, 1)])
+    assert attempt.pending_months() == {(2023, 2): 101}
+
+    with recorded_tasks() as tasks:
+        stored = refresh(warehouse, raw, [2023], [1, 2, 3])
+    assert [table[2:] for table in stored] == [(201, 201), (195, 195), (1, 194), (1, 194), (0, 0)]
+    # February is cleaned and two gold tables sum the cab trips. All other reads give a row per file.
+    assert rows_read(tasks) < 101 + 2 * 194 + 50
+
+
+def test_a_run_knows_no_months_before_it_has_loaded_bronze(warehouse, raw):
+    with pytest.raises(RuntimeError, match="not loaded bronze"):
+        Refresh(warehouse, raw, [2023], [1]).load_silver([])
+
+
 def test_reissues_reach_every_layer_and_take_their_stale_gold_rows_along(spark, warehouse, raw):
     refresh(warehouse, raw, [2023])
     reissues = bronze_rows([source(spark, "yellow", yellow(file_month=2), yellow(seconds=1, file_month=3))])

@@ -9,9 +9,10 @@ from curbflow.operators.frames import small_frame
 from curbflow.operators.merge import KeyViolation
 from curbflow.scratch import scratch_folder, shared_folder, temporary_copy
 from curbflow.sources.catalog import register_tables
-from curbflow.sources.files import StoragePath
+from curbflow.sources.files import StoragePath, counting_session
 from curbflow.sources.warehouse import TableSpec
 from tests.rows import values
+from tests.tasks import rows_read
 
 SCORES = TableSpec("gold", "scores", {"id": "int", "score": "int"}, ("tens",), ("id",), {"tens": "int(id DIV 10)"})
 
@@ -65,6 +66,21 @@ def test_rows_that_compress_well_are_still_stored_in_pieces_that_tasks_can_share
     assert pq.read_metadata(file).num_row_groups == 2
 
 
+def test_a_report_takes_one_count_from_each_file_however_many_tasks_could_share_it(spark, table, recorded_tasks):
+    table.overwrite(spark.range(600_000).selectExpr("1 AS id", "NULL AS score"))
+    table.append(scores(spark, (1, 1), (None, 2)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        settings = spark.conf.getAll
+        assert counting_session(spark).conf.get("spark.sql.files.maxPartitionBytes") == "500"
+        assert spark.conf.getAll == settings
+        with recorded_tasks() as tasks:
+            assert table.report().row_count == 600_002
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows_read(tasks) == len(table.read().inputFiles())
+
+
 def test_only_unseen_keys_are_appended(spark, table):
     with table.unseen(scores(spark, (2, 20), (3, 30))) as new:
         table.append(new)
