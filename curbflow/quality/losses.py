dedup_collisions: count bases without a third shuffle

Symptom: Listing the repeats that differ shuffled nearly every valid trip three times, 6.31 times the input.
Evidence: On 0.10 GB (6,268,525 trips) the shuffles wrote 225, 208 and 208 MB; the second served only count(DISTINCT dispatching_base_num).
Fix: A key's bases are gathered in a set beside its other sums. Variants are still grouped first, so a hot trip key stays spread over all tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 675 -> 735 s, shuffle 6.81 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3184 -> 3298 s, shuffle 41.37 -> 27.73 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 5.70 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 661 -> 810 s, shuffle 6.81 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -49,25 +49,28 @@ def funnel(typed: DataFrame) -> DataFrame:
 def collisions(typed: DataFrame) -> DataFrame:
     """List the keys under which removing repeats merges valid rows that differ.
 
-    Dropoff zones are counted in a few 64-bit masks. A second ``count(DISTINCT ...)`` would triple the
-    rows shuffled.
+    One key may have any number of variants, so those are grouped first, which spreads them over all tasks. A
+    ``count(DISTINCT ...)`` would shuffle them all once more. So dropoff zones are counted in a few 64-bit masks, and
+    bases, whose number doesn't depend on the trips, in a set. Spark sorts for that, so the times lead the key.
     """
     zones_seen = " + ".join(
         f"bit_count(bit_or(IF(dropoff_zone_id DIV 64 = {word}, shiftleft(1L, dropoff_zone_id % 64), 0L)))"
         for word in range(LAST_ZONE // 64 + 1)
     )
     variants = valid_trips(typed).groupBy(*SILVER_KEY, *TIE_BREAK).agg(F.count("*").alias("copies"))
+    measures = {
+        "row_count": F.sum("copies"),
+        "variant_count": F.count("*"),
+        "base_count": F.size(F.collect_set("dispatching_base_num")).cast("bigint"),
+        "dropoff_zone_count": F.expr(zones_seen).cast("bigint"),
+        "min_fare": F.min("fare_amount"),
+        "max_fare": F.max("fare_amount"),
+    }
     return (
-        variants.groupBy(*SILVER_KEY)
-        .agg(
-            F.expr("sum(copies) AS row_count"),
-            F.expr("count(*) AS variant_count"),
-            F.expr("count(DISTINCT dispatching_base_num) AS base_count"),
-            F.expr(f"CAST({zones_seen} AS BIGINT) AS dropoff_zone_count"),
-            F.expr("min(fare_amount) AS min_fare"),
-            F.expr("max(fare_amount) AS max_fare"),
-        )
+        variants.groupBy(*sorted(SILVER_KEY, key=lambda name: name in SOURCE_FILE))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .where("variant_count > 1")
+        .select(*SILVER_KEY, *measures)
     )
 
 

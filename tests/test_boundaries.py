@@ -214,6 +214,17 @@ def test_only_valid_rows_that_differ_collide(spark):
     assert values(found, "row_count", "variant_count", "base_count", "dropoff_zone_count") == [(4, 3, 2, 3)]
 
 
+def test_nulls_and_spellings_make_variants_but_rows_without_a_key_never_collide(spark):
+    rides = [ride(base) for base in ("K1", "k1", "K1 ", "", None, None)]
+    cabs = [trip(), trip(tip_amount=None), trip(tip_amount=None), trip(fare_amount=12.0)]
+    keyless = [trip(fare_amount=fare) | {name: None} for fare in (1.0, 2.0) for name in ("pickup_at", "pickup_zone_id")]
+    found = losses.collisions(typed(spark, *rides, *cabs, *keyless))
+    counts = ["row_count", "variant_count", "base_count", "dropoff_zone_count"]
+    assert values(found, *counts, "min_fare", "max_fare") == [(4, 3, 0, 1, 10, 12), (6, 5, 4, 1, None, None)]
+    assert {kind for _, kind in found.select(*counts).dtypes} == {"bigint"}
+    assert losses.collisions(typed(spark)).isEmpty()
+
+
 def test_lateness_runs_across_years_in_both_directions(spark):
     months = [(2022, 12), (2023, 5), (2024, 1)]
     found = source_files.lateness(typed(spark, *(trip(file_year=year, file_month=month) for year, month in months)))

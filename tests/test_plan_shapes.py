@@ -11,7 +11,7 @@ from curbflow.plans.cleaning import clean_trips
 from curbflow.plans.gold import fare_profile
 from curbflow.plans.inputs import read_clean_trips, read_typed_trips
 from curbflow.plans.silver import rejected_rows, silver_rows, store_silver
-from curbflow.quality.losses import parse_profile
+from curbflow.quality.losses import collisions, parse_profile
 from curbflow.registry import named_queries
 from curbflow.streaming.monitors import SEEN_TRIPS
 from curbflow.tables import RAW_TRIPS
@@ -48,6 +48,11 @@ def test_cleaning_shuffles_once_and_thins_out_repeats_before(spark, data_dir, pl
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", text)
 
 
+def test_collisions_take_two_shuffles_and_group_their_rows_before_each(spark, data_dir, plan):
+    text = plan(collisions(read_typed_trips(spark, data_dir)))
+    assert shuffles(text) == len(re.findall(r"Exchange .*\n.*Aggregate.*partial_", text)) == 2
+
+
 def test_validation_parses_nothing_a_second_time(spark, data_dir, plan):
     typed, clean = plan(read_typed_trips(spark, data_dir)), plan(read_clean_trips(spark, data_dir))
     assert clean.count("RLIKE") == typed.count("RLIKE") > 0

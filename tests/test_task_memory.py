@@ -9,6 +9,7 @@ from curbflow.operators import frames
 from curbflow.plans.bronze import bronze_rows, load_bronze
 from curbflow.plans.refresh import Refresh, refresh
 from curbflow.plans.silver import silver_rows
+from curbflow.quality.losses import collisions
 from curbflow.streaming.feeds import drain, monthly_file_feeds
 from curbflow.streaming.layers import bronze_job
 from curbflow.tables import CLEAN_TRIPS, RAW_TRIPS
@@ -44,6 +45,17 @@ def test_more_trips_under_way_are_counted_by_more_tasks_not_by_larger_ones(
     assert most_rows_in_a_task(1920) < 2 * most_rows_in_a_task(240)
 
 
+def test_the_variants_of_one_trip_key_never_meet_in_one_task(spark, recorded_tasks):
+    rows = typed(spark, *(trip(fare_amount=number + 1.0, dropoff_zone_id=number % 263 + 1) for number in range(800)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        with recorded_tasks() as tasks:
+            assert [(row.variant_count, row.dropoff_zone_count) for row in collisions(rows).collect()] == [(800, 263)]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 200
+
+
 def test_six_years_in_any_order_reach_bronze_without_a_sort(spark, warehouse, recorded_tasks):
     months = file_months(range(2019, 2025))
     rows = [yellow(at(days=day), file_year=year, file_month=month) for day in (0, 0, 1) for year, month in months]
